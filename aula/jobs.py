@@ -29,6 +29,7 @@ from aula.schemas import (
     FACT_PROGETTI_EU,
     RAW_TABLES,
 )
+from aula.session import tune_session
 from aula.sources.extracts import Extracts, read_extract
 
 
@@ -96,6 +97,7 @@ def support_post_share_by_province(spark: SparkSession, source_dir: str) -> Data
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
+    tune_session(spark)
     return Star(Extracts(spark, source_dir))
 
 

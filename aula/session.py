@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: AQE re-plans joins and coalesces partitions at run
 # time, splits skewed sort-merge join partitions, and ANSI mode stays on so that a
 # bad cast or an overflow fails loudly instead of producing a wrong number.
+# Constraint propagation is off: validation filters test some twenty columns that are
+# then renamed to warehouse names, and the optimizer would derive a copy of every
+# constraint for every combination of renamed columns (seconds to minutes of planning).
 RECOMMENDED_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +33,11 @@ def build_session(master: str | None = None, app_name: str = "aula", **conf: str
     return builder.getOrCreate()
 
 
+def tune_session(spark: SparkSession) -> None:
+    """Apply the planner setting the validating loads need to a session built elsewhere."""
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
