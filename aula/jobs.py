@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aula.plans import enrolment as enrolment_plans
 from aula.plans import funds as fund_plans
+from aula.plans import load as load_plans
 from aula.plans import profile as profile_plans
 from aula.plans import quarantine as quarantine_plans
 from aula.plans import registry as registry_plans
@@ -29,8 +30,9 @@ from aula.schemas import (
     FACT_PROGETTI_EU,
     RAW_TABLES,
 )
-from aula.session import tune_session
+from aula.session import new_run_dir, tune_session
 from aula.sources.extracts import Extracts, read_extract
+from aula.sources.warehouse import Warehouse
 
 
 def _staff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,3 +314,48 @@ def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_plans.distinct_counts(_raw_tables(spark, source_dir, ("personale", "iscrizioni")))
+
+
+# ------------------------------------------------------------------ the warehouse load
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
+    tune_session(spark)
+    return Warehouse(spark, new_run_dir(spark, "warehouse"))
+
+
+def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the eight empty typed tables in a fresh warehouse; returns their layout."""
+    return _fresh_warehouse(spark).create_tables()
+
+
+def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every extract into a fresh warehouse; rows held and rejected per table."""
+    wh = _fresh_warehouse(spark)
+    report = load_plans.load_warehouse(wh, Extracts(spark, source_dir))
+    return report.select("table_name", "row_count", "rejected")
+
+
+def warehouse_rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interrupt a load after the pupil fact, run the load again, and report per table
+    the rows held afterwards and the rows the second run wrote."""
+    wh = _fresh_warehouse(spark)
+    raw = Extracts(spark, source_dir)
+    try:
+        load_plans.load_warehouse(wh, raw, stop_after="fact_alunni")
+    except load_plans.LoadStopped:
+        pass
+    report = load_plans.load_warehouse(wh, raw)
+    return report.select("table_name", "row_count", "inserted")
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load into a fresh warehouse, then count source rows per target and outcome."""
+    wh = _fresh_warehouse(spark)
+    load_plans.load_warehouse(wh, Extracts(spark, source_dir))
+    return load_plans.load_audit(wh)
+
+
+def register_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load into a fresh warehouse and register the four report views by name."""
+    wh = _fresh_warehouse(spark)
+    load_plans.load_warehouse(wh, Extracts(spark, source_dir))
+    return load_plans.register_report_views(wh)
