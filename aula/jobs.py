@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aula.plans import enrolment as enrolment_plans
+from aula.plans import exports as export_plans
 from aula.plans import funds as fund_plans
 from aula.plans import load as load_plans
 from aula.plans import profile as profile_plans
@@ -359,3 +360,25 @@ def register_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _fresh_warehouse(spark)
     load_plans.load_warehouse(wh, Extracts(spark, source_dir))
     return load_plans.register_report_views(wh)
+
+
+# ------------------------------------------------------------------ CSV exports
+def staff_clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the cleaned staff rows as CSV under a fresh folder; returns the rows."""
+    out = new_run_dir(spark, "staff-clean")
+    return export_plans.export_clean_staff(_staff(spark, source_dir), out)
+
+
+def staff_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the three staff gender reports as CSV; returns them together."""
+    out = new_run_dir(spark, "staff-reports")
+    return export_plans.export_staff_reports(_staff(spark, source_dir), out)
+
+
+def registry_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the registry with placeholder schools, check it and write it as CSV."""
+    out = new_run_dir(spark, "registry-repair")
+    result = export_plans.repair_and_export_registry(
+        _registry(spark, source_dir), _enrolment(spark, source_dir), out
+    )
+    return result.registry
