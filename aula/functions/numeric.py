@@ -16,14 +16,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trunc(x: Column) -> Column:
+    # Toward zero, staying in decimal (no conversion to a 64-bit integer on the way).
+    return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
+
+
 def to_int(c: Column | str, target: str = "bigint") -> Column:
     """Coerce text or numbers to an integer, truncating any fraction toward zero.
 
     ``"3.0"`` and ``"3.9"`` give 3, ``"-2.5"`` gives -2; text that is not a number, or a
-    number out of range, gives NULL instead of failing the job.
+    number out of the target's range, gives NULL instead of failing the job.
     """
     as_decimal = F.trim(_col(c).cast("string")).try_cast("decimal(38,10)")
-    return F.call_function("div", as_decimal, F.lit(1)).try_cast(target)
+    return _trunc(as_decimal).try_cast(target)
 
 
 def school_year_start(year: Column | str) -> Column:
@@ -40,19 +45,25 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int = 2) -> Colum
     """``num / den`` rounded half away from zero to ``scale`` places, exactly.
 
     Both operands must be exact (integers or decimals with at most six places). The
-    quotient comes from integral division and the exact remainder decides the last
-    digit, so no intermediate value is ever rounded. NULL when ``den`` is 0 or either
-    operand is NULL. The result is a ``decimal(38, scale)``.
+    integral quotient is found in decimal arithmetic and corrected with the exact
+    remainder, and the remainder decides the last digit, so no intermediate value is
+    ever rounded. NULL when ``den`` is 0 or either operand is NULL. The result is a
+    ``decimal(38, scale)``.
     """
     factor = F.lit(10 ** scale).cast("decimal(20,0)")
     n = _col(num).cast("decimal(38,6)") * factor
-    d = _col(den).cast("decimal(38,6)")
-    safe_d = F.when(d != 0, d)
-    q = F.call_function("div", n, safe_d)
-    rem = n - q.cast("decimal(38,0)") * safe_d
-    bump = F.when(F.abs(rem) * 2 >= F.abs(safe_d), F.signum(n) * F.signum(safe_d)).otherwise(0.0)
-    units = (q + bump.cast("bigint")).cast("decimal(38,0)")
-    return (units / factor).cast(f"decimal(38,{scale})")
+    d = F.when(_col(den) != 0, _col(den).cast("decimal(38,6)"))
+    one = F.lit(1).cast("decimal(1,0)")
+    sign = F.when((n >= 0) == (d > 0), one).otherwise(-one)
+    q0 = _trunc(n / d)
+    rem0 = n - q0 * d
+    # The decimal quotient is rounded at six places, so its integral part can be one
+    # too far from zero; the remainder then has the wrong sign and one step fixes it.
+    overshoot = (rem0 != 0) & ((rem0 > 0) != (n > 0))
+    q = F.when(overshoot, q0 - sign).otherwise(q0)
+    rem = F.when(overshoot, rem0 + sign * d).otherwise(rem0)
+    units = q + F.when(F.abs(rem) * 2 >= F.abs(d), sign).otherwise(F.lit(0).cast("decimal(1,0)"))
+    return (units.cast("decimal(38,0)") / factor).cast(f"decimal(38,{scale})")
 
 
 def percent_or_zero(part: Column | str, whole: Column | str, scale: int = 2) -> Column:

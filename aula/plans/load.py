@@ -10,6 +10,7 @@ reloaded fact year is replaced rather than appended.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -227,8 +228,11 @@ def merge_school_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """
     candidates = dim_scuole_rows(classify_registry(batch.withColumn("scuola_attiva_2025", F.lit("SI"))))
     new_rows = insert_if_absent(wh.table("dim_scuole"), candidates, DIM_SCUOLE.keys)
-    # The rows to add are fixed before the table they were compared with grows.
-    new_rows = new_rows.checkpoint(eager=True)
+    # The rows to add are written once and read back, so they stay fixed while the
+    # table they were compared with grows.
+    staged = f"{wh.root.rstrip('/')}/_staging/dim_scuole-{uuid.uuid4().hex[:12]}"
+    new_rows.write.parquet(staged)
+    new_rows = wh.spark.read.schema(new_rows.schema).parquet(staged)
     with_ids = assign_dense_ids(new_rows, DIM_SCUOLE.id_column, wh.next_id(DIM_SCUOLE))
     wh.append(with_ids, DIM_SCUOLE)
     return new_rows

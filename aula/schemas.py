@@ -8,9 +8,27 @@ specs, so a limit is stated once.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_SIMPLE = {"bigint": LongType(), "int": IntegerType(), "string": StringType(), "double": DoubleType()}
+
+
+def spark_type(name: str) -> DataType:
+    """The Spark type for a SQL type name used in the specs (no session needed)."""
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[name]
 
 
 @dataclass(frozen=True)
@@ -44,9 +62,9 @@ class TableSpec:
 
     @property
     def struct(self) -> StructType:
-        fields = [StructField(self.id_column, _parse_datatype_string("bigint"))] if self.id_column else []
+        fields = [StructField(self.id_column, spark_type("bigint"))] if self.id_column else []
         for c in self.columns + self.extra:
-            fields.append(StructField(c.name, _parse_datatype_string(c.dtype)))
+            fields.append(StructField(c.name, spark_type(c.dtype)))
         return StructType(fields)
 
 
@@ -67,15 +85,15 @@ ANAGRAFE_COLUMNS = (
 )
 
 PERSONALE_SCHEMA = StructType([
-    StructField(n, _parse_datatype_string("bigint" if n.startswith(("anno", "docenti")) else "string"))
+    StructField(n, spark_type("bigint" if n.startswith(("anno", "docenti")) else "string"))
     for n in PERSONALE_COLUMNS
 ])
 ISCRIZIONI_SCHEMA = StructType([
-    StructField(n, _parse_datatype_string("bigint" if n in ("annoscolastico", "annocorso", "alunni") else "string"))
+    StructField(n, spark_type("bigint" if n in ("annoscolastico", "annocorso", "alunni") else "string"))
     for n in ISCRIZIONI_COLUMNS
 ])
 ANAGRAFE_SCHEMA = StructType([
-    StructField(n, _parse_datatype_string("bigint" if n == "riga" else "string")) for n in ANAGRAFE_COLUMNS
+    StructField(n, spark_type("bigint" if n == "riga" else "string")) for n in ANAGRAFE_COLUMNS
 ])
 
 # ---------------------------------------------------------------- warehouse
@@ -225,7 +243,7 @@ REASONS = (
 )
 
 QUARANTINE = StructType([
-    StructField("tabella", _parse_datatype_string("string")),
-    StructField("reason", _parse_datatype_string("string")),
-    StructField("riga_sorgente", _parse_datatype_string("string")),
+    StructField("tabella", spark_type("string")),
+    StructField("reason", spark_type("string")),
+    StructField("riga_sorgente", spark_type("string")),
 ])

@@ -39,18 +39,15 @@ def tune_session(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and written intermediate tables.
+    """The cluster-wide folder for written intermediate tables and job outputs.
 
-    It is read from ``spark.checkpoint.dir``; on a cluster that setting must name
-    shared storage (HDFS, S3, ABFS ...). There is no machine-local fallback.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``) or, when that is
+    not set, the folder of Spark's managed tables (``spark.sql.warehouse.dir``). On a
+    cluster both name shared storage (HDFS, S3, ABFS ...).
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a shared folder before running jobs that write"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
