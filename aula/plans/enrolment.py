@@ -76,3 +76,49 @@ def pupils_by_level_and_year(enrolment: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("righe"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+def _pupils_by_sql(key: str) -> str:
+    return (
+        f"SELECT {key}, CAST(COALESCE(SUM(alunni), 0) AS BIGINT) AS totale_alunni "
+        f"FROM iscrizioni WHERE {key} IS NOT NULL GROUP BY {key}"
+    )
+
+
+PUPILS_BY_LEVEL_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY totale_alunni DESC, ordinescuola) AS INTEGER) AS posizione, *
+FROM ({_pupils_by_sql('ordinescuola')})
+"""
+
+TOP_SCHOOLS_BY_PUPILS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY totale_alunni DESC, codicescuola) AS INTEGER) AS posizione, *
+FROM ({_pupils_by_sql('codicescuola')}) ORDER BY totale_alunni DESC, codicescuola LIMIT 10
+"""
+
+PUPILS_BY_AGE_BAND_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY fasciaeta) AS INTEGER) AS posizione, *
+FROM ({_pupils_by_sql('fasciaeta')})
+"""
+
+GRADE_AGE_CHECK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, fasciaeta) AS INTEGER) AS posizione, fasciaeta,
+       count(*) AS righe
+FROM iscrizioni WHERE annocorso = 1 AND fasciaeta IS NOT NULL GROUP BY fasciaeta
+"""
+
+VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'ordinescuola' AS colonna, ordinescuola AS valore FROM iscrizioni
+  UNION ALL SELECT 'annocorso', CAST(annocorso AS VARCHAR) FROM iscrizioni
+  UNION ALL SELECT 'fasciaeta', fasciaeta FROM iscrizioni),
+c AS (SELECT colonna, valore, count(*) AS righe FROM v WHERE valore IS NOT NULL GROUP BY colonna, valore)
+SELECT colonna, valore, righe,
+       CAST(row_number() OVER (PARTITION BY colonna ORDER BY righe DESC, valore) AS INTEGER) AS posizione
+FROM c
+"""
+
+PUPILS_BY_LEVEL_AND_YEAR_SQL = """
+SELECT ordinescuola, annoscolastico, CAST(COALESCE(SUM(alunni), 0) AS BIGINT) AS alunni, count(*) AS righe
+FROM iscrizioni WHERE ordinescuola IS NOT NULL GROUP BY ordinescuola, annoscolastico
+"""

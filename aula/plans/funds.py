@@ -60,3 +60,53 @@ def eu_project_status_summary(projects: DataFrame) -> DataFrame:
         _money_sum("importocertificato", "certificato"),
     )
     return grouped.withColumn("perc_erogato", share_or_null("erogato", "autorizzato").cast("double"))
+
+
+# ---------------------------------------------------------------- reference SQL
+def _fund_sql():
+    from aula.plans.star import STAR_SQL, hundredths_sql
+
+    def share(num: str, den: str, cond: str) -> str:
+        return (
+            f"CASE WHEN {cond} THEN "
+            f"{hundredths_sql(f'100 * CAST({num} * 100 AS HUGEINT)', f'CAST({den} * 100 AS HUGEINT)')} / 100.0 END"
+        )
+
+    def money(c: str, alias: str) -> str:
+        return f"CAST(COALESCE(SUM({c}), 0) AS DECIMAL(25,2)) AS {alias}"
+
+    w = f"WITH {STAR_SQL}"
+    out = {}
+    out["EU_TOP_SCHOOLS_BY_FUNDS_SQL"] = f"""{w}
+SELECT CAST(row_number() OVER (ORDER BY totale_autorizzato DESC, codice_istituto_attualizzato) AS INTEGER) AS posizione,
+       codice_istituto_attualizzato, numero_progetti, totale_autorizzato, totale_erogato,
+       CASE WHEN totale_autorizzato <> 0 THEN
+         (CASE WHEN (totale_erogato < 0) <> (totale_autorizzato < 0) AND totale_erogato <> 0 THEN -1 ELSE 1 END)
+         * ((200 * abs(100 * CAST(totale_erogato * 100 AS HUGEINT)) + abs(CAST(totale_autorizzato * 100 AS HUGEINT)))
+            // (2 * abs(CAST(totale_autorizzato * 100 AS HUGEINT)))) / 100.0
+       END AS perc_erogato
+FROM (SELECT codice_istituto_attualizzato, count(DISTINCT codice_progetto) AS numero_progetti,
+             {money('importo_autorizzato', 'totale_autorizzato')}, {money('importo_erogato', 'totale_erogato')}
+      FROM fact_progetti_eu WHERE codice_istituto_attualizzato IS NOT NULL GROUP BY 1)
+ORDER BY totale_autorizzato DESC, codice_istituto_attualizzato LIMIT 10"""
+    out["EU_COST_ITEMS_BY_VOICE_SQL"] = f"""{w}
+SELECT tipo_fondo, codice_voce_costo, descrizione_voce_costo, righe, candidature, totale_autorizzato,
+       totale_certificato, {share('totale_certificato', 'totale_autorizzato', 'totale_autorizzato > 0')} AS perc_certificato
+FROM (SELECT tipo_fondo, codice_voce_costo, min(descrizione_voce_costo) AS descrizione_voce_costo, count(*) AS righe,
+             count(DISTINCT codice_candidatura) AS candidature, {money('importo_autorizzato', 'totale_autorizzato')},
+             {money('importo_certificato', 'totale_certificato')}
+      FROM (SELECT * FROM fact_importi_fesr UNION ALL SELECT * FROM fact_importi_fse) GROUP BY 1, 2)"""
+    out["EU_PROJECT_STATUS_SUMMARY_SQL"] = f"""
+SELECT tipofondo, statocandidatura, progetti, righe, autorizzato, erogato, certificato,
+       {share('erogato', 'autorizzato', 'autorizzato > 0')} AS perc_erogato
+FROM (SELECT tipofondo, statocandidatura, count(DISTINCT codiceprogetto) AS progetti, count(*) AS righe,
+             {money('importoautorizzato', 'autorizzato')}, {money('importoerogato', 'erogato')},
+             {money('importocertificato', 'certificato')}
+      FROM progetti_eu GROUP BY 1, 2)"""
+    return out
+
+
+_REFERENCE = _fund_sql()
+EU_TOP_SCHOOLS_BY_FUNDS_SQL = _REFERENCE["EU_TOP_SCHOOLS_BY_FUNDS_SQL"]
+EU_COST_ITEMS_BY_VOICE_SQL = _REFERENCE["EU_COST_ITEMS_BY_VOICE_SQL"]
+EU_PROJECT_STATUS_SUMMARY_SQL = _REFERENCE["EU_PROJECT_STATUS_SUMMARY_SQL"]

@@ -48,3 +48,40 @@ def outcome_counts(classified: DataFrame, table_name: str) -> DataFrame:
     return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(table_name).alias("table_name"), "reason", "rows"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+def _quarantine_sql():
+    from aula.plans.star import STAR_SQL
+
+    w = f"WITH {STAR_SQL}"
+    cols = ", ".join(PERSONALE_COLUMNS)
+    return {
+        "QUARANTINE_REGISTRY_SQL": f"{w} SELECT riga, codicescuola, reason FROM reg_class "
+        "WHERE reason IS NOT NULL AND scuola_attiva_2025 = 'SI'",
+        "QUARANTINE_STAFF_SQL": f"{w} SELECT {cols}, reason FROM staff_class WHERE reason IS NOT NULL",
+        "QUARANTINE_ENROLMENT_SQL": f"""{w}
+SELECT reason, annoscolastico, count(*) AS righe, CAST(COALESCE(SUM(alunni), 0) AS BIGINT) AS alunni
+FROM enrol_class WHERE reason IS NOT NULL GROUP BY reason, annoscolastico""",
+        "QUARANTINE_PROJECTS_SQL": f"""{w}
+SELECT source, reason, count(*) AS righe, CAST(SUM(a) AS DECIMAL(25,2)) AS importo_autorizzato
+FROM (SELECT 'progetti_eu' AS source, reason, importoautorizzato AS a FROM proj_class WHERE reason IS NOT NULL
+      UNION ALL SELECT 'importi_fesr', reason, importoautorizzato FROM fesr_class WHERE reason IS NOT NULL
+      UNION ALL SELECT 'importi_fse', reason, importoautorizzato FROM fse_class WHERE reason IS NOT NULL)
+GROUP BY source, reason""",
+        "LOAD_AUDIT_SQL": f"""{w}
+SELECT 'dim_scuole' AS table_name, reason, count(*) AS rows FROM reg_class GROUP BY reason
+UNION ALL SELECT 'fact_personale', reason, count(*) FROM staff_class GROUP BY reason
+UNION ALL SELECT 'fact_alunni', reason, count(*) FROM enrol_class GROUP BY reason
+UNION ALL SELECT 'fact_progetti_eu', reason, count(*) FROM proj_class GROUP BY reason
+UNION ALL SELECT 'fact_importi_fesr', reason, count(*) FROM fesr_class GROUP BY reason
+UNION ALL SELECT 'fact_importi_fse', reason, count(*) FROM fse_class GROUP BY reason""",
+    }
+
+
+_REFERENCE = _quarantine_sql()
+QUARANTINE_REGISTRY_SQL = _REFERENCE["QUARANTINE_REGISTRY_SQL"]
+QUARANTINE_STAFF_SQL = _REFERENCE["QUARANTINE_STAFF_SQL"]
+QUARANTINE_ENROLMENT_SQL = _REFERENCE["QUARANTINE_ENROLMENT_SQL"]
+QUARANTINE_PROJECTS_SQL = _REFERENCE["QUARANTINE_PROJECTS_SQL"]
+LOAD_AUDIT_SQL = _REFERENCE["LOAD_AUDIT_SQL"]

@@ -171,3 +171,98 @@ def region_macro_areas(registry: DataFrame) -> DataFrame:
     """Every region label of the registry, NULL included, with its macro area and rows."""
     counts = registry.groupBy("regione").agg(F.count(F.lit(1)).alias("righe"))
     return counts.select("regione", macro_area("regione").alias("area"), "righe")
+
+
+# ---------------------------------------------------------------- reference SQL
+_ORPHANS_SQL = """
+SELECT codicescuola FROM iscrizioni WHERE codicescuola IS NOT NULL
+EXCEPT SELECT codicescuola FROM anagrafe_scuole WHERE codicescuola IS NOT NULL
+"""
+
+REPAIRED_REGISTRY_SQL = f"""
+SELECT riga, codicescuola, denominazionescuola, codiceistitutoriferimento, denominazioneistitutoriferimento,
+       indirizzoscuola, capscuola, descrizionecomune, provincia, regione, areageografica, indirizzoemailscuola,
+       indirizzopecscuola, sitowebscuola, descrizionetipologiagradoistruzionescuola,
+       descrizionecaratteristicascuola, indicazionesededirettivo, indicazionesedeomnicomprensivo, sedescolastica,
+       'SI' AS scuola_attiva_2025
+FROM anagrafe_scuole
+UNION ALL
+SELECT NULL, codicescuola, '{PLACEHOLDER_NAME}', NULL, NULL, NULL, NULL, NULL, '{NOT_AVAILABLE}', '{NOT_AVAILABLE}',
+       '{NOT_AVAILABLE}', NULL, NULL, NULL, '{NOT_AVAILABLE}', NULL, NULL, NULL, NULL, 'NO'
+FROM ({_ORPHANS_SQL})
+"""
+
+PLACEHOLDER_SCHOOLS_SQL = f"""
+SELECT o.codicescuola, '{PLACEHOLDER_NAME}' AS denominazionescuola, '{NOT_AVAILABLE}' AS provincia,
+       '{NOT_AVAILABLE}' AS regione, '{NOT_AVAILABLE}' AS areageografica,
+       '{NOT_AVAILABLE}' AS descrizionetipologiagradoistruzionescuola, 'NO' AS scuola_attiva_2025,
+       CAST(SUM(i.alunni) AS BIGINT) AS alunni, count(*) AS righe
+FROM ({_ORPHANS_SQL}) o JOIN iscrizioni i ON i.codicescuola = o.codicescuola
+GROUP BY o.codicescuola
+"""
+
+SCHOOL_KEY_COVERAGE_SQL = """
+WITH a AS (SELECT DISTINCT codicescuola AS k FROM iscrizioni WHERE codicescuola IS NOT NULL),
+     b AS (SELECT DISTINCT codicescuola AS k FROM anagrafe_scuole WHERE codicescuola IS NOT NULL),
+     m AS (SELECT k FROM a WHERE k NOT IN (SELECT k FROM b))
+SELECT (SELECT count(*) FROM a) AS codici_alunni, (SELECT count(*) FROM b) AS codici_anagrafe,
+       (SELECT count(*) FROM a WHERE k IN (SELECT k FROM b)) AS in_comune, (SELECT count(*) FROM m) AS mancanti,
+       COALESCE((SELECT list(k ORDER BY k) FROM (SELECT k FROM m ORDER BY k LIMIT 10)), []) AS esempi_mancanti
+"""
+
+ORPHAN_IMPACT_SQL = """
+WITH t AS (
+  SELECT COALESCE(SUM(alunni), 0) AS tot,
+         COALESCE(SUM(CASE WHEN codicescuola IS NOT NULL AND codicescuola NOT IN
+                  (SELECT codicescuola FROM anagrafe_scuole WHERE codicescuola IS NOT NULL) THEN alunni END), 0) AS lost
+  FROM iscrizioni),
+p AS (SELECT tot, lost, tot - lost AS kept,
+             CASE WHEN tot = 0 THEN NULL ELSE 100.0 * CAST(lost AS DOUBLE) / CAST(tot AS DOUBLE) END AS pl,
+             CASE WHEN tot = 0 THEN NULL ELSE 100.0 * CAST(tot - lost AS DOUBLE) / CAST(tot AS DOUBLE) END AS pk
+      FROM t)
+SELECT CAST(tot AS BIGINT) AS alunni_totali, CAST(lost AS BIGINT) AS alunni_persi, CAST(kept AS BIGINT) AS alunni_mantenuti,
+       pl AS perc_persi, pk AS perc_mantenuti,
+       CASE WHEN pl > 5 THEN 'high' WHEN pl > 1 THEN 'medium' ELSE 'low' END AS gravita
+FROM p
+"""
+
+VERIFY_INTEGRITY_SQL = f"""
+WITH a AS (SELECT DISTINCT codicescuola AS k FROM iscrizioni WHERE codicescuola IS NOT NULL),
+     b AS (SELECT DISTINCT codicescuola AS k FROM ({REPAIRED_REGISTRY_SQL}) WHERE codicescuola IS NOT NULL),
+     m AS (SELECT count(*) AS n FROM a WHERE k NOT IN (SELECT k FROM b))
+SELECT (SELECT count(*) FROM a) AS codici_alunni, (SELECT count(*) FROM b) AS codici_anagrafe, n AS mancanti,
+       CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS esito
+FROM m
+"""
+
+DUPLICATE_SCHOOL_CODES_SQL = """
+SELECT codicescuola, count(*) AS righe, min(riga) AS prima_riga, count(DISTINCT denominazionescuola) AS nomi_diversi
+FROM anagrafe_scuole WHERE codicescuola IS NOT NULL GROUP BY codicescuola HAVING count(*) >= 2
+"""
+
+REGION_LABEL_CONFLICTS_SQL = """
+SELECT provincia, count(DISTINCT COALESCE(regione, chr(0))) AS etichette,
+       list_sort(list(DISTINCT regione) FILTER (WHERE regione IS NOT NULL)) AS regioni, count(*) AS righe
+FROM anagrafe_scuole WHERE provincia IS NOT NULL GROUP BY provincia
+HAVING count(DISTINCT COALESCE(regione, chr(0))) >= 2
+"""
+
+
+def macro_area_sql(column: str) -> str:
+    """The macro-area mapping as a DuckDB expression."""
+    key = f"upper(regexp_replace({column}, '^\\s+|\\s+$', '', 'g'))"
+
+    def _in(names):
+        return ", ".join("'" + n.replace("'", "''") + "'" for n in names)
+
+    from aula.functions.labels import CENTRO, ISOLE, NORD, SUD
+
+    return (
+        f"CASE WHEN {key} IN ({_in(NORD)}) THEN 'Nord' WHEN {key} IN ({_in(CENTRO)}) THEN 'Centro' "
+        f"WHEN {key} IN ({_in(SUD)}) THEN 'Sud' WHEN {key} IN ({_in(ISOLE)}) THEN 'Isole' ELSE 'Non specificato' END"
+    )
+
+
+REGION_MACRO_AREAS_SQL = f"""
+SELECT regione, {macro_area_sql('regione')} AS area, count(*) AS righe FROM anagrafe_scuole GROUP BY regione
+"""

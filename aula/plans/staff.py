@@ -206,3 +206,140 @@ def staff_reports(staff: DataFrame) -> DataFrame:
     key = F.coalesce(*[F.when(F.col(f"_g_{k}") == 0, F.col(k)) for k in REPORT_KEYS])
     df = _derive(grouped.select(report.alias("report"), key.alias("chiave"), "maschi", "femmine"))
     return df.filter(F.col("chiave").isNotNull()).select("report", "chiave", "maschi", "femmine", "totale", "perc_femm")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the reports above return; the tests compare both.
+
+_SUMS_SQL = (
+    "COALESCE(SUM(docentititolarimaschi), 0) AS m, COALESCE(SUM(docentititolarifemmine), 0) AS f"
+)
+
+
+def _share_sql(part: str, whole: str) -> str:
+    return f"CASE WHEN ({whole}) = 0 THEN NULL ELSE 100.0 * CAST({part} AS DOUBLE) / CAST({whole} AS DOUBLE) END"
+
+
+def _by_key_sql(key: str) -> str:
+    return f"SELECT {key}, {_SUMS_SQL} FROM personale WHERE {key} IS NOT NULL GROUP BY {key}"
+
+
+NATIONAL_GENDER_TOTALS_SQL = f"""
+SELECT CAST(m AS BIGINT) AS maschi, CAST(f AS BIGINT) AS femmine, CAST(m + f AS BIGINT) AS totale,
+       {_share_sql('f', 'm + f')} AS perc_femm
+FROM (SELECT {_SUMS_SQL} FROM personale)
+"""
+
+
+def _ranked_share_sql(key: str) -> str:
+    return f"""
+WITH g AS ({_by_key_sql(key)}),
+     n AS (SELECT {_SUMS_SQL} FROM personale),
+     r AS (SELECT {key}, m, f, {_share_sql('f', 'm + f')} AS p FROM g)
+SELECT CAST(row_number() OVER (ORDER BY p DESC NULLS LAST, {key}) AS INTEGER) AS posizione, {key},
+       CAST(m AS BIGINT) AS maschi, CAST(f AS BIGINT) AS femmine, CAST(m + f AS BIGINT) AS totale, p AS perc_femm,
+       (SELECT {_share_sql('f', 'm + f')} FROM n) AS perc_nazionale
+FROM r
+"""
+
+
+GENDER_BY_LEVEL_SQL = _ranked_share_sql("ordinescuola")
+GENDER_BY_POST_TYPE_SQL = _ranked_share_sql("tipoposto")
+
+GENDER_RATIO_BY_AGE_SQL = f"""
+WITH g AS ({_by_key_sql('fasciaeta')}),
+     r AS (SELECT fasciaeta, m, f, {_share_sql('f', 'm')} AS q FROM g)
+SELECT CAST(row_number() OVER (ORDER BY q ASC NULLS LAST, fasciaeta) AS INTEGER) AS posizione, fasciaeta,
+       CAST(m AS BIGINT) AS maschi, CAST(f AS BIGINT) AS femmine, CAST(m + f AS BIGINT) AS totale,
+       q AS femmine_per_100_maschi
+FROM r
+"""
+
+GENDER_BY_PROVINCE_SQL = f"""
+SELECT provincia, CAST(m AS BIGINT) AS maschi, CAST(f AS BIGINT) AS femmine, CAST(m + f AS BIGINT) AS totale,
+       {_share_sql('f', 'm + f')} AS perc_femm
+FROM ({_by_key_sql('provincia')})
+"""
+
+SMALLEST_PROVINCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY totale, provincia) AS INTEGER) AS posizione, *
+FROM ({GENDER_BY_PROVINCE_SQL}) ORDER BY totale, provincia LIMIT 10
+"""
+
+LARGEST_PROVINCES_SQL = f"""
+WITH g AS ({GENDER_BY_PROVINCE_SQL}), n AS (SELECT {_SUMS_SQL} FROM personale)
+SELECT CAST(row_number() OVER (ORDER BY totale DESC, provincia) AS INTEGER) AS posizione, provincia, totale,
+       totale / 1000.0 AS totale_migliaia, perc_femm, (SELECT {_share_sql('f', 'm + f')} FROM n) AS perc_nazionale
+FROM g ORDER BY totale DESC, provincia LIMIT 15
+"""
+
+AGE_DISTRIBUTION_SQL = f"""
+WITH g AS ({_by_key_sql('fasciaeta')}), t AS (SELECT SUM(m + f) AS s FROM g)
+SELECT CAST(row_number() OVER (ORDER BY m + f DESC, fasciaeta) AS INTEGER) AS posizione, fasciaeta,
+       CAST(m AS BIGINT) AS maschi, CAST(f AS BIGINT) AS femmine, CAST(m + f AS BIGINT) AS totale,
+       {_share_sql('f', 'm + f')} AS perc_femmine, {_share_sql('m + f', '(SELECT s FROM t)')} AS perc_sul_totale
+FROM g
+"""
+
+MOST_FEMALE_PROVINCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY perc_femm DESC, provincia) AS INTEGER) AS posizione, *
+FROM ({GENDER_BY_PROVINCE_SQL}) WHERE perc_femm > 85 ORDER BY perc_femm DESC, provincia LIMIT 10
+"""
+
+LEAST_FEMALE_PROVINCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY perc_femm DESC, provincia) AS INTEGER) AS posizione, *
+FROM ({GENDER_BY_PROVINCE_SQL}) WHERE perc_femm < 78
+"""
+
+_BANDS_SQL = "(VALUES (1, 'FINO A 34'), (2, 'TRA 35 E 44'), (3, 'TRA 45 E 54'), (4, 'OLTRE 54')) AS b(posizione, fasciaeta)"
+
+AGE_PYRAMID_SQL = f"""
+SELECT CAST(b.posizione AS INTEGER) AS posizione, b.fasciaeta, -g.m / 1000.0 AS maschi_migliaia, g.f / 1000.0 AS femmine_migliaia
+FROM {_BANDS_SQL} LEFT JOIN ({_by_key_sql('fasciaeta')}) g ON g.fasciaeta = b.fasciaeta
+"""
+
+AGE_BAND_SHARES_SQL = f"""
+WITH g AS (SELECT b.posizione, b.fasciaeta, s.m + s.f AS t
+           FROM {_BANDS_SQL} LEFT JOIN ({_by_key_sql('fasciaeta')}) s ON s.fasciaeta = b.fasciaeta)
+SELECT CAST(posizione AS INTEGER) AS posizione, fasciaeta, CAST(t AS BIGINT) AS totale,
+       {_share_sql('t', '(SELECT SUM(t) FROM g)')} AS perc
+FROM g
+"""
+
+OVER54_SHARE_BY_PROVINCE_SQL = f"""
+WITH g AS (
+  SELECT provincia,
+         COALESCE(SUM(docentititolarimaschi), 0) + COALESCE(SUM(docentititolarifemmine), 0) AS t,
+         COALESCE(SUM(CASE WHEN fasciaeta = 'OLTRE 54' THEN docentititolarimaschi END), 0)
+           + COALESCE(SUM(CASE WHEN fasciaeta = 'OLTRE 54' THEN docentititolarifemmine END), 0) AS o
+  FROM personale WHERE provincia IS NOT NULL GROUP BY provincia)
+SELECT CAST(row_number() OVER (ORDER BY {_share_sql('o', 't')} DESC NULLS LAST, provincia) AS INTEGER) AS posizione,
+       provincia, CAST(t AS BIGINT) AS totale, CAST(o AS BIGINT) AS oltre_54, {_share_sql('o', 't')} AS perc_oltre_54
+FROM g
+"""
+
+SUPPORT_POST_SHARE_BY_PROVINCE_SQL = f"""
+WITH g AS (
+  SELECT provincia, annoscolastico,
+         COALESCE(SUM(docentititolarimaschi), 0) + COALESCE(SUM(docentititolarifemmine), 0) AS t,
+         COALESCE(SUM(CASE WHEN tipoposto = 'SOSTEGNO' THEN docentititolarimaschi END), 0)
+           + COALESCE(SUM(CASE WHEN tipoposto = 'SOSTEGNO' THEN docentititolarifemmine END), 0) AS s
+  FROM personale WHERE provincia IS NOT NULL AND annoscolastico IS NOT NULL GROUP BY provincia, annoscolastico)
+SELECT provincia, annoscolastico, CAST(t AS BIGINT) AS totale, CAST(s AS BIGINT) AS sostegno,
+       {_share_sql('s', 't')} AS perc_sostegno
+FROM g
+"""
+
+CLEAN_STAFF_SQL = f"""
+SELECT annoscolastico, provincia, ordinescuola, tipoposto, fasciaeta, docentititolarimaschi, docentititolarifemmine,
+       docentititolarimaschi + docentititolarifemmine AS totale_docenti,
+       {_share_sql('docentititolarifemmine', 'docentititolarimaschi + docentititolarifemmine')} AS perc_femm
+FROM personale
+"""
+
+STAFF_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{k}' AS report, {k} AS chiave, CAST(m AS BIGINT) AS maschi, CAST(f AS BIGINT) AS femmine, "
+    f"CAST(m + f AS BIGINT) AS totale, {_share_sql('f', 'm + f')} AS perc_femm FROM ({_by_key_sql(k)})"
+    for k in REPORT_KEYS
+)

@@ -283,3 +283,132 @@ def with_sparse_ids(df: DataFrame, spec: TableSpec, start: Column | int = 1) ->
 
 
 DIMENSION_SPECS = {"dim_tempo": DIM_TEMPO, "dim_province": DIM_PROVINCE, "dim_scuole": DIM_SCUOLE}
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB common table expressions that restate the dimensions, the classification and
+# the facts over the raw tables. Rounding is done on integers (hundredths), because
+# DuckDB divides decimals in floating point.
+
+
+def hundredths_sql(num: str, den: str) -> str:
+    """``num / den`` in hundredths, rounded half away from zero, for integers, ``den > 0``."""
+    n = f"CAST({num} AS HUGEINT)"
+    return f"((CASE WHEN {n} < 0 THEN -1 ELSE 1 END) * ((200 * abs({n}) + ({den})) // (2 * ({den}))))"
+
+
+def cents_sql(amount: str) -> str:
+    return f"CAST({amount} * 100 AS HUGEINT)"
+
+
+def _too_long_sql(spec: TableSpec) -> str:
+    parts = [f"length({c.source}) > {c.max_len}" for c in spec.columns if c.max_len and c.source]
+    return " OR ".join(parts) if parts else "FALSE"
+
+
+def _missing_sql(columns) -> str:
+    return " OR ".join(f"{c} IS NULL" for c in columns)
+
+
+def _renamed_sql(spec: TableSpec) -> str:
+    return ", ".join(f"CAST({c.source} AS {c.dtype.upper()}) AS {c.name}" for c in spec.columns if c.source)
+
+
+def _percent_sql(part: str, whole: str) -> str:
+    return (
+        f"CASE WHEN {whole} > 0 THEN {hundredths_sql(f'100 * {cents_sql(part)}', cents_sql(whole))} "
+        f"ELSE 0 END"
+    )
+
+
+def _star_sql() -> str:
+    from aula.plans.registry import REPAIRED_REGISTRY_SQL, macro_area_sql
+
+    dim_scuole_cols = ", ".join(
+        f"{c.source} AS {c.name}" for c in DIM_SCUOLE.columns if c.name != "scuola_attiva_2025"
+    )
+    staff_required = [c.source for c in FACT_PERSONALE.columns]
+    enrol_required = [c.source for c in FACT_ALUNNI.columns if c.required]
+    region = "COALESCE(f.regione, 'Non specificata')"
+    m, f = "docentititolarimaschi", "docentititolarifemmine"
+    return f"""
+repaired AS ({REPAIRED_REGISTRY_SQL}),
+reg_class AS (
+  SELECT r.*, CASE WHEN codicescuola IS NULL THEN 'missing value'
+                   WHEN riga IS DISTINCT FROM min(riga) OVER (PARTITION BY codicescuola) THEN 'duplicate code'
+                   WHEN {_too_long_sql(DIM_SCUOLE)} THEN 'too long' END AS reason
+  FROM repaired r),
+dim_scuole AS (
+  SELECT {dim_scuole_cols}, CASE WHEN scuola_attiva_2025 = 'NO' THEN 'NO' ELSE 'SI' END AS scuola_attiva_2025
+  FROM reg_class WHERE reason IS NULL),
+dim_tempo AS (
+  SELECT DISTINCT CAST(annoscolastico AS INTEGER) AS anno_scolastico,
+         CAST(substr(CAST(annoscolastico AS VARCHAR), 1, 4) AS INTEGER) AS anno_inizio,
+         CAST(substr(CAST(annoscolastico AS VARCHAR), 1, 4) AS INTEGER) + 1 AS anno_fine
+  FROM (SELECT annoscolastico FROM personale UNION ALL SELECT annoscolastico FROM iscrizioni)
+  WHERE annoscolastico IS NOT NULL),
+first_region AS (
+  SELECT a.provincia, a.regione FROM anagrafe_scuole a
+  JOIN (SELECT provincia, min(riga) AS r FROM anagrafe_scuole WHERE provincia IS NOT NULL GROUP BY provincia) m
+    ON a.provincia = m.provincia AND a.riga = m.r),
+dim_province AS (
+  SELECT p.provincia, {region} AS regione, {macro_area_sql(region)} AS area_geografica,
+         CAST(NULL AS VARCHAR) AS codice_istat_provincia
+  FROM (SELECT DISTINCT provincia FROM personale WHERE provincia IS NOT NULL) p
+  LEFT JOIN first_region f ON f.provincia = p.provincia),
+staff_class AS (
+  SELECT s.*, CASE WHEN {_missing_sql(staff_required)} THEN 'missing value'
+                   WHEN {_too_long_sql(FACT_PERSONALE)} THEN 'too long'
+                   WHEN annoscolastico NOT IN (SELECT anno_scolastico FROM dim_tempo) THEN 'unknown year'
+                   WHEN provincia NOT IN (SELECT provincia FROM dim_province) THEN 'unknown province' END AS reason
+  FROM personale s),
+fact_personale AS (
+  SELECT {_renamed_sql(FACT_PERSONALE)}, CAST({m} + {f} AS INTEGER) AS totale_docenti,
+         CASE WHEN {m} + {f} > 0 THEN {hundredths_sql(f'100 * {f}', f'{m} + {f}')} ELSE 0 END AS perc_h,
+         CASE WHEN {m} + {f} > 0 THEN {hundredths_sql(f'100 * {f}', f'{m} + {f}')} ELSE 0 END / 100.0 AS perc_femmine
+  FROM staff_class WHERE reason IS NULL),
+enrol_class AS (
+  SELECT e.*, CASE WHEN {_missing_sql(enrol_required)} THEN 'missing value'
+                   WHEN annoscolastico NOT IN (SELECT anno_scolastico FROM dim_tempo) THEN 'unknown year'
+                   WHEN codicescuola NOT IN (SELECT codice_scuola FROM dim_scuole) THEN 'unknown school' END AS reason
+  FROM iscrizioni e),
+fact_alunni AS (SELECT {_renamed_sql(FACT_ALUNNI)} FROM enrol_class WHERE reason IS NULL),
+proj_class AS (
+  SELECT p.*, CASE WHEN annoavviso IS NULL THEN 'missing value'
+                   WHEN {_too_long_sql(FACT_PROGETTI_EU)} THEN 'too long'
+                   WHEN codiceistitutoattualizzato IS NOT NULL AND codiceistitutoattualizzato NOT IN
+                        (SELECT codice_scuola FROM dim_scuole) THEN 'unknown school' END AS reason
+  FROM progetti_eu p),
+fact_progetti_eu AS (
+  SELECT {_renamed_sql(FACT_PROGETTI_EU)},
+         {_percent_sql('importoerogato', 'importoautorizzato')} AS pe_h,
+         {_percent_sql('importocertificato', 'importoautorizzato')} AS pc_h
+  FROM proj_class WHERE reason IS NULL),
+fesr_class AS (
+  SELECT i.*, CASE WHEN {_too_long_sql(FACT_IMPORTI_FESR)} THEN 'too long'
+                   WHEN codiceistituto IS NOT NULL AND codiceistituto NOT IN (SELECT codice_scuola FROM dim_scuole)
+                   THEN 'unknown school' END AS reason
+  FROM importi_fesr i),
+fse_class AS (
+  SELECT i.*, CASE WHEN {_too_long_sql(FACT_IMPORTI_FSE)} THEN 'too long'
+                   WHEN codiceistituto IS NOT NULL AND codiceistituto NOT IN (SELECT codice_scuola FROM dim_scuole)
+                   THEN 'unknown school' END AS reason
+  FROM importi_fse i),
+fact_importi_fesr AS (SELECT {_renamed_sql(FACT_IMPORTI_FESR)} FROM fesr_class WHERE reason IS NULL),
+fact_importi_fse AS (SELECT {_renamed_sql(FACT_IMPORTI_FSE)} FROM fse_class WHERE reason IS NULL)
+"""
+
+
+STAR_SQL = _star_sql()
+
+DIM_TEMPO_ROWS_SQL = f"WITH {STAR_SQL} SELECT * FROM dim_tempo"
+DIM_PROVINCE_ROWS_SQL = f"WITH {STAR_SQL} SELECT * FROM dim_province"
+DIM_SCUOLE_ROWS_SQL = f"WITH {STAR_SQL} SELECT * FROM dim_scuole"
+FACT_PERSONALE_ROWS_SQL = f"WITH {STAR_SQL} SELECT * EXCLUDE (perc_h) FROM fact_personale"
+FACT_ALUNNI_ROWS_SQL = f"WITH {STAR_SQL} SELECT * FROM fact_alunni"
+FACT_PROGETTI_EU_ROWS_SQL = (
+    f"WITH {STAR_SQL} SELECT * EXCLUDE (pe_h, pc_h), pe_h / 100.0 AS perc_erogato, pc_h / 100.0 AS perc_certificato "
+    f"FROM fact_progetti_eu"
+)
+FACT_IMPORTI_FESR_ROWS_SQL = f"WITH {STAR_SQL} SELECT * FROM fact_importi_fesr"
+FACT_IMPORTI_FSE_ROWS_SQL = f"WITH {STAR_SQL} SELECT * FROM fact_importi_fse"

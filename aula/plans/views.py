@@ -287,3 +287,123 @@ def approx_distinct_schools_by_province(fact_alunni: DataFrame, dim_scuole: Data
         F.approx_count_distinct("codice_scuola", rsd).alias("scuole"),
         F.sum("_n").cast("bigint").alias("alunni"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+def _view_sql():
+    from aula.plans.registry import macro_area_sql
+    from aula.plans.star import STAR_SQL, hundredths_sql
+
+    def mean_h(total: str, count: str) -> str:
+        # ``total`` is in hundredths: the mean in hundredths is round(total / count).
+        return f"CASE WHEN {count} = 0 THEN NULL ELSE {hundredths_sql(total, f'100 * {count}')} / 100.0 END"
+
+    def ratio(num: str, den: str) -> str:
+        return f"CASE WHEN {den} > 0 THEN {hundredths_sql(num, den)} / 100.0 END"
+
+    def pct(num: str, den: str) -> str:
+        return f"CASE WHEN {den} = 0 THEN NULL ELSE 100.0 * CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END"
+
+    w = f"WITH {STAR_SQL}"
+    out = {}
+    out["VIEW_DOCENTI_PER_PROVINCIA_SQL"] = f"""{w}
+SELECT p.provincia, p.regione, p.area_geografica, f.anno_scolastico,
+       CAST(SUM(f.totale_docenti) AS BIGINT) AS totale_docenti, CAST(SUM(f.docenti_femmine) AS BIGINT) AS totale_femmine,
+       CAST(SUM(f.docenti_maschi) AS BIGINT) AS totale_maschi, {mean_h('SUM(f.perc_h)', 'count(*)')} AS media_perc_femmine
+FROM fact_personale f LEFT JOIN dim_province p ON f.provincia = p.provincia
+GROUP BY p.provincia, p.regione, p.area_geografica, f.anno_scolastico"""
+    out["VIEW_ALUNNI_PER_SCUOLA_SQL"] = f"""{w}
+SELECT d.codice_scuola, d.denominazione_scuola, d.provincia, d.regione, d.area_geografica, d.tipologia_grado,
+       f.anno_scolastico, CAST(SUM(f.numero_alunni) AS BIGINT) AS totale_alunni
+FROM fact_alunni f JOIN dim_scuole d ON f.codice_scuola = d.codice_scuola
+GROUP BY d.codice_scuola, d.denominazione_scuola, d.provincia, d.regione, d.area_geografica, d.tipologia_grado,
+         f.anno_scolastico"""
+    out["VIEW_FONDI_EU_PER_AREA_SQL"] = f"""{w}
+SELECT tipo_fondo, descrizione_area_territoriale, anno_avviso, count(DISTINCT codice_progetto) AS numero_progetti,
+       count(DISTINCT codice_istituto_attualizzato) AS numero_scuole, SUM(importo_autorizzato) AS totale_autorizzato,
+       SUM(importo_erogato) AS totale_erogato, SUM(importo_certificato) AS totale_certificato,
+       {mean_h('SUM(pe_h)', 'count(pe_h)')} AS media_perc_erogato,
+       {mean_h('SUM(pc_h)', 'count(pc_h)')} AS media_perc_certificato
+FROM fact_progetti_eu GROUP BY tipo_fondo, descrizione_area_territoriale, anno_avviso"""
+    ratio_view = f"""
+pupils AS (SELECT d.provincia, d.regione, d.area_geografica, f.anno_scolastico, SUM(f.numero_alunni) AS s
+           FROM fact_alunni f JOIN dim_scuole d ON f.codice_scuola = d.codice_scuola
+           GROUP BY d.provincia, d.regione, d.area_geografica, f.anno_scolastico),
+teachers AS (SELECT provincia, anno_scolastico, SUM(totale_docenti) AS t FROM fact_personale
+             GROUP BY provincia, anno_scolastico)"""
+    out["VIEW_RATIO_STUDENTI_DOCENTI_SQL"] = f"""{w}, {ratio_view}
+SELECT p.provincia, p.regione, p.area_geografica, p.anno_scolastico, CAST(p.s AS BIGINT) AS totale_studenti,
+       CAST(t.t AS BIGINT) AS totale_docenti, {ratio('p.s', 't.t')} AS ratio_studenti_docenti
+FROM pupils p LEFT JOIN teachers t ON p.provincia = t.provincia AND p.anno_scolastico = t.anno_scolastico"""
+    out["TOP_AREAS_BY_TEACHERS_SQL"] = f"""{w}
+SELECT CAST(row_number() OVER (ORDER BY t DESC, area_geografica NULLS LAST) AS INTEGER) AS posizione,
+       area_geografica, CAST(t AS BIGINT) AS totale_docenti
+FROM (SELECT p.area_geografica, SUM(f.totale_docenti) AS t FROM fact_personale f
+      JOIN dim_province p ON f.provincia = p.provincia GROUP BY p.area_geografica)
+ORDER BY t DESC, area_geografica NULLS LAST LIMIT 5"""
+    out["TOP_LEVELS_BY_PUPILS_SQL"] = f"""{w}
+SELECT CAST(row_number() OVER (ORDER BY t DESC, ordine_scuola) AS INTEGER) AS posizione, ordine_scuola,
+       CAST(t AS BIGINT) AS totale_studenti
+FROM (SELECT ordine_scuola, SUM(numero_alunni) AS t FROM fact_alunni GROUP BY ordine_scuola)
+ORDER BY t DESC, ordine_scuola LIMIT 5"""
+    view1 = out["VIEW_DOCENTI_PER_PROVINCIA_SQL"].split("\n", 1)[1]
+    out["TOP_PROVINCES_BY_TEACHERS_SQL"] = f"""{w}, v AS ({view1})
+SELECT CAST(row_number() OVER (ORDER BY totale_docenti DESC NULLS LAST, provincia, anno_scolastico) AS INTEGER)
+         AS posizione, provincia, anno_scolastico, totale_docenti, media_perc_femmine
+FROM v ORDER BY totale_docenti DESC NULLS LAST, provincia, anno_scolastico LIMIT 5"""
+    out["PUPILS_BY_MACRO_AREA_SQL"] = f"""{w}
+SELECT {macro_area_sql('d.regione')} AS area, f.anno_scolastico, CAST(SUM(f.numero_alunni) AS BIGINT) AS totale_alunni,
+       count(DISTINCT f.codice_scuola) AS numero_scuole
+FROM fact_alunni f JOIN dim_scuole d ON f.codice_scuola = d.codice_scuola GROUP BY 1, 2"""
+    out["EU_FUNDS_BY_MACRO_AREA_SQL"] = f"""{w}
+SELECT area, tipo_fondo, numero_progetti, totale_autorizzato, totale_erogato, totale_certificato,
+       CASE WHEN totale_autorizzato > 0 THEN
+         {hundredths_sql('100 * CAST(totale_erogato * 100 AS HUGEINT)', 'CAST(totale_autorizzato * 100 AS HUGEINT)')} / 100.0
+       END AS perc_erogato
+FROM (SELECT {macro_area_sql('d.regione')} AS area, f.tipo_fondo, count(DISTINCT f.codice_progetto) AS numero_progetti,
+             SUM(f.importo_autorizzato) AS totale_autorizzato, SUM(f.importo_erogato) AS totale_erogato,
+             SUM(f.importo_certificato) AS totale_certificato
+      FROM fact_progetti_eu f JOIN dim_scuole d ON f.codice_istituto_attualizzato = d.codice_scuola GROUP BY 1, 2)"""
+    out["RATIO_BY_MACRO_AREA_SQL"] = f"""{w},
+pupils AS (SELECT {macro_area_sql('d.regione')} AS area, f.anno_scolastico, SUM(f.numero_alunni) AS s
+           FROM fact_alunni f JOIN dim_scuole d ON f.codice_scuola = d.codice_scuola GROUP BY 1, 2),
+teachers AS (SELECT p.area_geografica AS area, f.anno_scolastico, SUM(f.totale_docenti) AS t
+             FROM fact_personale f JOIN dim_province p ON f.provincia = p.provincia GROUP BY 1, 2)
+SELECT p.area, p.anno_scolastico, CAST(p.s AS BIGINT) AS totale_studenti, CAST(t.t AS BIGINT) AS totale_docenti,
+       {ratio('p.s', 't.t')} AS ratio
+FROM pupils p LEFT JOIN teachers t ON p.area = t.area AND p.anno_scolastico = t.anno_scolastico"""
+    out["FEMALE_SHARE_BY_MACRO_AREA_SQL"] = f"""{w}
+SELECT area, ordinescuola, CAST(m AS BIGINT) AS maschi, CAST(f AS BIGINT) AS femmine, CAST(m + f AS BIGINT) AS totale,
+       {pct('f', 'm + f')} AS perc_femm
+FROM (SELECT d.area_geografica AS area, s.ordinescuola, COALESCE(SUM(s.docentititolarimaschi), 0) AS m,
+             COALESCE(SUM(s.docentititolarifemmine), 0) AS f
+      FROM personale s JOIN dim_province d ON s.provincia = d.provincia
+      WHERE s.ordinescuola IS NOT NULL GROUP BY 1, 2)"""
+    out["INACTIVE_SCHOOL_PUPILS_BY_LEVEL_SQL"] = f"""{w}
+SELECT ordine_scuola, anno_scolastico, CAST(a AS BIGINT) AS alunni_attivi, CAST(n AS BIGINT) AS alunni_non_attivi,
+       {pct('n', 'a + n')} AS perc_non_attivi
+FROM (SELECT f.ordine_scuola, f.anno_scolastico,
+             COALESCE(SUM(CASE WHEN d.scuola_attiva_2025 = 'SI' THEN f.numero_alunni END), 0) AS a,
+             COALESCE(SUM(CASE WHEN d.scuola_attiva_2025 = 'NO' THEN f.numero_alunni END), 0) AS n
+      FROM fact_alunni f JOIN dim_scuole d ON f.codice_scuola = d.codice_scuola GROUP BY 1, 2)"""
+    out["PUPILS_BY_LEVEL_AND_GRADE_SQL"] = f"""{w}
+SELECT ordine_scuola, anno_corso, anno_scolastico, CAST(t AS BIGINT) AS totale_alunni,
+       {pct('t', 'SUM(t) OVER (PARTITION BY ordine_scuola, anno_scolastico)')} AS perc_livello
+FROM (SELECT ordine_scuola, anno_corso, anno_scolastico, SUM(numero_alunni) AS t FROM fact_alunni GROUP BY 1, 2, 3)"""
+    return out
+
+
+_REFERENCE = _view_sql()
+VIEW_DOCENTI_PER_PROVINCIA_SQL = _REFERENCE["VIEW_DOCENTI_PER_PROVINCIA_SQL"]
+VIEW_ALUNNI_PER_SCUOLA_SQL = _REFERENCE["VIEW_ALUNNI_PER_SCUOLA_SQL"]
+VIEW_FONDI_EU_PER_AREA_SQL = _REFERENCE["VIEW_FONDI_EU_PER_AREA_SQL"]
+VIEW_RATIO_STUDENTI_DOCENTI_SQL = _REFERENCE["VIEW_RATIO_STUDENTI_DOCENTI_SQL"]
+TOP_AREAS_BY_TEACHERS_SQL = _REFERENCE["TOP_AREAS_BY_TEACHERS_SQL"]
+TOP_LEVELS_BY_PUPILS_SQL = _REFERENCE["TOP_LEVELS_BY_PUPILS_SQL"]
+TOP_PROVINCES_BY_TEACHERS_SQL = _REFERENCE["TOP_PROVINCES_BY_TEACHERS_SQL"]
+PUPILS_BY_MACRO_AREA_SQL = _REFERENCE["PUPILS_BY_MACRO_AREA_SQL"]
+EU_FUNDS_BY_MACRO_AREA_SQL = _REFERENCE["EU_FUNDS_BY_MACRO_AREA_SQL"]
+RATIO_BY_MACRO_AREA_SQL = _REFERENCE["RATIO_BY_MACRO_AREA_SQL"]
+FEMALE_SHARE_BY_MACRO_AREA_SQL = _REFERENCE["FEMALE_SHARE_BY_MACRO_AREA_SQL"]
+INACTIVE_SCHOOL_PUPILS_BY_LEVEL_SQL = _REFERENCE["INACTIVE_SCHOOL_PUPILS_BY_LEVEL_SQL"]
+PUPILS_BY_LEVEL_AND_GRADE_SQL = _REFERENCE["PUPILS_BY_LEVEL_AND_GRADE_SQL"]
