@@ -259,3 +259,54 @@ __all__ = [
     "report_views",
     "table_counts",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+def _load_sql():
+    from aula.plans.star import STAR_SQL
+    from aula.plans.views import (
+        VIEW_ALUNNI_PER_SCUOLA_SQL,
+        VIEW_DOCENTI_PER_PROVINCIA_SQL,
+        VIEW_FONDI_EU_PER_AREA_SQL,
+        VIEW_RATIO_STUDENTI_DOCENTI_SQL,
+    )
+
+    rejected = {
+        "dim_scuole": "reg_class", "fact_personale": "staff_class", "fact_alunni": "enrol_class",
+        "fact_progetti_eu": "proj_class", "fact_importi_fesr": "fesr_class", "fact_importi_fse": "fse_class",
+    }
+
+    def rejects(table: str) -> str:
+        source = rejected.get(table)
+        return f"(SELECT count(*) FROM {source} WHERE reason IS NOT NULL)" if source else "CAST(0 AS BIGINT)"
+
+    full = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, {rejects(t)} AS rejected"
+        for t in TABLE_ORDER
+    )
+    rerun = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+        + ("CAST(0 AS BIGINT)" if t.startswith("dim_") else f"(SELECT count(*) FROM {t})")
+        + " AS inserted"
+        for t in TABLE_ORDER
+    )
+    views_sql = {
+        "view_docenti_per_provincia": VIEW_DOCENTI_PER_PROVINCIA_SQL,
+        "view_alunni_per_scuola": VIEW_ALUNNI_PER_SCUOLA_SQL,
+        "view_fondi_eu_per_area": VIEW_FONDI_EU_PER_AREA_SQL,
+        "view_ratio_studenti_docenti": VIEW_RATIO_STUDENTI_DOCENTI_SQL,
+    }
+    counted = " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in views_sql.items()
+    )
+    return {
+        "WAREHOUSE_FULL_LOAD_SQL": f"WITH {STAR_SQL} {full}",
+        "WAREHOUSE_RERUN_SQL": f"WITH {STAR_SQL} {rerun}",
+        "REGISTER_REPORT_VIEWS_SQL": counted,
+    }
+
+
+_REFERENCE = _load_sql()
+WAREHOUSE_FULL_LOAD_SQL = _REFERENCE["WAREHOUSE_FULL_LOAD_SQL"]
+WAREHOUSE_RERUN_SQL = _REFERENCE["WAREHOUSE_RERUN_SQL"]
+REGISTER_REPORT_VIEWS_SQL = _REFERENCE["REGISTER_REPORT_VIEWS_SQL"]
