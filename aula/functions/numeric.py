@@ -44,14 +44,30 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_ratio(num: Column | str, den: Column | str, scale: int = 2) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, exactly.
 
-    Both operands must be exact (integers or decimals with at most six places). The
-    integral quotient is found in decimal arithmetic and corrected with the exact
-    remainder, and the remainder decides the last digit, so no intermediate value is
-    ever rounded. NULL when ``den`` is 0 or either operand is NULL. The result is a
-    ``decimal(38, scale)``.
+    Both operands must be exact (integers or decimals with at most six places). NULL when
+    ``den`` is 0 or either operand is NULL. The result is a ``decimal(38, scale)``.
+
+    Most rows take a fast path in double precision: the quotient, in units of the last
+    place, carries a relative error below 4e-16, so whenever it is under 1e9 units and
+    more than 1e-6 units away from a half-unit tie, rounding it gives the exact answer.
+    The other rows (near a tie, or very large) take the exact decimal path.
     """
-    factor = F.lit(10 ** scale).cast("decimal(20,0)")
-    n = _col(num).cast("decimal(38,6)") * factor
+    factor = 10 ** scale
+    units = _col(num).cast("double") * float(factor) / _col(den).cast("double")
+    size = F.abs(units)
+    tie_distance = F.abs(size - F.floor(size) - F.lit(0.5))
+    fast = (F.signum(units) * F.floor(size + F.lit(0.5))).cast("decimal(38,0)")
+    safe = (size < F.lit(1e9)) & (tie_distance > F.lit(1e-6))
+    exact = _exact_units(num, den, factor)
+    chosen = F.when(_col(den) == 0, F.lit(None)).when(safe, fast).otherwise(exact)
+    return (chosen.cast("decimal(38,0)") / F.lit(factor).cast("decimal(20,0)")).cast(f"decimal(38,{scale})")
+
+
+def _exact_units(num: Column | str, den: Column | str, factor: int) -> Column:
+    # round(num * factor / den) half away from zero, in decimal arithmetic only: the
+    # integral quotient is corrected with the exact remainder, and the remainder decides
+    # the last unit, so no intermediate value is rounded.
+    n = _col(num).cast("decimal(38,6)") * F.lit(factor).cast("decimal(20,0)")
     d = F.when(_col(den) != 0, _col(den).cast("decimal(38,6)"))
     one = F.lit(1).cast("decimal(1,0)")
     sign = F.when((n >= 0) == (d > 0), one).otherwise(-one)
@@ -62,8 +78,7 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int = 2) -> Colum
     overshoot = (rem0 != 0) & ((rem0 > 0) != (n > 0))
     q = F.when(overshoot, q0 - sign).otherwise(q0)
     rem = F.when(overshoot, rem0 + sign * d).otherwise(rem0)
-    units = q + F.when(F.abs(rem) * 2 >= F.abs(d), sign).otherwise(F.lit(0).cast("decimal(1,0)"))
-    return (units.cast("decimal(38,0)") / factor).cast(f"decimal(38,{scale})")
+    return q + F.when(F.abs(rem) * 2 >= F.abs(d), sign).otherwise(F.lit(0).cast("decimal(1,0)"))
 
 
 def percent_or_zero(part: Column | str, whole: Column | str, scale: int = 2) -> Column:

@@ -69,3 +69,23 @@ def test_rounded_ratio_when_the_decimal_quotient_rounds_up_to_an_integer(spark):
     assert got == [Decimal("10"), Decimal("-10"), Decimal("100")]
     got = _one(spark, rounded_ratio("n", "d", 6), "n long, d long", [(2999999999999, 3000000000000)])
     assert got == [Decimal("1.000000")]
+
+
+def test_fast_and_exact_paths_agree_on_many_ratios(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(rng.randint(-10**7, 10**7), rng.randint(1, 10**6)) for _ in range(3000)]
+    rows += [(k * 5, 1000) for k in range(-50, 50)]  # exact ties in hundredths
+    rows += [(10**15, 3), (-(10**15), 7), (1, 10**12)]
+    from aula.functions.numeric import _exact_units
+
+    df = spark.createDataFrame(rows, "n long, d long")
+    out = df.select(
+        rounded_ratio("n", "d").alias("r"),
+        (_exact_units("n", "d", 100).cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("e"),
+        "n", "d",
+    ).collect()
+    for r in out:
+        want = (Decimal(r.n) / Decimal(r.d)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        assert r.r == want == r.e, (r.n, r.d, r.r, r.e, want)
