@@ -33,8 +33,30 @@ def normalize_label(c: Column | str) -> Column:
     return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
+def _sql_list(names: list[str]) -> str:
+    return ", ".join("'" + n.replace("'", "\\'") + "'" for n in names)
+
+
+def macro_area_sql(region: str) -> str:
+    """SQL text of :func:`macro_area` for a SQL expression ``region``."""
+    key = f"upper(regexp_replace(({region}), '^\\\\s+|\\\\s+$', ''))"
+    return (
+        f"CASE WHEN {key} IN ({_sql_list(NORD)}) THEN 'Nord' "
+        f"WHEN {key} IN ({_sql_list(CENTRO)}) THEN 'Centro' "
+        f"WHEN {key} IN ({_sql_list(SUD)}) THEN 'Sud' "
+        f"WHEN {key} IN ({_sql_list(ISOLE)}) THEN 'Isole' "
+        f"ELSE '{UNKNOWN_AREA}' END"
+    )
+
+
 def macro_area(region: Column | str) -> Column:
-    """Map a region label to 'Nord', 'Centro', 'Sud', 'Isole' or 'Non specificato'."""
+    """Map a region label to 'Nord', 'Centro', 'Sud', 'Isole' or 'Non specificato'.
+
+    A string is taken as a SQL expression (usually a column name); a Column is mapped
+    with the same rule built from Column operations.
+    """
+    if isinstance(region, str):
+        return F.expr(macro_area_sql(region))
     key = normalize_label(region)
     return (
         F.when(key.isin(NORD), F.lit("Nord"))

@@ -41,11 +41,32 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_col(part).cast("double") * F.lit(100.0), _col(whole).cast("double"))
 
 
-def rounded_ratio(num: Column | str, den: Column | str, scale: int = 2) -> Column:
-    """``num / den`` rounded half away from zero to ``scale`` places, exactly.
+# The rounding helpers below take SQL expressions (a column name or any expression
+# over columns) and return one Column parsed from SQL text: a wide expression is
+# then built in one call instead of one call per operator.
+
+
+def _exact_units_sql(num: str, den: str, factor: int) -> str:
+    """round(num * factor / den) half away from zero, in decimal arithmetic only: the
+    integral quotient is corrected with the exact remainder, and the remainder decides
+    the last unit, so no intermediate value is rounded."""
+    n = f"(CAST(({num}) AS DECIMAL(38,6)) * CAST({factor} AS DECIMAL(20,0)))"
+    d = f"(CASE WHEN ({den}) <> 0 THEN CAST(({den}) AS DECIMAL(38,6)) END)"
+    one, minus_one, zero = "CAST(1 AS DECIMAL(1,0))", "CAST(-1 AS DECIMAL(1,0))", "CAST(0 AS DECIMAL(1,0))"
+    sign = f"(CASE WHEN ({n} >= 0) = ({d} > 0) THEN {one} ELSE {minus_one} END)"
+    quotient = f"({n} / {d})"
+    q0 = f"(CASE WHEN {quotient} >= 0 THEN floor({quotient}) ELSE ceil({quotient}) END)"
+    rem0 = f"({n} - {q0} * {d})"
+    # The decimal quotient is rounded at six places, so its integral part can be one
+    # too far from zero; the remainder then has the wrong sign and one step fixes it.
+    overshoot = f"({rem0} <> 0 AND ({rem0} > 0) <> ({n} > 0))"
+    q = f"(CASE WHEN {overshoot} THEN {q0} - {sign} ELSE {q0} END)"
+    rem = f"(CASE WHEN {overshoot} THEN {rem0} + {sign} * {d} ELSE {rem0} END)"
+    return f"({q} + CASE WHEN abs({rem}) * 2 >= abs({d}) THEN {sign} ELSE {zero} END)"
+
 
-    Both operands must be exact (integers or decimals with at most six places). NULL when
-    ``den`` is 0 or either operand is NULL. The result is a ``decimal(38, scale)``.
+def rounded_ratio_sql(num: str, den: str, scale: int = 2) -> str:
+    """SQL text of ``num / den`` rounded half away from zero to ``scale`` places.
 
     Most rows take a fast path in double precision: the quotient, in units of the last
     place, carries a relative error below 4e-16, so whenever it is under 1e9 units and
@@ -53,49 +74,39 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int = 2) -> Colum
     The other rows (near a tie, or very large) take the exact decimal path.
     """
     factor = 10 ** scale
-    units = _col(num).cast("double") * float(factor) / _col(den).cast("double")
-    size = F.abs(units)
-    tie_distance = F.abs(size - F.floor(size) - F.lit(0.5))
-    fast = (F.signum(units) * F.floor(size + F.lit(0.5))).cast("decimal(38,0)")
-    safe = (size < F.lit(1e9)) & (tie_distance > F.lit(1e-6))
-    exact = _exact_units(num, den, factor)
-    chosen = F.when(_col(den) == 0, F.lit(None)).when(safe, fast).otherwise(exact)
-    return (chosen.cast("decimal(38,0)") / F.lit(factor).cast("decimal(20,0)")).cast(f"decimal(38,{scale})")
-
-
-def _exact_units(num: Column | str, den: Column | str, factor: int) -> Column:
-    # round(num * factor / den) half away from zero, in decimal arithmetic only: the
-    # integral quotient is corrected with the exact remainder, and the remainder decides
-    # the last unit, so no intermediate value is rounded.
-    n = _col(num).cast("decimal(38,6)") * F.lit(factor).cast("decimal(20,0)")
-    d = F.when(_col(den) != 0, _col(den).cast("decimal(38,6)"))
-    one = F.lit(1).cast("decimal(1,0)")
-    sign = F.when((n >= 0) == (d > 0), one).otherwise(-one)
-    q0 = _trunc(n / d)
-    rem0 = n - q0 * d
-    # The decimal quotient is rounded at six places, so its integral part can be one
-    # too far from zero; the remainder then has the wrong sign and one step fixes it.
-    overshoot = (rem0 != 0) & ((rem0 > 0) != (n > 0))
-    q = F.when(overshoot, q0 - sign).otherwise(q0)
-    rem = F.when(overshoot, rem0 + sign * d).otherwise(rem0)
-    return q + F.when(F.abs(rem) * 2 >= F.abs(d), sign).otherwise(F.lit(0).cast("decimal(1,0)"))
+    units = f"try_divide(CAST(({num}) AS DOUBLE) * {factor}.0, CAST(({den}) AS DOUBLE))"
+    size = f"abs({units})"
+    tie_distance = f"abs({size} - floor({size}) - 0.5D)"
+    fast = f"CAST(signum({units}) * floor({size} + 0.5D) AS DECIMAL(38,0))"
+    chosen = (
+        f"CASE WHEN ({den}) = 0 THEN NULL "
+        f"WHEN {size} < 1e9D AND {tie_distance} > 1e-6D THEN {fast} "
+        f"ELSE CAST({_exact_units_sql(num, den, factor)} AS DECIMAL(38,0)) END"
+    )
+    return f"CAST(CAST(({chosen}) AS DECIMAL(38,0)) / CAST({factor} AS DECIMAL(20,0)) AS DECIMAL(38,{scale}))"
 
 
-def percent_or_zero(part: Column | str, whole: Column | str, scale: int = 2) -> Column:
+def rounded_ratio(num: str, den: str, scale: int = 2) -> Column:
+    """``num / den`` rounded half away from zero to ``scale`` places, exactly.
+
+    ``num`` and ``den`` are SQL expressions over exact values (integers or decimals with
+    at most six places). NULL when ``den`` is 0 or either is NULL; a ``decimal(38, scale)``.
+    """
+    return F.expr(rounded_ratio_sql(num, den, scale))
+
+
+def percent_or_zero(part: str, whole: str, scale: int = 2) -> Column:
     """``part * 100 / whole`` rounded exactly when ``whole > 0``; 0 when ``whole`` is
     NULL, zero or negative; NULL when ``part`` is NULL over a positive ``whole``."""
-    w = _col(whole)
-    return F.when(w > 0, rounded_ratio(_col(part).cast("decimal(38,6)") * 100, w, scale)).otherwise(
-        F.lit(0).cast(f"decimal(38,{scale})")
-    )
+    rounded = rounded_ratio_sql(f"CAST(({part}) AS DECIMAL(38,6)) * 100", whole, scale)
+    return F.expr(f"CASE WHEN ({whole}) > 0 THEN {rounded} ELSE CAST(0 AS DECIMAL(38,{scale})) END")
 
 
-def ratio_or_null(num: Column | str, den: Column | str, scale: int = 2) -> Column:
+def ratio_or_null(num: str, den: str, scale: int = 2) -> Column:
     """``num / den`` rounded exactly when ``den > 0``, else NULL."""
-    d = _col(den)
-    return F.when(d > 0, rounded_ratio(num, d, scale))
+    return F.expr(f"CASE WHEN ({den}) > 0 THEN {rounded_ratio_sql(num, den, scale)} END")
 
 
-def share_or_null(part: Column | str, whole: Column | str, scale: int = 2) -> Column:
+def share_or_null(part: str, whole: str, scale: int = 2) -> Column:
     """``100 * part / whole`` rounded exactly when ``whole > 0``, else NULL."""
-    return ratio_or_null(_col(part).cast("decimal(38,6)") * 100, whole, scale)
+    return ratio_or_null(f"CAST(({part}) AS DECIMAL(38,6)) * 100", whole, scale)

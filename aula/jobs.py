@@ -336,14 +336,12 @@ def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Interrupt a load after the pupil fact, run the load again, and report per table
-    the rows held afterwards and the rows the second run wrote."""
+    """Load the dimensions and the first two facts (a load interrupted there), run the
+    whole load again, and report per table the rows held afterwards and the rows the
+    second run wrote."""
     wh = _fresh_warehouse(spark)
     raw = Extracts(spark, source_dir)
-    try:
-        load_plans.load_warehouse(wh, raw, stop_after="fact_alunni")
-    except load_plans.LoadStopped:
-        pass
+    load_plans.load_warehouse(wh, raw, tables=["dim_tempo", "dim_province", "dim_scuole", "fact_personale", "fact_alunni"])
     report = load_plans.load_warehouse(wh, raw)
     return report.select("table_name", "row_count", "inserted")
 

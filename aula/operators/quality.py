@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 from aula.schemas import TableSpec
 
 
-def first_reason(checks: Sequence[tuple[str, Column]]) -> Column:
-    """The reason of the first check that holds, or NULL when the row passes them all."""
-    return F.coalesce(*[F.when(cond, F.lit(reason)) for reason, cond in checks])
+def first_reason(checks: Sequence[tuple[str, str]]) -> Column:
+    """The reason of the first check that holds, or NULL when the row passes them all.
+
+    Each check is ``(reason, SQL condition)``; the whole ladder is one CASE expression.
+    """
+    branches = " ".join(f"WHEN {cond} THEN '{reason}'" for reason, cond in checks)
+    return F.expr(f"CASE {branches} END")
 
 
-def missing_any(columns: Sequence[str]) -> Column:
-    """True when any of ``columns`` is NULL."""
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.col(c).isNull()
-    return cond
+def missing_any(columns: Sequence[str]) -> str:
+    """SQL condition: any of ``columns`` is NULL."""
+    return "(" + " OR ".join(f"`{c}` IS NULL" for c in columns) + ")" if columns else "FALSE"
 
 
-def too_long_any(limits: Sequence[tuple[str, int]]) -> Column:
-    """True when any column holds more characters than its limit."""
-    cond = F.lit(False)
-    for c, limit in limits:
-        cond = cond | F.coalesce(F.length(F.col(c)) > F.lit(limit), F.lit(False))
-    return cond
+def too_long_any(limits: Sequence[tuple[str, int]]) -> str:
+    """SQL condition: any column holds more characters than its limit."""
+    if not limits:
+        return "FALSE"
+    return "(" + " OR ".join(f"coalesce(char_length(`{c}`) > {n}, FALSE)" for c, n in limits) + ")"
 
 
 def source_limits(spec: TableSpec, present: Sequence[str]) -> list[tuple[str, int]]:

@@ -31,7 +31,7 @@ def eu_top_schools_by_funds(fact_progetti_eu: DataFrame, k: int = 10) -> DataFra
     out = top_k(per_school, [F.desc("totale_autorizzato"), F.asc("codice_istituto_attualizzato")], k)
     return out.select(
         "posizione", "codice_istituto_attualizzato", "numero_progetti", "totale_autorizzato", "totale_erogato",
-        rounded_ratio(F.col("totale_erogato") * 100, "totale_autorizzato").cast("double").alias("perc_erogato"),
+        rounded_ratio("totale_erogato * 100", "totale_autorizzato").cast("double").alias("perc_erogato"),
     )
 
 

@@ -48,16 +48,12 @@ from aula.schemas import (
     TableSpec,
 )
 from aula.sources.extracts import Extracts
-from aula.sources.warehouse import QUARANTINE_TABLE, Warehouse
+from aula.sources.warehouse import QUARANTINE_TABLE, Warehouse, run_concurrently
 
 TABLE_ORDER = [spec.name for spec in WAREHOUSE_TABLES]
 AUDIT_TARGETS = ("dim_scuole", "fact_personale", "fact_alunni", "fact_progetti_eu", "fact_importi_fesr", "fact_importi_fse")
 
 
-class LoadStopped(Exception):
-    """Raised by a load told to stop after a given table (used to rehearse restarts)."""
-
-
 def insert_dimension(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
     """Append the rows whose key the stored dimension lacks, with ids continuing after
     the stored ones. Returns the number of rows added."""
@@ -72,75 +68,82 @@ def replace_fact(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
     return wh.replace_partitions(with_ids, spec).rows
 
 
-def _load_fact(
+def _load_classified(
     wh: Warehouse,
     spec: TableSpec,
     classified: DataFrame,
     to_rows: Callable[[DataFrame], DataFrame],
+    insert: Callable[[Warehouse, TableSpec, DataFrame], int],
 ) -> tuple[int, int]:
     # Accepted and rejected rows share one classification; it is kept (memory, then
     # local disk) between the two writes instead of being computed twice. Lost blocks
     # are recomputed from the lineage.
     kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = replace_fact(wh, spec, to_rows(kept))
+        written = insert(wh, spec, to_rows(kept))
         rejected = wh.replace_quarantine(kept.filter(F.col("reason").isNotNull()), spec.name).rows
     finally:
         kept.unpersist()
     return written, rejected
 
 
-def load_warehouse(wh: Warehouse, raw: Extracts, stop_after: str | None = None) -> DataFrame:
-    """Load one delivery into ``wh``; returns per table the rows it holds afterwards
-    (``row_count``), the rows this run wrote (``inserted``) and the source rows it
-    quarantined (``rejected``).
-
-    ``stop_after`` names a table after which the load raises ``LoadStopped``, to
-    rehearse an interrupted load.
-    """
-    spark = wh.spark
-    wh.create_tables()
-    inserted: dict[str, int] = {}
-    rejected: dict[str, int] = {n: 0 for n in TABLE_ORDER}
+def _fact_steps(wh: Warehouse, raw: Extracts) -> dict[str, Callable[[], tuple[int, int]]]:
+    """Loaders of the five facts against the dimensions as stored."""
+    years, provinces, schools = wh.table("dim_tempo"), wh.table("dim_province"), wh.table("dim_scuole")
 
-    def done(name: str) -> None:
-        if stop_after == name:
-            raise LoadStopped(name)
+    def fact(spec, classify, to_rows):
+        return lambda: _load_classified(wh, spec, classify(), to_rows, replace_fact)
 
-    inserted["dim_tempo"] = insert_dimension(wh, DIM_TEMPO, dim_tempo_rows(raw.personale, raw.iscrizioni))
-    done("dim_tempo")
-    inserted["dim_province"] = insert_dimension(
-        wh, DIM_PROVINCE, dim_province_rows(raw.personale, raw.anagrafe_scuole)
-    )
-    done("dim_province")
-    registry = classify_registry(repair_registry(raw.anagrafe_scuole, raw.iscrizioni))
-    registry = registry.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        inserted["dim_scuole"] = insert_dimension(wh, DIM_SCUOLE, dim_scuole_rows(registry))
-        rejected["dim_scuole"] = wh.replace_quarantine(registry.filter(F.col("reason").isNotNull()), "dim_scuole").rows
-    finally:
-        registry.unpersist()
-    done("dim_scuole")
-
-    years, provinces, schools = wh.table("dim_tempo"), wh.table("dim_province"), wh.table("dim_scuole")
-    facts = [
-        (FACT_PERSONALE, classify_staff(raw.personale, years, provinces), fact_personale_rows),
-        (FACT_ALUNNI, classify_enrolment(raw.iscrizioni, years, schools), fact_alunni_rows),
-        (FACT_PROGETTI_EU, classify_projects(raw.progetti_eu, schools), fact_progetti_eu_rows),
-        (
+    return {
+        "fact_personale": fact(FACT_PERSONALE, lambda: classify_staff(raw.personale, years, provinces), fact_personale_rows),
+        "fact_alunni": fact(FACT_ALUNNI, lambda: classify_enrolment(raw.iscrizioni, years, schools), fact_alunni_rows),
+        "fact_progetti_eu": fact(FACT_PROGETTI_EU, lambda: classify_projects(raw.progetti_eu, schools), fact_progetti_eu_rows),
+        "fact_importi_fesr": fact(
             FACT_IMPORTI_FESR,
-            classify_cost_items(raw.importi_fesr, schools, FACT_IMPORTI_FESR),
+            lambda: classify_cost_items(raw.importi_fesr, schools, FACT_IMPORTI_FESR),
             lambda c: fact_importi_rows(c, FACT_IMPORTI_FESR),
         ),
-        (
+        "fact_importi_fse": fact(
             FACT_IMPORTI_FSE,
-            classify_cost_items(raw.importi_fse, schools, FACT_IMPORTI_FSE),
+            lambda: classify_cost_items(raw.importi_fse, schools, FACT_IMPORTI_FSE),
             lambda c: fact_importi_rows(c, FACT_IMPORTI_FSE),
         ),
-    ]
-    for spec, classified, to_rows in facts:
-        inserted[spec.name], rejected[spec.name] = _load_fact(wh, spec, classified, to_rows)
-        done(spec.name)
+    }
+
+
+def load_warehouse(wh: Warehouse, raw: Extracts, tables: list[str] | None = None) -> DataFrame:
+    """Load one delivery into ``wh``; returns per table the rows it holds afterwards
+    (``row_count``), the rows this run wrote (``inserted``) and the source rows it
+    quarantined (``rejected``).
+
+    ``tables`` restricts the load to some tables (default: all eight), which is also how
+    an interrupted load is rehearsed. The three dimensions load as concurrent jobs and
+    are complete before any fact is written; the five facts then load concurrently.
+    """
+    spark = wh.spark
+    chosen = TABLE_ORDER if tables is None else [t for t in TABLE_ORDER if t in tables]
+    wh.create_tables()
+    inserted = {n: 0 for n in TABLE_ORDER}
+    rejected = {n: 0 for n in TABLE_ORDER}
+
+    def load_schools() -> tuple[int, int]:
+        # A registry without an area column gets each real school's area from its region
+        # before placeholders (with their own label) are appended.
+        registry = classify_registry(repair_registry(raw.anagrafe_scuole, raw.iscrizioni, derive_area=True))
+        return _load_classified(wh, DIM_SCUOLE, registry, dim_scuole_rows, insert_dimension)
+
+    dimension_steps = {
+        "dim_tempo": lambda: (insert_dimension(wh, DIM_TEMPO, dim_tempo_rows(raw.personale, raw.iscrizioni)), 0),
+        "dim_province": lambda: (
+            insert_dimension(wh, DIM_PROVINCE, dim_province_rows(raw.personale, raw.anagrafe_scuole)), 0
+        ),
+        "dim_scuole": load_schools,
+    }
+    for group in (dimension_steps, None):
+        steps = group if group is not None else _fact_steps(wh, raw)
+        names = [n for n in steps if n in chosen]
+        for name, (written, bad) in zip(names, run_concurrently([steps[n] for n in names])):
+            inserted[name], rejected[name] = written, bad
 
     counts = table_counts(wh)
     written = spark.createDataFrame(
@@ -246,7 +249,6 @@ def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 __all__ = [
     "AUDIT_TARGETS",
-    "LoadStopped",
     "QUARANTINE_TABLE",
     "REPORT_VIEWS",
     "insert_dimension",

@@ -38,18 +38,19 @@ from aula.sources.extracts import Extracts
 
 
 def _conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rename raw columns to the warehouse names and types of ``spec``.
+    """Rename raw columns to the warehouse names and types of ``spec`` (one projection).
 
     Integers narrower than the source use ``try_cast``: an out-of-range value becomes
     NULL rather than failing the whole load.
     """
-    cols = []
-    for c in spec.columns:
-        if c.source is not None and c.source in df.columns:
-            cols.append(F.col(c.source).try_cast(c.dtype).alias(c.name))
-        else:
-            cols.append(F.lit(None).cast(c.dtype).alias(c.name))
-    return df.select(*cols, *[x for x in df.columns if x.startswith("_")])
+    present = set(df.columns)
+    exprs = [
+        f"try_cast(`{c.source}` AS {c.dtype}) AS `{c.name}`"
+        if c.source is not None and c.source in present
+        else f"CAST(NULL AS {c.dtype}) AS `{c.name}`"
+        for c in spec.columns
+    ]
+    return df.selectExpr(*exprs, *[f"`{x}`" for x in df.columns if x.startswith("_")])
 
 
 # ------------------------------------------------------------------ dimensions
@@ -100,11 +101,10 @@ def classify_registry(repaired: DataFrame) -> DataFrame:
         .agg(F.min("riga").alias("_first_riga"))
     )
     joined = repaired.join(firsts, "codicescuola", "left")
-    is_first = F.col("riga").eqNullSafe(F.col("_first_riga"))
     limits = source_limits(DIM_SCUOLE, repaired.columns)
     reason = first_reason([
-        ("missing value", F.col("codicescuola").isNull()),
-        ("duplicate code", ~is_first),
+        ("missing value", "codicescuola IS NULL"),
+        ("duplicate code", "NOT (riga <=> _first_riga)"),
         ("too long", too_long_any(limits)),
     ])
     return joined.withColumn("reason", reason).drop("_first_riga")
@@ -128,8 +128,8 @@ def classify_staff(staff: DataFrame, years: DataFrame, provinces: DataFrame) ->
     reason = first_reason([
         ("missing value", missing_any(required)),
         ("too long", too_long_any(source_limits(FACT_PERSONALE, staff.columns))),
-        ("unknown year", ~F.col("_year_ok")),
-        ("unknown province", ~F.col("_prov_ok")),
+        ("unknown year", "NOT _year_ok"),
+        ("unknown province", "NOT _prov_ok"),
     ])
     return marked.withColumn("reason", reason).drop("_year_ok", "_prov_ok")
 
@@ -153,8 +153,8 @@ def classify_enrolment(enrolment: DataFrame, years: DataFrame, schools: DataFram
     required = [c.source for c in FACT_ALUNNI.columns if c.required]
     reason = first_reason([
         ("missing value", missing_any(required)),
-        ("unknown year", ~F.col("_year_ok")),
-        ("unknown school", ~F.col("_school_ok")),
+        ("unknown year", "NOT _year_ok"),
+        ("unknown school", "NOT _school_ok"),
     ])
     return marked.withColumn("reason", reason).drop("_year_ok", "_school_ok")
 
@@ -166,11 +166,11 @@ def fact_alunni_rows(classified: DataFrame) -> DataFrame:
 
 def _classify_funds(df: DataFrame, spec: TableSpec, school_col: str, schools: DataFrame, required: list[str]) -> DataFrame:
     marked = mark_known(df, schools, school_col, "codice_scuola", "_school_ok")
-    checks: list[tuple[str, Column]] = []
+    checks: list[tuple[str, str]] = []
     if required:
         checks.append(("missing value", missing_any(required)))
     checks.append(("too long", too_long_any(source_limits(spec, df.columns))))
-    checks.append(("unknown school", F.col(school_col).isNotNull() & ~F.col("_school_ok")))
+    checks.append(("unknown school", f"`{school_col}` IS NOT NULL AND NOT _school_ok"))
     return marked.withColumn("reason", first_reason(checks)).drop("_school_ok")
 
 

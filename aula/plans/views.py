@@ -306,12 +306,13 @@ def _view_sql():
 
     w = f"WITH {STAR_SQL}"
     out = {}
-    out["VIEW_DOCENTI_PER_PROVINCIA_SQL"] = f"""{w}
+    view_docenti = f"""
 SELECT p.provincia, p.regione, p.area_geografica, f.anno_scolastico,
        CAST(SUM(f.totale_docenti) AS BIGINT) AS totale_docenti, CAST(SUM(f.docenti_femmine) AS BIGINT) AS totale_femmine,
        CAST(SUM(f.docenti_maschi) AS BIGINT) AS totale_maschi, {mean_h('SUM(f.perc_h)', 'count(*)')} AS media_perc_femmine
 FROM fact_personale f LEFT JOIN dim_province p ON f.provincia = p.provincia
 GROUP BY p.provincia, p.regione, p.area_geografica, f.anno_scolastico"""
+    out["VIEW_DOCENTI_PER_PROVINCIA_SQL"] = f"{w} {view_docenti}"
     out["VIEW_ALUNNI_PER_SCUOLA_SQL"] = f"""{w}
 SELECT d.codice_scuola, d.denominazione_scuola, d.provincia, d.regione, d.area_geografica, d.tipologia_grado,
        f.anno_scolastico, CAST(SUM(f.numero_alunni) AS BIGINT) AS totale_alunni
@@ -346,8 +347,7 @@ SELECT CAST(row_number() OVER (ORDER BY t DESC, ordine_scuola) AS INTEGER) AS po
        CAST(t AS BIGINT) AS totale_studenti
 FROM (SELECT ordine_scuola, SUM(numero_alunni) AS t FROM fact_alunni GROUP BY ordine_scuola)
 ORDER BY t DESC, ordine_scuola LIMIT 5"""
-    view1 = out["VIEW_DOCENTI_PER_PROVINCIA_SQL"].split("\n", 1)[1]
-    out["TOP_PROVINCES_BY_TEACHERS_SQL"] = f"""{w}, v AS ({view1})
+    out["TOP_PROVINCES_BY_TEACHERS_SQL"] = f"""{w}, v AS ({view_docenti})
 SELECT CAST(row_number() OVER (ORDER BY totale_docenti DESC NULLS LAST, provincia, anno_scolastico) AS INTEGER)
          AS posizione, provincia, anno_scolastico, totale_docenti, media_perc_femmine
 FROM v ORDER BY totale_docenti DESC NULLS LAST, provincia, anno_scolastico LIMIT 5"""

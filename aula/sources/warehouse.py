@@ -11,6 +11,8 @@ retried and a job that fails leaves no partial table contents behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,19 +50,21 @@ class Warehouse:
         return _path_exists(self.spark, self.path(table))
 
     # ------------------------------------------------------------ creation
-    def create_tables(self) -> DataFrame:
-        """Create every warehouse table that does not exist yet as an empty typed table.
+    def create_tables(self, names: Iterable[str] | None = None) -> DataFrame:
+        """Create every warehouse table (or those in ``names``) that does not exist yet,
+        as an empty typed table; the small writes run as concurrent Spark jobs.
 
         Existing tables are left as they are, so creating is safe to repeat; a fresh
         load starts from a fresh root. Returns one row per table with its layout.
         """
-        for spec in WAREHOUSE_TABLES:
-            if not self.exists(spec.name):
-                empty = self.spark.createDataFrame([], spec.struct)
-                empty.write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(self.path(spec.name))
-        if not self.exists(QUARANTINE_TABLE):
-            empty = self.spark.createDataFrame([], QUARANTINE)
-            empty.write.mode("errorifexists").partitionBy("tabella").parquet(self.path(QUARANTINE_TABLE))
+        wanted = set(names) if names is not None else {spec.name for spec in WAREHOUSE_TABLES}
+        specs = [spec for spec in WAREHOUSE_TABLES if spec.name in wanted and not self.exists(spec.name)]
+
+        def create(spec: TableSpec) -> None:
+            empty = self.spark.createDataFrame([], spec.struct)
+            empty.write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(self.path(spec.name))
+
+        run_concurrently([lambda s=spec: create(s) for spec in specs])
         return self.describe_tables()
 
     def describe_tables(self) -> DataFrame:
@@ -80,7 +84,12 @@ class Warehouse:
         return df.select(*spec.column_names)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(QUARANTINE).parquet(self.path(QUARANTINE_TABLE))
+        """Quarantined rows of every target (one sub-folder per target table)."""
+        if not self.exists(QUARANTINE_TABLE):
+            return self.spark.createDataFrame([], QUARANTINE)
+        return self.spark.read.schema(QUARANTINE).option("basePath", self.path(QUARANTINE_TABLE)).parquet(
+            self.path(QUARANTINE_TABLE)
+        )
 
     def next_id(self, spec: TableSpec) -> int:
         """``max(id) + 1`` of a table (1 when empty): one single-column aggregate."""
@@ -124,13 +133,10 @@ class Warehouse:
             F.to_json(F.struct(*source_cols)).alias("riga_sorgente"),
         )
         obs = Observation(f"quarantine_{table}")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tabella")
-            .parquet(self.path(QUARANTINE_TABLE))
-        )
+        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows")).drop("tabella")
+        # Each target owns its partition folder, so loads of different targets can
+        # write their quarantine at the same time.
+        rows.write.mode("overwrite").parquet(f"{self.path(QUARANTINE_TABLE)}/tabella={table}")
         return WriteResult(table, int(obs.get["rows"]))
 
     # ------------------------------------------------------------ catalog
@@ -142,3 +148,13 @@ class Warehouse:
             names.append(prefix + spec.name)
         self.quarantine().createOrReplaceTempView(prefix + QUARANTINE_TABLE)
         return names
+
+
+def run_concurrently(steps: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions as concurrent jobs (one driver thread each), so
+    that small jobs share the cluster instead of queueing; the first failure is raised."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

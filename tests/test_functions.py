@@ -65,7 +65,7 @@ def test_macro_area_ignores_case_and_surrounding_blanks(spark):
 def test_rounded_ratio_when_the_decimal_quotient_rounds_up_to_an_integer(spark):
     # 100 * 199999999 / 2000000000 = 9.99999995, rounded at six places it looks like 10
     rows = [(199999999, 2000000000), (-199999999, 2000000000), (2999999999999, 3000000000000)]
-    got = _one(spark, rounded_ratio(F.col("n") * 100, "d", 0), "n long, d long", rows)
+    got = _one(spark, rounded_ratio("n * 100", "d", 0), "n long, d long", rows)
     assert got == [Decimal("10"), Decimal("-10"), Decimal("100")]
     got = _one(spark, rounded_ratio("n", "d", 6), "n long, d long", [(2999999999999, 3000000000000)])
     assert got == [Decimal("1.000000")]
@@ -78,12 +78,12 @@ def test_fast_and_exact_paths_agree_on_many_ratios(spark):
     rows = [(rng.randint(-10**7, 10**7), rng.randint(1, 10**6)) for _ in range(3000)]
     rows += [(k * 5, 1000) for k in range(-50, 50)]  # exact ties in hundredths
     rows += [(10**15, 3), (-(10**15), 7), (1, 10**12)]
-    from aula.functions.numeric import _exact_units
+    from aula.functions.numeric import _exact_units_sql
 
     df = spark.createDataFrame(rows, "n long, d long")
     out = df.select(
         rounded_ratio("n", "d").alias("r"),
-        (_exact_units("n", "d", 100).cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("e"),
+        (F.expr(_exact_units_sql("n", "d", 100)).cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("e"),
         "n", "d",
     ).collect()
     for r in out:

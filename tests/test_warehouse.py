@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aula.plans import load
-from aula.plans.load import LoadStopped, load_warehouse
+from aula.plans.load import load_warehouse
 from aula.plans.quarantine import LOAD_AUDIT_SQL
 from aula.sources.extracts import Extracts
 from aula.sources.warehouse import Warehouse
@@ -73,16 +73,28 @@ def test_rerun_of_a_finished_load_changes_nothing(spark, sf_small, scratch_dir):
     assert fact_ids.distinct().count() == fact_ids.count()
 
 
-@pytest.mark.parametrize("stop", ["dim_province", "dim_scuole", "fact_alunni", "fact_importi_fesr"])
-def test_rerun_after_a_stop_reaches_the_same_state(spark, sf_small, scratch_dir, stop):
+@pytest.mark.parametrize(
+    "done",
+    [
+        ["dim_tempo"],
+        ["dim_tempo", "dim_province", "dim_scuole"],
+        ["dim_tempo", "dim_province", "dim_scuole", "fact_alunni"],
+        ["dim_tempo", "dim_province", "dim_scuole", "fact_personale", "fact_alunni", "fact_importi_fesr"],
+    ],
+)
+def test_rerun_after_a_stop_reaches_the_same_state(spark, sf_small, scratch_dir, done):
     raw = Extracts(spark, sf_small)
     reference = Warehouse(spark, f"{scratch_dir}/reference")
     load_warehouse(reference, raw)
     wh = Warehouse(spark, f"{scratch_dir}/stopped")
-    with pytest.raises(LoadStopped):
-        load_warehouse(wh, raw, stop_after=stop)
+    load_warehouse(wh, raw, tables=done)
     load_warehouse(wh, raw)
     assert _snapshot(wh) == _snapshot(reference)
+    assert _snapshot_quarantine(wh) == _snapshot_quarantine(reference)
+
+
+def _snapshot_quarantine(wh):
+    return sorted(tuple(r) for r in wh.quarantine().collect())
 
 
 def test_report_views_are_registered_by_name(spark, sf_small, loaded):
