@@ -96,6 +96,14 @@ ANAGRAFE_SCHEMA = StructType([
     StructField(n, spark_type("bigint" if n == "riga" else "string")) for n in ANAGRAFE_COLUMNS
 ])
 
+
+def _raw_schema(spec_columns, overrides: dict[str, str]) -> StructType:
+    return StructType([
+        StructField(c.source, spark_type(overrides.get(c.source, "string" if c.dtype == "string" else c.dtype)))
+        for c in spec_columns
+    ])
+
+
 # ---------------------------------------------------------------- warehouse
 DIM_TEMPO = TableSpec(
     "dim_tempo", "id_tempo",
@@ -227,6 +235,22 @@ def _importi(name: str) -> TableSpec:
 FACT_IMPORTI_FESR = _importi("fact_importi_fesr")
 FACT_IMPORTI_FSE = _importi("fact_importi_fse")
 
+# Declared types of the raw project and cost-item extracts (codes and years as bigint).
+PROGETTI_EU_SCHEMA = _raw_schema(
+    FACT_PROGETTI_EU.columns, {"annoavviso": "bigint", "codiceavviso": "bigint", "codiceistatcomune": "bigint"}
+)
+IMPORTI_SCHEMA = _raw_schema(
+    FACT_IMPORTI_FESR.columns, {"annoavviso": "bigint", "codiceavviso": "bigint", "codiceistatcomune": "bigint"}
+)
+RAW_SCHEMAS = {
+    "personale": PERSONALE_SCHEMA,
+    "iscrizioni": ISCRIZIONI_SCHEMA,
+    "anagrafe_scuole": ANAGRAFE_SCHEMA,
+    "progetti_eu": PROGETTI_EU_SCHEMA,
+    "importi_fesr": IMPORTI_SCHEMA,
+    "importi_fse": IMPORTI_SCHEMA,
+}
+
 DIMENSIONS = (DIM_TEMPO, DIM_PROVINCE, DIM_SCUOLE)
 FACTS = (FACT_PERSONALE, FACT_ALUNNI, FACT_PROGETTI_EU, FACT_IMPORTI_FESR, FACT_IMPORTI_FSE)
 WAREHOUSE_TABLES = DIMENSIONS + FACTS

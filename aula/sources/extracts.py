@@ -7,13 +7,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aula.schemas import RAW_SCHEMAS
+
 
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table, stored as ``<source_dir>/<name>.parquet``.
 
-    The scan is lazy: later filters and projections are pushed into the Parquet reader.
+    The six extracts are read with their declared schema, so no job is spent reading
+    file footers to infer one and columns the extract does not declare are never read.
+    Other tables are read with the schema stored in their files. The scan is lazy:
+    later filters and projections are pushed into the Parquet reader.
     """
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
