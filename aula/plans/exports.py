@@ -17,6 +17,7 @@ from aula.plans.registry import (
 )
 from aula.plans.staff import REPORT_KEYS, clean_staff, staff_reports
 from aula.sources.csv import write_csv
+from aula.sources.warehouse import run_concurrently
 
 
 def export_clean_staff(staff: DataFrame, out_dir: str) -> DataFrame:
@@ -72,12 +73,23 @@ def repair_and_export_registry(registry: DataFrame, enrolment: DataFrame, out_di
     impact = orphan_impact(enrolment, registry)
     integrity = verify_integrity(enrolment, repaired)
     base = out_dir.rstrip("/")
-    write_csv(coverage.withColumn("esempi_mancanti", F.array_join("esempi_mancanti", " ")), f"{base}/key_coverage")
-    write_csv(impact, f"{base}/orphan_impact")
-    checked = integrity.first()
+    checked = {}
+
+    def check() -> None:
+        row = integrity.first()
+        checked.update(row.asDict())
+        write_csv(integrity, f"{base}/integrity")
+
+    # The three one-row reports are independent small jobs; they run side by side.
+    run_concurrently([
+        lambda: write_csv(
+            coverage.withColumn("esempi_mancanti", F.array_join("esempi_mancanti", " ")), f"{base}/key_coverage"
+        ),
+        lambda: write_csv(impact, f"{base}/orphan_impact"),
+        check,
+    ])
     if checked["esito"] != "PASS":
         raise RepairFailed(f"{checked['mancanti']} enrolment codes still lack a registry row")
-    write_csv(integrity, f"{base}/integrity")
     ordered = repaired.orderBy(F.col("riga").asc_nulls_last(), F.col("codicescuola").asc_nulls_last())
     write_csv(ordered, f"{base}/anagrafe_scuole")
     return RepairResult(repaired, coverage, impact, integrity)
