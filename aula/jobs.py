@@ -380,3 +380,15 @@ def registry_repair(spark: SparkSession, source_dir: str) -> DataFrame:
         _registry(spark, source_dir), _enrolment(spark, source_dir), out
     )
     return result.registry
+
+
+# ------------------------------------------------------------------ further reports
+def over54_share_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of teachers over 54 per school level and post type."""
+    return staff_plans.over54_share_by_level(_staff(spark, source_dir))
+
+
+def eu_funds_per_pupil_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authorised EU funding per enrolled pupil by registry province."""
+    star = _star(spark, source_dir)
+    return fund_plans.eu_funds_per_pupil_by_province(star.fact_progetti_eu, star.fact_alunni, star.dim_scuole)

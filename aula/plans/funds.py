@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aula.functions import rounded_ratio, share_or_null
+from aula.functions.numeric import rounded_ratio_sql
 from aula.operators.relational import top_k
 
 
@@ -110,3 +111,55 @@ _REFERENCE = _fund_sql()
 EU_TOP_SCHOOLS_BY_FUNDS_SQL = _REFERENCE["EU_TOP_SCHOOLS_BY_FUNDS_SQL"]
 EU_COST_ITEMS_BY_VOICE_SQL = _REFERENCE["EU_COST_ITEMS_BY_VOICE_SQL"]
 EU_PROJECT_STATUS_SUMMARY_SQL = _REFERENCE["EU_PROJECT_STATUS_SUMMARY_SQL"]
+
+
+def eu_funds_per_pupil_by_province(
+    fact_progetti_eu: DataFrame, fact_alunni: DataFrame, dim_scuole: DataFrame
+) -> DataFrame:
+    """Authorised EU funding per enrolled pupil, by the schools' registry province.
+
+    Each fact is first reduced to one row per school, then to one row per province;
+    the two province totals are joined (full outer, NULL province as a value), so no
+    fact row meets the other fact. ``euro_per_alunno`` is rounded exactly, NULL when
+    the province has no pupils.
+    """
+    schools = dim_scuole.select("codice_scuola", "provincia")
+    pupils = (
+        fact_alunni.groupBy("codice_scuola").agg(F.sum("numero_alunni").alias("_n"))
+        .join(schools, "codice_scuola", "inner")
+        .groupBy("provincia").agg(F.sum("_n").cast("bigint").alias("totale_alunni"))
+    )
+    funds = (
+        fact_progetti_eu.filter(F.col("codice_istituto_attualizzato").isNotNull())
+        .groupBy(F.col("codice_istituto_attualizzato").alias("codice_scuola"))
+        .agg(F.sum("importo_autorizzato").alias("_a"))
+        .join(schools, "codice_scuola", "inner")
+        .groupBy(F.col("provincia").alias("_p")).agg(F.sum("_a").cast("decimal(25,2)").alias("totale_autorizzato"))
+    )
+    joined = pupils.join(funds, pupils["provincia"].eqNullSafe(funds["_p"]), "full_outer")
+    out = joined.select(
+        F.coalesce("provincia", "_p").alias("provincia"),
+        "totale_alunni",
+        "totale_autorizzato",
+        F.expr(
+            f"CASE WHEN totale_alunni > 0 THEN CAST({rounded_ratio_sql('totale_autorizzato', 'totale_alunni')} AS DOUBLE) END"
+        ).alias("euro_per_alunno"),
+    )
+    return out
+
+
+def _per_pupil_sql() -> str:
+    from aula.plans.star import STAR_SQL, hundredths_sql
+
+    return f"""WITH {STAR_SQL},
+pupils AS (SELECT d.provincia, SUM(f.numero_alunni) AS n FROM fact_alunni f
+           JOIN dim_scuole d ON f.codice_scuola = d.codice_scuola GROUP BY d.provincia),
+funds AS (SELECT d.provincia, SUM(f.importo_autorizzato) AS a FROM fact_progetti_eu f
+          JOIN dim_scuole d ON f.codice_istituto_attualizzato = d.codice_scuola GROUP BY d.provincia)
+SELECT COALESCE(p.provincia, f.provincia) AS provincia, CAST(p.n AS BIGINT) AS totale_alunni,
+       CAST(f.a AS DECIMAL(25,2)) AS totale_autorizzato,
+       CASE WHEN p.n > 0 THEN {hundredths_sql('CAST(f.a * 100 AS HUGEINT)', '100 * p.n')} / 100.0 END AS euro_per_alunno
+FROM pupils p FULL OUTER JOIN funds f ON p.provincia IS NOT DISTINCT FROM f.provincia"""
+
+
+EU_FUNDS_PER_PUPIL_BY_PROVINCE_SQL = _per_pupil_sql()

@@ -343,3 +343,32 @@ STAFF_REPORTS_SQL = " UNION ALL ".join(
     f"CAST(m + f AS BIGINT) AS totale, {_share_sql('f', 'm + f')} AS perc_femm FROM ({_by_key_sql(k)})"
     for k in REPORT_KEYS
 )
+
+
+def over54_share_by_level(staff: DataFrame) -> DataFrame:
+    """Share of teachers over 54 per school level and post type, oldest first: where
+    retirements will open posts first."""
+    over = F.col("fasciaeta") == F.lit(OVER_54)
+    grouped = staff.dropna(subset=["ordinescuola", "tipoposto"]).groupBy("ordinescuola", "tipoposto").agg(
+        F.coalesce(F.sum(F.col(MALE)), F.lit(0)) + F.coalesce(F.sum(F.col(FEMALE)), F.lit(0)),
+        F.coalesce(F.sum(F.when(over, F.col(MALE))), F.lit(0))
+        + F.coalesce(F.sum(F.when(over, F.col(FEMALE))), F.lit(0)),
+    ).toDF("ordinescuola", "tipoposto", "totale", "oltre_54")
+    df = grouped.withColumn("perc_oltre_54", percent("oltre_54", "totale"))
+    ranked = rank_rows(df, [F.desc_nulls_last("perc_oltre_54"), F.asc("ordinescuola"), F.asc("tipoposto")])
+    return ranked.select("posizione", "ordinescuola", "tipoposto", "totale", "oltre_54", "perc_oltre_54")
+
+
+OVER54_SHARE_BY_LEVEL_SQL = f"""
+WITH g AS (
+  SELECT ordinescuola, tipoposto,
+         COALESCE(SUM(docentititolarimaschi), 0) + COALESCE(SUM(docentititolarifemmine), 0) AS t,
+         COALESCE(SUM(CASE WHEN fasciaeta = 'OLTRE 54' THEN docentititolarimaschi END), 0)
+           + COALESCE(SUM(CASE WHEN fasciaeta = 'OLTRE 54' THEN docentititolarifemmine END), 0) AS o
+  FROM personale WHERE ordinescuola IS NOT NULL AND tipoposto IS NOT NULL GROUP BY ordinescuola, tipoposto)
+SELECT CAST(row_number() OVER (ORDER BY {_share_sql('o', 't')} DESC NULLS LAST, ordinescuola, tipoposto) AS INTEGER)
+         AS posizione,
+       ordinescuola, tipoposto, CAST(t AS BIGINT) AS totale, CAST(o AS BIGINT) AS oltre_54,
+       {_share_sql('o', 't')} AS perc_oltre_54
+FROM g
+"""

@@ -53,6 +53,8 @@ CASES = {
     "eu_top_schools_by_funds": (jobs.eu_top_schools_by_funds, funds.EU_TOP_SCHOOLS_BY_FUNDS_SQL),
     "eu_cost_items_by_voice": (jobs.eu_cost_items_by_voice, funds.EU_COST_ITEMS_BY_VOICE_SQL),
     "eu_project_status_summary": (jobs.eu_project_status_summary, funds.EU_PROJECT_STATUS_SUMMARY_SQL),
+    "over54_share_by_level": (jobs.over54_share_by_level, staff.OVER54_SHARE_BY_LEVEL_SQL),
+    "eu_funds_per_pupil_by_province": (jobs.eu_funds_per_pupil_by_province, funds.EU_FUNDS_PER_PUPIL_BY_PROVINCE_SQL),
 }
 
 # Dimension and fact builders: compared without their surrogate ids, whose values are free.
