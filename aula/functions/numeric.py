@@ -43,47 +43,35 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 # The rounding helpers below take SQL expressions (a column name or any expression
 # over columns) and return one Column parsed from SQL text: a wide expression is
-# then built in one call instead of one call per operator.
+# then built in one call instead of one call per operator. Rounding is exact: the
+# rounded decimal quotient is only a candidate, checked against the operands.
 
 
 def _exact_units_sql(num: str, den: str, factor: int) -> str:
-    """round(num * factor / den) half away from zero, in decimal arithmetic only: the
-    integral quotient is corrected with the exact remainder, and the remainder decides
-    the last unit, so no intermediate value is rounded."""
-    n = f"(CAST(({num}) AS DECIMAL(38,6)) * CAST({factor} AS DECIMAL(20,0)))"
-    d = f"(CASE WHEN ({den}) <> 0 THEN CAST(({den}) AS DECIMAL(38,6)) END)"
-    one, minus_one, zero = "CAST(1 AS DECIMAL(1,0))", "CAST(-1 AS DECIMAL(1,0))", "CAST(0 AS DECIMAL(1,0))"
-    sign = f"(CASE WHEN ({n} >= 0) = ({d} > 0) THEN {one} ELSE {minus_one} END)"
-    quotient = f"({n} / {d})"
-    q0 = f"(CASE WHEN {quotient} >= 0 THEN floor({quotient}) ELSE ceil({quotient}) END)"
-    rem0 = f"({n} - {q0} * {d})"
-    # The decimal quotient is rounded at six places, so its integral part can be one
-    # too far from zero; the remainder then has the wrong sign and one step fixes it.
-    overshoot = f"({rem0} <> 0 AND ({rem0} > 0) <> ({n} > 0))"
-    q = f"(CASE WHEN {overshoot} THEN {q0} - {sign} ELSE {q0} END)"
-    rem = f"(CASE WHEN {overshoot} THEN {rem0} + {sign} * {d} ELSE {rem0} END)"
-    return f"({q} + CASE WHEN abs({rem}) * 2 >= abs({d}) THEN {sign} ELSE {zero} END)"
+    """round(num * factor / den) half away from zero, in exact decimal arithmetic.
+
+    The decimal quotient (rounded at six places) gives a candidate within one unit of
+    the answer; two exact comparisons of ``2|n|`` with ``(2c -/+ 1)|d|`` correct it.
+    """
+    n = f"abs(CAST(({num}) AS DECIMAL(38,6)) * {factor})"
+    d = f"abs(CAST(({den}) AS DECIMAL(38,6)))"
+    c = f"floor({n} / {d} + 0.5)"
+    r = (
+        f"({c} - CASE WHEN 2 * {n} < (2 * {c} - 1) * {d} THEN 1 ELSE 0 END"
+        f" + CASE WHEN 2 * {n} >= (2 * {c} + 1) * {d} THEN 1 ELSE 0 END)"
+    )
+    negative = f"(({num}) < 0) <> (({den}) < 0)"
+    return f"(CASE WHEN {negative} THEN -{r} ELSE {r} END)"
 
 
 def rounded_ratio_sql(num: str, den: str, scale: int = 2) -> str:
-    """SQL text of ``num / den`` rounded half away from zero to ``scale`` places.
+    """SQL text of ``num / den`` rounded half away from zero to ``scale`` places, exactly.
 
-    Most rows take a fast path in double precision: the quotient, in units of the last
-    place, carries a relative error below 4e-16, so whenever it is under 1e9 units and
-    more than 1e-6 units away from a half-unit tie, rounding it gives the exact answer.
-    The other rows (near a tie, or very large) take the exact decimal path.
+    The expression is kept small so that a projection using it stays in generated code.
     """
     factor = 10 ** scale
-    units = f"try_divide(CAST(({num}) AS DOUBLE) * {factor}.0, CAST(({den}) AS DOUBLE))"
-    size = f"abs({units})"
-    tie_distance = f"abs({size} - floor({size}) - 0.5D)"
-    fast = f"CAST(signum({units}) * floor({size} + 0.5D) AS DECIMAL(38,0))"
-    chosen = (
-        f"CASE WHEN ({den}) = 0 THEN NULL "
-        f"WHEN {size} < 1e9D AND {tie_distance} > 1e-6D THEN {fast} "
-        f"ELSE CAST({_exact_units_sql(num, den, factor)} AS DECIMAL(38,0)) END"
-    )
-    return f"CAST(CAST(({chosen}) AS DECIMAL(38,0)) / CAST({factor} AS DECIMAL(20,0)) AS DECIMAL(38,{scale}))"
+    units = f"CASE WHEN ({den}) = 0 THEN NULL ELSE {_exact_units_sql(num, den, factor)} END"
+    return f"CAST(CAST(({units}) AS DECIMAL(38,0)) / CAST({factor} AS DECIMAL(20,0)) AS DECIMAL(38,{scale}))"
 
 
 def rounded_ratio(num: str, den: str, scale: int = 2) -> Column:

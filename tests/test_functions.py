@@ -71,7 +71,7 @@ def test_rounded_ratio_when_the_decimal_quotient_rounds_up_to_an_integer(spark):
     assert got == [Decimal("1.000000")]
 
 
-def test_fast_and_exact_paths_agree_on_many_ratios(spark):
+def test_rounding_agrees_with_python_decimal_on_many_ratios(spark):
     import random
 
     rng = random.Random(11)
