@@ -122,7 +122,7 @@ def load_warehouse(wh: Warehouse, raw: Extracts, tables: list[str] | None = None
     """
     spark = wh.spark
     chosen = TABLE_ORDER if tables is None else [t for t in TABLE_ORDER if t in tables]
-    wh.create_tables()
+    wh.create_tables(chosen)
     inserted = {n: 0 for n in TABLE_ORDER}
     rejected = {n: 0 for n in TABLE_ORDER}
 

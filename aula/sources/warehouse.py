@@ -80,6 +80,8 @@ class Warehouse:
         if name == QUARANTINE_TABLE:
             return self.quarantine()
         spec = SPECS[name]
+        if not self.exists(name):
+            return self.spark.createDataFrame([], spec.struct)
         df = self.spark.read.schema(spec.struct).parquet(self.path(name))
         return df.select(*spec.column_names)
 
