@@ -80,3 +80,35 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``incoming`` whose key ``existing`` lacks; existing rows are never updated."""
     return incoming.join(existing.select(*keys).dropna().distinct(), list(keys), "left_anti")
+
+
+def validate_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` (raw columns) with ``reason``: 'missing value' when a required column is
+    NULL, else 'too long' when a value exceeds its column's limit, else NULL. A bad row
+    is labelled, never raised, so one bad row does not stop a load."""
+    required = [c.source for c in spec.columns if c.required and c.source in df.columns]
+    return df.withColumn(
+        "reason",
+        first_reason([
+            ("missing value", missing_any(required)),
+            ("too long", too_long_any(source_limits(spec, df.columns))),
+        ]),
+    )
+
+
+def enforce_foreign_keys(df: DataFrame, references: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Label rows whose non-NULL key is unknown to its dimension.
+
+    ``references`` holds ``(column, dimension, dimension key, reason)``; an existing
+    ``reason`` is kept (earlier checks win), and a NULL key is accepted, as a nullable
+    foreign key is.
+    """
+    out = df if "reason" in df.columns else df.withColumn("reason", F.lit(None).cast("string"))
+    for i, (column, dim, key, reason) in enumerate(references):
+        flag = f"_known_{i}"
+        out = mark_known(out, dim, column, key, flag)
+        out = out.withColumn(
+            "reason",
+            F.expr(f"coalesce(reason, CASE WHEN `{column}` IS NOT NULL AND NOT {flag} THEN '{reason}' END)"),
+        ).drop(flag)
+    return out

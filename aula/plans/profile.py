@@ -48,12 +48,14 @@ def _integer_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (LongType, IntegerType, ShortType, ByteType))]
 
 
-def describe_table(df: DataFrame, table: str) -> DataFrame:
-    """count, mean, sample standard deviation, min, exact linear quartiles and max of
-    every integer column over its non-NULL values; all NULL when there are none.
-
-    The quartiles use Spark's exact ``percentile``, which holds one counter per distinct
-    value of the column; counts and years have few distinct values.
+def describe_table(df: DataFrame, table: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """count, mean, sample standard deviation, min, linear quartiles and max of every
+    integer column over its non-NULL values; all NULL when there are none.
+
+    Exact quartiles use Spark's ``percentile``, which holds one counter per distinct
+    value of the column: right for counts and years. For high-cardinality columns pass
+    ``exact=False`` to use ``percentile_approx`` (a bounded sketch, rank error about
+    ``1 / accuracy``; it returns values present in the data, without interpolation).
     """
     cols = _integer_columns(df)
     aggs = []
@@ -64,7 +66,11 @@ def describe_table(df: DataFrame, table: str) -> DataFrame:
             F.avg(x).alias(f"_mean{i}"),
             F.stddev_samp(x).alias(f"_sd{i}"),
             F.min(x).alias(f"_min{i}"),
-            F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(f"_q{i}"),
+            (
+                F.percentile(F.col(c), [0.25, 0.5, 0.75])
+                if exact
+                else F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], accuracy)
+            ).alias(f"_q{i}"),
             F.max(x).alias(f"_max{i}"),
         ]
     wide = df.agg(*aggs)

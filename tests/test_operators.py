@@ -72,3 +72,32 @@ def test_keys_ids_and_inserts(spark):
     assert sorted(dense) == list(range(5, 1005))
     sparse = [r.i for r in assign_sparse_ids(many, "i", 5).collect()]
     assert len(set(sparse)) == 1000 and min(sparse) >= 5
+
+
+def test_validate_rows_and_foreign_keys(spark):
+    from aula.operators.quality import enforce_foreign_keys, validate_rows
+    from aula.schemas import FACT_PROGETTI_EU
+
+    rows = [(None, "FESR", "S1"), (2020, "X" * 21, "S1"), (2020, "FSE", "NOPE"), (2020, "FSE", None), (2021, "FESR", "S1")]
+    df = spark.createDataFrame(rows, "annoavviso long, tipofondo string, codiceistitutoattualizzato string")
+    checked = validate_rows(df, FACT_PROGETTI_EU)
+    dim = spark.createDataFrame([("S1",)], "codice_scuola string")
+    out = enforce_foreign_keys(checked, [("codiceistitutoattualizzato", dim, "codice_scuola", "unknown school")])
+    got = {(r.annoavviso, r.tipofondo, r.codiceistitutoattualizzato): r.reason for r in out.collect()}
+    assert got == {
+        (None, "FESR", "S1"): "missing value",
+        (2020, "X" * 21, "S1"): "too long",
+        (2020, "FSE", "NOPE"): "unknown school",
+        (2020, "FSE", None): None,
+        (2021, "FESR", "S1"): None,
+    }
+
+
+def test_describe_can_use_a_sketch(spark):
+    from aula.plans.profile import describe_table
+
+    df = spark.range(1, 1001).selectExpr("id AS v")
+    exact = describe_table(df, "t").first()
+    approx = describe_table(df, "t", exact=False).first()
+    assert (exact.q1, exact.mediana, exact.q3) == (250.75, 500.5, 750.25)
+    assert abs(approx.mediana - 500.5) <= 1.5 and approx.conteggio == 1000
