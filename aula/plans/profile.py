@@ -125,3 +125,41 @@ def distinct_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         part = distinct_table(df, name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+def _profile_sql() -> dict[str, str]:
+    from aula.schemas import RAW_SCHEMAS
+
+    profile, describe, distinct = [], [], []
+    for table, schema in RAW_SCHEMAS.items():
+        for i, field in enumerate(schema.fields):
+            c, tipo = field.name, field.dataType.simpleString()
+            profile.append(
+                f"SELECT '{table}' AS tabella, '{c}' AS colonna, {i + 1} AS posizione, '{tipo}' AS tipo, "
+                f"count({c}) AS non_null, count(*) AS righe FROM {table}"
+            )
+            if table in ("personale", "iscrizioni"):
+                distinct.append(
+                    f"SELECT '{table}' AS tabella, '{c}' AS colonna, count(DISTINCT {c}) AS distinti, "
+                    f"count({c}) < count(*) AS ha_null FROM {table}"
+                )
+                if tipo == "bigint":
+                    describe.append(
+                        f"SELECT '{table}' AS tabella, '{c}' AS colonna, count({c}) AS conteggio, "
+                        f"avg({c}) AS media, CASE WHEN count({c}) > 1 THEN stddev_samp({c}) END AS dev_std, "
+                        f"CAST(min({c}) AS DOUBLE) AS minimo, quantile_cont({c}, 0.25) AS q1, "
+                        f"quantile_cont({c}, 0.5) AS mediana, quantile_cont({c}, 0.75) AS q3, "
+                        f"CAST(max({c}) AS DOUBLE) AS massimo FROM {table}"
+                    )
+    return {
+        "PROFILE_COLUMNS_SQL": " UNION ALL ".join(profile),
+        "DESCRIBE_NUMERIC_SQL": " UNION ALL ".join(describe),
+        "DISTINCT_COUNTS_SQL": " UNION ALL ".join(distinct),
+    }
+
+
+_REFERENCE = _profile_sql()
+PROFILE_COLUMNS_SQL = _REFERENCE["PROFILE_COLUMNS_SQL"]
+DESCRIBE_NUMERIC_SQL = _REFERENCE["DESCRIBE_NUMERIC_SQL"]
+DISTINCT_COUNTS_SQL = _REFERENCE["DISTINCT_COUNTS_SQL"]

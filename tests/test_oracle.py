@@ -3,7 +3,7 @@
 import pytest
 
 from aula import jobs
-from aula.plans import enrolment, funds, quarantine, registry, staff, star, views
+from aula.plans import enrolment, funds, profile, quarantine, registry, staff, star, views
 from tests.oracle import assert_same
 
 CASES = {
@@ -54,6 +54,9 @@ CASES = {
     "eu_cost_items_by_voice": (jobs.eu_cost_items_by_voice, funds.EU_COST_ITEMS_BY_VOICE_SQL),
     "eu_project_status_summary": (jobs.eu_project_status_summary, funds.EU_PROJECT_STATUS_SUMMARY_SQL),
     "over54_share_by_level": (jobs.over54_share_by_level, staff.OVER54_SHARE_BY_LEVEL_SQL),
+    "profile_columns": (jobs.profile_columns, profile.PROFILE_COLUMNS_SQL),
+    "describe_numeric": (jobs.describe_numeric, profile.DESCRIBE_NUMERIC_SQL),
+    "distinct_counts": (jobs.distinct_counts, profile.DISTINCT_COUNTS_SQL),
     "eu_funds_per_pupil_by_province": (jobs.eu_funds_per_pupil_by_province, funds.EU_FUNDS_PER_PUPIL_BY_PROVINCE_SQL),
 }
 
