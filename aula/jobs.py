@@ -392,3 +392,13 @@ def eu_funds_per_pupil_by_province(spark: SparkSession, source_dir: str) -> Data
     """Authorised EU funding per enrolled pupil by registry province."""
     star = _star(spark, source_dir)
     return fund_plans.eu_funds_per_pupil_by_province(star.fact_progetti_eu, star.fact_alunni, star.dim_scuole)
+
+
+def eu_paid_share_by_call_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid and certified shares of authorised EU funding per call year and fund."""
+    return fund_plans.eu_paid_share_by_call_year(_star(spark, source_dir).fact_progetti_eu)
+
+
+def orphan_pupils_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolment codes missing from the registry and their pupils, per school level."""
+    return registry_plans.orphan_pupils_by_level(_enrolment(spark, source_dir), _registry(spark, source_dir))

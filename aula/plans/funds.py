@@ -163,3 +163,43 @@ FROM pupils p FULL OUTER JOIN funds f ON p.provincia IS NOT DISTINCT FROM f.prov
 
 
 EU_FUNDS_PER_PUPIL_BY_PROVINCE_SQL = _per_pupil_sql()
+
+
+def eu_paid_share_by_call_year(fact_progetti_eu: DataFrame) -> DataFrame:
+    """Authorised, paid and certified amounts per call year and fund, with the paid and
+    certified shares of the authorised total (rounded exactly, NULL when it is not
+    positive): how fast each call's money is spent."""
+    grouped = fact_progetti_eu.groupBy("anno_avviso", "tipo_fondo").agg(
+        F.count_distinct("codice_progetto").alias("progetti"),
+        _money_sum("importo_autorizzato", "autorizzato"),
+        _money_sum("importo_erogato", "erogato"),
+        _money_sum("importo_certificato", "certificato"),
+    )
+    return grouped.select(
+        "anno_avviso", "tipo_fondo", "progetti", "autorizzato", "erogato", "certificato",
+        share_or_null("erogato", "autorizzato").cast("double").alias("perc_erogato"),
+        share_or_null("certificato", "autorizzato").cast("double").alias("perc_certificato"),
+    )
+
+
+def _paid_share_sql() -> str:
+    from aula.plans.star import STAR_SQL, hundredths_sql
+
+    def share(num: str) -> str:
+        return (
+            f"CASE WHEN autorizzato > 0 THEN "
+            f"{hundredths_sql(f'100 * CAST({num} * 100 AS HUGEINT)', 'CAST(autorizzato * 100 AS HUGEINT)')} / 100.0 END"
+        )
+
+    return f"""WITH {STAR_SQL},
+g AS (SELECT anno_avviso, tipo_fondo, count(DISTINCT codice_progetto) AS progetti,
+             CAST(COALESCE(SUM(importo_autorizzato), 0) AS DECIMAL(25,2)) AS autorizzato,
+             CAST(COALESCE(SUM(importo_erogato), 0) AS DECIMAL(25,2)) AS erogato,
+             CAST(COALESCE(SUM(importo_certificato), 0) AS DECIMAL(25,2)) AS certificato
+      FROM fact_progetti_eu GROUP BY anno_avviso, tipo_fondo)
+SELECT anno_avviso, tipo_fondo, progetti, autorizzato, erogato, certificato,
+       {share('erogato')} AS perc_erogato, {share('certificato')} AS perc_certificato
+FROM g"""
+
+
+EU_PAID_SHARE_BY_CALL_YEAR_SQL = _paid_share_sql()

@@ -266,3 +266,46 @@ def macro_area_sql(column: str) -> str:
 REGION_MACRO_AREAS_SQL = f"""
 SELECT regione, {macro_area_sql('regione')} AS area, count(*) AS righe FROM anagrafe_scuole GROUP BY regione
 """
+
+
+def orphan_pupils_by_level(enrolment: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per school level: enrolment codes missing from the registry, their rows and
+    pupils, beside the level's totals, to show which levels lose most to the repair.
+
+    Enrolment is reduced to one row per (level, code) before meeting the registry's
+    distinct codes, so a very large school is one row there.
+    """
+    per_code = (
+        enrolment.filter(F.col("ordinescuola").isNotNull())
+        .groupBy("ordinescuola", "codicescuola")
+        .agg(F.sum("alunni").alias("_p"), F.count(F.lit(1)).alias("_r"))
+    )
+    known = registry.select("codicescuola").dropna().distinct().withColumn("_known", F.lit(True))
+    flagged = per_code.join(known, "codicescuola", "left")
+    orphan = F.col("codicescuola").isNotNull() & F.col("_known").isNull()
+    grouped = flagged.groupBy("ordinescuola").agg(
+        F.count_if(orphan).alias("codici_mancanti"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_r"))), F.lit(0)).cast("bigint").alias("righe_mancanti"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_p"))), F.lit(0)).cast("bigint").alias("alunni_mancanti"),
+        F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("alunni_totali"),
+    )
+    return grouped.withColumn(
+        "perc_alunni_mancanti",
+        F.try_divide(F.col("alunni_mancanti").cast("double") * 100.0, F.col("alunni_totali").cast("double")),
+    )
+
+
+ORPHAN_PUPILS_BY_LEVEL_SQL = """
+WITH k AS (SELECT DISTINCT codicescuola FROM anagrafe_scuole WHERE codicescuola IS NOT NULL),
+e AS (SELECT i.*, i.codicescuola IS NOT NULL AND i.codicescuola NOT IN (SELECT codicescuola FROM k) AS orphan
+      FROM iscrizioni i WHERE ordinescuola IS NOT NULL),
+g AS (SELECT ordinescuola, count(DISTINCT CASE WHEN orphan THEN codicescuola END) AS codici_mancanti,
+             count(*) FILTER (WHERE orphan) AS righe_mancanti,
+             CAST(COALESCE(SUM(alunni) FILTER (WHERE orphan), 0) AS BIGINT) AS alunni_mancanti,
+             CAST(COALESCE(SUM(alunni), 0) AS BIGINT) AS alunni_totali
+      FROM e GROUP BY ordinescuola)
+SELECT ordinescuola, codici_mancanti, righe_mancanti, alunni_mancanti, alunni_totali,
+       CASE WHEN alunni_totali = 0 THEN NULL
+            ELSE 100.0 * CAST(alunni_mancanti AS DOUBLE) / CAST(alunni_totali AS DOUBLE) END AS perc_alunni_mancanti
+FROM g
+"""

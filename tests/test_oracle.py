@@ -54,6 +54,8 @@ CASES = {
     "eu_cost_items_by_voice": (jobs.eu_cost_items_by_voice, funds.EU_COST_ITEMS_BY_VOICE_SQL),
     "eu_project_status_summary": (jobs.eu_project_status_summary, funds.EU_PROJECT_STATUS_SUMMARY_SQL),
     "over54_share_by_level": (jobs.over54_share_by_level, staff.OVER54_SHARE_BY_LEVEL_SQL),
+    "eu_paid_share_by_call_year": (jobs.eu_paid_share_by_call_year, funds.EU_PAID_SHARE_BY_CALL_YEAR_SQL),
+    "orphan_pupils_by_level": (jobs.orphan_pupils_by_level, registry.ORPHAN_PUPILS_BY_LEVEL_SQL),
     "profile_columns": (jobs.profile_columns, profile.PROFILE_COLUMNS_SQL),
     "describe_numeric": (jobs.describe_numeric, profile.DESCRIBE_NUMERIC_SQL),
     "distinct_counts": (jobs.distinct_counts, profile.DISTINCT_COUNTS_SQL),
