@@ -68,11 +68,12 @@ class Warehouse:
         return self.describe_tables()
 
     def describe_tables(self) -> DataFrame:
+        """One row per warehouse table: column count, partition column and typed schema."""
         rows = [
-            (spec.name, len(spec.column_names), ",".join(spec.partition_by) or None, self.path(spec.name))
+            (spec.name, len(spec.column_names), ",".join(spec.partition_by) or None, spec.struct.simpleString())
             for spec in WAREHOUSE_TABLES
         ]
-        return self.spark.createDataFrame(rows, "table_name string, columns int, partitioned_by string, path string")
+        return self.spark.createDataFrame(rows, "table_name string, columns int, partitioned_by string, schema string")
 
     # ------------------------------------------------------------ reading
     def table(self, name: str) -> DataFrame:
