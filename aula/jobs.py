@@ -3,7 +3,8 @@
 ``importi_fse`` as Parquet) and returns the job's result as a lazy DataFrame.
 
 Jobs that write (CSV exports, the warehouse load) do their writes before returning and
-put their output under a fresh folder inside ``spark.checkpoint.dir``.
+put their output under a fresh folder inside ``spark.checkpoint.dir`` (or, when that is
+unset, ``spark.sql.warehouse.dir``); both must name shared storage on a cluster.
 """
 
 from __future__ import annotations
