@@ -120,10 +120,21 @@ def dim_scuole_rows(classified_registry: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ facts
-def classify_staff(staff: DataFrame, years: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Staff rows with ``reason``: missing value, too long, unknown year, unknown province."""
-    marked = mark_known(staff, years, "annoscolastico", "anno_scolastico", "_year_ok")
-    marked = mark_known(marked, provinces, "provincia", "provincia", "_prov_ok")
+def _known_or_trusted(df: DataFrame, keys: DataFrame | None, on: str, key: str, flag: str) -> DataFrame:
+    # ``keys`` None: the dimension was built from these same rows, so every non-NULL
+    # value is in it and the membership join is skipped.
+    if keys is None:
+        return df.withColumn(flag, F.lit(True))
+    return mark_known(df, keys, on, key, flag)
+
+
+def classify_staff(staff: DataFrame, years: DataFrame | None, provinces: DataFrame | None) -> DataFrame:
+    """Staff rows with ``reason``: missing value, too long, unknown year, unknown province.
+
+    Pass ``None`` for a dimension built from these same staff rows (its check cannot fail).
+    """
+    marked = _known_or_trusted(staff, years, "annoscolastico", "anno_scolastico", "_year_ok")
+    marked = _known_or_trusted(marked, provinces, "provincia", "provincia", "_prov_ok")
     required = [c.source for c in FACT_PERSONALE.columns]
     reason = first_reason([
         ("missing value", missing_any(required)),
@@ -146,9 +157,12 @@ def fact_personale_rows(classified: DataFrame) -> DataFrame:
     return df.select(*[c.name for c in FACT_PERSONALE.columns], "totale_docenti", "perc_femmine")
 
 
-def classify_enrolment(enrolment: DataFrame, years: DataFrame, schools: DataFrame) -> DataFrame:
-    """Enrolment rows with ``reason``: missing value, unknown year, unknown school."""
-    marked = mark_known(enrolment, years, "annoscolastico", "anno_scolastico", "_year_ok")
+def classify_enrolment(enrolment: DataFrame, years: DataFrame | None, schools: DataFrame) -> DataFrame:
+    """Enrolment rows with ``reason``: missing value, unknown year, unknown school.
+
+    Pass ``None`` for ``years`` when the year dimension was built from these same rows.
+    """
+    marked = _known_or_trusted(enrolment, years, "annoscolastico", "anno_scolastico", "_year_ok")
     marked = mark_known(marked, schools, "codicescuola", "codice_scuola", "_school_ok")
     required = [c.source for c in FACT_ALUNNI.columns if c.required]
     reason = first_reason([
@@ -231,13 +245,16 @@ class Star:
     def dim_scuole(self) -> DataFrame:
         return dim_scuole_rows(self.registry_classified)
 
+    # The year and province dimensions of one delivery are built from its own staff and
+    # enrolment rows, so those membership checks cannot fail here and are not joined;
+    # a load into a warehouse checks against the dimensions as stored.
     @cached_property
     def staff_classified(self) -> DataFrame:
-        return classify_staff(self.raw.personale, self.dim_tempo, self.dim_province)
+        return classify_staff(self.raw.personale, None, None)
 
     @cached_property
     def enrolment_classified(self) -> DataFrame:
-        return classify_enrolment(self.raw.iscrizioni, self.dim_tempo, self.dim_scuole)
+        return classify_enrolment(self.raw.iscrizioni, None, self.dim_scuole)
 
     @cached_property
     def projects_classified(self) -> DataFrame:
