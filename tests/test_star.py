@@ -175,3 +175,15 @@ def test_province_under_two_region_labels_repeats_teachers(spark):
     assert sorted((r.regione, r.totale_studenti, r.totale_docenti) for r in rows) == [("LAZIO", 10, 5), ("Lazio", 20, 5)]
     by_area = views.ratio_by_macro_area(s.fact_alunni, s.dim_scuole, s.fact_personale, s.dim_province).collect()
     assert [(r.area, r.totale_studenti, r.totale_docenti, r.ratio) for r in by_area] == [("Centro", 30, 5, 6.0)]
+
+
+def test_registry_without_area_column_gets_derived_areas(spark):
+    reg = registry_df(spark, [
+        {"riga": 1, "codicescuola": "A1", "regione": " lombardia "},
+        {"riga": 2, "codicescuola": "B2", "regione": None},
+    ]).drop("areageografica")
+    en = enrolment(spark, [(Y, "A1", "P", 1, "6 ANNI", 3), (Y, "ZZ9", "P", 1, "6 ANNI", 4)])
+    repaired = {r.codicescuola: r.areageografica for r in registry.repair_registry(reg, en, derive_area=True).collect()}
+    assert repaired == {"A1": "Nord", "B2": "Non specificato", "ZZ9": "NON DISPONIBILE"}
+    kept = {r.codicescuola: r.areageografica for r in registry.repair_registry(reg, en).collect()}
+    assert kept == {"A1": None, "B2": None, "ZZ9": "NON DISPONIBILE"}
