@@ -127,3 +127,23 @@ def test_merging_a_registry_batch_adds_only_new_codes(spark, scratch_dir):
     assert names == {"A1": "Old", "B2": "Second"}
     ids = [r.id_scuola for r in wh.table("dim_scuole").collect()]
     assert sorted(ids) == [1, 2]
+
+
+def test_a_delivery_replaces_only_its_own_years(spark, scratch_dir):
+    from tests.builders import cost_items, enrolment, projects, registry, staff
+
+    class Delivery:
+        def __init__(self, pupils):
+            self.personale = staff(spark, [(202223, "P", "L", "NORMALE", "OLTRE 54", 1, 1), (202324, "P", "L", "NORMALE", "OLTRE 54", 2, 2)])
+            self.iscrizioni = enrolment(spark, pupils)
+            self.anagrafe_scuole = registry(spark, [{"riga": 1, "codicescuola": "A1", "provincia": "P"}])
+            self.progetti_eu = projects(spark, [])
+            self.importi_fesr = cost_items(spark, [])
+            self.importi_fse = cost_items(spark, [])
+
+    wh = Warehouse(spark, f"{scratch_dir}/years")
+    load_warehouse(wh, Delivery([(202223, "A1", "L", 1, "6 ANNI", 10), (202324, "A1", "L", 1, "6 ANNI", 20)]))
+    load_warehouse(wh, Delivery([(202324, "A1", "L", 1, "6 ANNI", 25), (202324, "A1", "L", 2, "7 ANNI", 5)]))
+    rows = sorted((r.anno_scolastico, r.numero_alunni) for r in wh.table("fact_alunni").collect())
+    assert rows == [(202223, 10), (202324, 5), (202324, 25)]
+    assert wh.table("dim_scuole").count() == 1
