@@ -6,8 +6,15 @@ The folder holds the Parquet tables ``documents``, ``embeddings``, ``pages`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aula.llm.bpe import decode, encode
+from aula.llm.chat import format_chats, read_chats, text_part
+from aula.llm.mixing import mix
+from aula.llm.quality import judge
 from aula.llm.simhash import simhash_components
 
 
@@ -18,3 +25,39 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of each document."""
     return simhash_components(_table(spark, source_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count, and digests of token ids and of the text decoded from them, per document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return decode(encode(documents, ranks).drop("text"), ranks).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that the mix of sources takes of each document."""
+    return mix(_table(spark, source_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text), read the texts back and describe them."""
+    turns = conversations.select("conv_id", "turn", "role", text_part(F.col("text")).alias("parts"))
+    read = read_chats(format_chats(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for each document."""
+    return judge(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_words"
+    )
