@@ -26,7 +26,6 @@ MIN_LEFT_PERCENT = 25
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 LINES = "array<struct<line:bigint,words:bigint,other:bigint>>"
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, WINDOW_WORDS, dtype=np.uint64) | np.uint64(1)
-_DIGITS = re.compile(rb"[0-9]+")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -50,9 +49,9 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def line_key(line: bytes) -> int | None:
-    """Hash of a line without regard to ASCII case, white space and the digits of numbers; None without words."""
+    """Hash of a line without regard to ASCII case and white space; None without words."""
     words = line.lower().split()
-    return xxhash.xxh64_intdigest(_DIGITS.sub(b"0", b" ".join(words))) - (1 << 63) if words else None
+    return xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63) if words else None
 
 
 def counts_and_lines(text: str) -> tuple[tuple[int, ...], list[dict]]:
