@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from aula.llm.bpe import decode, encode
 from aula.llm.chat import format_chats, read_chats, text_part
+from aula.llm.licences import find_licences
 from aula.llm.mixing import mix
 from aula.llm.quality import judge
 from aula.llm.simhash import simhash_components
+from aula.llm.storage import scratch_dir
+from aula.llm.warc import read_pages, write_archive
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,3 +64,24 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge(_table(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_words"
     )
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return find_licences(_table(spark, source_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and list what the archive says of each."""
+    path = scratch_dir(spark, "pages-warc")
+    write_archive(_table(spark, source_dir, "pages"), path)
+    read = read_pages(spark, path)
+    response = F.col("record_type") == "response"
+    return read.select(
+        "page_id",
+        F.when(response, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(response, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "intact",
+    )
