@@ -20,7 +20,7 @@ MAX_REPEAT_PERCENT = 30
 #: A line is boilerplate of its host if more than MAX_DOCUMENTS documents with it, and at
 #: least half of all that have it, differ in their other lines.
 MAX_DOCUMENTS = 10
-#: A document is depleted if fewer words than MIN_WORDS, or less than this share, are left.
+#: A document is depleted if less than this share of its words is left.
 MIN_LEFT_PERCENT = 25
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -127,14 +127,14 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     )
     left = F.col("n_words") - F.col("removed_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    depleted = (left < MIN_WORDS) | (100 * left < MIN_LEFT_PERCENT * F.col("n_words"))
+    depleted = 100 * left < MIN_LEFT_PERCENT * F.col("n_words")
     return (
         rows.drop("lines", "host")
         .join(removed, "row", "left")
         .drop("row")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & ~depleted)
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False)))
     )
 
 

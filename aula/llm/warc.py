@@ -114,10 +114,13 @@ def _page_records(row: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives in ``path``, one row each, segments apart (see RECORD).
 
+    Files are split at the line that opens a record. No part of that mark repeats its own
+    start; for marks that do, as with leading line breaks, the line reader can miss one
+    that lies across two of its buffers.
     ``whole`` says whether a block is as long as its header promises. It is false for a cut
     record, and for one of another writer whose block holds the mark between records.
     """
-    lines = spark.read.option("lineSep", (_END + _MARK).decode()).text(path).select(F.col("value").cast("binary").alias("record"))
+    lines = spark.read.option("lineSep", _MARK.decode()).text(path).select(F.col("value").cast("binary").alias("record"))
 
     def parsed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}[t]) for n, t in (x.split() for x in RECORD.split(","))])
@@ -129,7 +132,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(record: bytes) -> dict:
-    head, _, rest = record.removeprefix(_MARK).partition(_END)
+    head, _, rest = record.partition(_END)
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
     number = lambda name: int(fields[name]) if fields.get(name, "").lstrip("-").isdigit() else None
     size = number("content-length")

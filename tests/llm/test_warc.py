@@ -39,12 +39,20 @@ def test_pages_come_back_from_the_archive(spark):
 def test_missing_segments_are_told(spark):
     path = scratch_dir(spark, "archive")
     write_archive(spark.createDataFrame([(1, "u", "z" * 5000)], "page_id long, url string, html string"), path, segment_bytes=900)
-    records = spark.read.option("lineSep", "\r\n\r\nWARC/1.1\r\n").text(path).filter(~F.col("value").contains("WARC-Segment-Number: 3"))
+    records = spark.read.option("lineSep", "WARC/1.1\r\n").text(path).filter("value <> ''").filter(~F.col("value").contains("WARC-Segment-Number: 3"))
     cut = scratch_dir(spark, "archive")
-    records.select(F.concat(F.lit("WARC/1.1\r\n"), F.regexp_replace("value", "^WARC/1.1\r\n|\r\n\r\n$", ""))).write.option("lineSep", "\r\n\r\n").text(cut)
+    records.select(F.concat(F.lit("WARC/1.1\r\n"), F.regexp_replace("value", "\r\n\r\n$", ""))).write.option("lineSep", "\r\n\r\n").text(cut)
     assert [r.intact for r in read_pages(spark, cut).collect()] == [False]
 
 
+def test_no_record_is_lost_between_read_buffers(spark):
+    # Records a few bytes off a divisor of the buffer size end at every place in a buffer.
+    pages = spark.range(6000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lpad("id", 7, "0"), F.lit("x" * 93)).alias("html"))
+    path = scratch_dir(spark, "archive")
+    write_archive(pages.coalesce(1), path)
+    assert read_pages(spark, path).filter("intact").count() == 6000
+
+
 def test_empty_table(spark):
     path = scratch_dir(spark, "archive")
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
