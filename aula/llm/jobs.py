@@ -15,6 +15,8 @@ from aula.llm.bpe import decode, encode
 from aula.llm.chat import format_chats, read_chats, text_part
 from aula.llm.licences import find_licences
 from aula.llm.mixing import mix
+from aula.llm.neighbours import nearest
+from aula.llm.pages import main_text
 from aula.llm.quality import judge
 from aula.llm.simhash import simhash_components
 from aula.llm.storage import scratch_dir
@@ -85,3 +87,13 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         "refers_to",
         "intact",
     )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return main_text(_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
