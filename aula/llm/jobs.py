@@ -18,6 +18,7 @@ from aula.llm.mixing import mix
 from aula.llm.neighbours import nearest
 from aula.llm.pages import main_text
 from aula.llm.quality import judge
+from aula.llm.repeats import remove_repeats
 from aula.llm.simhash import simhash_components
 from aula.llm.storage import scratch_dir
 from aula.llm.warc import read_pages, write_archive
@@ -97,3 +98,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
