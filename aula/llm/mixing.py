@@ -5,7 +5,7 @@ Only DataFrame operations: word counts, histograms, joins and filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aula.llm.storage import stored
@@ -20,13 +20,12 @@ BUCKET_BITS, LEVELS, FILLS = 12, 3, 3
 
 def sized(docs: DataFrame) -> DataFrame:
     """(doc_id, source, size, slot): words of each text, and a hash that places the document."""
-    bits = BUCKET_BITS * LEVELS
-    return docs.select(
-        "doc_id",
-        "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - bits).alias("slot"),
-    )
+    return docs.select("doc_id", "source", *_sized_columns())
+
+
+def _sized_columns() -> list[Column]:
+    slot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BUCKET_BITS * LEVELS)
+    return [F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), slot.alias("slot")]
 
 
 def targets(sizes: DataFrame) -> DataFrame:
@@ -101,6 +100,20 @@ def mix(docs: DataFrame) -> DataFrame:
     or left together; a null text has size 0.
     """
     sizes = stored(sized(docs), "sizes")
+    plan, times = _plan(sizes)
+    return _with(sizes, plan).select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The documents of the mix (see ``mix``): each row of ``docs`` as often as it is taken."""
+    plan, times = _plan(stored(sized(docs), "sizes"))
+    doc = F.struct(*docs.columns)
+    rows = _with(docs.select(doc.alias("doc"), "source", *_sized_columns()), plan).withColumn("times", times).filter("times > 0 and size > 0")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select("doc.*")
+
+
+def _plan(sizes: DataFrame) -> tuple[DataFrame, Column]:
+    """A row of thresholds for each source, and how often they take a document."""
     sources = stored(targets(sizes), "targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0).cast("long"))
     plan = sources.withColumns({"whole": whole, "budget": F.col("target") - whole * F.col("source_size")})
@@ -111,10 +124,9 @@ def mix(docs: DataFrame) -> DataFrame:
         open_rows = _with(sizes, plan).filter(~extra & (F.col("size") <= F.col(budget)) & (F.col("size") > 0))
         limits = _threshold(open_rows.select("source", "size", "slot", F.col(budget).alias("budget")))
         left = F.col(budget) - F.coalesce("filled", F.lit(0))
-        plan = stored(_with(plan, limits).withColumns({upto: F.coalesce("upto", F.lit(0).cast("long")), "budget": left}).drop("filled", *["upto"]), "plan")
+        plan = stored(_with(plan, limits).withColumns({upto: F.coalesce("upto", F.lit(0).cast("long")), "budget": left}).drop("filled", "upto"), "plan")
         extra = extra | ((F.col("size") <= F.col(budget)) & (F.col("slot") < F.col(upto)))
-    taken = F.col("size") * (F.col("whole") + extra.cast("long"))
-    return _with(sizes, plan).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return plan, F.col("whole") + extra.cast("long")
 
 
 def _with(rows: DataFrame, by_source: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aula.llm.components import connected_components
@@ -38,7 +38,8 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs``; fp is the fingerprint as a signed 64-bit integer.
+    """(doc_id, fp, row_key) for every row of ``docs``; fp is the fingerprint as a signed
+    64-bit integer, row_key a hash of id and text.
 
     A null text counts as empty. Repeated rows and null ids are kept as they are.
     """
@@ -47,9 +48,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         for batch in source:
             texts = batch.column(1).cast(pa.binary())
             values = np.fromiter((fingerprint(t.as_py() or b"", shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64)), batch.column(2)], ["doc_id", "fp", "row_key"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(batches, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), "text", row_key()).mapInArrow(batches, "doc_id long, fp long, row_key long")
+
+
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_key")
 
 
 def grid_cells(fps: DataFrame, max_bits: int) -> DataFrame:
@@ -143,8 +148,8 @@ def near_links(fps: DataFrame, max_bits: int = 4, block_rows: int = BLOCK_ROWS)
 def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Fingerprint and near-duplicate component of every row of ``docs`` (doc_id, text).
 
-    Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id that
-    chains of links reach. Texts without words share fingerprint zero and are linked like
+    Returns doc_id, fingerprint (16 hex digits), component_id, the smallest doc_id that
+    chains of links reach, and row_key, a hash of id and text. Texts without words share fingerprint zero and are linked like
     any other. Rows with a null doc_id are linked too but never name a component; one made
     of such rows alone has a null component_id. Other columns of ``docs`` are ignored.
     """
@@ -156,4 +161,23 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     moved = groups.join(smallest, "component").select(F.col("node").alias("fp"), "smallest")
     named = firsts.join(moved, "fp", "left").select("fp", F.coalesce("smallest", "first_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
-    return marked.join(named, "fp").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return marked.join(named, "fp").select("doc_id", digits.alias("fingerprint"), "component_id", "row_key")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate component: that of its smallest doc_id.
+
+    All columns stay. Rows that repeat id and text are one document. A component without
+    any id keeps all its different rows, since nothing tells which came first.
+    """
+    rows = stored(simhash_components(docs, shingle_words, max_bits), "components")
+    firsts = rows.filter("doc_id = component_id").groupBy("component_id").agg(F.min("row_key").alias("first"))
+    # Few rows go, so these tables are the small side; written out, their size is known.
+    gone = stored(rows.join(firsts, "component_id").filter("row_key <> first").select("row_key").distinct(), "dropped-rows")
+    twice = stored(rows.groupBy("row_key").count().filter("count > 1").select("row_key"), "repeated-rows")
+    left = docs.withColumn("__row", row_key())
+    gone, twice = (t.withColumnRenamed("row_key", "__key") for t in (gone, twice))
+    left = left.join(gone, F.col("__row") == F.col("__key"), "left_anti")
+    single = left.join(twice, F.col("__row") == F.col("__key"), "left_anti")
+    repeated = left.join(twice, F.col("__row") == F.col("__key"), "left_semi").dropDuplicates(["__row"])
+    return single.union(repeated).drop("__row")
