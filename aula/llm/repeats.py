@@ -174,7 +174,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         order = np.argsort(ranges, kind="stable")
         edges = np.flatnonzero(np.diff(ranges[order], prepend=-1))
         for a, b in zip(edges, np.append(edges[1:], len(order)), strict=True):
-            yield {"range": int(ranges[order[a]]), **{n: c[order[a:b]].tobytes() for n, c in columns.items()}}
+            own = {n: c[order[a:b]] for n, c in columns.items()}
+            yield {"range": int(ranges[order[a]]), **{n: b"".join(c) if c.dtype == object else c.tobytes() for n, c in own.items()}}
 
     def hashes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("range", pa.int64()), ("keys", pa.binary()), ("codes", pa.binary())])
@@ -204,29 +205,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def suffixes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("range", pa.int64()), *((n, pa.binary()) for n in ("texts", "sizes", "ids", "keys", "starts"))])
         for batch in pieces(source, "text"):
+            texts, found = [], []
             for key, order, codes, value in zip(*(batch.column(n) for n in ("row_key", "row_order", "codes", "text")), strict=True):
                 if not codes.is_valid:
                     continue
                 text = data(value)
-                places, found, first, last = anchors(text)
-                use = np.isin(found, codes.values.to_numpy().view(np.uint64))
-                places, first, last = places[use], first[use], last[use]
+                places, hashes_here, first, last = anchors(text)
+                use = np.isin(hashes_here, codes.values.to_numpy().view(np.uint64))
+                places, first, end = places[use], first[use], last[use] + WINDOW
+                texts += [text[i:j] for i, j in zip(first.tolist(), end.tolist(), strict=True)]
                 ranges = np.searchsorted(splitters, _leads(text, places), side="right")
-                rows = []
-                for part in np.unique(ranges):
-                    own = ranges == part
-                    a, b = first[own], last[own] + WINDOW
-                    rows.append({
-                        "range": int(part), "texts": b"".join(text[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)), "sizes": (b - a).astype(np.uint8).tobytes(),
-                        "ids": order.as_py().to_bytes(8, "little", signed=True), "keys": key.as_py().to_bytes(8, "little", signed=True), "starts": a.tobytes(),
-                    })
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                found.append(np.stack((ranges, end - first, np.full(len(places), order.as_py()), np.full(len(places), key.as_py()), first)))
+            if texts:
+                ranges, sizes, ids, keys, starts = np.concatenate(found, axis=1)
+                rows = dealt(ranges, texts=np.array(texts, object), sizes=sizes.astype(np.uint8), ids=ids, keys=keys, starts=starts)
+                yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     def compared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _ranges(source):
-            counts = [len(r["sizes"]) for r in rows]
-            ids, keys = np.repeat(_joined(rows, "ids", "i8"), counts), np.repeat(_joined(rows, "keys", "i8"), counts)
-            starts = _joined(rows, "starts", "i8")
+            ids, keys, starts = (_joined(rows, n, "i8") for n in ("ids", "keys", "starts"))
             which, first, last = repeated_spans(_joined(rows, "texts", "u1"), _joined(rows, "sizes", "u1").astype(np.int64), ids)
             yield pa.RecordBatch.from_arrays([pa.array(keys[which]), pa.array(starts[which] + first), pa.array(starts[which] + last + WINDOW)], ["at", "start", "end"])
 
