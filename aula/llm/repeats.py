@@ -22,6 +22,8 @@ WINDOW, GRAM = 50, 16
 _REACH = WINDOW - GRAM + 1
 _STEP = 1 << 18
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+#: Hashes are compared within a range of leading bytes, where 48 bits tell them apart.
+_CODE = np.uint64((1 << 48) - 1)
 #: Share of the documents whose suffixes place the splitters; they affect balance only.
 SAMPLE = 0.02
 
@@ -52,7 +54,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         places = (best & np.uint64((1 << 20) - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
         last = np.append(first[1:], starts) - 1
-        found.append((places[first] + at, codes[places[first]], first + at, last + at))
+        found.append((places[first] + at, codes[places[first]] & _CODE, first + at, last + at))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
@@ -164,18 +166,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text in map(data, batch.column("text")):
                 yield pa.RecordBatch.from_arrays([pa.array(_leads(text, anchors(text)[0]))], ["lead"])
 
-    count = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     quantiles = [i / count for i in range(1, count)]
     sample = base.select("text").sample(SAMPLE, seed=5).mapInArrow(leads, "lead long")
     splitters = np.array(sample.agg(F.percentile_approx("lead", quantiles, 10 * count)).first()[0] or [], np.int64)
 
     def dealt(ranges: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
-        """A row for each range, with its share of the columns as bytes."""
+        """A row for each range, with its share of the columns as bytes; texts are compressed."""
         order = np.argsort(ranges, kind="stable")
         edges = np.flatnonzero(np.diff(ranges[order], prepend=-1))
         for a, b in zip(edges, np.append(edges[1:], len(order)), strict=True):
             own = {n: c[order[a:b]] for n, c in columns.items()}
-            yield {"range": int(ranges[order[a]]), **{n: b"".join(c) if c.dtype == object else c.tobytes() for n, c in own.items()}}
+            yield {"range": int(ranges[order[a]]), **{n: pa.compress(b"".join(c), "zstd", asbytes=True) if c.dtype == object else c.tobytes() for n, c in own.items()}}
 
     def hashes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("range", pa.int64()), ("keys", pa.binary()), ("codes", pa.binary())])
@@ -184,14 +186,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for key, text in zip(batch.column("row_key").to_pylist(), map(data, batch.column("text")), strict=True):
                 places, found, _, _ = anchors(text)
                 keys.append(np.full(len(places), key))
-                codes.append(found)
+                codes.append(found.view(np.uint8).reshape(-1, 8)[:, :6])
                 ranges.append(np.searchsorted(splitters, _leads(text, places), side="right"))
-            rows = dealt(np.concatenate(ranges), keys=np.concatenate(keys).astype(np.int64), codes=np.concatenate(codes))
+            rows = dealt(np.concatenate(ranges), keys=np.concatenate(keys).astype(np.int64), codes=np.ascontiguousarray(np.concatenate(codes)))
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     def shared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _ranges(source):
-            keys, codes = _joined(rows, "keys", "i8"), _joined(rows, "codes", "u8")
+            keys, packed = _joined(rows, "keys", "i8"), _joined(rows, "codes", "u1").reshape(-1, 6)
+            codes = np.pad(packed, ((0, 0), (0, 2))).view(np.uint64).ravel()
             order = np.argsort(codes)
             same = codes[order[1:]] == codes[order[:-1]]
             often = np.zeros(len(codes), bool)
@@ -218,13 +221,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 found.append(np.stack((ranges, end - first, np.full(len(places), order.as_py()), np.full(len(places), key.as_py()), first)))
             if texts:
                 ranges, sizes, ids, keys, starts = np.concatenate(found, axis=1)
-                rows = dealt(ranges, texts=np.array(texts, object), sizes=sizes.astype(np.uint8), ids=ids, keys=keys, starts=starts)
+                rows = dealt(ranges, texts=np.array(texts, object), sizes=sizes.astype(np.uint8), ids=ids, keys=keys, starts=starts.astype(np.int32))
                 yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     def compared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _ranges(source):
-            ids, keys, starts = (_joined(rows, n, "i8") for n in ("ids", "keys", "starts"))
-            which, first, last = repeated_spans(_joined(rows, "texts", "u1"), _joined(rows, "sizes", "u1").astype(np.int64), ids)
+            ids, keys, starts = _joined(rows, "ids", "i8"), _joined(rows, "keys", "i8"), _joined(rows, "starts", "i4").astype(np.int64)
+            texts = b"".join(pa.decompress(r["texts"], sum(r["sizes"]), "zstd", asbytes=True) for r in rows)
+            which, first, last = repeated_spans(np.frombuffer(texts, np.uint8), _joined(rows, "sizes", "u1").astype(np.int64), ids)
             yield pa.RecordBatch.from_arrays([pa.array(keys[which]), pa.array(starts[which] + first), pa.array(starts[which] + last + WINDOW)], ["at", "start", "end"])
 
     # 2. Suffixes at those anchors, sorted and compared. Both joins deal out the texts alike, so Spark does it once.
