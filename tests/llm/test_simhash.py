@@ -48,7 +48,7 @@ def test_components_equal_brute_force(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"fp": F.lit(1), "component": F.lit("x"), "cell": F.lit(2)})
     fps = [(i, slow_fingerprint(t)) for i, t in rows]
     want = sorted((str(i), f"{fp:016x}", str(c)) for (i, fp), c in zip(fps, slow_components(fps), strict=True))
-    assert sorted((str(a), b, str(c)) for a, b, c in simhash_components(docs).collect()) == want
+    assert sorted((str(a), b, str(c)) for a, b, c, _ in simhash_components(docs).collect()) == want
     assert simhash_components(docs.limit(0)).count() == 0
 
 
