@@ -142,6 +142,26 @@ def _ranges(source: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield held
 
 
+def _shipped(name: str, values: np.ndarray) -> bytes:
+    """A column's values for the shuffle. Texts and small integers are compressed, the latter
+    by byte place, since their high bytes are alike; hashes would not shrink."""
+    if name == "texts":
+        return pa.compress(b"".join(values), "zstd", asbytes=True)
+    if name in ("ids", "starts"):
+        return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+    return values.tobytes()
+
+
+def _integers(rows: list[dict], name: str, kind: str) -> np.ndarray:
+    """Small integers of all rows, one for each of their sizes."""
+    found = []
+    for row in rows:
+        count = len(row["sizes"])
+        places = np.frombuffer(pa.decompress(row[name], count * np.dtype(kind).itemsize, "zstd"), np.uint8)
+        found.append(places.reshape(-1, count).T.copy().view(kind).ravel())
+    return np.concatenate(found).astype(np.int64)
+
+
 def _joined(rows: list[dict], name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(r[name] for r in rows), kind)
 
@@ -172,12 +192,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     splitters = np.array(sample.agg(F.percentile_approx("lead", quantiles, 10 * count)).first()[0] or [], np.int64)
 
     def dealt(ranges: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
-        """A row for each range, with its share of the columns as bytes; texts are compressed."""
+        """A row for each range, with its share of the columns as bytes."""
         order = np.argsort(ranges, kind="stable")
         edges = np.flatnonzero(np.diff(ranges[order], prepend=-1))
         for a, b in zip(edges, np.append(edges[1:], len(order)), strict=True):
-            own = {n: c[order[a:b]] for n, c in columns.items()}
-            yield {"range": int(ranges[order[a]]), **{n: pa.compress(b"".join(c), "zstd", asbytes=True) if c.dtype == object else c.tobytes() for n, c in own.items()}}
+            yield {"range": int(ranges[order[a]]), **{n: _shipped(n, c[order[a:b]]) for n, c in columns.items()}}
 
     def hashes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("range", pa.int64()), ("keys", pa.binary()), ("codes", pa.binary())])
@@ -226,15 +245,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def compared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _ranges(source):
-            ids, keys, starts = _joined(rows, "ids", "i8"), _joined(rows, "keys", "i8"), _joined(rows, "starts", "i4").astype(np.int64)
+            ids, keys, starts = _integers(rows, "ids", "i8"), _joined(rows, "keys", "i8"), _integers(rows, "starts", "i4")
             texts = b"".join(pa.decompress(r["texts"], sum(r["sizes"]), "zstd", asbytes=True) for r in rows)
             which, first, last = repeated_spans(np.frombuffer(texts, np.uint8), _joined(rows, "sizes", "u1").astype(np.int64), ids)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[which]), pa.array(starts[which] + first), pa.array(starts[which] + last + WINDOW)], ["at", "start", "end"])
+            # A span is its start and, in the low byte, its length: below 2 * WINDOW.
+            yield pa.RecordBatch.from_arrays([pa.array(keys[which]), pa.array((starts[which] + first) << 8 | last - first + WINDOW)], ["at", "span"])
 
     # 2. Suffixes at those anchors, sorted and compared. Both joins deal out the texts alike, so Spark does it once.
     met = base.join(often, F.col("row_key") == F.col("at"), "left").drop("at")
     spans = _by_range(met.mapInArrow(suffixes, "range long, texts binary, sizes binary, ids binary, keys binary, starts binary"))
-    spans = spans.mapInArrow(compared, "at long, start long, end long").groupBy("at").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.mapInArrow(compared, "at long, span long").groupBy("at").agg(F.collect_set("span").alias("spans"))
 
     names = [n for n in docs.columns if n not in (*added, "row_key", "row_order", "text")]
 
@@ -251,9 +271,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def _cut(text: bytes, spans: pa.ListScalar) -> tuple[int, int, int, bytes]:
     if not spans.is_valid:
         return len(text), 0, 0, text
+    packed = spans.values.to_numpy()
     edges = np.zeros(len(text) + 1, np.int32)
-    np.add.at(edges, spans.values.field("start").to_numpy(), 1)
-    np.add.at(edges, spans.values.field("end").to_numpy(), -1)
+    np.add.at(edges, packed >> 8, 1)
+    np.add.at(edges, (packed >> 8) + (packed & 255), -1)
     gone = np.cumsum(edges[:-1]) > 0
     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
     return len(text), len(text) - len(kept), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), kept
