@@ -46,6 +46,16 @@ def source_limits(spec: TableSpec, present: Sequence[str]) -> list[tuple[str, in
     ]
 
 
+def out_of_range_any(spec: TableSpec, present: Sequence[str]) -> str:
+    """SQL condition: a number does not fit the integer column of ``spec`` that takes it."""
+    checks = [
+        f"(`{c.source}` IS NOT NULL AND try_cast(`{c.source}` AS INT) IS NULL)"
+        for c in spec.columns
+        if c.dtype == "int" and c.source in present
+    ]
+    return "(" + " OR ".join(checks) + ")" if checks else "FALSE"
+
+
 def mark_known(df: DataFrame, keys: DataFrame, on: str, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[on]`` equals, exactly, a value of ``keys[key]``.
 
@@ -84,14 +94,15 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[st
 
 def validate_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     """``df`` (raw columns) with ``reason``: 'missing value' when a required column is
-    NULL, else 'too long' when a value exceeds its column's limit, else NULL. A bad row
-    is labelled, never raised, so one bad row does not stop a load."""
+    NULL, else 'too long' when a value exceeds its column's limit, else 'out of range' when
+    a number does not fit its column, else NULL. A bad row is labelled, never raised, so one bad row does not stop a load."""
     required = [c.source for c in spec.columns if c.required and c.source in df.columns]
     return df.withColumn(
         "reason",
         first_reason([
             ("missing value", missing_any(required)),
             ("too long", too_long_any(source_limits(spec, df.columns))),
+            ("out of range", out_of_range_any(spec, df.columns)),
         ]),
     )
 

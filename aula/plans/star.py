@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aula.functions import UNKNOWN_REGION, macro_area, percent_or_zero, school_year_start
 from aula.operators.ids import assign_dense_ids, assign_sparse_ids
-from aula.operators.quality import first_reason, mark_known, missing_any, source_limits, too_long_any
+from aula.operators.quality import first_reason, mark_known, missing_any, out_of_range_any, source_limits, too_long_any
 from aula.plans.registry import ACTIVE, INACTIVE, repair_registry
 from aula.schemas import (
     DIM_PROVINCE,
@@ -40,8 +40,8 @@ from aula.sources.extracts import Extracts
 def _conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rename raw columns to the warehouse names and types of ``spec`` (one projection).
 
-    Integers narrower than the source use ``try_cast``: an out-of-range value becomes
-    NULL rather than failing the whole load.
+    Rows with a number that does not fit its column are rejected before; ``try_cast`` keeps
+    one from failing the whole load should Spark convert it ahead of that filter.
     """
     present = set(df.columns)
     exprs = [
@@ -129,7 +129,8 @@ def _known_or_trusted(df: DataFrame, keys: DataFrame | None, on: str, key: str,
 
 
 def classify_staff(staff: DataFrame, years: DataFrame | None, provinces: DataFrame | None) -> DataFrame:
-    """Staff rows with ``reason``: missing value, too long, unknown year, unknown province.
+    """Staff rows with ``reason``: missing value, too long, out of range, unknown year,
+    unknown province.
 
     Pass ``None`` for a dimension built from these same staff rows (its check cannot fail).
     """
@@ -139,6 +140,7 @@ def classify_staff(staff: DataFrame, years: DataFrame | None, provinces: DataFra
     reason = first_reason([
         ("missing value", missing_any(required)),
         ("too long", too_long_any(source_limits(FACT_PERSONALE, staff.columns))),
+        ("out of range", out_of_range_any(FACT_PERSONALE, staff.columns)),
         ("unknown year", "NOT _year_ok"),
         ("unknown province", "NOT _prov_ok"),
     ])
@@ -158,7 +160,7 @@ def fact_personale_rows(classified: DataFrame) -> DataFrame:
 
 
 def classify_enrolment(enrolment: DataFrame, years: DataFrame | None, schools: DataFrame) -> DataFrame:
-    """Enrolment rows with ``reason``: missing value, unknown year, unknown school.
+    """Enrolment rows with ``reason``: missing value, out of range, unknown year, unknown school.
 
     Pass ``None`` for ``years`` when the year dimension was built from these same rows.
     """
@@ -167,6 +169,7 @@ def classify_enrolment(enrolment: DataFrame, years: DataFrame | None, schools: D
     required = [c.source for c in FACT_ALUNNI.columns if c.required]
     reason = first_reason([
         ("missing value", missing_any(required)),
+        ("out of range", out_of_range_any(FACT_ALUNNI, enrolment.columns)),
         ("unknown year", "NOT _year_ok"),
         ("unknown school", "NOT _school_ok"),
     ])
@@ -184,12 +187,13 @@ def _classify_funds(df: DataFrame, spec: TableSpec, school_col: str, schools: Da
     if required:
         checks.append(("missing value", missing_any(required)))
     checks.append(("too long", too_long_any(source_limits(spec, df.columns))))
+    checks.append(("out of range", out_of_range_any(spec, df.columns)))
     checks.append(("unknown school", f"`{school_col}` IS NOT NULL AND NOT _school_ok"))
     return marked.withColumn("reason", first_reason(checks)).drop("_school_ok")
 
 
 def classify_projects(projects: DataFrame, schools: DataFrame) -> DataFrame:
-    """Project rows with ``reason``: missing value (call year), too long, unknown school."""
+    """Project rows with ``reason``: missing value (call year), too long, out of range, unknown school."""
     return _classify_funds(projects, FACT_PROGETTI_EU, "codiceistitutoattualizzato", schools, ["annoavviso"])
 
 
@@ -205,7 +209,7 @@ def fact_progetti_eu_rows(classified: DataFrame) -> DataFrame:
 
 
 def classify_cost_items(items: DataFrame, schools: DataFrame, spec: TableSpec = FACT_IMPORTI_FESR) -> DataFrame:
-    """Cost-item rows with ``reason``: too long or unknown school."""
+    """Cost-item rows with ``reason``: too long, out of range or unknown school."""
     return _classify_funds(items, spec, "codiceistituto", schools, [])
 
 

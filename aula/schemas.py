@@ -261,6 +261,7 @@ REASONS = (
     "duplicate code",
     "missing value",
     "too long",
+    "out of range",
     "unknown year",
     "unknown province",
     "unknown school",

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from aula.plans import quarantine, registry, views
 from aula.plans.star import (
     Star,
+    classify_enrolment,
     classify_registry,
     classify_staff,
     dim_province_rows,
     dim_scuole_rows,
     dim_tempo_rows,
+    fact_alunni_rows,
     fact_personale_rows,
 )
 from tests.builders import (
@@ -187,3 +189,11 @@ def test_registry_without_area_column_gets_derived_areas(spark):
     assert repaired == {"A1": "Nord", "B2": "Non specificato", "ZZ9": "NON DISPONIBILE"}
     kept = {r.codicescuola: r.areageografica for r in registry.repair_registry(reg, en).collect()}
     assert kept == {"A1": None, "B2": None, "ZZ9": "NON DISPONIBILE"}
+
+
+def test_a_number_too_large_for_its_column_is_rejected(spark):
+    schools = spark.createDataFrame([("A1",)], "codice_scuola string")
+    rows = enrolment(spark, [(202324, "A1", "L", 1, "6 ANNI", 2147483647), (202324, "A1", "L", 1, "6 ANNI", 3000000000)])
+    classified = classify_enrolment(rows, None, schools)
+    assert {r.alunni: r.reason for r in classified.collect()} == {2147483647: None, 3000000000: "out of range"}
+    assert [r.numero_alunni for r in fact_alunni_rows(classified).collect()] == [2147483647]
