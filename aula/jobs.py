@@ -2,9 +2,9 @@
 (``personale``, ``iscrizioni``, ``anagrafe_scuole``, ``progetti_eu``, ``importi_fesr``,
 ``importi_fse`` as Parquet) and returns the job's result as a lazy DataFrame.
 
-Jobs that write (CSV exports, the warehouse load) do their writes before returning and
-put their output under a fresh folder inside ``spark.checkpoint.dir`` (or, when that is
-unset, ``spark.sql.warehouse.dir``); both must name shared storage on a cluster.
+Jobs that write (CSV exports, the warehouse loads) do their writes before returning and
+put their output under a fresh folder inside ``spark.checkpoint.dir``, which must name
+shared storage on a cluster.
 """
 
 from __future__ import annotations
@@ -20,18 +20,8 @@ from aula.plans import quarantine as quarantine_plans
 from aula.plans import registry as registry_plans
 from aula.plans import staff as staff_plans
 from aula.plans import views as view_plans
-from aula.plans.star import Star, with_dense_ids, with_sparse_ids
-from aula.schemas import (
-    DIM_PROVINCE,
-    DIM_SCUOLE,
-    DIM_TEMPO,
-    FACT_ALUNNI,
-    FACT_IMPORTI_FESR,
-    FACT_IMPORTI_FSE,
-    FACT_PERSONALE,
-    FACT_PROGETTI_EU,
-    RAW_TABLES,
-)
+from aula.plans.star import Star
+from aula.schemas import RAW_TABLES
 from aula.session import new_run_dir, tune_session
 from aula.sources.extracts import Extracts, read_extract
 from aula.sources.warehouse import Warehouse
@@ -171,54 +161,62 @@ def region_macro_areas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ dimensions and facts
+# Each job loads its table, and the dimensions that the table refers to, into a fresh
+# warehouse and returns the table as stored.
+def _loaded(spark: SparkSession, source_dir: str, *tables: str) -> Warehouse:
+    wh = _fresh_warehouse(spark)
+    load_plans.load_warehouse(wh, Extracts(spark, source_dir), tables=list(tables))
+    return wh
+
+
 def build_dim_tempo(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_dense_ids(_star(spark, source_dir).dim_tempo, DIM_TEMPO)
+    return _loaded(spark, source_dir, "dim_tempo").table("dim_tempo")
 
 
 def build_dim_province(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_dense_ids(_star(spark, source_dir).dim_province, DIM_PROVINCE)
+    return _loaded(spark, source_dir, "dim_province").table("dim_province")
 
 
 def build_dim_scuole(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_dense_ids(_star(spark, source_dir).dim_scuole, DIM_SCUOLE)
+    return _loaded(spark, source_dir, "dim_scuole").table("dim_scuole")
 
 
 def load_fact_personale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_sparse_ids(_star(spark, source_dir).fact_personale, FACT_PERSONALE)
+    return _loaded(spark, source_dir, "dim_tempo", "dim_province", "fact_personale").table("fact_personale")
 
 
 def load_fact_alunni(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_sparse_ids(_star(spark, source_dir).fact_alunni, FACT_ALUNNI)
+    return _loaded(spark, source_dir, "dim_tempo", "dim_scuole", "fact_alunni").table("fact_alunni")
 
 
 def load_fact_progetti_eu(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_sparse_ids(_star(spark, source_dir).fact_progetti_eu, FACT_PROGETTI_EU)
+    return _loaded(spark, source_dir, "dim_scuole", "fact_progetti_eu").table("fact_progetti_eu")
 
 
 def load_fact_importi_fesr(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_sparse_ids(_star(spark, source_dir).fact_importi_fesr, FACT_IMPORTI_FESR)
+    return _loaded(spark, source_dir, "dim_scuole", "fact_importi_fesr").table("fact_importi_fesr")
 
 
 def load_fact_importi_fse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_sparse_ids(_star(spark, source_dir).fact_importi_fse, FACT_IMPORTI_FSE)
+    return _loaded(spark, source_dir, "dim_scuole", "fact_importi_fse").table("fact_importi_fse")
 
 
 # ------------------------------------------------------------------ quarantine
 def quarantine_registry(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine_plans.quarantine_registry(_star(spark, source_dir).registry_classified)
+    return quarantine_plans.quarantine_registry(_loaded(spark, source_dir, "dim_scuole"))
 
 
 def quarantine_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine_plans.quarantine_enrolment(_star(spark, source_dir).enrolment_classified)
+    return quarantine_plans.quarantine_enrolment(_loaded(spark, source_dir, "dim_tempo", "dim_scuole", "fact_alunni"))
 
 
 def quarantine_staff(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine_plans.quarantine_staff(_star(spark, source_dir).staff_classified)
+    return quarantine_plans.quarantine_staff(_loaded(spark, source_dir, "dim_tempo", "dim_province", "fact_personale"))
 
 
 def quarantine_projects(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
-    return quarantine_plans.quarantine_projects(star.projects_classified, star.fesr_classified, star.fse_classified)
+    funds = ("fact_progetti_eu", "fact_importi_fesr", "fact_importi_fse")
+    return quarantine_plans.quarantine_projects(_loaded(spark, source_dir, "dim_scuole", *funds))
 
 
 # ------------------------------------------------------------------ report views
@@ -324,11 +322,6 @@ def _fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, "warehouse"))
 
 
-def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the eight empty typed tables in a fresh warehouse; returns their layout."""
-    return _fresh_warehouse(spark).create_tables()
-
-
 def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every extract into a fresh warehouse; rows held and rejected per table."""
     wh = _fresh_warehouse(spark)

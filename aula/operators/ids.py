@@ -7,6 +7,8 @@ Neither variant sorts or shuffles the data, and neither funnels rows through one
   back), so the input is evaluated twice; use it on dimensions, or checkpoint first.
 * ``assign_sparse_ids`` is one pass: ``start + monotonically_increasing_id()``, which
   is unique but leaves gaps between partitions. Use it on facts.
+
+``carry_ids`` gives rows delivered again the ids they had before.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
+_SLICES = 64
 
 
 def assign_sparse_ids(df: DataFrame, name: str, start: Column | int = 1) -> DataFrame:
@@ -41,6 +44,47 @@ def assign_dense_ids(df: DataFrame, name: str, start: Column | int = 1) -> DataF
     )
 
 
+def carry_ids(stored: DataFrame, rows: DataFrame, name: str, start: Column | int = 1) -> DataFrame:
+    """``rows`` with ids: a row equal in every column (NULL equal to NULL) to one of
+    ``stored`` takes over its id, repeats one to one; all others get new ids from ``start``.
+
+    Repeats are counted, not listed, so a row repeated very often is one row in the
+    shuffle. Where fewer copies arrive than are stored, those with the smallest ids within
+    each of 64 slices of the ids stay, so no task orders all copies of a row.
+    """
+    row = F.struct(*rows.columns).alias("_row")
+    old = stored.select(F.col(name).alias("_id"), F.pmod(F.col(name), F.lit(_SLICES)).alias("_slice"), row)
+    counts = (
+        rows.select(row, F.lit(1).alias("_new"), F.lit(0).alias("_old"))
+        .unionAll(old.select("_row", F.lit(0), F.lit(1)))
+        .groupBy("_row")
+        .agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
+    )
+    met = old.join(counts.filter("_new > 0 AND _old > 0"), "_row")
+    all_stay = met.filter("_old <= _new").select("_id", "_row")
+
+    fewer = met.filter("_old > _new")
+    earlier = Window.partitionBy("_row").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    quota = (
+        fewer.groupBy("_row", "_slice", "_new").agg(F.count(F.lit(1)).alias("_n"))
+        .select("_row", "_slice", (F.col("_new") - F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_take"))
+    )
+    place = F.row_number().over(Window.partitionBy("_row", "_slice").orderBy("_id"))
+    some_stay = (
+        fewer.select("_id", "_row", "_slice", place.alias("_place"))
+        .join(quota, ["_row", "_slice"])
+        .filter("_place <= _take")
+        .select("_id", "_row")
+    )
+
+    # One row per further copy, in blocks that keep the generated arrays short.
+    further = counts.filter("_new > _old").select("_row", (F.col("_new") - F.col("_old")).alias("_n"))
+    blocks = further.select("_row", "_n", F.explode(F.expr("sequence(0, (_n - 1) div 10000)")).alias("_b"))
+    copies = blocks.select("_row", F.explode(F.expr("sequence(1, least(10000, _n - _b * 10000))")).alias("_c"))
+    added = assign_sparse_ids(copies.select("_row"), "_id", start)
+    return all_stay.unionAll(some_stay).unionAll(added).select(F.col("_id").alias(name), "_row.*")
+
+
 def next_id(table: DataFrame, id_column: str) -> Column:
     """``max(id) + 1`` of ``table`` (1 when empty) as a scalar-subquery Column.
 

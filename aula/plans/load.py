@@ -2,22 +2,21 @@
 
 Order: create missing tables; repair the registry; insert new rows into the three
 dimensions (existing rows and their ids are never touched); then load each fact
-against the dimensions *as stored*, replacing the fact's years and its quarantine.
-Running the load again, after a finished or an interrupted load, converges on the
-state one uninterrupted load gives: dimensions gain only missing keys, and every
-reloaded fact year is replaced rather than appended.
+against the dimensions *as stored*, replacing the delivered years of the fact and of its
+quarantine; other years stay. Running the load again, after a finished or an interrupted
+load, converges on the state one uninterrupted load gives: dimensions gain only missing
+keys, every delivered year is replaced rather than appended, and unchanged rows keep
+their ids.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aula.operators.ids import assign_dense_ids, assign_sparse_ids
+from aula.operators.ids import assign_dense_ids
 from aula.operators.quality import insert_if_absent
 from aula.plans import views
 from aula.plans.registry import repair_registry
@@ -47,6 +46,7 @@ from aula.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
+from aula.session import stored
 from aula.sources.extracts import Extracts
 from aula.sources.warehouse import QUARANTINE_TABLE, Warehouse, run_concurrently
 
@@ -54,36 +54,32 @@ TABLE_ORDER = [spec.name for spec in WAREHOUSE_TABLES]
 AUDIT_TARGETS = ("dim_scuole", "fact_personale", "fact_alunni", "fact_progetti_eu", "fact_importi_fesr", "fact_importi_fse")
 
 
-def insert_dimension(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
-    """Append the rows whose key the stored dimension lacks, with ids continuing after
-    the stored ones. Returns the number of rows added."""
-    new_rows = insert_if_absent(wh.table(spec.name), rows, spec.keys)
-    with_ids = assign_dense_ids(new_rows, spec.id_column, wh.next_id(spec))
-    return wh.append(with_ids, spec).rows
+def _add_missing(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Append the rows whose key the stored dimension lacks, with ids continuing after the
+    stored ones; returns the rows added.
+
+    They are written first and numbered as read back, so they stay fixed while they are
+    counted and while the table they were compared with grows.
+    """
+    new_rows = stored(insert_if_absent(wh.table(spec.name), rows, spec.keys), f"new-{spec.name}")
+    wh.append(assign_dense_ids(new_rows, spec.id_column, wh.next_id(spec)), spec)
+    return new_rows
 
 
-def replace_fact(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
-    """Write fact rows with fresh ids, replacing the stored rows of every year they hold."""
-    with_ids = assign_sparse_ids(rows, spec.id_column, wh.next_id(spec))
-    return wh.replace_partitions(with_ids, spec).rows
+def insert_dimension(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
+    """Append the rows whose key the stored dimension lacks; returns their number."""
+    return _add_missing(wh, spec, rows).count()
 
 
-def _load_classified(
-    wh: Warehouse,
-    spec: TableSpec,
-    classified: DataFrame,
-    to_rows: Callable[[DataFrame], DataFrame],
-    insert: Callable[[Warehouse, TableSpec, DataFrame], int],
+def _load_fact(
+    wh: Warehouse, spec: TableSpec, source: DataFrame, classified: DataFrame, rows: DataFrame
 ) -> tuple[int, int]:
-    # Accepted and rejected rows share one classification; it is kept (memory, then
-    # local disk) between the two writes instead of being computed twice. Lost blocks
-    # are recomputed from the lineage.
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = insert(wh, spec, to_rows(kept))
-        rejected = wh.replace_quarantine(kept.filter(F.col("reason").isNotNull()), spec.name).rows
-    finally:
-        kept.unpersist()
+    # The source is classified once for each of the two writes: both read it against small
+    # stored dimensions, which costs less than keeping a second copy of a whole fact.
+    year = next(c.source for c in spec.columns if c.name == spec.partition_by[0])
+    delivered = source.select(F.col(year).cast("bigint"))
+    written = wh.replace_fact_years(rows, spec, delivered).rows
+    rejected = wh.replace_quarantine(classified.filter(F.col("reason").isNotNull()), spec.name, year, delivered).rows
     return written, rejected
 
 
@@ -91,23 +87,28 @@ def _fact_steps(wh: Warehouse, raw: Extracts) -> dict[str, Callable[[], tuple[in
     """Loaders of the five facts against the dimensions as stored."""
     years, provinces, schools = wh.table("dim_tempo"), wh.table("dim_province"), wh.table("dim_scuole")
 
-    def fact(spec, classify, to_rows):
-        return lambda: _load_classified(wh, spec, classify(), to_rows, replace_fact)
+    def staff() -> tuple[int, int]:
+        classified = classify_staff(raw.personale, years, provinces)
+        return _load_fact(wh, FACT_PERSONALE, raw.personale, classified, fact_personale_rows(classified))
+
+    def enrolment() -> tuple[int, int]:
+        classified = classify_enrolment(raw.iscrizioni, years, schools)
+        return _load_fact(wh, FACT_ALUNNI, raw.iscrizioni, classified, fact_alunni_rows(classified))
+
+    def projects() -> tuple[int, int]:
+        classified = classify_projects(raw.progetti_eu, schools)
+        return _load_fact(wh, FACT_PROGETTI_EU, raw.progetti_eu, classified, fact_progetti_eu_rows(classified))
+
+    def cost_items(items: DataFrame, spec: TableSpec) -> tuple[int, int]:
+        classified = classify_cost_items(items, schools, spec)
+        return _load_fact(wh, spec, items, classified, fact_importi_rows(classified, spec))
 
     return {
-        "fact_personale": fact(FACT_PERSONALE, lambda: classify_staff(raw.personale, years, provinces), fact_personale_rows),
-        "fact_alunni": fact(FACT_ALUNNI, lambda: classify_enrolment(raw.iscrizioni, years, schools), fact_alunni_rows),
-        "fact_progetti_eu": fact(FACT_PROGETTI_EU, lambda: classify_projects(raw.progetti_eu, schools), fact_progetti_eu_rows),
-        "fact_importi_fesr": fact(
-            FACT_IMPORTI_FESR,
-            lambda: classify_cost_items(raw.importi_fesr, schools, FACT_IMPORTI_FESR),
-            lambda c: fact_importi_rows(c, FACT_IMPORTI_FESR),
-        ),
-        "fact_importi_fse": fact(
-            FACT_IMPORTI_FSE,
-            lambda: classify_cost_items(raw.importi_fse, schools, FACT_IMPORTI_FSE),
-            lambda c: fact_importi_rows(c, FACT_IMPORTI_FSE),
-        ),
+        "fact_personale": staff,
+        "fact_alunni": enrolment,
+        "fact_progetti_eu": projects,
+        "fact_importi_fesr": lambda: cost_items(raw.importi_fesr, FACT_IMPORTI_FESR),
+        "fact_importi_fse": lambda: cost_items(raw.importi_fse, FACT_IMPORTI_FSE),
     }
 
 
@@ -129,8 +130,10 @@ def load_warehouse(wh: Warehouse, raw: Extracts, tables: list[str] | None = None
     def load_schools() -> tuple[int, int]:
         # A registry without an area column gets each real school's area from its region
         # before placeholders (with their own label) are appended.
-        registry = classify_registry(repair_registry(raw.anagrafe_scuole, raw.iscrizioni, derive_area=True))
-        return _load_classified(wh, DIM_SCUOLE, registry, dim_scuole_rows, insert_dimension)
+        repaired = repair_registry(raw.anagrafe_scuole, raw.iscrizioni, derive_area=True)
+        registry = stored(classify_registry(repaired), "registry")
+        added = insert_dimension(wh, DIM_SCUOLE, dim_scuole_rows(registry))
+        return added, wh.replace_quarantine(registry.filter(F.col("reason").isNotNull()), DIM_SCUOLE.name).rows
 
     dimension_steps = {
         "dim_tempo": lambda: (insert_dimension(wh, DIM_TEMPO, dim_tempo_rows(raw.personale, raw.iscrizioni)), 0),
@@ -227,18 +230,13 @@ def merge_school_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
 
     The batch is validated like a full registry (first row per code within the batch,
     column limits); only codes the dimension lacks are appended, existing rows are
-    never updated. Returns the rows added; merging the same batch again adds none.
+    never updated. Rejected rows are quarantined. Returns the rows added; merging the same
+    batch again adds none.
     """
-    candidates = dim_scuole_rows(classify_registry(batch.withColumn("scuola_attiva_2025", F.lit("SI"))))
-    new_rows = insert_if_absent(wh.table("dim_scuole"), candidates, DIM_SCUOLE.keys)
-    # The rows to add are written once and read back, so they stay fixed while the
-    # table they were compared with grows.
-    staged = f"{wh.root.rstrip('/')}/_staging/dim_scuole-{uuid.uuid4().hex[:12]}"
-    new_rows.write.parquet(staged)
-    new_rows = wh.spark.read.schema(new_rows.schema).parquet(staged)
-    with_ids = assign_dense_ids(new_rows, DIM_SCUOLE.id_column, wh.next_id(DIM_SCUOLE))
-    wh.append(with_ids, DIM_SCUOLE)
-    return new_rows
+    registry = stored(classify_registry(batch.withColumn("scuola_attiva_2025", F.lit("SI"))), "registry-batch")
+    added = _add_missing(wh, DIM_SCUOLE, dim_scuole_rows(registry))
+    wh.add_quarantine(registry.filter(F.col("reason").isNotNull()), DIM_SCUOLE.name)
+    return added
 
 
 def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -257,7 +255,6 @@ __all__ = [
     "merge_school_batch",
     "new_warehouse",
     "register_report_views",
-    "replace_fact",
     "report_views",
     "table_counts",
 ]

@@ -1,52 +1,55 @@
-"""Views of the rows a load rejects, built from the classified source rows."""
+"""Reports on the rows that a load rejected, read from the warehouse's quarantine."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aula.schemas import PERSONALE_COLUMNS
+from aula.plans.registry import ACTIVE
+from aula.schemas import PERSONALE_COLUMNS, PERSONALE_SCHEMA
+from aula.sources.warehouse import Warehouse
 
+FUND_SOURCES = {
+    "fact_progetti_eu": "progetti_eu",
+    "fact_importi_fesr": "importi_fesr",
+    "fact_importi_fse": "importi_fse",
+}
 
-def quarantine_registry(classified_registry: DataFrame) -> DataFrame:
+
+def _rejected(wh: Warehouse, table: str, columns: str) -> DataFrame:
+    """Quarantined rows of ``table`` with the given columns of the source row."""
+    rows = wh.quarantine().filter(F.col("tabella") == table)
+    return rows.select("reason", F.from_json("riga_sorgente", columns).alias("_r")).select("_r.*", "reason")
+
+
+def quarantine_registry(wh: Warehouse) -> DataFrame:
     """Real registry rows the school dimension does not take, with the reason."""
-    real = classified_registry.filter(F.col("scuola_attiva_2025") == F.lit("SI"))
-    return real.filter(F.col("reason").isNotNull()).select("riga", "codicescuola", "reason")
+    rows = _rejected(wh, "dim_scuole", "riga bigint, codicescuola string, scuola_attiva_2025 string")
+    return rows.filter(F.col("scuola_attiva_2025") == ACTIVE).select("riga", "codicescuola", "reason")
 
 
-def quarantine_staff(classified_staff: DataFrame) -> DataFrame:
+def quarantine_staff(wh: Warehouse) -> DataFrame:
     """Rejected staff rows, as given, with the reason."""
-    return classified_staff.filter(F.col("reason").isNotNull()).select(*PERSONALE_COLUMNS, "reason")
+    return _rejected(wh, "fact_personale", PERSONALE_SCHEMA.toDDL()).select(*PERSONALE_COLUMNS, "reason")
 
 
-def quarantine_enrolment(classified_enrolment: DataFrame) -> DataFrame:
+def quarantine_enrolment(wh: Warehouse) -> DataFrame:
     """Rejected enrolment rows and their pupils per reason and school year."""
-    rejected = classified_enrolment.filter(F.col("reason").isNotNull())
-    return rejected.groupBy("reason", "annoscolastico").agg(
+    rows = _rejected(wh, "fact_alunni", "annoscolastico bigint, alunni bigint")
+    return rows.groupBy("reason", "annoscolastico").agg(
         F.count(F.lit(1)).alias("righe"),
         F.coalesce(F.sum("alunni"), F.lit(0)).cast("bigint").alias("alunni"),
     )
 
 
-def quarantine_projects(projects: DataFrame, fesr: DataFrame, fse: DataFrame) -> DataFrame:
+def quarantine_projects(wh: Warehouse) -> DataFrame:
     """Rejected project and cost-item rows per source table and reason."""
-    parts = [
-        df.filter(F.col("reason").isNotNull()).select(
-            F.lit(name).alias("source"), "reason", F.col("importoautorizzato").alias("_a")
-        )
-        for name, df in (("progetti_eu", projects), ("importi_fesr", fesr), ("importi_fse", fse))
-    ]
-    rejected = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return rejected.groupBy("source", "reason").agg(
+    rows = wh.quarantine().filter(F.col("tabella").isin(list(FUND_SOURCES)))
+    source = F.create_map(*[F.lit(x) for pair in FUND_SOURCES.items() for x in pair])[F.col("tabella")]
+    amount = F.from_json("riga_sorgente", "importoautorizzato decimal(15,2)")["importoautorizzato"]
+    return rows.groupBy(source.alias("source"), "reason").agg(
         F.count(F.lit(1)).alias("righe"),
-        F.sum("_a").cast("decimal(25,2)").alias("importo_autorizzato"),
-    )
-
-
-def outcome_counts(classified: DataFrame, table_name: str) -> DataFrame:
-    """Source rows per outcome (reason, NULL for accepted) of one load target."""
-    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(table_name).alias("table_name"), "reason", "rows"
+        F.sum(amount).cast("decimal(25,2)").alias("importo_autorizzato"),
     )
 
 

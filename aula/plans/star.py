@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aula.functions import UNKNOWN_REGION, macro_area, percent_or_zero, school_year_start
-from aula.operators.ids import assign_dense_ids, assign_sparse_ids
 from aula.operators.quality import first_reason, mark_known, missing_any, out_of_range_any, source_limits, too_long_any
 from aula.plans.registry import ACTIVE, INACTIVE, repair_registry
 from aula.schemas import (
@@ -59,9 +58,9 @@ def dim_tempo_rows(staff: DataFrame, enrolment: DataFrame) -> DataFrame:
     years = (
         staff.select("annoscolastico")
         .unionByName(enrolment.select("annoscolastico"))
+        .select(F.col("annoscolastico").try_cast("int").alias("anno_scolastico"))
         .dropna()
         .distinct()
-        .select(F.col("annoscolastico").cast("int").alias("anno_scolastico"))
     )
     start = school_year_start("anno_scolastico")
     return years.select("anno_scolastico", start.alias("anno_inizio"), (start + 1).alias("anno_fine"))
@@ -141,6 +140,7 @@ def classify_staff(staff: DataFrame, years: DataFrame | None, provinces: DataFra
         ("missing value", missing_any(required)),
         ("too long", too_long_any(source_limits(FACT_PERSONALE, staff.columns))),
         ("out of range", out_of_range_any(FACT_PERSONALE, staff.columns)),
+        ("out of range", "try_cast(try_add(docentititolarimaschi, docentititolarifemmine) AS INT) IS NULL"),
         ("unknown year", "NOT _year_ok"),
         ("unknown province", "NOT _prov_ok"),
     ])
@@ -293,19 +293,6 @@ class Star:
         return fact_importi_rows(self.fse_classified, FACT_IMPORTI_FSE)
 
 
-def with_dense_ids(df: DataFrame, spec: TableSpec, start: Column | int = 1) -> DataFrame:
-    """Dimension rows with gap-free surrogate ids from ``start``."""
-    return assign_dense_ids(df, spec.id_column, start)
-
-
-def with_sparse_ids(df: DataFrame, spec: TableSpec, start: Column | int = 1) -> DataFrame:
-    """Fact rows with unique surrogate ids from ``start``, assigned in one pass."""
-    return assign_sparse_ids(df, spec.id_column, start)
-
-
-DIMENSION_SPECS = {"dim_tempo": DIM_TEMPO, "dim_province": DIM_PROVINCE, "dim_scuole": DIM_SCUOLE}
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB common table expressions that restate the dimensions, the classification and
 # the facts over the raw tables. Rounding is done on integers (hundredths), because

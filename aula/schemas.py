@@ -271,4 +271,5 @@ QUARANTINE = StructType([
     StructField("tabella", spark_type("string")),
     StructField("reason", spark_type("string")),
     StructField("riga_sorgente", spark_type("string")),
+    StructField("anno", spark_type("bigint")),
 ])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE re-plans joins and coalesces partitions at run
 # time, splits skewed sort-merge join partitions, and ANSI mode stays on so that a
@@ -41,12 +41,15 @@ def tune_session(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written intermediate tables and job outputs.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``) or, when that is
-    not set, the folder of Spark's managed tables (``spark.sql.warehouse.dir``). On a
-    cluster both name shared storage (HDFS, S3, ABFS ...).
+    It is the session's checkpoint folder (``spark.checkpoint.dir``), which must name
+    storage that all executors share (HDFS, S3, ABFS ...). Only a single-process session
+    may leave it out; it then uses the folder of Spark's managed tables.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
@@ -54,3 +57,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a writing job."""
     return f"{shared_dir(spark)}/aula-{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back: computed once, however often
+    it is used, and with a measured size that the planner can rely on."""
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

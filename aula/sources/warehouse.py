@@ -2,8 +2,8 @@
 
 Tables are plain Parquet folders, so any Spark, Trino or DuckDB client can read them;
 SQL and BI clients get them by name through views (``register_tables``). Facts are
-partitioned by their year column, so a reload replaces whole years with Spark's
-dynamic partition overwrite and readers prune years from the folder layout.
+partitioned by their year column and the quarantine by target and source year, so a
+delivery replaces exactly its own years and readers prune years from the folder layout.
 
 Writes go through Spark's file commit protocol: a task lost with its executor is
 retried and a job that fails leaves no partial table contents behind.
@@ -17,10 +17,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from aula.operators.ids import assign_sparse_ids, carry_ids
 from aula.schemas import QUARANTINE, SPECS, WAREHOUSE_TABLES, TableSpec
 
 QUARANTINE_TABLE = "quarantine"
+# Rows of a year are sorted by these columns within files, for narrow statistics.
+CLUSTERED_BY = ("codice_scuola", "codice_istituto_attualizzato", "codice_istituto", "provincia")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,6 +34,11 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _years(df: DataFrame) -> list[int | None]:
+    """The distinct years of a one-column frame of stored years, one per partition folder."""
+    return [row[0] for row in df.distinct().collect()]
+
+
 @dataclass
 class WriteResult:
     table: str
@@ -87,7 +96,7 @@ class Warehouse:
         return df.select(*spec.column_names)
 
     def quarantine(self) -> DataFrame:
-        """Quarantined rows of every target (one sub-folder per target table)."""
+        """Quarantined rows of every target (a sub-folder per target table and source year)."""
         if not self.exists(QUARANTINE_TABLE):
             return self.spark.createDataFrame([], QUARANTINE)
         return self.spark.read.schema(QUARANTINE).option("basePath", self.path(QUARANTINE_TABLE)).parquet(
@@ -110,37 +119,85 @@ class Warehouse:
         out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(spec.name))
         return WriteResult(spec.name, int(obs.get["rows"]))
 
-    def replace_partitions(self, df: DataFrame, spec: TableSpec) -> WriteResult:
-        """Write rows so that every partition (year) they hold replaces that partition's
-        earlier contents; partitions they do not hold are kept."""
-        obs = Observation(f"replace_{spec.name}")
-        out = self._conformed(df, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
+    def _replace_years(self, df: DataFrame, path: str, column: str, emptied: list[int | None]) -> int:
+        """Write ``df`` so that each year it holds replaces that year's earlier rows, and
+        leave the ``emptied`` years without rows. All other years are kept.
+
+        The rows are rebalanced by year, which makes the number of files follow the size
+        of the data.
+        """
+        obs = Observation()
         (
-            out.write.mode("overwrite")
+            df.hint("rebalance", F.col(column))
+            .sortWithinPartitions(column, *[c for c in CLUSTERED_BY if c in df.columns])
+            .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*spec.partition_by)
-            .parquet(self.path(spec.name))
+            .partitionBy(column)
+            .parquet(path)
         )
-        return WriteResult(spec.name, int(obs.get["rows"]))
+        nothing = self.spark.createDataFrame([], StructType([f for f in df.schema if f.name != column]))
+        for year in emptied:
+            folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+            nothing.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+        return int(obs.get["rows"])
 
-    def replace_quarantine(self, rejected: DataFrame, table: str) -> WriteResult:
-        """Replace the quarantined rows of one target table.
+    def replace_fact_years(self, rows: DataFrame, spec: TableSpec, delivered: DataFrame) -> WriteResult:
+        """Replace the rows of every year in ``delivered`` (one column of years) by ``rows``
+        (without ids). A year whose rows were all rejected keeps none.
 
-        ``rejected`` holds source rows with a ``reason`` column; each is stored with the
-        target's name, its reason and the whole source row as JSON.
+        A row equal to one stored before keeps its id.
         """
+        (year,) = spec.partition_by
+        fields = [f for f in spec.struct.fields if f.name != spec.id_column]
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        stored = self.table(spec.name)
+        again = _years(stored.select(F.col(year).cast("bigint")).intersect(delivered))
+        if again:
+            in_year = F.col(year).isin([y for y in again if y is not None])
+            old = stored.filter(in_year | F.col(year).isNull() if None in again else in_year)
+            emptied = _years(old.select(year).subtract(rows.select(year)))
+            with_ids = carry_ids(old, rows, spec.id_column, self.next_id(spec))
+        else:
+            emptied = []
+            with_ids = assign_sparse_ids(rows, spec.id_column, self.next_id(spec))
+        return WriteResult(spec.name, self._replace_years(with_ids, self.path(spec.name), year, emptied))
+
+    def _quarantined(self, rejected: DataFrame, year: str | None) -> DataFrame:
         source_cols = [c for c in rejected.columns if c != "reason"]
-        rows = rejected.select(
-            F.lit(table).alias("tabella"),
+        return rejected.select(
             "reason",
             F.to_json(F.struct(*source_cols)).alias("riga_sorgente"),
+            (F.col(year) if year else F.lit(None)).cast("bigint").alias("anno"),
+        )
+
+    def replace_quarantine(
+        self, rejected: DataFrame, table: str, year: str | None = None, delivered: DataFrame | None = None
+    ) -> WriteResult:
+        """Replace the quarantined rows of one target table and the years ``delivered``.
+
+        ``rejected`` holds source rows with a ``reason`` column; each is stored with the
+        target's name, its reason, the whole source row as JSON and its year, column
+        ``year``. Targets without a year are replaced whole.
+        """
+        rows = self._quarantined(rejected, year)
+        # Each target owns its folder, so loads of different targets can write their
+        # quarantine at the same time.
+        folder = f"{self.path(QUARANTINE_TABLE)}/tabella={table}"
+        emptied = []
+        if _path_exists(self.spark, folder):
+            stored = self.quarantine().filter(F.col("tabella") == table).select("anno")
+            again = stored.intersect(delivered) if delivered is not None else stored.distinct()
+            emptied = _years(again.subtract(rows.select("anno")))
+        return WriteResult(table, self._replace_years(rows, folder, "anno", emptied))
+
+    def add_quarantine(self, rejected: DataFrame, table: str) -> None:
+        """Add rejected rows of a target without a year, unless they are there already."""
+        known = self.quarantine().filter(F.col("tabella") == table).select("reason", "riga_sorgente")
+        rows = self._quarantined(rejected, None).join(known, ["reason", "riga_sorgente"], "left_anti")
+        rows.select("reason", "riga_sorgente", "anno").write.mode("append").partitionBy("anno").parquet(
+            f"{self.path(QUARANTINE_TABLE)}/tabella={table}"
         )
-        obs = Observation(f"quarantine_{table}")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows")).drop("tabella")
-        # Each target owns its partition folder, so loads of different targets can
-        # write their quarantine at the same time.
-        rows.write.mode("overwrite").parquet(f"{self.path(QUARANTINE_TABLE)}/tabella={table}")
-        return WriteResult(table, int(obs.get["rows"]))
 
     # ------------------------------------------------------------ catalog
     def register_tables(self, prefix: str = "") -> list[str]:

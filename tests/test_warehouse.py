@@ -3,26 +3,25 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aula.operators.ids import carry_ids
 from aula.plans import load
 from aula.plans.load import load_warehouse
 from aula.plans.quarantine import LOAD_AUDIT_SQL
 from aula.sources.extracts import Extracts
 from aula.sources.warehouse import Warehouse
+from tests.builders import cost_items, enrolment, projects, registry, staff
 from tests.oracle import assert_same
 
 TABLES = load.TABLE_ORDER
 
 
-def _snapshot(wh):
-    def key(row):
-        return tuple((v is None, "" if v is None else str(v)) for v in row)
+def _sorted(rows):
+    return sorted((tuple(r) for r in rows), key=lambda row: tuple((v is None, str(v)) for v in row))
 
-    return {t: sorted((tuple(r) for r in wh.table(t).drop(wh.table(t).columns[0]).collect()), key=key) for t in TABLES}
 
-
-def _ids(wh, table):
-    df = wh.table(table)
-    return {r[1]: r[0] for r in df.select(df.columns[0], df.columns[1]).collect()}
+def _snapshot(wh, ids=False):
+    """Rows of every table, with or without their surrogate ids."""
+    return {t: _sorted(wh.table(t).select(*wh.table(t).columns[0 if ids else 1:]).collect()) for t in TABLES}
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +62,10 @@ def test_rerun_of_a_finished_load_changes_nothing(spark, sf_small, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/wh")
     raw = Extracts(spark, sf_small)
     load_warehouse(wh, raw)
-    before, ids_before = _snapshot(wh), _ids(wh, "dim_scuole")
+    before, rejected = _snapshot(wh, ids=True), _snapshot_quarantine(wh)
     report = {r.table_name: r for r in load_warehouse(wh, raw).collect()}
-    assert _snapshot(wh) == before
-    assert _ids(wh, "dim_scuole") == ids_before
+    assert _snapshot(wh, ids=True) == before
+    assert _snapshot_quarantine(wh) == rejected
     assert all(report[t].inserted == 0 for t in ("dim_tempo", "dim_province", "dim_scuole"))
     assert report["fact_alunni"].inserted == report["fact_alunni"].row_count
     fact_ids = wh.table("fact_alunni").select("id_alunni")
@@ -94,7 +93,7 @@ def test_rerun_after_a_stop_reaches_the_same_state(spark, sf_small, scratch_dir,
 
 
 def _snapshot_quarantine(wh):
-    return sorted(tuple(r) for r in wh.quarantine().collect())
+    return _sorted(wh.quarantine().collect())
 
 
 def test_report_views_are_registered_by_name(spark, sf_small, loaded):
@@ -107,8 +106,6 @@ def test_report_views_are_registered_by_name(spark, sf_small, loaded):
 
 
 def test_merging_a_registry_batch_adds_only_new_codes(spark, scratch_dir):
-    from tests.builders import registry
-
     wh = Warehouse(spark, f"{scratch_dir}/merge")
     wh.create_tables()
     first = registry(spark, [{"riga": 1, "codicescuola": "A1", "denominazionescuola": "Old"}])
@@ -122,28 +119,91 @@ def test_merging_a_registry_batch_adds_only_new_codes(spark, scratch_dir):
     ])
     added = load.merge_school_batch(wh, batch)
     assert sorted((r.codice_scuola, r.denominazione_scuola) for r in added.collect()) == [("B2", "Second")]
+    assert [(r.tabella, r.reason) for r in wh.quarantine().orderBy("reason").collect()] == [
+        ("dim_scuole", "duplicate code"), ("dim_scuole", "too long")
+    ]
     assert load.merge_school_batch(wh, batch).count() == 0
+    assert wh.quarantine().count() == 2
     names = {r.codice_scuola: r.denominazione_scuola for r in wh.table("dim_scuole").collect()}
     assert names == {"A1": "Old", "B2": "Second"}
     ids = [r.id_scuola for r in wh.table("dim_scuole").collect()]
     assert sorted(ids) == [1, 2]
 
 
-def test_a_delivery_replaces_only_its_own_years(spark, scratch_dir):
-    from tests.builders import cost_items, enrolment, projects, registry, staff
+class Delivery:
+    """A delivery whose only rows that matter are pupils."""
+
+    def __init__(self, spark, pupils):
+        years = {year for year, *_ in pupils if year is not None}
+        self.personale = staff(spark, [(y, "P", "L", "NORMALE", "OLTRE 54", 1, 1) for y in years])
+        self.iscrizioni = enrolment(spark, pupils)
+        self.anagrafe_scuole = registry(spark, [{"riga": 1, "codicescuola": "A1", "provincia": "P"}])
+        self.progetti_eu = projects(spark, [])
+        self.importi_fesr = cost_items(spark, [])
+        self.importi_fse = cost_items(spark, [])
+
+
+PUPIL_TABLES = ["dim_tempo", "dim_scuole", "fact_alunni"]
+
+
+def _pupils(wh):
+    return sorted((r.anno_scolastico, r.numero_alunni) for r in wh.table("fact_alunni").collect())
 
-    class Delivery:
-        def __init__(self, pupils):
-            self.personale = staff(spark, [(202223, "P", "L", "NORMALE", "OLTRE 54", 1, 1), (202324, "P", "L", "NORMALE", "OLTRE 54", 2, 2)])
-            self.iscrizioni = enrolment(spark, pupils)
-            self.anagrafe_scuole = registry(spark, [{"riga": 1, "codicescuola": "A1", "provincia": "P"}])
-            self.progetti_eu = projects(spark, [])
-            self.importi_fesr = cost_items(spark, [])
-            self.importi_fse = cost_items(spark, [])
 
+def _rejected_years(wh):
+    return sorted(str(r.anno) for r in wh.quarantine().filter("tabella = 'fact_alunni'").collect())
+
+
+def test_a_delivery_replaces_only_its_own_years(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/years")
-    load_warehouse(wh, Delivery([(202223, "A1", "L", 1, "6 ANNI", 10), (202324, "A1", "L", 1, "6 ANNI", 20)]))
-    load_warehouse(wh, Delivery([(202324, "A1", "L", 1, "6 ANNI", 25), (202324, "A1", "L", 2, "7 ANNI", 5)]))
-    rows = sorted((r.anno_scolastico, r.numero_alunni) for r in wh.table("fact_alunni").collect())
-    assert rows == [(202223, 10), (202324, 5), (202324, 25)]
+    row = ("A1", "L", 1, "6 ANNI")
+    load_warehouse(wh, Delivery(spark, [
+        (202223, *row, 10), (202223, *row, None), (202324, *row, 20), (202324, *row, None), (None, *row, 7),
+    ]), PUPIL_TABLES)
+    load_warehouse(wh, Delivery(spark, [(202324, *row, 25), (202324, *row, 5)]), PUPIL_TABLES)
+    assert _pupils(wh) == [(202223, 10), (202324, 5), (202324, 25)]
+    assert _rejected_years(wh) == ["202223", "None"]
     assert wh.table("dim_scuole").count() == 1
+
+
+def test_a_year_delivered_again_with_only_rejected_rows_is_emptied(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/emptied")
+    row = ("A1", "L", 1, "6 ANNI")
+    load_warehouse(wh, Delivery(spark, [(202223, *row, 10), (202324, *row, 20)]), PUPIL_TABLES)
+    for _ in range(2):
+        load_warehouse(wh, Delivery(spark, [(202324, *row, 3_000_000_000)]), PUPIL_TABLES)
+        assert _pupils(wh) == [(202223, 10)]
+        assert _rejected_years(wh) == ["202324"]
+
+
+def test_a_stop_before_the_quarantine_is_written_is_made_good(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, f"{scratch_dir}/stopped")
+    row = ("A1", "L", 1, "6 ANNI")
+    load_warehouse(wh, Delivery(spark, [(202324, *row, 20), (202324, *row, None)]), PUPIL_TABLES)
+    again = Delivery(spark, [(202324, *row, 20), (202324, *row, 21)])
+
+    def stop(self, rejected, table, *years):
+        if table == "fact_alunni":
+            raise InterruptedError("stopped")
+        return replace(self, rejected, table, *years)
+
+    replace = Warehouse.replace_quarantine
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "replace_quarantine", stop)
+        with pytest.raises(InterruptedError):
+            load_warehouse(wh, again, PUPIL_TABLES)
+    load_warehouse(wh, again, PUPIL_TABLES)
+    assert _pupils(wh) == [(202324, 20), (202324, 21)]
+    assert _rejected_years(wh) == []
+
+
+@pytest.mark.parametrize(("stored", "arriving"), [(3, 3), (300, 7), (2, 5), (1, 0), (0, 4)])
+def test_repeated_rows_keep_their_ids_one_to_one(spark, stored, arriving):
+    old = spark.range(10, 10 + stored).selectExpr("id", "'x' AS a", "CAST(NULL AS INT) AS b")
+    old = old.unionAll(spark.sql("SELECT 5L, 'y', 1"))
+    new = spark.range(arriving).selectExpr("'x' AS a", "CAST(NULL AS INT) AS b").unionAll(spark.sql("SELECT 'y', 1"))
+    rows = carry_ids(old, new, "id", 1000).collect()
+    ids = [r.id for r in rows if r.a == "x"]
+    assert [r.id for r in rows if r.a == "y"] == [5]
+    assert len(ids) == len(set(ids)) == arriving
+    assert sum(i < 1000 for i in ids) == min(stored, arriving)
