@@ -227,7 +227,7 @@ def view_docenti_per_provincia(spark: SparkSession, source_dir: str) -> DataFram
 
 def view_alunni_per_scuola(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return view_plans.view_alunni_per_scuola(star.fact_alunni, star.dim_scuole)
+    return view_plans.view_alunni_per_scuola(star.pupils, star.dim_scuole)
 
 
 def view_fondi_eu_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def view_fondi_eu_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def view_ratio_studenti_docenti(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return view_plans.view_ratio_studenti_docenti(star.fact_alunni, star.dim_scuole, star.fact_personale)
+    return view_plans.view_ratio_studenti_docenti(star.pupils, star.dim_scuole, star.fact_personale)
 
 
 def top_areas_by_teachers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,7 +245,7 @@ def top_areas_by_teachers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_levels_by_pupils(spark: SparkSession, source_dir: str) -> DataFrame:
-    return view_plans.top_levels_by_pupils(_star(spark, source_dir).fact_alunni)
+    return view_plans.top_levels_by_pupils(_star(spark, source_dir).pupil_totals)
 
 
 def top_provinces_by_teachers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,35 +254,35 @@ def top_provinces_by_teachers(spark: SparkSession, source_dir: str) -> DataFrame
 
 def pupils_by_macro_area(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return view_plans.pupils_by_macro_area(star.fact_alunni, star.dim_scuole)
+    return view_plans.pupils_by_macro_area(star.pupils, star.dim_scuole)
 
 
 def eu_funds_by_macro_area(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return view_plans.eu_funds_by_macro_area(star.fact_progetti_eu, star.dim_scuole)
+    return view_plans.eu_funds_by_macro_area(star.projects, star.dim_scuole)
 
 
 def ratio_by_macro_area(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return view_plans.ratio_by_macro_area(star.fact_alunni, star.dim_scuole, star.fact_personale, star.dim_province)
+    return view_plans.ratio_by_macro_area(star.pupils, star.dim_scuole, star.fact_personale, star.dim_province)
 
 
 def inactive_school_pupils_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return view_plans.inactive_school_pupils_by_level(star.fact_alunni, star.dim_scuole)
+    return view_plans.inactive_school_pupils_by_level(star.pupils, star.dim_scuole)
 
 
 def pupils_by_level_and_grade(spark: SparkSession, source_dir: str) -> DataFrame:
-    return view_plans.pupils_by_level_and_grade(_star(spark, source_dir).fact_alunni)
+    return view_plans.pupils_by_level_and_grade(_star(spark, source_dir).pupil_totals)
 
 
 def approx_school_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return view_plans.approx_school_size_quantiles(_star(spark, source_dir).fact_alunni)
+    return view_plans.approx_school_size_quantiles(_star(spark, source_dir).pupil_totals)
 
 
 def approx_distinct_schools_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return view_plans.approx_distinct_schools_by_province(star.fact_alunni, star.dim_scuole)
+    return view_plans.approx_distinct_schools_by_province(star.pupils, star.dim_scuole)
 
 
 # ------------------------------------------------------------------ EU funds
@@ -385,7 +385,7 @@ def over54_share_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
 def eu_funds_per_pupil_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Authorised EU funding per enrolled pupil by registry province."""
     star = _star(spark, source_dir)
-    return fund_plans.eu_funds_per_pupil_by_province(star.fact_progetti_eu, star.fact_alunni, star.dim_scuole)
+    return fund_plans.eu_funds_per_pupil_by_province(star.projects, star.pupils, star.dim_scuole)
 
 
 def eu_paid_share_by_call_year(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from aula.schemas import (
     FACT_PROGETTI_EU,
     TableSpec,
 )
+from aula.session import stored
 from aula.sources.extracts import Extracts
 
 
@@ -159,13 +160,14 @@ def fact_personale_rows(classified: DataFrame) -> DataFrame:
     return df.select(*[c.name for c in FACT_PERSONALE.columns], "totale_docenti", "perc_femmine")
 
 
-def classify_enrolment(enrolment: DataFrame, years: DataFrame | None, schools: DataFrame) -> DataFrame:
+def classify_enrolment(enrolment: DataFrame, years: DataFrame | None, schools: DataFrame | None) -> DataFrame:
     """Enrolment rows with ``reason``: missing value, out of range, unknown year, unknown school.
 
-    Pass ``None`` for ``years`` when the year dimension was built from these same rows.
+    Pass ``None`` for ``years`` when the year dimension was built from these same rows, and
+    for ``schools`` when the rows meet the school dimension later.
     """
     marked = _known_or_trusted(enrolment, years, "annoscolastico", "anno_scolastico", "_year_ok")
-    marked = mark_known(marked, schools, "codicescuola", "codice_scuola", "_school_ok")
+    marked = _known_or_trusted(marked, schools, "codicescuola", "codice_scuola", "_school_ok")
     required = [c.source for c in FACT_ALUNNI.columns if c.required]
     reason = first_reason([
         ("missing value", missing_any(required)),
@@ -181,8 +183,8 @@ def fact_alunni_rows(classified: DataFrame) -> DataFrame:
     return df.select(*[c.name for c in FACT_ALUNNI.columns])
 
 
-def _classify_funds(df: DataFrame, spec: TableSpec, school_col: str, schools: DataFrame, required: list[str]) -> DataFrame:
-    marked = mark_known(df, schools, school_col, "codice_scuola", "_school_ok")
+def _classify_funds(df: DataFrame, spec: TableSpec, school_col: str, schools: DataFrame | None, required: list[str]) -> DataFrame:
+    marked = _known_or_trusted(df, schools, school_col, "codice_scuola", "_school_ok")
     checks: list[tuple[str, str]] = []
     if required:
         checks.append(("missing value", missing_any(required)))
@@ -192,8 +194,11 @@ def _classify_funds(df: DataFrame, spec: TableSpec, school_col: str, schools: Da
     return marked.withColumn("reason", first_reason(checks)).drop("_school_ok")
 
 
-def classify_projects(projects: DataFrame, schools: DataFrame) -> DataFrame:
-    """Project rows with ``reason``: missing value (call year), too long, out of range, unknown school."""
+def classify_projects(projects: DataFrame, schools: DataFrame | None) -> DataFrame:
+    """Project rows with ``reason``: missing value (call year), too long, out of range, unknown school.
+
+    Pass ``None`` for ``schools`` when the rows meet the school dimension later.
+    """
     return _classify_funds(projects, FACT_PROGETTI_EU, "codiceistitutoattualizzato", schools, ["annoavviso"])
 
 
@@ -223,8 +228,8 @@ def fact_importi_rows(classified: DataFrame, spec: TableSpec = FACT_IMPORTI_FESR
 class Star:
     """The star schema derived lazily from one delivery of raw extracts.
 
-    Nothing is computed until a frame is used; frames that several reports share are
-    the same plan objects, so Spark can reuse their exchanges within one query.
+    The school dimension, which needs the registry and every enrolled code, is written to
+    the shared folder once and read from there. All other frames are computed when used.
     """
 
     raw: Extracts
@@ -247,7 +252,7 @@ class Star:
 
     @cached_property
     def dim_scuole(self) -> DataFrame:
-        return dim_scuole_rows(self.registry_classified)
+        return stored(dim_scuole_rows(self.registry_classified), "dim-scuole")
 
     # The year and province dimensions of one delivery are built from its own staff and
     # enrolment rows, so those membership checks cannot fail here and are not joined;
@@ -284,6 +289,25 @@ class Star:
     def fact_progetti_eu(self) -> DataFrame:
         return fact_progetti_eu_rows(self.projects_classified)
 
+    # For reports that join the school dimension or need only totals per school: an unknown
+    # school drops out of that join, so raw rows need not be checked one by one.
+    @cached_property
+    def pupils(self) -> DataFrame:
+        """Pupil fact rows, those of unknown schools included."""
+        return fact_alunni_rows(classify_enrolment(self.raw.iscrizioni, None, None))
+
+    @cached_property
+    def projects(self) -> DataFrame:
+        """Project fact rows, those of unknown schools included."""
+        return fact_progetti_eu_rows(classify_projects(self.raw.progetti_eu, None))
+
+    @cached_property
+    def pupil_totals(self) -> DataFrame:
+        """Pupils of known schools per school, year, level and grade."""
+        keys = ["codice_scuola", "anno_scolastico", "ordine_scuola", "anno_corso"]
+        totals = self.pupils.groupBy(*keys).agg(F.sum("numero_alunni").alias("numero_alunni"))
+        return totals.join(self.dim_scuole.select("codice_scuola"), "codice_scuola", "left_semi")
+
     @cached_property
     def fact_importi_fesr(self) -> DataFrame:
         return fact_importi_rows(self.fesr_classified, FACT_IMPORTI_FESR)

@@ -44,6 +44,16 @@ def test_columns_bind_by_header_name_and_tokens_read_as_null(spark, scratch_dir)
     assert table.failures.first().alunni == 1
 
 
+def test_files_with_other_column_orders_bind_by_their_own_header(spark, scratch_dir):
+    _write_text(f"{scratch_dir}/in 1", "codicescuola,ordinescuola,alunni\nA1,PRIMARIA,10\n")
+    with open(f"{scratch_dir}/in 1/part-1.csv", "w", encoding="utf-8") as fh:
+        fh.write("alunni,note,ordinescuola,codicescuola\nx,n,INFANZIA,B2\n7,n,INFANZIA,C3\n")
+    table = read_csv(spark, f"{scratch_dir}/in 1", ISCRIZIONI_SCHEMA)
+    rows = sorted((r.codicescuola, r.ordinescuola, r.alunni) for r in table.rows.collect())
+    assert rows == [("A1", "PRIMARIA", 10), ("B2", "INFANZIA", None), ("C3", "INFANZIA", 7)]
+    assert table.failures.first().alunni == 1
+
+
 def test_clean_staff_export_round_trips(spark, scratch_dir):
     rows = GOLDEN_STAFF + [(202324, " ROMA", "Primaria ", "NORMALE", None, None, 4), (None, "X", "P", "N", "F", 0, 0)]
     cleaned = export_clean_staff(staff(spark, rows), f"{scratch_dir}/clean")

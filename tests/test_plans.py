@@ -7,13 +7,11 @@ import pytest
 
 from aula import jobs
 
+# Jobs that write tables or files first and return what they stored.
+WRITING_JOBS = ("build_", "load_", "quarantine_", "warehouse_", "register_", "staff_clean", "staff_report", "registry_repair")
 LAZY_JOBS = [
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == "aula.jobs" and not name.startswith("_")
-    and name not in {
-        "create_warehouse_tables", "warehouse_full_load", "warehouse_rerun_after_stop", "load_audit",
-        "register_report_views", "staff_clean_export", "staff_report_export", "registry_repair",
-    }
+    if fn.__module__ == "aula.jobs" and not name.startswith(("_", *WRITING_JOBS))
 ]
 
 
@@ -52,3 +50,17 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, name):
         assert rows(1) == rows(13)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("name", ["top_levels_by_pupils", "view_alunni_per_scuola"])
+def test_enrolment_is_summed_per_school_before_it_is_shuffled(spark, sf_small, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Plans print from the result down to the scan.
+    before_scan = plan[: plan.index("alunni:bigint")]
+    assert plan.count("alunni:bigint") == 1
+    assert "partial_sum" in before_scan[before_scan.rindex("Exchange"):]
