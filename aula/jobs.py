@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aula.operators.relational import head
+from aula.plans import comparisons as comparison_plans
 from aula.plans import enrolment as enrolment_plans
 from aula.plans import exports as export_plans
 from aula.plans import funds as fund_plans
 from aula.plans import load as load_plans
+from aula.plans import network as network_plans
 from aula.plans import profile as profile_plans
 from aula.plans import quarantine as quarantine_plans
 from aula.plans import registry as registry_plans
@@ -396,3 +399,35 @@ def eu_paid_share_by_call_year(spark: SparkSession, source_dir: str) -> DataFram
 def orphan_pupils_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrolment codes missing from the registry and their pupils, per school level."""
     return registry_plans.orphan_pupils_by_level(_enrolment(spark, source_dir), _registry(spark, source_dir))
+
+
+def registry_first_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five registry rows in file order."""
+    return head(_registry(spark, source_dir), 5, ["riga"])
+
+
+def repeated_rows_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What exact repeated rows add to the totals of each extract."""
+    return comparison_plans.repeated_rows_impact(_raw_tables(spark, source_dir, comparison_plans.MEASURES))
+
+
+def eu_call_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts per funding call in the project and in the cost-item extracts."""
+    raw = Extracts(spark, source_dir)
+    return comparison_plans.eu_call_reconciliation(raw.progetti_eu, raw.importi_fesr, raw.importi_fse)
+
+
+def teachers_yearly_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in teachers against the previous year, per province and level."""
+    return comparison_plans.teachers_yearly_change(_star(spark, source_dir).fact_personale)
+
+
+def school_types_by_macro_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools per type and macro area, placeholder schools apart."""
+    return network_plans.school_types_by_macro_area(_star(spark, source_dir).dim_scuole)
+
+
+def pupils_by_reference_institute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pupils and school sites per reference institute and year."""
+    star = _star(spark, source_dir)
+    return network_plans.pupils_by_reference_institute(star.pupils, star.dim_scuole)

@@ -169,6 +169,25 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
+def year_counts(wh: Warehouse) -> DataFrame:
+    """Stored and quarantined rows of the staff and pupil facts per source year, with the
+    stored teachers or pupils."""
+    none = F.lit(0).cast("bigint")
+    parts = [
+        wh.table(name).groupBy(F.col("anno_scolastico").cast("bigint").alias("anno_scolastico")).agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum(measure).cast("bigint").alias("totale")
+        ).select(F.lit(name).alias("table_name"), "anno_scolastico", "row_count", none.alias("rejected"), "totale")
+        for name, measure in (("fact_personale", "totale_docenti"), ("fact_alunni", "numero_alunni"))
+    ]
+    rejected = wh.quarantine().filter(F.col("tabella").isin("fact_personale", "fact_alunni")).groupBy("tabella", "anno").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    counts = parts[0].unionAll(parts[1]).unionAll(rejected.select("tabella", "anno", none, "_n", none))
+    return counts.groupBy("table_name", "anno_scolastico").agg(
+        *[F.sum(c).alias(c) for c in ("row_count", "rejected", "totale")]
+    )
+
+
 def load_audit(wh: Warehouse) -> DataFrame:
     """Source rows per target table and outcome after a load into a fresh warehouse:
     ``reason`` NULL counts the rows the table took, other reasons the quarantined rows."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aula.operators.quality import out_of_range_any
 from aula.plans.registry import ACTIVE
-from aula.schemas import PERSONALE_COLUMNS, PERSONALE_SCHEMA
+from aula.plans.star import STAFF_TOTAL_OUT_OF_RANGE
+from aula.schemas import FACT_ALUNNI, FACT_PERSONALE, ISCRIZIONI_SCHEMA, PERSONALE_COLUMNS, PERSONALE_SCHEMA
 from aula.sources.warehouse import Warehouse
 
 FUND_SOURCES = {
@@ -53,6 +55,32 @@ def quarantine_projects(wh: Warehouse) -> DataFrame:
     )
 
 
+def out_of_range_counts(wh: Warehouse) -> DataFrame:
+    """Stored rows of the staff and pupil facts beside the rejected ones, those with a
+    number that does not fit its column apart, whatever else is wrong with them."""
+    parts = []
+    for spec, schema, measure, oversized in (
+        (FACT_PERSONALE, PERSONALE_SCHEMA, "totale_docenti", STAFF_TOTAL_OUT_OF_RANGE),
+        (FACT_ALUNNI, ISCRIZIONI_SCHEMA, "numero_alunni", "FALSE"),
+    ):
+        rejected = _rejected(wh, spec.name, schema.toDDL()).agg(
+            F.count_if(F.expr(f"{out_of_range_any(spec, schema.names)} OR {oversized}")).alias("fuori_intervallo"),
+            F.count(F.lit(1)).alias("_rejected"),
+        )
+        stored = wh.table(spec.name).agg(
+            F.count(F.lit(1)).alias("accettate"), F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("totale")
+        )
+        # One row beside one row.
+        parts.append(stored.join(rejected, F.lit(True)).select(
+            F.lit(spec.name).alias("table_name"),
+            (F.col("accettate") + F.col("_rejected")).alias("righe"),
+            "accettate", "fuori_intervallo",
+            (F.col("_rejected") - F.col("fuori_intervallo")).alias("altri_scarti"),
+            "totale",
+        ))
+    return parts[0].unionAll(parts[1])
+
+
 # ---------------------------------------------------------------- reference SQL
 def _quarantine_sql():
     from aula.plans.star import STAR_SQL

@@ -37,6 +37,13 @@ from aula.session import stored
 from aula.sources.extracts import Extracts
 
 
+# Both counts of a staff row are given, but their sum does not fit the teacher total.
+STAFF_TOTAL_OUT_OF_RANGE = (
+    "(docentititolarimaschi IS NOT NULL AND docentititolarifemmine IS NOT NULL"
+    " AND try_cast(try_add(docentititolarimaschi, docentititolarifemmine) AS INT) IS NULL)"
+)
+
+
 def _conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rename raw columns to the warehouse names and types of ``spec`` (one projection).
 
@@ -141,7 +148,7 @@ def classify_staff(staff: DataFrame, years: DataFrame | None, provinces: DataFra
         ("missing value", missing_any(required)),
         ("too long", too_long_any(source_limits(FACT_PERSONALE, staff.columns))),
         ("out of range", out_of_range_any(FACT_PERSONALE, staff.columns)),
-        ("out of range", "try_cast(try_add(docentititolarimaschi, docentititolarifemmine) AS INT) IS NULL"),
+        ("out of range", STAFF_TOTAL_OUT_OF_RANGE),
         ("unknown year", "NOT _year_ok"),
         ("unknown province", "NOT _prov_ok"),
     ])

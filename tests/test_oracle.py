@@ -3,7 +3,7 @@
 import pytest
 
 from aula import jobs
-from aula.plans import enrolment, funds, profile, quarantine, registry, staff, star, views
+from aula.plans import comparisons, enrolment, funds, network, profile, quarantine, registry, staff, star, views
 from tests.oracle import assert_same
 
 CASES = {
@@ -60,6 +60,12 @@ CASES = {
     "describe_numeric": (jobs.describe_numeric, profile.DESCRIBE_NUMERIC_SQL),
     "distinct_counts": (jobs.distinct_counts, profile.DISTINCT_COUNTS_SQL),
     "eu_funds_per_pupil_by_province": (jobs.eu_funds_per_pupil_by_province, funds.EU_FUNDS_PER_PUPIL_BY_PROVINCE_SQL),
+    "repeated_rows_impact": (jobs.repeated_rows_impact, comparisons.REPEATED_ROWS_IMPACT_SQL),
+    "eu_call_reconciliation": (jobs.eu_call_reconciliation, comparisons.EU_CALL_RECONCILIATION_SQL),
+    "teachers_yearly_change": (jobs.teachers_yearly_change, comparisons.TEACHERS_YEARLY_CHANGE_SQL),
+    "school_types_by_macro_area": (jobs.school_types_by_macro_area, network.SCHOOL_TYPES_BY_MACRO_AREA_SQL),
+    "pupils_by_reference_institute": (jobs.pupils_by_reference_institute, network.PUPILS_BY_REFERENCE_INSTITUTE_SQL),
+    "registry_first_rows": (jobs.registry_first_rows, "SELECT * FROM anagrafe_scuole ORDER BY riga LIMIT 5"),
 }
 
 # Dimension and fact builders: compared without their surrogate ids, whose values are free.
