@@ -14,22 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def conform_columns(df: DataFrame, mapping: Sequence[tuple[str | None, str, str]]) -> DataFrame:
-    """One ``select``: keep mapped columns, rename and cast them, add absent ones as NULL.
-
-    ``mapping`` holds ``(source, target, type)``; a source of ``None`` or one the input
-    lacks gives a typed NULL column. Columns not mapped are dropped.
-    """
-    present = set(df.columns)
-    cols = []
-    for source, target, dtype in mapping:
-        if source is not None and source in present:
-            cols.append(F.col(source).cast(dtype).alias(target))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(target))
-    return df.select(*cols)
-
-
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, filling missing columns with NULL, keeping repeats."""
     frames = list(frames)
@@ -39,38 +23,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def union_distinct(frames: Iterable[DataFrame], column: str) -> DataFrame:
-    """Distinct values of ``column`` over every input holding it."""
-    parts = [f.select(column) for f in frames if column in f.columns]
-    return union_by_name(parts).distinct()
-
-
 def distinct_keys(df: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Distinct non-NULL key tuples of ``df``."""
     cols = [on] if isinstance(on, str) else list(on)
     return df.select(*cols).dropna().distinct()
 
 
-def intersect_keys(a: DataFrame, b: DataFrame, on: str) -> DataFrame:
-    """Distinct non-NULL keys present in both frames."""
-    return distinct_keys(a, on).intersect(distinct_keys(b, on))
-
-
-def except_keys(a: DataFrame, b: DataFrame, on: str) -> DataFrame:
-    """Distinct non-NULL keys of ``a`` that ``b`` lacks (set difference, not ``exceptAll``)."""
-    return distinct_keys(a, on).join(distinct_keys(b, on), on, "left_anti")
-
-
-def flag_membership(df: DataFrame, keys: DataFrame, on: str, name: str, hit: str, miss: str) -> DataFrame:
-    """Add ``name`` = ``hit`` when the row's key is in ``keys``, else ``miss``."""
-    marks = distinct_keys(keys, on).withColumn("_hit", F.lit(True))
-    return (
-        df.join(marks, on, "left")
-        .withColumn(name, F.when(F.col("_hit"), F.lit(hit)).otherwise(F.lit(miss)))
-        .drop("_hit")
-    )
-
-
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "posizione") -> DataFrame:
     """Number rows 1, 2, ... in ``order`` (ties must be broken by ``order`` itself).
 
@@ -144,11 +102,6 @@ def group_mean(df: DataFrame, keys: Sequence[str], measure: str, scale: int = 2)
     return grouped.select(*keys, mean.alias(f"media_{measure}"))
 
 
-def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct value tuples of ``columns``; NULL counts as a value."""
-    return df.select(*columns).distinct()
-
-
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value of ``column``, most frequent first (ties by value)."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("righe"))
@@ -164,14 +117,6 @@ def share_of_total(df: DataFrame, measure: str, name: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- rows and order
-def derive_total(df: DataFrame, parts: Sequence[str], name: str) -> DataFrame:
-    """Add the row total of ``parts``; NULL when any part is NULL."""
-    expr = F.col(parts[0])
-    for p in parts[1:]:
-        expr = expr + F.col(p)
-    return df.withColumn(name, expr)
-
-
 def fill_defaults(df: DataFrame, on_null: dict | None = None, on_absent: dict | None = None) -> DataFrame:
     """Replace NULLs of present columns (``on_null``) and add columns the input lacks
     with a constant (``on_absent``). A column listed only in ``on_absent`` keeps its
