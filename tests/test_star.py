@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from aula.plans import quarantine, registry, views
+from aula.plans import registry, views
 from aula.plans.star import (
     Star,
     classify_enrolment,
@@ -132,7 +132,7 @@ def test_staff_fact_rounds_and_rejects(spark):
     assert sorted([r.reason or "" for r in classified.collect()]) == ["", "", "missing value", "too long"]
     fact = fact_personale_rows(classified).orderBy("totale_docenti").collect()
     assert [r.perc_femmine for r in fact] == [0.0, 1.01]
-    assert quarantine.quarantine_staff(classified).count() == 2
+    assert classified.filter("reason IS NOT NULL").count() == 2
 
 
 def test_view_docenti_per_provincia(star):
