@@ -56,3 +56,12 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
             assert doc_id not in texts
         else:
             assert texts[doc_id] == text
+
+
+def test_pages_that_are_mostly_template_are_different_documents(spark):
+    rnd = random.Random(9)
+    template = prose(rnd, 8)
+    rows = [(i, f"{template}\n{prose(rnd, 1)}", "site") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # Only the first holder of the template's lines stays.
+    assert [tuple(r) for r in clean(docs).collect()] == rows[:1]
