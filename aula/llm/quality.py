@@ -17,8 +17,8 @@ from aula.llm.storage import stored
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-#: A line is boilerplate of its host if more than MAX_DOCUMENTS documents with it, and at
-#: least half of all that have it, differ in the lines that are their own.
+#: A line is boilerplate of its host if more than MAX_DOCUMENTS documents with it
+#: differ in the lines that are their own.
 MAX_DOCUMENTS = 10
 #: An edited line is known by its first or last END_WORDS words, or by half of it if it is
 #: shorter; a line of less than SHORT_WORDS words is known only as a whole.
@@ -143,11 +143,11 @@ def boilerplate(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFra
     """(host, line, first) of the lines that too many different documents of a host share.
 
     ``first`` is the smallest doc_id with the line. Exact copies, and copies with edits, have
-    the same lines of their own, so they count as one document.
+    the same lines of their own, so they count as one document, however many there are.
     """
-    alike = lines.groupBy("host", "line", "own").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first"))
-    spread = alike.groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("rows").alias("rows"), F.min("first").alias("first"))
-    return spread.filter((F.col("documents") > max_documents) & (2 * F.col("documents") >= F.col("rows"))).select("host", "line", "first")
+    alike = lines.groupBy("host", "line", "own").agg(F.min("doc_id").alias("first"))
+    spread = alike.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+    return spread.filter(F.col("documents") > max_documents).select("host", "line", "first")
 
 
 def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:

@@ -65,3 +65,11 @@ def test_pages_that_are_mostly_template_are_different_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     # Only the first holder of the template's lines stays.
     assert [tuple(r) for r in clean(docs).collect()] == rows[:1]
+
+
+def test_copies_of_one_page_do_not_protect_a_menu_elsewhere(spark):
+    rnd = random.Random(10)
+    menu, copy = prose(rnd, 1), prose(rnd)
+    rows = [(i, f"{menu}\n{prose(rnd)}", "site") for i in range(30)] + [(100 + i, f"{menu}\n{copy}", "site") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in clean(docs).collect()} == {i: t[len(menu) + 1 :] for i, t, _ in rows}
