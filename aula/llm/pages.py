@@ -2,7 +2,7 @@
 
 The style tree merges the pages of a host: a node is a path of elements with their classes,
 and holds the contents found there. A node whose content hardly varies over many pages
-says little of any one page, and its branch is taken out of all of them.
+says little of any one page, and is taken out of all of them.
 """
 
 from __future__ import annotations
@@ -38,20 +38,19 @@ _TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-def blocks(page: str) -> list[tuple[str, int, bool]]:
-    """The text blocks of a page outside noise branches: (text, style node, plain).
+def blocks(page: str) -> list[tuple[str, int]]:
+    """The text blocks of a page outside noise branches: (text, style node).
 
     If the page has an article or main element with text, only blocks inside one count.
-    ``plain`` marks such a block without any class or id between it and that element.
     """
-    found: list[tuple[str, int, bool, bool]] = []
-    # Open elements: name, path hash, noise, inside the article, no names since then.
-    root = ("", 0, False, False, True)
+    found: list[tuple[str, int, bool]] = []
+    # Open elements: name, path hash, noise, inside the article.
+    root = ("", 0, False, False)
     stack, words, here, at = [root], [], root, 0
 
     def close() -> None:
         if text := " ".join("".join(words).split()):
-            found.append((text, here[1], here[3] and here[4], here[3]))
+            found.append((text, *here[1:2], *here[3:]))
         words.clear()
 
     def say(text: str) -> None:
@@ -85,17 +84,30 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
                     if stack[depth][0] == "p" or stack[depth][0] == name == "li":
                         del stack[depth:]
                     break
-        _, path, noise, article, plain = stack[-1]
+        _, path, noise, article = stack[-1]
         names = " ".join("".join(x) for x in _NAMED.findall(tag[4])).lower()
         marks = set(re.split(r"[^a-z]+", names))
         opens = name in ("article", "main")
         noise = noise or name in NOISE_ELEMENTS or bool(marks & NOISE_WORDS) or (not article and (name == "header" or "header" in marks))
         node = path if name in INLINE else xxhash.xxh64_intdigest(f"{path} {name} {names}") >> 1
-        stack.append((name, node, noise, article or opens, opens or (plain and not names)))
+        stack.append((name, node, noise, article or opens))
     say(page[at:])
     close()
-    inside = [x for x in found if x[3]]
-    return [x[:3] for x in inside or found]
+    inside = [x for x in found if x[2]]
+    return [x[:2] for x in inside or found]
+
+
+def described(page: str) -> tuple[list[dict], list[dict]]:
+    """The blocks of a page, and its parts in the style tree.
+
+    A part is a node with all its blocks as one content, or one text of a node by itself.
+    """
+    found, whole = [], {}
+    for text, node in blocks(page):
+        found.append({"text": text, "node": node, "key": xxhash.xxh64_intdigest(f"{node} {text}") >> 1})
+        whole.setdefault(node, []).append(found[-1]["key"])
+    parts = [{"node": n, "key": n, "content": xxhash.xxh64_intdigest(repr(keys)) >> 1} for n, keys in whole.items()]
+    return found, parts + [{"node": n, "key": k, "content": None} for n, keys in whole.items() for k in set(keys)]
 
 
 def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -103,30 +115,36 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     Returns page_id, url and text: blocks in page order, one to a line, character references
     decoded and white space inside a block made one space. A null or empty page, and one
-    without main text, gives an empty text. Repeated rows stay repeated, and count as one page
-    in the style tree. Pages without a host share a tree. Plain blocks of an article are its
-    text whatever other pages say, so copies of a page do not empty each other.
+    without main text, gives an empty text. Repeated rows stay repeated. Pages of a host with
+    equal blocks count as one in the style tree, so copies of a page do not empty each other.
+    Pages without a host share a tree.
     """
 
     def parsed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("node", pa.int64()), ("plain", pa.bool_())]))
+        text_kind = pa.list_(pa.struct([("text", pa.string()), ("node", pa.int64()), ("key", pa.int64())]))
+        part_kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("node", "key", "content")]))
         for batch in pieces(source, "html"):
-            rows = [[dict(zip(("text", "node", "plain"), x, strict=True)) for x in blocks(t.as_py() or "")] for t in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(rows, kind)], [*batch.schema.names[:4], "blocks"])
+            rows = [described(t.as_py() or "") for t in batch.column("html")]
+            page = [xxhash.xxh64_intdigest(repr([b["key"] for b in found])) >> 1 for found, _ in rows]
+            columns = [pa.array(page, pa.int64()), pa.array([x for x, _ in rows], text_kind), pa.array([x for _, x in rows], part_kind)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns], [*batch.schema.names[:3], "page", "blocks", "parts"])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
-    given = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), F.xxhash64("html").alias("page"), "html")
-    found = given.mapInArrow(parsed, "page_id long, url string, host string, page long, blocks array<struct<text:string,node:bigint,plain:boolean>>")
+    given = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), "html")
+    kinds = "blocks array<struct<text:string,node:bigint,key:bigint>>, parts array<struct<node:bigint,key:bigint,content:bigint>>"
+    found = given.mapInArrow(parsed, f"page_id long, url string, host string, page long, {kinds}")
     trees = stored(found, "page-blocks").withColumn("row", F.monotonically_increasing_id())
 
-    named = trees.select("row", "host", "page", F.explode(F.filter("blocks", lambda b: ~b["plain"])).alias("b"))
-    nodes = named.select("row", "host", "page", F.col("b.node").alias("node"), F.xxhash64("b.text").alias("content"))
-    contents = nodes.drop("row").distinct().groupBy("host", "node", "content").agg(F.count("*").cast("double").alias("n"))
+    parts = trees.select("row", "host", "page", F.inline("parts"))
+    contents = parts.drop("row").distinct().groupBy("host", "node", "key", "content").agg(F.count("*").cast("double").alias("n"))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    dull = contents.groupBy("host", "node").agg(total.alias("seen"), (entropy / F.log(total)).alias("importance"))
-    dull = dull.filter((F.col("seen") >= min_pages) & (F.col("importance") < MIN_IMPORTANCE)).select("host", "node")
-    # Written out, so that its size is known before the texts meet it.
-    cut = stored(nodes.join(dull, ["host", "node"]).groupBy("row").agg(F.collect_set("node").alias("cut")), "dull-branches")
-    kept = F.filter("blocks", lambda b: b["plain"] | ~F.coalesce(F.array_contains("cut", b["node"]), F.lit(False)))
+    nodes = contents.filter(F.col("content").isNotNull()).groupBy("host", "node").agg(total.alias("seen"), (entropy / F.log(total)).alias("importance"))
+    nodes = nodes.filter(F.col("seen") >= min_pages)
+    dull = nodes.filter(F.col("importance") < MIN_IMPORTANCE).select("host", F.col("node").alias("key"))
+    # Written out, so that their size is known before the pages meet them.
+    dull = stored(dull, "dull-parts")
+    cut = stored(parts.select("row", "host", "key").join(dull, ["host", "key"]).groupBy("row").agg(F.collect_set("key").alias("cut")), "dull-branches")
+    gone = lambda key: F.coalesce(F.array_contains("cut", key), F.lit(False))
+    kept = F.filter("blocks", lambda b: ~gone(b["node"]) & ~gone(b["key"]))
     return trees.join(cut, "row", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

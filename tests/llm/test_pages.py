@@ -32,3 +32,10 @@ def test_lines_of_a_site_go_but_its_articles_stay(spark):
     want = {i: f"Story {i}" for i in range(30)} | {100: "Our slogan\nStory 0", 101: "", 102: ""} | {i: "Copy" for i in [*range(200, 230), *range(300, 330)]}
     assert {r.page_id: r.text for r in got} == want
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_lists_and_notices_that_every_page_repeats_go(spark):
+    links = "".join(f"<li>Link {k}" for k in range(8))
+    rows = [(i, f"http://a.example/{i}", f"<ul class=links>{links}</ul><div><p>Story {i}</div>") for i in range(30)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(30)}
