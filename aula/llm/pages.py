@@ -2,7 +2,8 @@
 
 The style tree merges the pages of a host: a node is a path of elements with their classes,
 and holds the contents found there. A node whose content hardly varies over many pages
-says little of any one page, and is taken out of all of them.
+says little of any one page, and is taken out of all of them. So is a single text that
+nearly all pages with the node repeat, such as a notice between the paragraphs of a story.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from aula.llm.batches import pieces
 from aula.llm.storage import stored
 
 #: Nodes on at least MIN_PAGES pages whose content has less than MIN_IMPORTANCE of the
-#: entropy that all-different pages would give are removed.
+#: entropy that all-different pages would give are removed, and texts that at least
+#: MAX_SPREAD of the pages with their node repeat.
 MIN_PAGES = 8
 MIN_IMPORTANCE = 0.1
+MAX_SPREAD = 0.9
 
 # Elements that never hold the article's text, and words that mark such a branch in a
 # class, id or role.
@@ -141,7 +144,9 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
     nodes = contents.filter(F.col("content").isNotNull()).groupBy("host", "node").agg(total.alias("seen"), (entropy / F.log(total)).alias("importance"))
     nodes = nodes.filter(F.col("seen") >= min_pages)
+    texts = contents.filter(F.col("content").isNull() & (F.col("n") >= MAX_SPREAD * min_pages)).join(nodes, ["host", "node"])
     dull = nodes.filter(F.col("importance") < MIN_IMPORTANCE).select("host", F.col("node").alias("key"))
+    dull = dull.union(texts.filter(F.col("n") >= MAX_SPREAD * F.col("seen")).select("host", "key"))
     # Written out, so that their size is known before the pages meet them.
     dull = stored(dull, "dull-parts")
     cut = stored(parts.select("row", "host", "key").join(dull, ["host", "key"]).groupBy("row").agg(F.collect_set("key").alias("cut")), "dull-branches")

@@ -37,5 +37,6 @@ def test_lines_of_a_site_go_but_its_articles_stay(spark):
 def test_lists_and_notices_that_every_page_repeats_go(spark):
     links = "".join(f"<li>Link {k}" for k in range(8))
     rows = [(i, f"http://a.example/{i}", f"<ul class=links>{links}</ul><div><p>Story {i}</div>") for i in range(30)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<article><p>Story {i}<p>All rights reserved<p>End {i}</article>") for i in range(30)]
     got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(30)}
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(30)} | {100 + i: f"Story {i}\nEnd {i}" for i in range(30)}
