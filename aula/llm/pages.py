@@ -27,13 +27,15 @@ MIN_PAGES = 8
 MIN_IMPORTANCE = 0.1
 MAX_SPREAD = 0.9
 
-# Elements that never hold the article's text, and words that mark such a branch in a
-# class, id or role.
+# Elements that never hold the article's text, and whole names that mark such a branch as
+# a class, id or role.
 NOISE_ELEMENTS = set("head nav footer aside form script style noscript template button select textarea iframe svg menu dialog".split())
 NOISE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice alert menu nav navbar "
     "navigation breadcrumb breadcrumbs sidebar complementary footer contentinfo comment comments disqus reply replies respond share sharing social "
-    "related newsletter subscribe subscription popup modal login search toolbar pagination pager widget".split()
+    "related newsletter subscribe subscription popup modal login search toolbar pagination pager widget "
+    "cookie-notice cookie-banner cookie-consent site-header site-footer page-footer main-nav main-menu nav-menu site-navigation "
+    "comment-list comments-area related-posts share-buttons social-links".split()
 )
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,14 +43,19 @@ _TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+# Elements whose names say how a page looks, not that it is noise.
+FRAMES = {"html", "body", "main", "article"}
+
+
 def blocks(page: str) -> list[tuple[str, int]]:
     """The text blocks of a page outside noise branches: (text, style node).
 
-    If the page has an article or main element with text, only blocks inside one count.
+    If the page has an article or main element with text, only blocks inside one count. An
+    article in a branch that only its names mark as noise counts if there is no other.
     """
-    found: list[tuple[str, int, bool]] = []
-    # Open elements: name, path hash, noise, inside the article.
-    root = ("", 0, False, False)
+    found: list[tuple[str, int, bool, bool]] = []
+    # Open elements: name, path hash, noise (1 by name, 2 by element), inside an article, in a branch named as noise.
+    root = ("", 0, 0, False, False)
     stack, words, here, at = [root], [], root, 0
 
     def close() -> None:
@@ -87,16 +94,21 @@ def blocks(page: str) -> list[tuple[str, int]]:
                     if stack[depth][0] == "p" or stack[depth][0] == name == "li":
                         del stack[depth:]
                     break
-        _, path, noise, article = stack[-1]
+        _, path, noise, article, doubt = stack[-1]
         names = " ".join("".join(x) for x in _NAMED.findall(tag[4])).lower()
-        marks = set(re.split(r"[^a-z]+", names))
+        marks = set() if name in FRAMES else set(names.split())
         opens = name in ("article", "main")
-        noise = noise or name in NOISE_ELEMENTS or bool(marks & NOISE_WORDS) or (not article and (name == "header" or "header" in marks))
+        if opens and noise == 1:
+            noise, doubt = 0, True
+        if name in NOISE_ELEMENTS or (name == "header" and not article):
+            noise = 2
+        elif marks & NOISE_WORDS or ("header" in marks and not article):
+            noise = noise or 1
         node = path if name in INLINE else xxhash.xxh64_intdigest(f"{path} {name} {names}") >> 1
-        stack.append((name, node, noise, article or opens))
+        stack.append((name, node, noise, article or opens, doubt))
     say(page[at:])
     close()
-    inside = [x for x in found if x[2]]
+    inside = [x for x in found if x[2] and not x[3]] or [x for x in found if x[2]]
     return [x[:2] for x in inside or found]
 
 

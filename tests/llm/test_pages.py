@@ -40,3 +40,11 @@ def test_lists_and_notices_that_every_page_repeats_go(spark):
     rows += [(100 + i, f"http://b.example/{i}", f"<article><p>Story {i}<p>All rights reserved<p>End {i}</article>") for i in range(30)]
     got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(30)} | {100 + i: f"Story {i}\nEnd {i}" for i in range(30)}
+
+
+def test_names_of_a_page_layout_do_not_remove_its_article():
+    article = "<article class='post comments-open'><p>Story<div class=ad>Buy</div></article>"
+    assert text(f"<body class='no-sidebar'>{article}") == "Story"
+    assert text(f"<div class='page has-widget'>{article}</div>") == "Story"
+    assert text(f"<div class=widget>{article}</div>") == "Story"
+    assert text(f"<body class=search><main class=widget>{article}</main>") == "Story"
