@@ -1,5 +1,8 @@
 """Licences named or quoted in documents, recognised sentence by sentence.
 
+Licence texts are known by their sentences; notices by the names after "licensed under",
+"released under" and the like, whatever stands before.
+
 Only DataFrame operations, and no shuffle: everything happens within a row.
 """
 
@@ -63,26 +66,85 @@ RULES = [
     ("GPL-3.0-or-later", ["spdx_gpl_3"]),
 ]
 
+
+
+def _gnu(name: str, short: str, versions: dict[str, str]) -> list[tuple[str, str]]:
+    """Patterns of one GNU licence, with and without the choice of a later version."""
+    named = rf"\b(?:{name} general public licen[sc]e|{short})(?: (?!gnu|or|and)[a-z]+){{0,9}} ?v?"
+    later = r"(?: of the licen[sc]e)?(?: or| at your option| any| \(at your option\))* (?:later|newer)\b"
+    return [
+        (f"{short.upper()}-{version}-{end}", f"{named}{digits}(?{sign}{later})")
+        for version, digits in versions.items()
+        for end, sign in (("or-later", "="), ("only", "!"))
+    ]
+
+
+#: Licences by what names them in a notice, normalised. A notice can name several.
+NAMES = [
+    ("MIT", r"\b(?:mit|expat)\b(?: x11)?(?= licen[sc]e| or | and |$)"),
+    ("Apache-2.0", r"\bapache(?: software)?(?: licen[sc]e)?(?: version)? v?2(?: 0)?+\b"),
+    ("BSD-2-Clause", r"\b(?:bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd licen[sc]e)\b"),
+    ("BSD-3-Clause", r"\b(?:bsd 3 clause|(?:3|three) clause bsd|new bsd|modified bsd)\b"),
+    ("ISC", r"\bisc(?: licen[sc]e\b|$)"),
+    *_gnu("affero", "agpl", {"3.0": r"3(?: 0)?+\b"}),
+    *_gnu("(?:lesser|library)", "lgpl", {"2.0": r"2(?: 0)?+\b(?! 1)", "2.1": r"2 1\b", "3.0": r"3(?: 0)?+\b"}),
+    *_gnu("gnu", "gpl", {"2.0": r"2(?: 0)?+\b", "3.0": r"3(?: 0)?+\b"}),
+    ("MPL-2.0", r"\b(?:mozilla public licen[sc]e|mpl)(?: version)? ?v?(?: ?2)(?: 0)?+\b"),
+    ("CC0-1.0", r"\b(?:cc0|creative commons zero)\b"),
+    ("Unlicense", r"\bunlicense\b"),
+    *(
+        (f"CC-{short.upper().replace(' ', '-')}-4.0", rf"\b(?:cc {short}|creative commons {name})(?: international)?(?: licen[sc]e)?(?: version)? v?4 0\b")
+        for short, name in (
+            ("by", "attribution"),
+            ("by sa", "attribution share ?alike"),
+            ("by nc", "attribution non ?commercial"),
+            ("by nd", "attribution no ?deriv(?:ative)?s"),
+            ("by nc sa", "attribution non ?commercial share ?alike"),
+            ("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s"),
+        )
+    ),
+]
+#: What comes before the names in a notice.
+_LEAD = (
+    r"\b(?:(?:licen[sc]ed|released|distributed|redistribute|modify|published|provided|available|covered|shared|dedicated)\b.{0,80}?\bunder"
+    r"|subject to the|spdx licen[sc]e identifier)\b"
+)
+_PUBLIC = "this is free and unencumbered software released into the public domain"
+
 #: A text without any of these words holds no sentence of interest.
-HINTS = "(?i)licen[sc]e|copyright|redistribut|permission|free software"
-# A line break inside a sentence is followed by a small letter, or stands between capitals.
-_WRAPPED = r"(?<=[^.!?:;\n])[ \t]*\r?\n[ \t]*(?=[a-z(\"])|(?<=[A-Z,])\r?\n(?=[A-Z]{2})"
-# Sentences end at a mark before white space, and at any other line break.
-_BREAK = r"(?<=[.!?;])\s+|[\r\n]+"
+HINTS = r"(?i)licen[sc]e|copyright|redistribut|permission|free software|public domain|\bunder\b.{0,200}(?:\bmit\b|gpl|apache|\bbsd|\bmpl|\bcc0|\bcc.by|creative commons)"
+# Marks of a comment or list at the start of a line.
+_MARKS = r"(?m)^[ \t]*(?://+|/\*+|\*+/?|#+|;+|--+|%+|<!--)[ \t]*"
+# A line break inside a sentence is followed by a small letter or a word of a licence's name,
+# or stands between capitals.
+_WRAPPED = r"(?<=[^.!?:;\n])[ \t]*\r?\n[ \t]*(?=[a-z(\"])|(?<=[A-Z,])\r?\n(?=[A-Z]{2})|(?<=;)[ \t]*\r?\n[ \t]*(?=either\b)|(?<=[a-zA-Z,])[ \t]*\r?\n[ \t]*(?=(?:Licen[sc]e|GNU|General|Public|Lesser|Affero|Version|Software|Foundation|Free Software)\b)"
+# Sentences end at a mark before white space, but not within "v. 2.0" or "; either version",
+# and at any other line break.
+_BREAK = r"(?<=[.!?])(?<![ (]v\.)\s+|(?<=;)\s+(?!either\b)|[\r\n]+"
 
 
 def sentences(text: Column) -> Column:
     """Normalised sentences: small letters and digits, other characters as single spaces."""
-    parts = F.split(F.regexp_replace(text, _WRAPPED, " "), _BREAK)
+    parts = F.split(F.regexp_replace(F.regexp_replace(text, _MARKS, ""), _WRAPPED, " "), _BREAK)
     return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
 
 
 def identify(sentence: Column) -> Column:
-    """The known identifier of a sentence; "unknown" if it merely speaks of a licence; else null."""
+    """Identifiers of a sentence: a known one, or the licences that a notice names.
+
+    "unknown" if the sentence merely speaks of a licence; none for other sentences.
+    """
     known = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (text, name)])
-    return F.coalesce(
-        F.try_element_at(known, sentence),
-        F.when(sentence.rlike("\\blicen[sc]ed? (under|identifier)\\b"), F.lit("unknown")),
+    exact = F.try_element_at(known, sentence)
+    named = F.array_compact(F.array(*[F.when(sentence.rlike(f"{_LEAD}.{{0,200}}?{pattern}"), F.lit(name)) for name, pattern in NAMES]))
+    speaks = sentence.rlike("\\blicen[sc]ed? (under|identifier)\\b") | sentence.rlike(f"{_LEAD}.{{0,200}}?\\blicen[sc]e\\b")
+    return (
+        F.when(exact.isNotNull(), F.array(exact))
+        .when(sentence.startswith(_PUBLIC), F.array(F.lit("Unlicense")))
+        .when(~sentence.rlike(_LEAD), F.when(speaks, F.array(F.lit("unknown"))).otherwise(F.array().cast("array<string>")))
+        .when(F.size(named) > 0, named)
+        .when(speaks, F.array(F.lit("unknown")))
+        .otherwise(F.array().cast("array<string>"))
     )
 
 
@@ -94,7 +156,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     and null texts get empty arrays and 0. Repeated rows stay repeated.
     """
     spot = F.when(F.col("text").rlike(HINTS), sentences(F.col("text"))).otherwise(F.array().cast("array<string>"))
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("," + ",,".join(ids) + ",").alias("ids")) for name, ids in RULES])
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("," + ",,".join(ids) + ",").alias("ids")) for name, ids in [*RULES, *((name, [name]) for name, _ in NAMES)]])
     start = F.struct(F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(",")).alias("rest"), F.array().cast("array<string>").alias("names"))
     matched = F.aggregate(
         rules,
@@ -109,7 +171,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     )
     return (
         docs.select("doc_id", F.coalesce(spot, F.array().cast("array<string>")).alias("said"))
-        .select("doc_id", F.filter(F.transform("said", identify), lambda x: x.isNotNull()).alias("sentence_ids"))
+        .select("doc_id", F.flatten(F.transform("said", identify)).alias("sentence_ids"))
         .select("doc_id", matched.alias("matched"), "sentence_ids")
         .select(
             "doc_id",

@@ -44,3 +44,29 @@ def test_texts_and_notices(spark):
 
 def test_rules_name_known_sentences():
     assert {name for _, ids in RULES for name in ids} == set(SENTENCES)
+
+
+def test_ordinary_notices_and_comment_headers(spark):
+    gnu = "This {0} is free software; you can redistribute it and/or modify it\nunder the terms of the GNU {1}General Public\nLicense as published by the Free Software Foundation; either\nversion {2} of the License, or (at your option) any later version.\n"
+    cases = {
+        "This software is released under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license.": ["MIT", "Apache-2.0"],
+        "The code is distributed under the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy was lost, write to us.": ["MPL-2.0"],
+        "Our data is available under CC0.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under the GPLv3.": ["GPL-3.0-only"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "This work is licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "".join(f"# {x}\n" for x in MIT.splitlines()): ["MIT"],
+        "/*\n" + "".join(f" * {x}\n" for x in (BSD + NAMES).replace("* ", "").splitlines()) + " */": ["BSD-3-Clause"],
+        "".join(f"// {x}\n" for x in gnu.format("program", "", 3).splitlines()): ["GPL-3.0-or-later"],
+        "".join(f"# {x}\n" for x in gnu.format("library", "Lesser ", 2.1).splitlines()): ["LGPL-2.1-or-later"],
+        "".join(f"# {x}\n" for x in gnu.format("program", "Affero ", 3).splitlines()): ["AGPL-3.0-or-later"],
+        "Distributed under GPL 3.0 or later.": ["GPL-3.0-or-later"],
+        "The results are available to MIT.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {list(cases)[r.doc_id]: (r.licences, r.unknown) for r in find_licences(docs).collect()}
+    assert [(text, got[text]) for text, names in cases.items() if got[text] != (names, 0)] == []
