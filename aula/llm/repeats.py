@@ -194,8 +194,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def dealt(ranges: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
         """A row for each range, with its share of the columns as bytes."""
         order = np.argsort(ranges, kind="stable")
-        edges = np.flatnonzero(np.diff(ranges[order], prepend=-1))
-        for a, b in zip(edges, np.append(edges[1:], len(order)), strict=True):
+        edges = np.append(np.flatnonzero(np.diff(ranges[order], prepend=-1)), len(order))
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
             yield {"range": int(ranges[order[a]]), **{n: _shipped(n, c[order[a:b]]) for n, c in columns.items()}}
 
     def hashes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

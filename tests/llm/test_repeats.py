@@ -33,3 +33,12 @@ def test_equals_brute_force(spark):
     got = remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert sorted(str((*r[:4], bytes(r.kept))) for r in got) == sorted(slow(rows))
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_partitions_of_short_texts_only(spark):
+    passage = "a passage that is long enough to be found again in another text"
+    rows = [(1, passage), (2, f"x {passage} y"), (3, "short"), (4, None), (5, ""), (6, "s" * 49)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    apart = docs.filter("doc_id < 3").coalesce(1).union(docs.filter("doc_id > 2").coalesce(1))
+    got = sorted(str((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))) for r in remove_repeats(apart).collect())
+    assert got == sorted(slow(rows))
