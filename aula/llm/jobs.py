@@ -19,6 +19,7 @@ from aula.llm.neighbours import nearest
 from aula.llm.pages import main_text
 from aula.llm.quality import judge
 from aula.llm.repeats import remove_repeats
+from aula.llm.runs import periodic_runs
 from aula.llm.simhash import simhash_components
 from aula.llm.storage import scratch_dir
 from aula.llm.warc import read_pages, write_archive
@@ -104,3 +105,27 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without passages that an earlier one holds."""
     documents = _table(spark, source_dir, "documents").select("doc_id", "text")
     return remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every text of ``documents`` (doc_id, text), the longest one, and what is left without repetitions."""
+    found = periodic_runs(documents.select("doc_id", "text"))
+    # The longest run; of several, the first, then that with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        longest.alias("longest"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).selectExpr(
+        "doc_id",
+        "n_runs",
+        "-longest.start AS start",
+        "longest.length AS length",
+        "-longest.period AS period",
+        "1000 * longest.length div -longest.period AS exponent_milli",
+        "runs_sha256",
+        "collapsed_sha256",
+    )
