@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aula.llm.bpe import decode, encode
@@ -21,8 +21,10 @@ from aula.llm.quality import judge
 from aula.llm.repeats import remove_repeats
 from aula.llm.runs import periodic_runs
 from aula.llm.simhash import simhash_components
-from aula.llm.storage import scratch_dir
+from aula.llm.storage import scratch_dir, stored
+from aula.llm.token_files import read_tokens, write_tokens
 from aula.llm.warc import read_pages, write_archive
+from aula.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -129,3 +131,22 @@ def run_digests(documents: DataFrame) -> DataFrame:
         "runs_sha256",
         "collapsed_sha256",
     )
+
+
+def token_file_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the tokens of all documents to binary files, and list what the files hold of each.
+
+    ``start`` counts the tokens of all documents before; each document ends with token 2.
+    """
+    path = scratch_dir(spark, "token-files")
+    write_tokens(_table(spark, source_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    read = stored(read_tokens(spark, path).select("file", "start", "doc_id", "n_tokens", F.crc32("token_ids").alias("ids_crc32")), "token-digests")
+    # One row a file, of millions of tokens each: few enough for one ordered window.
+    files = read.groupBy("file").agg(F.sum("n_tokens").alias("held"))
+    before = F.sum("held").over(Window.orderBy("file")) - F.col("held")
+    return read.join(files.select("file", before.alias("before")), "file").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinates of each vector on the first four principal components, with unit variance."""
+    return whiten(_table(spark, source_dir, "embeddings"))
