@@ -73,10 +73,10 @@ def _unpacked(data: np.ndarray, width: int) -> np.ndarray:
 
 def _widths(rest: np.ndarray) -> np.ndarray:
     """The bits for each block: of its percentiles, the one that makes the block smallest."""
-    ordered = np.sort(rest, axis=1)
+    ordered = np.sort(rest.astype(np.uint32), axis=1)
     marks = ordered[:, [max(0, -(-BLOCK * p // 100) - 1) for p in PERCENTILES]]
     bits = np.maximum(np.ceil(np.log2(marks + 1.0)), 1).astype(np.int64)
-    beyond = np.stack([(rest >> b[:, None].astype(np.uint64) > 0).sum(axis=1) for b in bits.T], axis=1)
+    beyond = np.stack([(ordered > ((1 << b) - 1)[:, None].astype(np.uint32)).sum(axis=1) for b in bits.T], axis=1)
     return bits[np.arange(len(rest)), np.argmin(BLOCK * bits + 48 * beyond, axis=1)]
 
 
@@ -186,7 +186,7 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[np.ndarray]]:
         if size > MEMORY_SIZE:
             late, early, size = {}, late, 0
         parts = [_SEAM.split(text) for text in texts]
-        new = {p for part in parts for p in part if p not in late}
+        new = set().union(*parts).difference(late)
         size += sum(map(len, new)) + PIECE_COST * len(new)
         late.update((p, early[p]) for p in new if p in early)
         new = [p for p in new if p not in late]
@@ -195,7 +195,7 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[np.ndarray]]:
             learn(between)
         alone = [p for p in new if p not in late]
         late.update(zip(alone, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(alone, add_special_tokens=False)), strict=True))
-        return [np.frombuffer(b"".join([late[p] for p in part]), "<u4") for part in parts]
+        return [np.frombuffer(b"".join(map(late.__getitem__, part)), "<u4") for part in parts]
 
     return encode
 
