@@ -6,11 +6,14 @@ partitioned by their year column and the quarantine by target and source year, s
 delivery replaces exactly its own years and readers prune years from the folder layout.
 
 Writes go through Spark's file commit protocol: a task lost with its executor is
-retried and a job that fails leaves no partial table contents behind.
+retried and a job that fails leaves no partial table contents behind. Replacing years
+removes their old files before the new ones arrive, so new rows are first written aside
+and noted; if a stop falls between the two, the next load finishes the replacement.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,17 +26,31 @@ from aula.operators.ids import assign_sparse_ids, carry_ids
 from aula.schemas import QUARANTINE, SPECS, WAREHOUSE_TABLES, TableSpec
 
 QUARANTINE_TABLE = "quarantine"
+#: Folder of the fact rows that replace stored years, written before these are touched.
+REPLACEMENTS = "replacements"
+REPLACEMENT_LOG = "righe string, anni array<int>, conclusa boolean"
+#: Fact rows that arrived as a stream have ids from here on.
+STREAMED_IDS = 1 << 62
 # Rows of a year are sorted by these columns within files, for narrow statistics.
 CLUSTERED_BY = ("codice_scuola", "codice_istituto_attualizzato", "codice_istituto", "provincia")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling step has written itself, in this run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def _years(df: DataFrame) -> list[int | None]:
     """The distinct years of a one-column frame of stored years, one per partition folder."""
     return [row[0] for row in df.distinct().collect()]
@@ -56,7 +73,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def exists(self, table: str) -> bool:
-        return _path_exists(self.spark, self.path(table))
+        return path_exists(self.spark, self.path(table))
 
     # ------------------------------------------------------------ creation
     def create_tables(self, names: Iterable[str] | None = None) -> DataFrame:
@@ -103,10 +120,11 @@ class Warehouse:
             self.path(QUARANTINE_TABLE)
         )
 
-    def next_id(self, spec: TableSpec) -> int:
-        """``max(id) + 1`` of a table (1 when empty): one single-column aggregate."""
-        top = self.table(spec.name).agg(F.max(spec.id_column)).first()[0]
-        return 1 if top is None else int(top) + 1
+    def next_id(self, spec: TableSpec, streamed: bool = False) -> int:
+        """The id after the largest of a table's loaded or streamed rows: one single-column aggregate."""
+        own = F.col(spec.id_column) >= STREAMED_IDS
+        top = self.table(spec.name).filter(own if streamed else ~own).agg(F.max(spec.id_column)).first()[0]
+        return (STREAMED_IDS if streamed else 1) if top is None else int(top) + 1
 
     # ------------------------------------------------------------ writing
     def _conformed(self, df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -119,49 +137,73 @@ class Warehouse:
         out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(spec.name))
         return WriteResult(spec.name, int(obs.get["rows"]))
 
-    def _replace_years(self, df: DataFrame, path: str, column: str, emptied: list[int | None]) -> int:
-        """Write ``df`` so that each year it holds replaces that year's earlier rows, and
-        leave the ``emptied`` years without rows. All other years are kept.
+    def _replace_years(self, df: DataFrame, path: str, column: str, again: list[int | None]) -> int:
+        """Write ``df`` so that each year it holds replaces that year's earlier rows. Of the
+        stored years ``again``, those that it does not hold end without rows; others are kept.
 
         The rows are rebalanced by year, which makes the number of files follow the size
         of the data.
         """
         obs = Observation()
+        held = [F.count_if(F.col(column).eqNullSafe(F.lit(year))).alias(f"year_{i}") for i, year in enumerate(again)]
         (
             df.hint("rebalance", F.col(column))
             .sortWithinPartitions(column, *[c for c in CLUSTERED_BY if c in df.columns])
-            .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .observe(obs, F.count(F.lit(1)).alias("rows"), *held)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(path)
         )
         nothing = self.spark.createDataFrame([], StructType([f for f in df.schema if f.name != column]))
-        for year in emptied:
-            folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-            nothing.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+        for i, year in enumerate(again):
+            if not obs.get[f"year_{i}"]:
+                folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+                nothing.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
         return int(obs.get["rows"])
 
     def replace_fact_years(self, rows: DataFrame, spec: TableSpec, delivered: DataFrame) -> WriteResult:
         """Replace the rows of every year in ``delivered`` (one column of years) by ``rows``
         (without ids). A year whose rows were all rejected keeps none.
 
-        A row equal to one stored before keeps its id.
+        A row equal to one stored before keeps its id. ``rows`` is evaluated once.
         """
+        self.finish_replacement(spec)
         (year,) = spec.partition_by
         fields = [f for f in spec.struct.fields if f.name != spec.id_column]
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
         stored = self.table(spec.name)
         again = _years(stored.select(F.col(year).cast("bigint")).intersect(delivered))
-        if again:
-            in_year = F.col(year).isin([y for y in again if y is not None])
-            old = stored.filter(in_year | F.col(year).isNull() if None in again else in_year)
-            emptied = _years(old.select(year).subtract(rows.select(year)))
-            with_ids = carry_ids(old, rows, spec.id_column, self.next_id(spec))
-        else:
-            emptied = []
+        if not again:
             with_ids = assign_sparse_ids(rows, spec.id_column, self.next_id(spec))
-        return WriteResult(spec.name, self._replace_years(with_ids, self.path(spec.name), year, emptied))
+            return WriteResult(spec.name, self._replace_years(with_ids, self.path(spec.name), year, []))
+        in_year = F.col(year).isin([y for y in again if y is not None])
+        old = stored.filter(in_year | F.col(year).isNull() if None in again else in_year)
+        aside = f"{self.path(REPLACEMENTS)}/{spec.name}/{uuid.uuid4().hex}"
+        carry_ids(old, rows, spec.id_column, self.next_id(spec)).write.parquet(aside)
+        self._note_replacement(spec, aside, again, False)
+        written = self._publish(spec, aside, again)
+        remove_own(self.spark, aside)
+        return WriteResult(spec.name, written)
+
+    def finish_replacement(self, spec: TableSpec) -> None:
+        """Complete a replacement of years that was stopped after its rows were written aside."""
+        log = f"{self.path(REPLACEMENTS)}/{spec.name}/log"
+        if path_exists(self.spark, log):
+            noted = self.spark.read.schema(REPLACEMENT_LOG).parquet(log)
+            noted = noted.groupBy("righe").agg(F.first("anni").alias("anni"), F.bool_or("conclusa").alias("conclusa"))
+            for row in noted.filter("NOT conclusa").collect():
+                self._publish(spec, row.righe, row.anni)
+
+    def _publish(self, spec: TableSpec, aside: str, again: list[int | None]) -> int:
+        rows = self.spark.read.schema(spec.struct).parquet(aside)
+        written = self._replace_years(rows, self.path(spec.name), spec.partition_by[0], again)
+        self._note_replacement(spec, aside, again, True)
+        return written
+
+    def _note_replacement(self, spec: TableSpec, aside: str, again: list[int | None], done: bool) -> None:
+        note = self.spark.createDataFrame([(aside, again, done)], REPLACEMENT_LOG)
+        note.coalesce(1).write.mode("append").parquet(f"{self.path(REPLACEMENTS)}/{spec.name}/log")
 
     def _quarantined(self, rejected: DataFrame, year: str | None) -> DataFrame:
         source_cols = [c for c in rejected.columns if c != "reason"]
@@ -184,17 +226,18 @@ class Warehouse:
         # Each target owns its folder, so loads of different targets can write their
         # quarantine at the same time.
         folder = f"{self.path(QUARANTINE_TABLE)}/tabella={table}"
-        emptied = []
-        if _path_exists(self.spark, folder):
+        again = []
+        if path_exists(self.spark, folder):
             stored = self.quarantine().filter(F.col("tabella") == table).select("anno")
-            again = stored.intersect(delivered) if delivered is not None else stored.distinct()
-            emptied = _years(again.subtract(rows.select("anno")))
-        return WriteResult(table, self._replace_years(rows, folder, "anno", emptied))
-
-    def add_quarantine(self, rejected: DataFrame, table: str) -> None:
-        """Add rejected rows of a target without a year, unless they are there already."""
-        known = self.quarantine().filter(F.col("tabella") == table).select("reason", "riga_sorgente")
-        rows = self._quarantined(rejected, None).join(known, ["reason", "riga_sorgente"], "left_anti")
+            again = _years(stored.intersect(delivered) if delivered is not None else stored)
+        return WriteResult(table, self._replace_years(rows, folder, "anno", again))
+
+    def add_quarantine(self, rejected: DataFrame, table: str, year: str | None = None, known: bool = True) -> None:
+        """Add rejected rows of a target, unless they are there already (``known`` False: none is)."""
+        rows = self._quarantined(rejected, year)
+        if known:
+            there = self.quarantine().filter(F.col("tabella") == table).select("reason", "riga_sorgente")
+            rows = rows.join(there, ["reason", "riga_sorgente"], "left_anti")
         rows.select("reason", "riga_sorgente", "anno").write.mode("append").partitionBy("anno").parquet(
             f"{self.path(QUARANTINE_TABLE)}/tabella={table}"
         )

@@ -207,3 +207,32 @@ def test_repeated_rows_keep_their_ids_one_to_one(spark, stored, arriving):
     assert [r.id for r in rows if r.a == "y"] == [5]
     assert len(ids) == len(set(ids)) == arriving
     assert sum(i < 1000 for i in ids) == min(stored, arriving)
+
+
+@pytest.mark.parametrize("arrived", [False, True])
+def test_a_stop_while_a_year_is_replaced_loses_neither_rows_nor_ids(spark, scratch_dir, monkeypatch, arrived):
+    wh = Warehouse(spark, f"{scratch_dir}/halfway")
+    rows = [(y, "A1", "L", grade, "6 ANNI", 10 + grade) for y in (202223, 202324) for grade in (1, 2, 3)]
+    load_warehouse(wh, Delivery(spark, rows), PUPIL_TABLES)
+    ids = {tuple(r)[1:]: r.id_alunni for r in wh.table("fact_alunni").collect()}
+    again = [r for r in rows if r[0] == 202324 and r[3] < 3] + [(202324, "A1", "L", 4, "6 ANNI", 14)]
+
+    def stop(self, df, path, column, years):
+        if path.endswith("fact_alunni"):
+            if arrived:
+                replace(self, df, path, column, years)
+            else:  # the old files are gone, the new ones have not come
+                spark.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(f"{path}/{column}=202324")
+            raise InterruptedError("stopped")
+        return replace(self, df, path, column, years)
+
+    replace = Warehouse._replace_years
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_replace_years", stop)
+        with pytest.raises(InterruptedError):
+            load_warehouse(wh, Delivery(spark, again), PUPIL_TABLES)
+    for _ in range(2):
+        load_warehouse(wh, Delivery(spark, again), PUPIL_TABLES)
+        after = {tuple(r)[1:]: r.id_alunni for r in wh.table("fact_alunni").collect()}
+        assert sorted(k[-1] for k in after) == [11, 11, 12, 12, 13, 14]
+        assert all(after[k] == i for k, i in ids.items() if k in after)
