@@ -48,7 +48,7 @@ from aula.schemas import (
 )
 from aula.session import stored
 from aula.sources.extracts import Extracts
-from aula.sources.warehouse import QUARANTINE_TABLE, Warehouse, run_concurrently
+from aula.sources.warehouse import QUARANTINE_TABLE, STREAMED_IDS, Warehouse, run_concurrently
 
 TABLE_ORDER = [spec.name for spec in WAREHOUSE_TABLES]
 AUDIT_TARGETS = ("dim_scuole", "fact_personale", "fact_alunni", "fact_progetti_eu", "fact_importi_fesr", "fact_importi_fse")
@@ -252,12 +252,30 @@ def merge_school_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     never updated. Rejected rows are quarantined. Returns the rows added; merging the same
     batch again adds none.
     """
-    registry = stored(classify_registry(batch.withColumn("scuola_attiva_2025", F.lit("SI"))), "registry-batch")
+    return add_schools(wh, batch.withColumn("scuola_attiva_2025", F.lit("SI")))
+
+
+def add_schools(wh: Warehouse, flagged: DataFrame) -> DataFrame:
+    """Add the registry rows ``flagged`` whose code the school dimension lacks; returns the rows added."""
+    registry = stored(classify_registry(flagged), "registry-batch")
     added = _add_missing(wh, DIM_SCUOLE, dim_scuole_rows(registry))
     wh.add_quarantine(registry.filter(F.col("reason").isNotNull()), DIM_SCUOLE.name)
     return added
 
 
+def pupils_by_origin(wh: Warehouse) -> DataFrame:
+    """Pupils per school and year, and how many of them arrived as a stream."""
+    streamed = F.col("id_alunni") >= STREAMED_IDS
+    totals = wh.table("fact_alunni").groupBy("codice_scuola", "anno_scolastico").agg(
+        F.sum("numero_alunni").alias("totale_alunni"),
+        F.coalesce(F.sum(F.when(streamed, F.col("numero_alunni"))), F.lit(0)).cast("bigint").alias("da_flusso"),
+    )
+    schools = wh.table("dim_scuole").select("codice_scuola", "denominazione_scuola", "scuola_attiva_2025")
+    return totals.join(schools, "codice_scuola").select(
+        "codice_scuola", "anno_scolastico", "denominazione_scuola", "scuola_attiva_2025", "totale_alunni", "da_flusso"
+    )
+
+
 def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse(spark, root)
     wh.create_tables()
@@ -268,11 +286,13 @@ __all__ = [
     "AUDIT_TARGETS",
     "QUARANTINE_TABLE",
     "REPORT_VIEWS",
+    "add_schools",
     "insert_dimension",
     "load_audit",
     "load_warehouse",
     "merge_school_batch",
     "new_warehouse",
+    "pupils_by_origin",
     "register_report_views",
     "report_views",
     "table_counts",

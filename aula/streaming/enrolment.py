@@ -1,31 +1,30 @@
 """Enrolment rows arriving as a stream of Parquet files.
 
-``start_enrolment_ingest`` validates each micro-batch against the stored dimensions
-(stream-static joins) and writes accepted rows to the pupil fact and rejected rows, with
-their reason, to a quarantine. Both outputs are Spark file sinks: a sink records every
-committed micro-batch in its own log and the source offsets live in the checkpoint, so
-a query stopped at any point and started again with the same checkpoint neither loses
-nor repeats a row. Readers must read the sink folders through Spark (which follows the
-sink log), not by listing files.
+``start_enrolment_ingest`` adds every micro-batch to a loaded warehouse, so that its reports
+show the streamed pupils: school years and schools that only the stream brings come first,
+then the accepted rows go to the pupil fact and the others, with their reason, to the
+quarantine. A batch is written aside, with its ids, before it is added; Spark replays a batch
+that was stopped midway, and the replay adds only the rows that are still missing.
 
 ``start_enrolment_totals`` keeps running pupil totals per level and year in Spark's
-checkpointed state store. Each micro-batch's updated totals are appended to a changelog
-under their batch id (a replayed batch overwrites its own partition), and
-``current_totals`` reads the latest value of every key. Late rows of an earlier year
-simply update that year's key; no watermark drops them, and the state holds one row per
-level and year.
+checkpointed state store. Each micro-batch writes all totals under its batch id (a replayed
+batch overwrites its own), and ``current_totals`` reads the latest batch alone. Late rows of an
+earlier year simply update that year's key; no watermark drops them, and the state holds one
+row per level and year.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aula.plans.star import classify_enrolment, fact_alunni_rows
-from aula.schemas import ISCRIZIONI_COLUMNS, ISCRIZIONI_SCHEMA
+from aula.operators.ids import assign_sparse_ids
+from aula.plans.load import add_schools, insert_dimension
+from aula.plans.registry import ACTIVE, repair_registry
+from aula.plans.star import classify_enrolment, dim_tempo_rows, fact_alunni_rows
+from aula.schemas import DIM_TEMPO, FACT_ALUNNI, ISCRIZIONI_COLUMNS, ISCRIZIONI_SCHEMA
+from aula.sources.warehouse import Warehouse, path_exists, remove_own
 
 
 def enrolment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,64 +35,61 @@ def enrolment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     return reader.parquet(source_dir)
 
 
-@dataclass
-class IngestQueries:
-    fact: StreamingQuery
-    quarantine: StreamingQuery
-
-    def await_termination(self) -> None:
-        self.fact.awaitTermination()
-        self.quarantine.awaitTermination()
+def add_enrolment_batch(wh: Warehouse, batch: DataFrame, registry: DataFrame, name: str) -> str:
+    """Add the batch called ``name`` to the warehouse; adding it again completes it.
 
-    def stop(self) -> None:
-        self.fact.stop()
-        self.quarantine.stop()
+    Codes that neither ``registry`` nor the warehouse has become placeholder schools. Returns
+    the folder that holds the batch as it was added, which a replay of it needs.
+    """
+    wh.finish_replacement(FACT_ALUNNI)
+    aside = f"{wh.path('streamed')}/{name}"
+    replayed = path_exists(wh.spark, f"{aside}/accepted/_SUCCESS")
+    if not replayed:
+        batch = batch.persist()
+        insert_dimension(wh, DIM_TEMPO, dim_tempo_rows(batch, batch))
+        add_schools(wh, repair_registry(registry, batch).filter(F.col("scuola_attiva_2025") != ACTIVE))
+        classified = classify_enrolment(batch, wh.table("dim_tempo"), wh.table("dim_scuole")).persist()
+        # The name and number tell equal rejected rows apart, so a replay repeats none.
+        place = F.concat(F.lit(f"{name}/"), F.monotonically_increasing_id())
+        rejected = classified.filter(F.col("reason").isNotNull()).select(*ISCRIZIONI_COLUMNS, place.alias("lotto"), "reason")
+        rejected.write.mode("overwrite").parquet(f"{aside}/rejected")
+        accepted = assign_sparse_ids(fact_alunni_rows(classified), FACT_ALUNNI.id_column, wh.next_id(FACT_ALUNNI, streamed=True))
+        accepted.write.mode("overwrite").parquet(f"{aside}/accepted")
+        classified.unpersist()
+        batch.unpersist()
+    rows = wh.spark.read.schema(FACT_ALUNNI.struct).parquet(f"{aside}/accepted")
+    if replayed:
+        rows = rows.join(wh.table(FACT_ALUNNI.name).select(FACT_ALUNNI.id_column), FACT_ALUNNI.id_column, "left_anti")
+    wh.append(rows, FACT_ALUNNI)
+    wh.add_quarantine(wh.spark.read.parquet(f"{aside}/rejected"), FACT_ALUNNI.name, "annoscolastico", known=replayed)
+    return aside
 
 
 def start_enrolment_ingest(
-    spark: SparkSession,
+    wh: Warehouse,
     source_dir: str,
-    years: DataFrame,
-    schools: DataFrame,
-    fact_dir: str,
-    quarantine_dir: str,
+    registry: DataFrame,
     checkpoint_dir: str,
+    name: str = "iscrizioni",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> IngestQueries:
-    """Start the two exactly-once sinks of the stream ingest.
+) -> StreamingQuery:
+    """Start the stream into the warehouse; ``name`` tells it from other streams into it.
 
-    ``years`` and ``schools`` are the stored ``dim_tempo`` and ``dim_scuole``. With
-    ``available_now`` the queries process every file present and stop; otherwise they
-    keep running until stopped.
+    With ``available_now`` the query processes every file present and stops; otherwise it
+    keeps running until stopped. The same checkpoint resumes it. Only one stream or load
+    may write to the pupil fact at a time.
     """
-    classified = classify_enrolment(enrolment_stream(spark, source_dir, max_files_per_trigger), years, schools)
-    accepted = fact_alunni_rows(classified)
-    rejected = classified.filter(F.col("reason").isNotNull()).select(*ISCRIZIONI_COLUMNS, "reason")
-
-    def sink(df: DataFrame, path: str, name: str, partition: list[str]):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
-            .outputMode("append")
-        )
-        if partition:
-            writer = writer.partitionBy(*partition)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(path)
-
-    return IngestQueries(
-        fact=sink(accepted, fact_dir, "fact", ["anno_scolastico"]),
-        quarantine=sink(rejected, quarantine_dir, "quarantine", []),
-    )
+    added: list[str] = []
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if added:  # its offsets are committed, so it will not be replayed
+            remove_own(wh.spark, added.pop())
+        added.append(add_enrolment_batch(wh, batch, registry, f"{name}-{batch_id}"))
 
-def read_ingested(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Rows committed by a file sink (Spark reads them through the sink's log)."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    writer = enrolment_stream(wh.spark, source_dir, max_files_per_trigger).writeStream
+    writer = writer.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def running_totals(stream: DataFrame) -> DataFrame:
@@ -116,7 +112,7 @@ def start_enrolment_totals(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the running-totals query; updated keys go to the changelog per batch."""
+    """Start the running-totals query; each batch writes all totals, one row per level and year."""
     totals = running_totals(enrolment_stream(spark, source_dir, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -129,7 +125,7 @@ def start_enrolment_totals(
         )
 
     writer = (
-        totals.writeStream.outputMode("update")
+        totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
     )
@@ -139,11 +135,9 @@ def start_enrolment_totals(
 
 
 def current_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """The latest total of every level and year recorded in the changelog."""
+    """The total of every level and year after the latest batch; no earlier one is read."""
     log = spark.read.schema(
         "ordinescuola string, annoscolastico bigint, alunni bigint, righe bigint, lotto bigint"
     ).parquet(changelog_dir)
-    latest = log.groupBy("ordinescuola", "annoscolastico").agg(
-        F.max_by(F.struct("alunni", "righe"), "lotto").alias("v")
-    )
-    return latest.select("ordinescuola", "annoscolastico", "v.alunni", "v.righe")
+    latest = log.agg(F.max("lotto")).first()[0]
+    return log.filter(F.col("lotto") == latest).drop("lotto")

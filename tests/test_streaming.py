@@ -1,23 +1,18 @@
 """Streaming ingest and running totals: same result as the batch jobs, whatever the
 micro-batch boundaries, across a stop and restart."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from aula.plans.enrolment import pupils_by_level_and_year
-from aula.plans.star import Star
+from aula.plans.load import load_warehouse, pupils_by_origin
 from aula.sources.extracts import Extracts
-from aula.streaming.enrolment import (
-    current_totals,
-    read_ingested,
-    start_enrolment_ingest,
-    start_enrolment_totals,
-)
+from aula.sources.warehouse import Warehouse
+from aula.streaming.enrolment import current_totals, start_enrolment_ingest, start_enrolment_totals
 from tests.builders import enrolment
 
-FACT_SCHEMA = (
-    "anno_scolastico int, codice_scuola string, ordine_scuola string, anno_corso int, "
-    "fascia_eta string, numero_alunni int"
-)
+TABLES = ["dim_tempo", "dim_province", "dim_scuole", "fact_personale", "fact_alunni"]
 
 # Made-up enrolment rows: repeats, NULL level, NULL year, a late earlier-year row.
 FIRST = [
@@ -48,20 +43,44 @@ def test_running_totals_survive_a_restart(spark, scratch_dir, files_per_batch):
     assert got == want
 
 
-def test_stream_ingest_equals_the_batch_fact(spark, sf_small, scratch_dir):
-    raw = Extracts(spark, sf_small)
-    star = Star(raw)
-    first, second = raw.iscrizioni.randomSplit([0.4, 0.6], seed=3)
-    feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
-    for part in (first, second):
-        part.repartition(3).write.mode("append").parquet(feed)
-        start_enrolment_ingest(
-            spark, feed, star.dim_tempo, star.dim_scuole, f"{out}/fact", f"{out}/q", f"{out}/cp", max_files_per_trigger=2
-        ).await_termination()
-    # A restart with nothing new adds nothing.
-    start_enrolment_ingest(spark, feed, star.dim_tempo, star.dim_scuole, f"{out}/fact", f"{out}/q", f"{out}/cp").await_termination()
-    fact = read_ingested(spark, f"{out}/fact", FACT_SCHEMA).select(*[c.split()[0] for c in FACT_SCHEMA.split(", ")])
-    batch = star.fact_alunni
-    assert fact.exceptAll(batch).count() == 0 and batch.exceptAll(fact).count() == 0
-    rejected = read_ingested(spark, f"{out}/q")
-    assert rejected.count() + fact.count() == raw.iscrizioni.count()
+def _content(wh):
+    """Facts and quarantine without ids and batch names."""
+    facts = sorted(str(tuple(r)[1:]) for r in wh.table("fact_alunni").collect())
+    rejected = sorted((r.reason, str(r.anno)) for r in wh.quarantine().filter("tabella = 'fact_alunni'").collect())
+    return facts, rejected, sorted(r.codice_scuola for r in wh.table("dim_scuole").collect())
+
+
+def test_streamed_rows_join_the_loaded_ones(spark, odd_dir, scratch_dir, monkeypatch):
+    raw = Extracts(spark, odd_dir)
+    whole = Warehouse(spark, f"{scratch_dir}/whole")
+    load_warehouse(whole, raw, TABLES)
+    parts = raw.iscrizioni.randomSplit([0.3, 0.4, 0.3], seed=3)
+    wh, feed = Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/feed"
+    load_warehouse(wh, SimpleNamespace(personale=raw.personale, anagrafe_scuole=raw.anagrafe_scuole, iscrizioni=parts[0]), TABLES)
+
+    def ingest():
+        start_enrolment_ingest(wh, feed, raw.anagrafe_scuole, f"{scratch_dir}/cp", max_files_per_trigger=1).awaitTermination()
+
+    # Stops before a batch's rows arrive, and between them and its rejected rows.
+    for part, method in zip(parts[1:], ("append", "add_quarantine"), strict=True):
+        part.coalesce(1).write.mode("append").parquet(feed)
+
+        def stop(self, rows, table, *more, **known):
+            if getattr(table, "name", table) == "fact_alunni":
+                raise InterruptedError("stopped")
+            return kept(self, rows, table, *more, **known)
+
+        kept = getattr(Warehouse, method)
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, method, stop)
+            with pytest.raises(Exception, match="stopped"):
+                ingest()
+        ingest()
+    ingest()  # nothing new arrives
+    assert _content(wh) == _content(whole)
+    ids = wh.table("fact_alunni").select("id_alunni")
+    assert ids.distinct().count() == ids.count()
+    loaded = {(r.codice_scuola, r.anno_scolastico): r.totale_alunni for r in pupils_by_origin(whole).collect()}
+    both = pupils_by_origin(wh).collect()
+    assert {(r.codice_scuola, r.anno_scolastico): r.totale_alunni for r in both} == loaded
+    assert any(r.da_flusso for r in both) and all(r.da_flusso == 0 for r in pupils_by_origin(whole).collect())
