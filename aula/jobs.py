@@ -10,9 +10,11 @@ shared storage on a cluster.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aula.operators.relational import head
 from aula.plans import comparisons as comparison_plans
+from aula.plans import constraints as constraint_plans
 from aula.plans import enrolment as enrolment_plans
 from aula.plans import exports as export_plans
 from aula.plans import funds as fund_plans
@@ -22,9 +24,10 @@ from aula.plans import profile as profile_plans
 from aula.plans import quarantine as quarantine_plans
 from aula.plans import registry as registry_plans
 from aula.plans import staff as staff_plans
+from aula.plans import territory as territory_plans
 from aula.plans import views as view_plans
-from aula.plans.star import Star
-from aula.schemas import RAW_TABLES
+from aula.plans.star import Star, classify_registry, dim_scuole_rows
+from aula.schemas import RAW_TABLES, WAREHOUSE_TABLES
 from aula.session import new_run_dir, tune_session
 from aula.sources.extracts import Extracts, read_extract
 from aula.sources.warehouse import Warehouse
@@ -302,6 +305,11 @@ def eu_project_status_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return fund_plans.eu_project_status_summary(read_extract(spark, source_dir, "progetti_eu"))
 
 
+def eu_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """EU projects whose amount lies far outside what their funding call gave to others."""
+    return fund_plans.eu_amount_outliers(read_extract(spark, source_dir, "progetti_eu"))
+
+
 # ------------------------------------------------------------------ profiling
 def _raw_tables(spark: SparkSession, source_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     return {n: read_extract(spark, source_dir, n) for n in names}
@@ -431,3 +439,26 @@ def pupils_by_reference_institute(spark: SparkSession, source_dir: str) -> DataF
     """Pupils and school sites per reference institute and year."""
     star = _star(spark, source_dir)
     return network_plans.pupils_by_reference_institute(star.pupils, star.dim_scuole)
+
+
+def territory_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teachers and pupils by province, macro area and country, for the dashboard's drill-down."""
+    star = _star(spark, source_dir)
+    return territory_plans.territory_dashboard(star.fact_personale, star.pupils, star.dim_province, star.dim_scuole)
+
+
+def orphan_code_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry codes that enrolled codes missing from the registry may stand for."""
+    projects = read_extract(spark, source_dir, "progetti_eu")
+    return registry_plans.orphan_code_candidates(_enrolment(spark, source_dir), _registry(spark, source_dir), projects)
+
+
+def warehouse_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, and check its keys as they would be if the registry alone, without
+    placeholder schools, replaced the school dimension."""
+    wh = _fresh_warehouse(spark)
+    raw = Extracts(spark, source_dir)
+    load_plans.load_warehouse(wh, raw)
+    tables = {spec.name: wh.table(spec.name) for spec in WAREHOUSE_TABLES}
+    registry = raw.anagrafe_scuole.withColumn("scuola_attiva_2025", F.lit(registry_plans.ACTIVE))
+    return constraint_plans.constraint_audit(tables | {"dim_scuole": dim_scuole_rows(classify_registry(registry))})

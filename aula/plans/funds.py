@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from aula.functions import rounded_ratio, share_or_null
 from aula.functions.numeric import rounded_ratio_sql
+from aula.operators.quantiles import exact_quantiles
 from aula.operators.relational import top_k
+from aula.session import stored
 
 
 def _money_sum(c: str, alias: str) -> F.Column:
@@ -63,6 +65,28 @@ def eu_project_status_summary(projects: DataFrame) -> DataFrame:
     return grouped.withColumn("perc_erogato", share_or_null("erogato", "autorizzato").cast("double"))
 
 
+def eu_amount_outliers(projects: DataFrame) -> DataFrame:
+    """Projects whose authorised amount lies beyond 1.5 quartile distances from the quartiles of its call.
+
+    Exact repeated rows count once. The quartiles are exact, and no task holds all projects
+    of a call.
+    """
+    amounts = (
+        projects.distinct().groupBy("codiceavviso", "codiceprogetto").agg(F.sum("importoautorizzato").alias("importo"))
+        .filter(F.col("importo").isNotNull())
+    )
+    amounts = stored(amounts.select(F.col("codiceavviso").alias("codice_avviso"), F.col("codiceprogetto").alias("codice_progetto"), F.col("importo").cast("decimal(25,2)").alias("importo")), "project-amounts")
+    cents = amounts.select("codice_avviso", F.expr("CAST(importo * 100 AS BIGINT)").alias("cents"))
+    found = exact_quantiles(cents, ["codice_avviso"], "cents", [0.25, 0.75])
+    # Quarters of a cent: exact in four places.
+    value = F.expr("CAST((4 * lower + CAST(4 * fraction AS BIGINT) * (upper - lower)) / CAST(400 AS DECIMAL(3,0)) AS DECIMAL(27,4))")
+    limits = found.groupBy("codice_avviso").agg(*[F.max(F.when(F.col("share") == s, value)).alias(q) for q, s in (("q1", 0.25), ("q3", 0.75))])
+    side = F.expr("CASE WHEN 2 * (importo - q3) > 3 * (q3 - q1) THEN 'alto' WHEN 2 * (q1 - importo) > 3 * (q3 - q1) THEN 'basso' END")
+    return amounts.join(limits, "codice_avviso").withColumn("lato", side).filter(F.col("lato").isNotNull()).select(
+        "codice_avviso", "codice_progetto", "importo", "q1", "q3", "lato"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 def _fund_sql():
     from aula.plans.star import STAR_SQL, hundredths_sql
@@ -203,3 +227,18 @@ FROM g"""
 
 
 EU_PAID_SHARE_BY_CALL_YEAR_SQL = _paid_share_sql()
+
+EU_AMOUNT_OUTLIERS_SQL = """
+WITH amounts AS (
+  SELECT codiceavviso AS a, codiceprogetto AS p, sum(importoautorizzato) AS v FROM (SELECT DISTINCT * FROM progetti_eu) x
+  GROUP BY codiceavviso, codiceprogetto HAVING sum(importoautorizzato) IS NOT NULL),
+placed AS (SELECT a, CAST(v * 100 AS HUGEINT) AS c, row_number() OVER (PARTITION BY a ORDER BY v) - 1 AS i, count(*) OVER (PARTITION BY a) - 1 AS n FROM amounts),
+quarters AS (
+  SELECT a, sum(CASE WHEN i = n // 4 THEN c * (4 - n % 4) ELSE 0 END + CASE WHEN i = n // 4 + 1 THEN c * (n % 4) ELSE 0 END) AS q1,
+         sum(CASE WHEN i = 3 * n // 4 THEN c * (4 - 3 * n % 4) ELSE 0 END + CASE WHEN i = 3 * n // 4 + 1 THEN c * (3 * n % 4) ELSE 0 END) AS q3
+  FROM placed GROUP BY a)
+SELECT m.a AS codice_avviso, m.p AS codice_progetto, CAST(m.v AS DECIMAL(25,2)) AS importo, q1 / 400.0 AS q1, q3 / 400.0 AS q3,
+       CASE WHEN CAST(m.v * 800 AS HUGEINT) > 2 * q3 + 3 * (q3 - q1) THEN 'alto' ELSE 'basso' END AS lato
+FROM amounts m JOIN quarters q ON m.a = q.a
+WHERE CAST(m.v * 800 AS HUGEINT) > 2 * q3 + 3 * (q3 - q1) OR CAST(m.v * 800 AS HUGEINT) < 2 * q1 - 3 * (q3 - q1)
+"""

@@ -75,6 +75,29 @@ def repair_registry(registry: DataFrame, enrolment: DataFrame, derive_area: bool
     return repaired.select(*REPAIRED_COLUMNS)
 
 
+def orphan_code_candidates(enrolment: DataFrame, registry: DataFrame, projects: DataFrame) -> DataFrame:
+    """Registry codes that each missing enrolment code may stand for.
+
+    'grafia': the codes differ in case or surrounding white space alone; 'rinumerata': a
+    funded project names the missing code as the school's former one. A missing code
+    without a candidate has one row.
+    """
+    spelt = lambda code: F.upper(F.regexp_replace(code, r"^\s+|\s+$", ""))
+    missing = orphan_codes(enrolment, registry).select("codicescuola", F.coalesce("alunni", F.lit(0)).cast("bigint").alias("alunni"))
+    known = registry.select(F.col("codicescuola").alias("codice_candidato")).dropna().distinct()
+    alike = missing.select("codicescuola", spelt("codicescuola").alias("_s")).join(known.withColumn("_s", spelt("codice_candidato")), "_s")
+    moved = (
+        projects.select(F.col("codiceistitutooriginario").alias("codicescuola"), F.col("codiceistitutoattualizzato").alias("codice_candidato"))
+        .dropna().distinct()
+        .join(missing.select("codicescuola"), "codicescuola", "left_semi")
+        .join(known, "codice_candidato", "left_semi")
+    )
+    pairs = alike.select("codicescuola", "codice_candidato", F.lit("grafia").alias("motivo")).unionByName(moved.withColumn("motivo", F.lit("rinumerata")))
+    # 'grafia' sorts first, so it is the reason where both hold.
+    pairs = pairs.groupBy("codicescuola", "codice_candidato").agg(F.min("motivo").alias("motivo"))
+    return missing.join(pairs, "codicescuola", "left").select("codicescuola", "codice_candidato", "motivo", "alunni")
+
+
 def school_key_coverage(enrolment: DataFrame, registry: DataFrame, examples: int = 10) -> DataFrame:
     """Distinct codes in each extract, shared and missing, plus the smallest missing codes."""
     member = key_membership(enrolment, "codicescuola", registry, "codicescuola")
@@ -309,3 +332,20 @@ SELECT ordinescuola, codici_mancanti, righe_mancanti, alunni_mancanti, alunni_to
             ELSE 100.0 * CAST(alunni_mancanti AS DOUBLE) / CAST(alunni_totali AS DOUBLE) END AS perc_alunni_mancanti
 FROM g
 """
+
+ORPHAN_CODE_CANDIDATES_SQL = r"""
+WITH missing AS (
+  SELECT codicescuola, CAST(COALESCE(sum(alunni), 0) AS BIGINT) AS alunni FROM iscrizioni
+  WHERE codicescuola IS NOT NULL AND codicescuola NOT IN (SELECT codicescuola FROM anagrafe_scuole WHERE codicescuola IS NOT NULL)
+  GROUP BY codicescuola),
+known AS (SELECT DISTINCT codicescuola AS k FROM anagrafe_scuole WHERE codicescuola IS NOT NULL),
+pairs AS (
+  SELECT codicescuola, k, min(motivo) AS motivo FROM (
+    SELECT codicescuola, k, 'grafia' AS motivo FROM missing JOIN known
+      ON upper(regexp_replace(codicescuola, '^\s+|\s+$', '', 'g')) = upper(regexp_replace(k, '^\s+|\s+$', '', 'g'))
+    UNION ALL
+    SELECT codicescuola, k, 'rinumerata' FROM missing JOIN progetti_eu ON codiceistitutooriginario = codicescuola
+      JOIN known ON codiceistitutoattualizzato = k) x
+  GROUP BY codicescuola, k)
+SELECT m.codicescuola, p.k AS codice_candidato, p.motivo, m.alunni FROM missing m LEFT JOIN pairs p ON m.codicescuola = p.codicescuola
+"""

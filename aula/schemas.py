@@ -256,6 +256,15 @@ FACTS = (FACT_PERSONALE, FACT_ALUNNI, FACT_PROGETTI_EU, FACT_IMPORTI_FESR, FACT_
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
 SPECS = {t.name: t for t in WAREHOUSE_TABLES}
 
+# Foreign keys: the dimension whose key a fact's column refers to.
+REFERENCES = {
+    "fact_personale": {"anno_scolastico": "dim_tempo", "provincia": "dim_province"},
+    "fact_alunni": {"anno_scolastico": "dim_tempo", "codice_scuola": "dim_scuole"},
+    "fact_progetti_eu": {"codice_istituto_attualizzato": "dim_scuole"},
+    "fact_importi_fesr": {"codice_istituto": "dim_scuole"},
+    "fact_importi_fse": {"codice_istituto": "dim_scuole"},
+}
+
 # Quarantine reasons, in the order that decides which one a row with several faults gets.
 REASONS = (
     "duplicate code",

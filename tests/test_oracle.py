@@ -3,7 +3,7 @@
 import pytest
 
 from aula import jobs
-from aula.plans import comparisons, enrolment, funds, network, profile, quarantine, registry, staff, star, views
+from aula.plans import comparisons, constraints, enrolment, funds, network, profile, quarantine, registry, staff, star, territory, views
 from tests.oracle import assert_same
 
 CASES = {
@@ -65,6 +65,10 @@ CASES = {
     "teachers_yearly_change": (jobs.teachers_yearly_change, comparisons.TEACHERS_YEARLY_CHANGE_SQL),
     "school_types_by_macro_area": (jobs.school_types_by_macro_area, network.SCHOOL_TYPES_BY_MACRO_AREA_SQL),
     "pupils_by_reference_institute": (jobs.pupils_by_reference_institute, network.PUPILS_BY_REFERENCE_INSTITUTE_SQL),
+    "territory_dashboard": (jobs.territory_dashboard, territory.TERRITORY_DASHBOARD_SQL),
+    "orphan_code_candidates": (jobs.orphan_code_candidates, registry.ORPHAN_CODE_CANDIDATES_SQL),
+    "warehouse_constraint_audit": (jobs.warehouse_constraint_audit, constraints.WAREHOUSE_CONSTRAINT_AUDIT_SQL),
+    "eu_amount_outliers": (jobs.eu_amount_outliers, funds.EU_AMOUNT_OUTLIERS_SQL),
     "registry_first_rows": (jobs.registry_first_rows, "SELECT * FROM anagrafe_scuole ORDER BY riga LIMIT 5"),
 }
 
