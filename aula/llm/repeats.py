@@ -5,6 +5,9 @@ hash lowest, wherever the string stands. So two equal strings have the same anch
 suffixes that start at anchors need to meet. They are dealt to ranges of their leading bytes
 by sampled splitters, sorted there, and equal neighbours compared. Equal leading bytes fall
 into one range, so no comparison has to cross a boundary.
+
+Copies within a piece of input are settled there: of equal suffixes, only that of the smallest
+id is dealt out. So a passage that very many documents share does not fill its range.
 """
 
 from __future__ import annotations
@@ -124,6 +127,24 @@ def repeated_spans(texts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> tup
     return np.concatenate((gone, owner[edge])), np.concatenate((np.zeros(len(gone), np.int64), start[edge])), np.concatenate((sizes[gone] - WINDOW, start[ends]))
 
 
+def _beyond_two(codes: np.ndarray) -> np.ndarray:
+    """Which codes have stood twice before."""
+    order = np.argsort(codes, kind="stable")
+    again = np.zeros(len(codes), bool)
+    again[order[2:]] = codes[order[2:]] == codes[order[:-2]]
+    return again
+
+
+def _copied(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Which texts equal one of a smaller id."""
+    smallest: dict[bytes, int] = {}
+    numbers = ids.tolist()
+    for text, number in zip(texts, numbers, strict=True):
+        if number < smallest.get(text, number + 1):
+            smallest[text] = number
+    return np.fromiter((smallest[t] < i for t, i in zip(texts, numbers, strict=True)), bool, len(texts))
+
+
 def _by_range(rows: DataFrame) -> DataFrame:
     return rows.repartition("range").sortWithinPartitions("range")
 
@@ -198,6 +219,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             yield {"range": int(ranges[order[a]]), **{n: _shipped(n, c[order[a:b]]) for n, c in columns.items()}}
 
+    def settled(keys: np.ndarray) -> int:
+        """A range, apart from those of the suffixes, for what needs no comparison."""
+        return -1 - int(keys[0]) % count if len(keys) else -1
+
     def hashes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("range", pa.int64()), ("keys", pa.binary()), ("codes", pa.binary())])
         for batch in pieces(source, "text"):
@@ -207,13 +232,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 keys.append(np.full(len(places), key))
                 codes.append(found.view(np.uint8).reshape(-1, 8)[:, :6])
                 ranges.append(np.searchsorted(splitters, _leads(text, places), side="right"))
-            rows = dealt(np.concatenate(ranges), keys=np.concatenate(keys).astype(np.int64), codes=np.ascontiguousarray(np.concatenate(codes)))
+            keys, codes, ranges = np.concatenate(keys).astype(np.int64), np.concatenate(codes), np.concatenate(ranges)
+            # Two of a kind tell the others; what this piece holds more often is settled already.
+            ranges[_beyond_two(np.pad(codes, ((0, 0), (0, 2))).view(np.uint64).ravel())] = settled(keys)
+            rows = dealt(ranges, keys=keys, codes=np.ascontiguousarray(codes))
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     def shared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _ranges(source):
             keys, packed = _joined(rows, "keys", "i8"), _joined(rows, "codes", "u1").reshape(-1, 6)
             codes = np.pad(packed, ((0, 0), (0, 2))).view(np.uint64).ravel()
+            if rows[0]["range"] < 0:
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(codes.view(np.int64))], ["row_key", "code"])
+                continue
             order = np.argsort(codes)
             same = codes[order[1:]] == codes[order[:-1]]
             often = np.zeros(len(codes), bool)
@@ -240,14 +271,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 found.append(np.stack((ranges, end - first, np.full(len(places), order.as_py()), np.full(len(places), key.as_py()), first)))
             if texts:
                 ranges, sizes, ids, keys, starts = np.concatenate(found, axis=1)
+                copied = _copied(texts, ids)
+                ranges[copied] = settled(keys)
+                texts = [b"" if c else t for t, c in zip(texts, copied.tolist(), strict=True)]
                 rows = dealt(ranges, texts=np.array(texts, object), sizes=sizes.astype(np.uint8), ids=ids, keys=keys, starts=starts.astype(np.int32))
                 yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     def compared(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _ranges(source):
             ids, keys, starts = _integers(rows, "ids", "i8"), _joined(rows, "keys", "i8"), _integers(rows, "starts", "i4")
+            sizes = _joined(rows, "sizes", "u1").astype(np.int64)
+            if rows[0]["range"] < 0:
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(starts << 8 | sizes)], ["at", "span"])
+                continue
             texts = b"".join(pa.decompress(r["texts"], sum(r["sizes"]), "zstd", asbytes=True) for r in rows)
-            which, first, last = repeated_spans(np.frombuffer(texts, np.uint8), _joined(rows, "sizes", "u1").astype(np.int64), ids)
+            which, first, last = repeated_spans(np.frombuffer(texts, np.uint8), sizes, ids)
             # A span is its start and, in the low byte, its length: below 2 * WINDOW.
             yield pa.RecordBatch.from_arrays([pa.array(keys[which]), pa.array((starts[which] + first) << 8 | last - first + WINDOW)], ["at", "span"])
 

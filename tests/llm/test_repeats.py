@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from aula.llm.repeats import remove_repeats
+from aula.llm.repeats import _beyond_two, _copied, remove_repeats
 
 
 def slow(rows):
@@ -42,3 +43,20 @@ def test_partitions_of_short_texts_only(spark):
     apart = docs.filter("doc_id < 3").coalesce(1).union(docs.filter("doc_id > 2").coalesce(1))
     got = sorted(str((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))) for r in remove_repeats(apart).collect())
     assert got == sorted(slow(rows))
+
+
+def test_large_groups_of_copies(spark):
+    # Made-up texts: one passage in every document, and copies that differ at their end.
+    rnd = random.Random(13)
+    word = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    hot, copy = word(130), word(300)
+    rows = [(i, word(20) + hot + word(30)) for i in range(300)] + [(1000 - i, copy + word(i % 3)) for i in range(300)] + [(5, hot), (5, hot)]
+    rnd.shuffle(rows)
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    assert sorted(str((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))) for r in got) == sorted(slow(rows))
+
+
+def test_only_first_copies_are_compared():
+    codes = np.array([7, 7, 8, 7, 8, 7], np.uint64)
+    assert _beyond_two(codes).tolist() == [False, False, False, True, False, True]
+    assert _copied([b"a", b"a", b"b", b"a"], np.array([3, 2, 5, 2])).tolist() == [True, False, False, False]
