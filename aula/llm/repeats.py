@@ -316,3 +316,23 @@ def _cut(text: bytes, spans: pa.ListScalar) -> tuple[int, int, int, bytes]:
     gone = np.cumsum(edges[:-1]) > 0
     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
     return len(text), len(text) - len(kept), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), kept
+
+
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with the passages of ``remove_repeats`` cut out of ``text``; all columns stay.
+
+    Of a character that a cut falls into, nothing is left. A null text becomes empty, and a
+    document that loses all of its words goes.
+    """
+    names = ["doc_id", "text", "beside"]
+    beside = F.struct(F.lit(0).alias("none"), *[c for c in docs.columns if c not in names[:2]]).alias("beside")
+    left = remove_repeats(docs.select("doc_id", "text", beside)).select("doc_id", "kept", "n_removed", "beside")
+
+    def decoded(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            texts = [(x.as_py() or b"").decode("utf-8", "ignore") for x in batch.column("kept")]
+            alive = [not n or bool(t.strip(" \t\n\v\f\r")) for n, t in zip(batch.column("n_removed").to_pylist(), texts, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("beside")], names).filter(pa.array(alive, pa.bool_()))
+
+    schema = docs.select("doc_id", "text", beside).schema
+    return left.mapInArrow(decoded, schema).select(*[c if c in names[:2] else F.col("beside")[c].alias(c) for c in docs.columns])

@@ -26,3 +26,21 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert shared in passages[0].text and shared not in passages[1].text and passages[1].n_chars == len(passages[1].text)
     assert set(seen["source_mix"]) <= set(passages)
     assert corpus_pipeline.run(spark, folder).count() == docs.count()
+
+
+def test_stages_keep_further_columns_of_any_name(spark):
+    rnd = random.Random(22)
+    prose = lambda n=60: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    names = "row_key row_order kept n_bytes n_removed n_spans spans removed __removed __row __key times size slot doc source_size fp range at further_columns row host".split()
+    # Made-up texts with a genuine replacement character, and a cut inside an accented letter.
+    passage = "é" * 40
+    texts = [f"{prose()}\n� {passage}{'éà'[i]} �" for i in range(2)]
+    schema = "doc_id long, text string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(i, t, "s", 1, *names) for i, t in enumerate(texts)], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert all(tuple(r[n] for n in names) == tuple(names) for r in docs.collect()) and docs.count() > 0, name
+        empty = stage(spark, docs.limit(0), "")
+        assert empty.columns == docs.columns and empty.count() == 0
+        if name == "repeated_passages":
+            assert docs.filter("doc_id = 1").first().text == texts[1].split("\n")[0] + " �"
