@@ -114,23 +114,30 @@ def _row_key():
 def shared_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(row, host, doc_id, own, lines) of the rows with lines that many different texts of a host hold.
 
-    ``lines`` has only those lines. ``own`` is a hash of the lines that are neither such lines
-    nor edited from one: different pages of a template differ in it, copies with edits do not.
+    ``lines`` has only those lines. ``own`` tells different pages apart: it is a hash of the
+    lines that are neither such lines nor edited from one, or, where a page has none of its
+    own, of the choice of shared lines that it is made of. Copies with edits are alike in it,
+    since an edited line counts as the one it comes from.
     """
-    keys = rows.select("row", "host", "text_key", F.explode(F.array_distinct(F.flatten(F.transform("lines", lambda x: F.array(x["line"], x["head"], x["tail"]))))).alias("key"))
-    texts = keys.select("host", "key", "text_key").distinct().groupBy("host", "key").agg(F.count("*").alias("texts"))
+    each = rows.select("row", "host", "text_key", F.explode("lines").alias("x"))
+    keys = each.select("row", "host", "text_key", "x.line", F.explode(F.array_distinct(F.array("x.line", "x.head", "x.tail"))).alias("key"))
+    texts = keys.drop("row").distinct().groupBy("host", "key", "line").agg(F.count("*").alias("texts"))
+    # What most texts with the same words at a line's start or end have there is the line itself.
+    texts = texts.groupBy("host", "key").agg(F.sum("texts").alias("texts"), F.max(F.struct("texts", "line")).alias("most"))
     # Written out, so that its size is known before the lines meet it.
-    common = stored(texts.filter(F.col("texts") > max_documents).select(F.col("host").alias("at"), F.col("key").alias("common")), "common-lines")
-    met = keys.join(common, F.col("host").eqNullSafe(F.col("at")) & (F.col("key") == F.col("common")))
-    met = met.groupBy("row").agg(F.collect_list("key").alias("common"))
+    common = texts.filter(F.col("texts") > max_documents).select(F.col("host").alias("at"), F.col("key").alias("common"), F.col("most.line").alias("meant"))
+    common = stored(common, "common-lines")
+    met = keys.drop("text_key", "line").distinct().join(common, F.col("host").eqNullSafe(F.col("at")) & (F.col("key") == F.col("common")))
+    met = met.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("key", "meant"))).alias("common"))
 
     def told_apart(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
         for batch in source:
             own, shared = [], []
             for lines, known in zip(batch.column("lines"), batch.column("common"), strict=True):
-                known, lines = set(known.as_py()), lines.as_py()
-                mine = sorted(x["line"] for x in lines if known.isdisjoint((x["line"], x["head"], x["tail"])))
+                known, lines = dict(known.as_py()), lines.as_py()
+                meant = [next((known[x[k]] for k in ("line", "head", "tail") if x[k] in known), None) for x in lines]
+                mine = sorted(x["line"] for x, m in zip(lines, meant, strict=True) if m is None) or sorted({0, *meant})
                 own.append(xxhash.xxh64_intdigest(np.array(mine, np.int64).tobytes()) - (1 << 63))
                 shared.append([{"line": x["line"], "words": x["words"]} for x in lines if x["line"] in known])
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(own, pa.int64()), pa.array(shared, kind)], ["row", "host", "doc_id", "own", "lines"])

@@ -73,3 +73,23 @@ def test_copies_of_one_page_do_not_protect_a_menu_elsewhere(spark):
     rows = [(i, f"{menu}\n{prose(rnd)}", "site") for i in range(30)] + [(100 + i, f"{menu}\n{copy}", "site") for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert {r.doc_id: r.text for r in clean(docs).collect()} == {i: t[len(menu) + 1 :] for i, t, _ in rows}
+
+
+def test_pages_made_of_shared_lines_alone_go(spark):
+    rnd = random.Random(11)
+    lines = [prose(rnd, 1) for _ in range(40)]
+    rows = [(i, "\n".join(rnd.sample(lines, 6)), "site") for i in range(300)]
+    copy = "\n".join(prose(rnd, 1) for _ in range(6))
+    rows += [(1000 + i, copy.replace(copy.split()[i % 72], f"edit{i}"), "site") for i in range(90)]  # one page, edited
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in clean(docs).collect()}
+    # By brute force: a line stays only with its first holder, and a page needs a quarter of its words.
+    first = {}
+    for i, text, _ in rows[:300]:
+        for line in text.split("\n"):
+            assert sum(line in t.split("\n") for _, t, _ in rows[:300]) > 10
+            first.setdefault(line, i)
+    want = {i: "\n".join(x for x in t.split("\n") if first[x] == i) for i, t, _ in rows[:300]}
+    want = {i: t for i, t in want.items() if 4 * len(t.split()) >= 72}
+    assert {i: t for i, t in kept.items() if i < 1000} == want
+    assert {i: t for i, t in kept.items() if i >= 1000} == {i: t for i, t, _ in rows[300:]}
