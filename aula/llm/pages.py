@@ -1,9 +1,10 @@
 """Main text of web pages: the page's own structure, and a style tree for every host.
 
 The style tree merges the pages of a host: a node is a path of elements with their classes,
-and holds the contents found there. A node whose content hardly varies over many pages
-says little of any one page, and is taken out of all of them. So is a single text that
-nearly all pages with the node repeat, such as a notice between the paragraphs of a story.
+and holds the contents and the layouts (sequences of elements) found there. A node is as
+important as either varies over its pages. One that hardly varies says little of any one page,
+and is taken out of all of them; a branch goes when all of its nodes do. So does a single text
+that nearly all pages with the node repeat, such as a notice between the paragraphs of a story.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ from pyspark.sql import functions as F
 from aula.llm.batches import pieces
 from aula.llm.storage import stored
 
-#: Nodes on at least MIN_PAGES pages whose content has less than MIN_IMPORTANCE of the
-#: entropy that all-different pages would give are removed, and texts that at least
-#: MAX_SPREAD of the pages with their node repeat.
+#: Nodes on at least MIN_PAGES pages whose contents and layouts both have less than
+#: MIN_IMPORTANCE of the entropy that all-different pages would give are removed, and texts
+#: that at least MAX_SPREAD of the pages with their node repeat.
 MIN_PAGES = 8
 MIN_IMPORTANCE = 0.1
 MAX_SPREAD = 0.9
 
-# Elements that never hold the article's text, and whole names that mark such a branch as
-# a class, id or role.
+# Elements that never hold the article's text, and names that mark such a branch as a class, id
+# or role: by themselves, or as the first or last word of a longer name.
 NOISE_ELEMENTS = set("head nav footer aside form script style noscript template button select textarea iframe svg menu dialog".split())
 NOISE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice alert menu nav navbar "
@@ -43,15 +44,26 @@ _TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+# Names with these words tell how a page is set up, not what the element is.
+STATES = set("has no not is with without open closed enabled disabled active visible hidden".split())
 # Elements whose names say how a page looks, not that it is noise.
 FRAMES = {"html", "body", "main", "article"}
 
 
-def blocks(page: str) -> list[tuple[str, int]]:
+def _noisy(name: str) -> bool:
+    """Whether a class, id or role marks noise: ``ad-slot`` and ``user-comments`` do, ``has-widget`` does not."""
+    if name in NOISE_WORDS:
+        return True
+    parts = [p for p in re.split("[-_]+", name) if p]
+    return len(parts) > 1 and not STATES.intersection(parts) and not NOISE_WORDS.isdisjoint((parts[0], parts[-1]))
+
+
+def blocks(page: str, layouts: dict[int, list[int]] | None = None) -> list[tuple[str, int]]:
     """The text blocks of a page outside noise branches: (text, style node).
 
-    If the page has an article or main element with text, only blocks inside one count. An
-    article in a branch that only its names mark as noise counts if there is no other.
+    If article and main elements hold at least half of the text, only blocks inside one
+    count. An article in a branch that only its names mark as noise, such as a reader's
+    comment, counts if there is no other text. ``layouts`` gets the elements of each node.
     """
     found: list[tuple[str, int, bool, bool]] = []
     # Open elements: name, path hash, noise (1 by name, 2 by element), inside an article, in a branch named as noise.
@@ -102,26 +114,32 @@ def blocks(page: str) -> list[tuple[str, int]]:
             noise, doubt = 0, True
         if name in NOISE_ELEMENTS or (name == "header" and not article):
             noise = 2
-        elif marks & NOISE_WORDS or ("header" in marks and not article):
+        elif any(map(_noisy, marks)) or ("header" in marks and not article):
             noise = noise or 1
         node = path if name in INLINE else xxhash.xxh64_intdigest(f"{path} {name} {names}") >> 1
+        if layouts is not None and not noise and node != path:
+            layouts.setdefault(path, []).append(node)
         stack.append((name, node, noise, article or opens, doubt))
     say(page[at:])
     close()
-    inside = [x for x in found if x[2] and not x[3]] or [x for x in found if x[2]]
-    return [x[:2] for x in inside or found]
+    found = [x for x in found if not x[3]] or found
+    inside = [x for x in found if x[2]]
+    held = lambda some: sum(len(x[0]) for x in some)
+    return [x[:2] for x in (inside if 2 * held(inside) >= held(found) else found)]
 
 
 def described(page: str) -> tuple[list[dict], list[dict]]:
     """The blocks of a page, and its parts in the style tree.
 
-    A part is a node with all its blocks as one content, or one text of a node by itself.
+    A part is a node with all its blocks as one content, a node with its layout (key below
+    zero), or one text of a node by itself (no content).
     """
-    found, whole = [], {}
-    for text, node in blocks(page):
+    found, whole, layouts = [], {}, {}
+    for text, node in blocks(page, layouts):
         found.append({"text": text, "node": node, "key": xxhash.xxh64_intdigest(f"{node} {text}") >> 1})
         whole.setdefault(node, []).append(found[-1]["key"])
     parts = [{"node": n, "key": n, "content": xxhash.xxh64_intdigest(repr(keys)) >> 1} for n, keys in whole.items()]
+    parts += [{"node": n, "key": ~n, "content": xxhash.xxh64_intdigest(repr(layouts[n])) >> 1} for n in whole if n in layouts]
     return found, parts + [{"node": n, "key": k, "content": None} for n, keys in whole.items() for k in set(keys)]
 
 
@@ -154,7 +172,9 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     contents = parts.drop("row").distinct().groupBy("host", "node", "key", "content").agg(F.count("*").cast("double").alias("n"))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    nodes = contents.filter(F.col("content").isNotNull()).groupBy("host", "node").agg(total.alias("seen"), (entropy / F.log(total)).alias("importance"))
+    varied = contents.filter(F.col("content").isNotNull()).groupBy("host", "node", "key").agg(total.alias("seen"), F.try_divide(entropy, F.log(total)).alias("importance"))
+    # A node is on as many pages as its contents; its layout may make it more important.
+    nodes = varied.groupBy("host", "node").agg(F.max("seen").alias("seen"), F.max("importance").alias("importance"))
     nodes = nodes.filter(F.col("seen") >= min_pages)
     texts = contents.filter(F.col("content").isNull() & (F.col("n") >= MAX_SPREAD * min_pages)).join(nodes, ["host", "node"])
     dull = nodes.filter(F.col("importance") < MIN_IMPORTANCE).select("host", F.col("node").alias("key"))

@@ -1,3 +1,7 @@
+import math
+import random
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
 from aula.llm.pages import blocks, main_text
@@ -48,3 +52,60 @@ def test_names_of_a_page_layout_do_not_remove_its_article():
     assert text(f"<div class='page has-widget'>{article}</div>") == "Story"
     assert text(f"<div class=widget>{article}</div>") == "Story"
     assert text(f"<body class=search><main class=widget>{article}</main>") == "Story"
+
+
+def test_a_story_beside_a_teaser_stays():
+    story = "<div id=content><h1>Title</h1><p>" + "The story goes on. " * 20 + "</div>"
+    both = text(f"<article class=teaser><p>Read more</article>{story}")
+    assert both == "Read more\nTitle\n" + ("The story goes on. " * 20).strip()
+    # Readers' comments are articles too on some sites.
+    assert text(f"{story}<div class=comment-list><article>{'First! ' * 99}</article></div>").startswith("Title\nThe story")
+
+
+def test_names_are_matched_by_their_words():
+    for name in ("comment-body", "user-comments", "ad-slot", "ad_slot wide", "cookie-notice"):
+        assert text(f"<div class='{name}'>Noise</div><p>Story") == "Story"
+    for name in ("has-widget", "no-sidebar", "comments-open", "with-ads", "content-sidebar-wrap", "adverse", "shared"):
+        assert text(f"<div class='{name}'><p>Story</div>") == "Story"
+
+
+def slow_text(pages, min_pages=8):
+    """A style tree with plain counters, for pages of one host that all differ."""
+    contents, layouts, texts, seen = defaultdict(Counter), defaultdict(Counter), Counter(), Counter()
+    parsed = {}
+    for page_id, page in pages:
+        children = {}
+        parsed[page_id] = found = blocks(page, children)
+        whole = defaultdict(list)
+        for said, node in found:
+            whole[node].append(said)
+        for node, said in whole.items():
+            seen[node] += 1
+            contents[node][tuple(said)] += 1
+            layouts[node][tuple(children.get(node, ()))] += 1
+            texts.update((node, x) for x in set(said))
+
+    def entropy(counts):
+        n = sum(counts.values())
+        return -sum(c / n * math.log(c / n) for c in counts.values()) / math.log(n)
+
+    def stays(said, node):
+        if seen[node] < min_pages:
+            return True
+        return max(entropy(contents[node]), entropy(layouts[node])) >= 0.1 and texts[node, said] < 0.9 * seen[node]
+
+    return {i: "\n".join(said for said, node in found if stays(said, node)) for i, found in parsed.items()}
+
+
+def test_equals_a_plain_style_tree(spark):
+    rnd = random.Random(7)
+    rows = []
+    for i in range(60):
+        links = "".join(f"<li>Link {k}" for k in range(6))
+        stars = "<b></b>" * 2 + "<hr><div class=star></div>" * rnd.randrange(5)
+        parts = [f"<ul class=links>{links}</ul>", f"<div class=rating>Rated{stars}</div>", "<p class=legal>All rights reserved", f"<div class=tag>{rnd.choice(['News', 'News', 'Sport'])}</div>"]
+        rows.append((i, "<div class=top>Slogan</div>" * (i % 9 > 0) + "".join(rnd.sample(parts, rnd.randrange(1, 5))) + f"<div><p>Story {i}<p>Staff</div>"))
+    pages = spark.createDataFrame([(i, "http://a.example/", h) for i, h in rows], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert got == slow_text(rows)
+    assert all(f"Story {i}" in t and "Link" not in t and "Slogan" not in t for i, t in got.items())
