@@ -1,7 +1,9 @@
-"""Licences named or quoted in documents, recognised sentence by sentence.
+"""Licences under which documents place themselves, recognised sentence by sentence.
 
-Licence texts are known by their sentences; notices by the names after "licensed under",
-"released under" and the like, whatever stands before.
+A text is cut into normalised sentences. Each is mapped to the identifiers of known licence
+sentences, or of the licences that a notice names ("released under ..."), and the sequence of
+identifiers is matched with ordered rules. Case, white space, line breaks and the copyright
+holder's name make no difference.
 
 Only DataFrame operations, and no shuffle: everything happens within a row.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of public licence texts and notices, normalised, by identifier.
+#: Sentences of public licence texts, normalised, by identifier. ``.+?`` stands for a name.
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit_notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
@@ -19,58 +21,32 @@ SENTENCES = {
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd_source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd_names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "apache_grant": "licensed under the apache license version 2 0 the license",
+    "bsd_advert": "all advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd_names": "(?:neither the names? of .+? nor the names of (?:its|their|other|the) contributors|the names? of .+?) may (?:not )?be used to endorse or promote products derived from this software without specific prior written permission",
     "apache_terms": "you may not use this file except in compliance with the license",
-    "gpl_grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl_2_grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "apache_name": "licensed under the apache license version 2 0",
-    "mit_name": "released under the mit license",
-    "mit_named": "licensed under the mit license",
-    "gpl_3_name": "this work is licensed under the gnu general public license version 3",
-    "cc_by_name": "licensed under cc by 4 0",
-    "cc_by_sa_name": "licensed under cc by sa 4 0",
-    "cc_by_nc_name": "licensed under cc by nc 4 0",
-    "cc_by_text": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc_by_sa_text": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "spdx_mit": "spdx license identifier mit",
-    "spdx_apache": "spdx license identifier apache 2 0",
-    "spdx_bsd_2": "spdx license identifier bsd 2 clause",
-    "spdx_bsd_3": "spdx license identifier bsd 3 clause",
-    "spdx_gpl_3": "spdx license identifier gpl 3 0 or later",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "public_domain": "this is free and unencumbered software released into the public domain",
 }
 
 #: Licences by the sentences that must follow each other, in the order they are tried. What
 #: one rule matches is used up, so a longer text comes before one that it contains.
 RULES = [
+    ("BSD-4-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_advert", "bsd_names"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("MIT", ["mit_grant", "mit_notice"]),
     ("ISC", ["isc_grant"]),
-    ("Apache-2.0", ["apache_grant", "apache_terms"]),
-    ("Apache-2.0", ["apache_name"]),
-    ("GPL-3.0-or-later", ["gpl_grant"]),
-    ("GPL-2.0-or-later", ["gpl_2_grant"]),
-    ("GPL-3.0-only", ["gpl_3_name"]),
-    ("MIT", ["mit_name"]),
-    ("MIT", ["mit_named"]),
-    ("CC-BY-4.0", ["cc_by_name"]),
-    ("CC-BY-4.0", ["cc_by_text"]),
-    ("CC-BY-SA-4.0", ["cc_by_sa_name"]),
-    ("CC-BY-SA-4.0", ["cc_by_sa_text"]),
-    ("CC-BY-NC-4.0", ["cc_by_nc_name"]),
-    ("MIT", ["spdx_mit"]),
-    ("Apache-2.0", ["spdx_apache"]),
-    ("BSD-2-Clause", ["spdx_bsd_2"]),
-    ("BSD-3-Clause", ["spdx_bsd_3"]),
-    ("GPL-3.0-or-later", ["spdx_gpl_3"]),
+    ("Apache-2.0", ["Apache-2.0", "apache_terms"]),
+    ("Zlib", ["zlib_grant"]),
+    ("BSL-1.0", ["boost_grant"]),
+    ("Unlicense", ["public_domain"]),
 ]
 
 
-
 def _gnu(name: str, short: str, versions: dict[str, str]) -> list[tuple[str, str]]:
     """Patterns of one GNU licence, with and without the choice of a later version."""
-    named = rf"\b(?:{name} general public licen[sc]e|{short})(?: (?!gnu|or|and)[a-z]+){{0,9}} ?v?"
+    named = rf"\b(?:{name} general public licen[sc]e|{short})(?: (?!gnu\\b|or\\b|and\\b)[a-z]+)* ?v?"
     later = r"(?: of the licen[sc]e)?(?: or| at your option| any| \(at your option\))* (?:later|newer)\b"
     return [
         (f"{short.upper()}-{version}-{end}", f"{named}{digits}(?{sign}{later})")
@@ -104,79 +80,86 @@ NAMES = [
         )
     ),
 ]
+_PLACED = r"(?:licen[sc]ed|released|distributed|redistribute|modify|published|provided|available|covered|shared|dedicated)"
 #: What comes before the names in a notice.
-_LEAD = (
-    r"\b(?:(?:licen[sc]ed|released|distributed|redistribute|modify|published|provided|available|covered|shared|dedicated)\b.{0,80}?\bunder"
-    r"|subject to the|spdx licen[sc]e identifier)\b"
-)
-_PUBLIC = "this is free and unencumbered software released into the public domain"
+_LEAD = rf"\b(?:{_PLACED}\b.*?\bunder|subject to the|spdx licen[sc]e identifier)\b"
+# A notice that denies: "not released under", "no longer available under".
+_DENIED = rf"\b(?:not|never|cannot|t|nor|no longer|neither)\b(?! only)(?: (?!under\b)[a-z0-9]+){{0,4}}? (?:{_PLACED}|under)\b"
+# What is left of a notice, its names taken out, if it has a licence that none of them fits.
+_OTHER = r"\b(?:under|and|or|of)(?: (?:the|a|an|either|of|terms|our|its|any|version))*+(?: (?!under\b|and\b|or\b|see\b|licen[sc]e)[a-z0-9]+){1,8} licen[sc]es?\b|\b(?:[al]?gpl|apache|bsd|mozilla|mpl|creative commons|cc by)\b"
 
 #: A text without any of these words holds no sentence of interest.
-HINTS = r"(?i)licen[sc]e|copyright|redistribut|permission|free software|public domain|\bunder\b.{0,200}(?:\bmit\b|gpl|apache|\bbsd|\bmpl|\bcc0|\bcc.by|creative commons)"
+HINTS = r"(?i)licen[sc]|redistribut|\bpermission\s+(?:is|to)\b|public\s+domain"
+NAME_HINTS = r"(?i)\b(?:mit|expat|apache|[al]?gpl|bsd|isc|mpl|cc0|cc|creative|unlicense|gnu|mozilla)(?:\b|v?\d)"
 # Marks of a comment or list at the start of a line.
 _MARKS = r"(?m)^[ \t]*(?://+|/\*+|\*+/?|#+|;+|--+|%+|<!--)[ \t]*"
-# A line break inside a sentence is followed by a small letter or a word of a licence's name,
-# or stands between capitals.
-_WRAPPED = r"(?<=[^.!?:;\n])[ \t]*\r?\n[ \t]*(?=[a-z(\"])|(?<=[A-Z,])\r?\n(?=[A-Z]{2})|(?<=;)[ \t]*\r?\n[ \t]*(?=either\b)|(?<=[a-zA-Z,])[ \t]*\r?\n[ \t]*(?=(?:Licen[sc]e|GNU|General|Public|Lesser|Affero|Version|Software|Foundation|Free Software)\b)"
-# Sentences end at a mark before white space, but not within "v. 2.0" or "; either version",
-# and at any other line break.
-_BREAK = r"(?<=[.!?])(?<![ (]v\.)\s+|(?<=;)\s+(?!either\b)|[\r\n]+"
+# Sentences end at a mark before white space, but not after the short forms in names and
+# versions, nor within "; either version".
+_BREAK = r"(?i)(?<=[.!?])(?<!\b(?:inc|ltd|co|corp|llc|v|vs|no|dr|mr|st)\.)\s+(?!nor\b)|(?<=;)\s+(?!either\b)"
+_OF_INTEREST = r"licen[sc]|\bunder\b|redistribut|permission|public domain|advertising|endorse|substantial"
 
 
 def sentences(text: Column) -> Column:
     """Normalised sentences: small letters and digits, other characters as single spaces."""
-    parts = F.split(F.regexp_replace(F.regexp_replace(text, _MARKS, ""), _WRAPPED, " "), _BREAK)
+    parts = F.split(F.regexp_replace(text, _MARKS, ""), _BREAK)
     return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
 
 
 def identify(sentence: Column) -> Column:
-    """Identifiers of a sentence: a known one, or the licences that a notice names.
+    """Identifiers in a sentence, in order: known licence sentences, and licences that a notice names.
 
-    "unknown" if the sentence merely speaks of a licence; none for other sentences.
+    "unknown" stands for terms that no name fits; a mere mention has none.
     """
-    known = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (text, name)])
-    exact = F.try_element_at(known, sentence)
-    named = F.array_compact(F.array(*[F.when(sentence.rlike(f"{_LEAD}.{{0,200}}?{pattern}"), F.lit(name)) for name, pattern in NAMES]))
-    speaks = sentence.rlike("\\blicen[sc]ed? (under|identifier)\\b") | sentence.rlike(f"{_LEAD}.{{0,200}}?\\blicen[sc]e\\b")
-    return (
-        F.when(exact.isNotNull(), F.array(exact))
-        .when(sentence.startswith(_PUBLIC), F.array(F.lit("Unlicense")))
-        .when(~sentence.rlike(_LEAD), F.when(speaks, F.array(F.lit("unknown"))).otherwise(F.array().cast("array<string>")))
-        .when(F.size(named) > 0, named)
-        .when(speaks, F.array(F.lit("unknown")))
-        .otherwise(F.array().cast("array<string>"))
-    )
+    place = lambda text, pattern, name: F.struct(F.regexp_instr(text, F.lit(pattern)).alias("at"), F.lit(name).alias("name"))
+    in_order = lambda found: F.transform(F.sort_array(F.filter(F.array(*found), lambda x: x["at"] > 0)), lambda x: x["name"])
+    none = F.array().cast("array<string>")
+    known = in_order([place(sentence, rf"\b(?:{text})\b", name) for name, text in SENTENCES.items()])
+    notice = F.regexp_extract(sentence, f"({_LEAD}.*)", 1)
+    names = in_order([place(notice, pattern, name) for name, pattern in NAMES])
+    rest = F.regexp_replace(notice, "|".join(f"(?:{pattern})" for _, pattern in NAMES), "|")
+    speaks = notice.rlike(rf"^licen[sc]ed\b|identifier|licen[sc]e")
+    other = F.when(F.size(names) > 0, rest.rlike(_OTHER)).otherwise(speaks)
+    named = F.concat(names, F.when(other, F.array(F.lit("unknown"))).otherwise(none))
+    return F.when(F.size(known) > 0, known).when((notice == "") | sentence.rlike(_DENIED), none).otherwise(named)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """Licences of every row of ``docs`` (doc_id, text).
 
-    Returns doc_id, licences (distinct, in rule order), sentence_ids (identifiers in text
-    order) and unknown (licence sentences that no rule uses). Texts without a licence, empty
-    and null texts get empty arrays and 0. Repeated rows stay repeated.
+    Returns doc_id, licences (distinct, in order of first appearance), unknown (whether the
+    text grants use under terms that fit no licence listed, or only part of one) and
+    sentence_ids (identifiers in text order). Texts without a licence, empty and null texts
+    get empty arrays and false. Repeated rows stay repeated.
     """
-    spot = F.when(F.col("text").rlike(HINTS), sentences(F.col("text"))).otherwise(F.array().cast("array<string>"))
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("," + ",,".join(ids) + ",").alias("ids")) for name, ids in [*RULES, *((name, [name]) for name, _ in NAMES)]])
-    start = F.struct(F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(",")).alias("rest"), F.array().cast("array<string>").alias("names"))
+    text = F.col("text")
+    hinted = text.rlike(HINTS) | (text.rlike(r"(?i)\bunder\b") & text.rlike(NAME_HINTS))
+    said = F.when(hinted, F.filter(sentences(text), lambda s: s.rlike(_OF_INTEREST)))
+    rules = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.lit(ids).alias("ids"), F.lit("|" * len(ids)).alias("used"))
+        for name, ids in [(n, "," + ",,".join(i) + ",") for n, i in [*RULES, *((n, [n]) for n, _ in NAMES)]]
+    ])
+    start = F.struct(
+        F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(",")).alias("rest"), F.array().cast("array<struct<at:int,name:string>>").alias("found")
+    )
     matched = F.aggregate(
         rules,
         start,
         lambda state, rule: F.when(
             F.contains(state["rest"], rule["ids"]),
             F.struct(
-                F.replace(state["rest"], rule["ids"], F.lit("|")).alias("rest"),
-                F.array_union(state["names"], F.array(rule["name"])).alias("names"),
+                F.replace(state["rest"], rule["ids"], rule["used"]).alias("rest"),
+                F.array_append(state["found"], F.struct(F.instr(state["rest"], rule["ids"]).alias("at"), rule["name"].alias("name"))).alias("found"),
             ),
         ).otherwise(state),
     )
     return (
-        docs.select("doc_id", F.coalesce(spot, F.array().cast("array<string>")).alias("said"))
+        docs.select("doc_id", F.coalesce(said, F.array().cast("array<string>")).alias("said"))
         .select("doc_id", F.flatten(F.transform("said", identify)).alias("sentence_ids"))
         .select("doc_id", matched.alias("matched"), "sentence_ids")
         .select(
             "doc_id",
-            F.col("matched.names").alias("licences"),
+            F.array_distinct(F.transform(F.sort_array("matched.found"), lambda x: x["name"])).alias("licences"),
+            F.col("matched.rest").rlike("[a-z]").alias("unknown"),
             "sentence_ids",
-            F.size(F.filter(F.split("matched.rest", "[,|]+"), lambda x: x != "")).cast("long").alias("unknown"),
         )
     )

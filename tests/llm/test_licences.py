@@ -20,18 +20,18 @@ NAMES = "* Neither the name of the copyright holder nor the names of its contrib
 
 def test_texts_and_notices(spark):
     cases = [
-        (MIT, ["MIT"], 0),
-        (BSD, ["BSD-2-Clause"], 0),
-        (BSD + NAMES, ["BSD-3-Clause"], 0),
-        (BSD + NAMES + "x\n" + BSD + "Released under the MIT License.", ["BSD-3-Clause", "BSD-2-Clause", "MIT"], 0),
-        ("no mark before it\nReleased under the MIT License.\nmore text", ["MIT"], 0),
-        ("Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"], 0),
-        (NAMES + BSD, ["BSD-2-Clause"], 1),
-        ("Licensed under the terms of our own shop.", [], 1),
-        ("He lost his driving license.", [], 0),
-        ("words " * 50_000 + "\n// SPDX-License-Identifier: MIT\n", ["MIT"], 0),
-        ("", [], 0),
-        (None, [], 0),
+        (MIT, ["MIT"], False),
+        (BSD, ["BSD-2-Clause"], False),
+        (BSD + NAMES, ["BSD-3-Clause"], False),
+        (BSD + NAMES + "x\n" + BSD + "Released under the MIT License.", ["BSD-3-Clause", "BSD-2-Clause", "MIT"], False),
+        ("no mark before it\nReleased under the MIT License.\nmore text", ["MIT"], False),
+        ("Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"], False),
+        (NAMES + BSD, ["BSD-2-Clause"], True),
+        ("Licensed under the terms of our own shop.", [], True),
+        ("He lost his driving license.", [], False),
+        ("words " * 50_000 + "\n// SPDX-License-Identifier: MIT\n", ["MIT"], False),
+        ("", [], False),
+        (None, [], False),
     ]
     docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)] + [(0, MIT), (None, None)], "doc_id long, text string")
     got = find_licences(docs.withColumns({"said": F.lit(1), "licences": F.lit(2)})).collect()
@@ -43,7 +43,7 @@ def test_texts_and_notices(spark):
 
 
 def test_rules_name_known_sentences():
-    assert {name for _, ids in RULES for name in ids} == set(SENTENCES)
+    assert {name for _, ids in RULES for name in ids} == {*SENTENCES, "Apache-2.0"}
 
 
 def test_ordinary_notices_and_comment_headers(spark):
@@ -51,7 +51,7 @@ def test_ordinary_notices_and_comment_headers(spark):
     cases = {
         "This software is released under the MIT License.": ["MIT"],
         "This project is licensed under the MIT License - see the LICENSE file.": ["MIT"],
-        "Licensed under either of Apache License, Version 2.0 or MIT license.": ["MIT", "Apache-2.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license.": ["Apache-2.0", "MIT"],
         "The code is distributed under the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
         "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy was lost, write to us.": ["MPL-2.0"],
         "Our data is available under CC0.": ["CC0-1.0"],
@@ -69,4 +69,29 @@ def test_ordinary_notices_and_comment_headers(spark):
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     got = {list(cases)[r.doc_id]: (r.licences, r.unknown) for r in find_licences(docs).collect()}
-    assert [(text, got[text]) for text, names in cases.items() if got[text] != (names, 0)] == []
+    assert [(text, got[text]) for text, names in cases.items() if got[text] != (names, False)] == []
+
+
+def test_statements_denials_and_terms_without_a_name(spark):
+    many = ", ".join(f"the Package {i} of some length" for i in range(60))
+    google = NAMES.replace("the copyright holder", "Google Inc.")
+    cases = [
+        (BSD + google, ["BSD-3-Clause"], False),
+        ((BSD + google).upper().replace(" ", "\n"), ["BSD-3-Clause"], False),
+        (MIT.replace("\n", "  "), ["MIT"], False),
+        ("distributed under the\nGPLv3.", ["GPL-3.0-only"], False),
+        ("This is not released under the MIT License.", [], False),
+        ("It isn't available under GPL 3, but see below. Released under CC0.", ["CC0-1.0"], False),
+        ("We compared the MIT License with the Apache License 2.0.", [], False),
+        (f"Licensed under the following terms: for {many}. Licensed under {many} and the MIT License.", ["MIT"], None),
+        ("Released under the GNU General Public License.", [], True),
+        ("Released under the Apache License.", [], True),
+        ("Licensed under the MIT License or the Acme Public License.", ["MIT"], True),
+        ("Copyright 2020 Some One. All rights reserved.", [], False),
+        ("Distributed under GPL version 2 or later and the MIT license.", ["GPL-2.0-or-later", "MIT"], False),
+        (BSD[:200], [], True),
+    ]
+    docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: (r.licences, r.unknown) for r in find_licences(docs).collect()}
+    wrong = [(text[:90], got[i]) for i, (text, names, other) in enumerate(cases) if got[i][0] != names or other not in (None, got[i][1])]
+    assert wrong == []
