@@ -86,7 +86,7 @@ _LEAD = rf"\b(?:{_PLACED}\b.*?\bunder|subject to the|spdx licen[sc]e identifier)
 # A notice that denies: "not released under", "no longer available under".
 _DENIED = rf"\b(?:not|never|cannot|t|nor|no longer|neither)\b(?! only)(?: (?!under\b)[a-z0-9]+){{0,4}}? (?:{_PLACED}|under)\b"
 # What is left of a notice, its names taken out, if it has a licence that none of them fits.
-_OTHER = r"\b(?:under|and|or|of)(?: (?:the|a|an|either|of|terms|our|its|any|version))*+(?: (?!under\b|and\b|or\b|see\b|licen[sc]e)[a-z0-9]+){1,8} licen[sc]es?\b|\b(?:[al]?gpl|apache|bsd|mozilla|mpl|creative commons|cc by)\b"
+_OTHER = r"\b(?:under|and|or|of)(?: (?:the|a|an|either|of|terms|our|its|any|version)\b)*+(?: (?!under\b|and\b|or\b|see\b|licen[sc]e)[a-z0-9]+){1,8} licen[sc]es?\b|\b(?:[al]?gpl|apache|bsd|mozilla|mpl|creative commons|cc by)\b"
 
 #: A text without any of these words holds no sentence of interest.
 HINTS = r"(?i)licen[sc]|redistribut|\bpermission\s+(?:is|to)\b|public\s+domain"
