@@ -11,12 +11,13 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aula.llm.batches import pieces
+from aula.llm.batches import PIECE_BYTES, pieces
 from aula.llm.storage import stored
 
 #: Equal payloads of at least this many bytes are stored once.
@@ -24,7 +25,9 @@ MIN_REVISIT_BYTES = 100
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
 _END = b"\r\n\r\n"
-_MARK = b"WARC/1.1\r\n"
+_VERSION = b"WARC/1.1"
+#: What opens a record of version 1.0 or 1.1.
+_MARK = b"WARC/1."
 #: Headers that describe a page beyond the standard's own.
 PAGE_ID, REFERS_TO, PAYLOAD_BYTES = "Page-ID", "Refers-To-Page-ID", "Payload-Length"
 RECORD = "record_id string, record_type string, page_id long, refers_to long, payload_digest string, payload_bytes long, origin string, segment int, total_bytes long, block binary, whole boolean"
@@ -57,7 +60,7 @@ def dechunked(body: bytes) -> bytes | None:
 
 def _record(fields: dict, block: bytes) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return b"\r\n".join([_MARK[:-2], *(re.sub(r"[\r\n]+", " ", x).encode() for x in lines), b"Content-Length: %d" % len(block), b"", block])
+    return b"\r\n".join([_VERSION, *(re.sub(r"[\r\n]+", " ", x).encode() for x in lines), b"Content-Length: %d" % len(block), b"", block])
 
 
 def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
@@ -114,23 +117,63 @@ def _page_records(row: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives in ``path``, one row each, segments apart (see RECORD).
 
-    Files are split at the line that opens a record. No part of that mark repeats its own
+    Files are cut at the mark that opens a record. No part of that mark repeats its own
     start; for marks that do, as with leading line breaks, the line reader can miss one
-    that lies across two of its buffers.
-    ``whole`` says whether a block is as long as its header promises. It is false for a cut
-    record, and for one of another writer whose block holds the mark between records.
+    that lies across two of its buffers. A record of another writer may hold the mark itself:
+    it is put together again by its length, unless it lies across two parts of a file that is
+    not compressed. ``whole`` says whether a block is as long as its header promises.
     """
     lines = spark.read.option("lineSep", _MARK.decode()).text(path).select(F.col("value").cast("binary").alias("record"))
 
     def parsed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}[t]) for n, t in (x.split() for x in RECORD.split(","))])
-        for batch in pieces(source, "record"):
-            rows = [_parsed(x.as_py()) for x in batch.column("record") if x.as_py().strip()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        rows, held = [], 0
+        for row in _by_length(x.as_py() for batch in pieces(source, "record") for x in batch.column("record")):
+            rows.append(row)
+            held += len(row["block"])
+            if held >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     return lines.mapInArrow(parsed, RECORD)
 
 
+def _extent(cut: bytes) -> int:
+    """Where the record that ``cut`` opens ends by its header; 0 without one."""
+    end = cut.find(_END)
+    size = re.search(rb"(?im)^content-length:\s*(\d+)", cut[:end]) if end >= 0 else None
+    return end + len(_END) + int(size[1]) if size else 0
+
+
+def _by_length(cuts: Iterator[bytes]) -> Iterator[dict]:
+    """Records from what stands between marks, in file order.
+
+    What follows a record that is too short belongs to it if it then has just its length;
+    otherwise the record was cut off, and the others stand for themselves.
+    """
+    waiting: list[bytes] = []
+    held = 0  # bytes waiting, with the marks between them
+    for cut in chain(cuts, [None]):
+        if cut is not None and (waiting or cut.strip()):
+            waiting.append(cut)
+            held += len(cut) + len(_MARK)
+        while waiting:
+            extent, count = _extent(waiting[0]), 1
+            if extent > held - len(_MARK) and cut is not None:
+                break
+            if extent > len(waiting[0]):
+                ends = accumulate(len(x) + len(_MARK) for x in waiting)
+                enough = next((n for n, end in enumerate(ends, 1) if end - len(_MARK) >= extent), 0)
+                if enough and not _MARK.join(waiting[:enough])[extent:].strip():
+                    count = enough
+            record = _MARK.join(waiting[:count])
+            held -= len(record) + len(_MARK)
+            del waiting[:count]
+            if record.strip():
+                yield _parsed(record)
+
+
 def _parsed(record: bytes) -> dict:
     head, _, rest = record.partition(_END)
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
@@ -156,7 +199,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     Returns page_id, record_type, refers_to, payload_digest and payload_bytes as the headers
     give them, payload (null for revisits) and intact: all segments are there, their total
-    length is right, the framing ends properly and the payload has the digest given.
+    length is right, the framing ends properly and the payload has the digest given, if that
+    is a SHA-256. Records of other writers have no page_id.
     Segments are grouped by the record that they continue, so a group is one record.
     """
     records = read_records(spark, path)
@@ -183,7 +227,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns[:5], pa.array([p for p, _ in read], pa.binary()), pa.array([w for _, w in read], pa.bool_())], [*own, "payload", "whole"])
 
     types = "page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary, whole boolean"
-    same = F.col("payload").isNull() | F.sha2("payload", 256).eqNullSafe(F.col("payload_digest"))
+    unchecked = F.col("payload_digest").isNull() | F.col("payload_digest").contains(":")
+    same = F.col("payload").isNull() | unchecked | F.sha2("payload", 256).eqNullSafe(F.col("payload_digest"))
     return single.union(joined).mapInArrow(bodies, types).select(*own, "payload", (F.col("whole") & same).alias("intact"))
 
 

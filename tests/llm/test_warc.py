@@ -57,3 +57,20 @@ def test_empty_table(spark):
     path = scratch_dir(spark, "archive")
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert read_pages(spark, path).count() == 0
+
+
+def test_archives_of_other_writers_are_read_by_length(spark):
+    # Made-up records of both versions; some bodies hold the marks of other records, and one record is cut off.
+    bodies = [b"plain %d" % i for i in range(20)] + [b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 300, b"see WARC/1.1", b""]
+    records = []
+    for i, body in enumerate(bodies):
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\n" + body
+        size = len(block) + (9999 if i == 5 else 0)
+        head = f"WARC/1.{i % 2}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{i}>\r\nWARC-Payload-Digest: sha1:ABC\r\nContent-Length: {size}\r\n\r\n"
+        records.append(head.encode() + block + b"\r\n\r\n")
+    path = scratch_dir(spark, "archive")
+    spark.createDataFrame([(b"".join(records).decode(),)], "value string").write.option("compression", "gzip").text(path)
+    got = {r.record_id: r.whole for r in read_records(spark, path).collect()}
+    assert got == {f"<urn:{i}>": i != 5 for i in range(len(bodies))}
+    read = sorted(bytes(r.payload) for r in read_pages(spark, path).filter("intact").collect())
+    assert read == sorted(body for i, body in enumerate(bodies) if i != 5)
