@@ -59,9 +59,38 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/aula-{kind}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders of the intermediate tables that this process has written.
+_written: list[str] = []
+
+
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back: computed once, however often
-    it is used, and with a measured size that the planner can rely on."""
+    it is used, and with a measured size that the planner can rely on. Lineage ends here, so a
+    lost executor costs a reread instead of a recomputation."""
     path = new_run_dir(df.sparkSession, kind)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_stored(spark: SparkSession) -> int:
+    """Remove the intermediate tables that this process has written; returns their number.
+
+    For the end of a job whose results are written: frames that it returned may still read them.
+    """
+    count = len(_written)
+    while _written:
+        remove_own(spark, _written.pop())
+    return count
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling step has written itself, in this run."""
+    fs, hpath = file_system(spark, path)
+    fs.delete(hpath, True)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from aula.operators.ids import assign_sparse_ids, carry_ids
 from aula.schemas import QUARANTINE, SPECS, WAREHOUSE_TABLES, TableSpec
+from aula.session import file_system, remove_own
 
 QUARANTINE_TABLE = "quarantine"
 #: Folder of the fact rows that replace stored years, written before these are touched.
@@ -35,22 +36,11 @@ STREAMED_IDS = 1 << 62
 CLUSTERED_BY = ("codice_scuola", "codice_istituto_attualizzato", "codice_istituto", "provincia")
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling step has written itself, in this run."""
-    fs, hpath = _file_system(spark, path)
-    fs.delete(hpath, True)
-
-
 def _years(df: DataFrame) -> list[int | None]:
     """The distinct years of a one-column frame of stored years, one per partition folder."""
     return [row[0] for row in df.distinct().collect()]

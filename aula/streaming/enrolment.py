@@ -24,7 +24,8 @@ from aula.plans.load import add_schools, insert_dimension
 from aula.plans.registry import ACTIVE, repair_registry
 from aula.plans.star import classify_enrolment, dim_tempo_rows, fact_alunni_rows
 from aula.schemas import DIM_TEMPO, FACT_ALUNNI, ISCRIZIONI_COLUMNS, ISCRIZIONI_SCHEMA
-from aula.sources.warehouse import Warehouse, path_exists, remove_own
+from aula.session import remove_own
+from aula.sources.warehouse import Warehouse, path_exists
 
 
 def enrolment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
