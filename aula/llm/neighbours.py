@@ -22,8 +22,9 @@ SAMPLE_ROWS = 8192
 ROWS_PER_PART, MOST_PARTS = 256, 32
 #: Share of the sample's true neighbours that the parts visited must hold.
 ROUTED_RECALL = 0.95
-#: Vectors and queries that one task compares at a time.
-BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
+#: Vectors and queries that one task compares at a time. A vector is copied only where its part
+#: has more queries than that.
+BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 50_000
 
 
 def _nearest(x: np.ndarray, k: int) -> np.ndarray:

@@ -1,34 +1,8 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""Intermediate tables and archives in the folder that driver and executors share."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from aula.session import new_run_dir as scratch_dir
+from aula.session import stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one table or archive under ``spark.checkpoint.dir``.
-
-    Only a single-process session may leave the setting out; it then gets a temporary
-    folder. On a cluster a missing setting is an error, since a folder on one machine's
-    disk is invisible to the others.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="aula-llm-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back: lineage ends here, and a lost
-    executor costs a reread instead of a recomputation."""
-    spark = df.sparkSession
-    path = scratch_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["scratch_dir", "stored"]
