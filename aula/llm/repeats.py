@@ -29,6 +29,9 @@ _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 _CODE = np.uint64((1 << 48) - 1)
 #: Share of the documents whose suffixes place the splitters; they affect balance only.
 SAMPLE = 0.02
+#: Suffixes in a range, about. Every piece of input sends a row to each range that it has
+#: suffixes for, so ranges follow the size of the texts, not the number of partitions.
+RANGE_SUFFIXES = 100_000
 
 
 def _words(data: bytes | np.ndarray) -> np.ndarray:
@@ -207,16 +210,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text in map(data, batch.column("text")):
                 yield pa.RecordBatch.from_arrays([pa.array(_leads(text, anchors(text)[0]))], ["lead"])
 
-    count = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    quantiles = [i / count for i in range(1, count)]
+    most = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = [i / most for i in range(1, most)]
     sample = base.select("text").sample(SAMPLE, seed=5).mapInArrow(leads, "lead long")
-    splitters = np.array(sample.agg(F.percentile_approx("lead", quantiles, 10 * count)).first()[0] or [], np.int64)
+    places, seen = sample.agg(F.percentile_approx("lead", quantiles, 10 * most), F.count("lead")).first()
+    count = min(most, 1 + int(seen / SAMPLE / RANGE_SUFFIXES))
+    splitters = np.array([places[i * most // count - 1] for i in range(1, count)] if places else [], np.int64)
 
     def dealt(ranges: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
         """A row for each range, with its share of the columns as bytes."""
         order = np.argsort(ranges, kind="stable")
-        edges = np.append(np.flatnonzero(np.diff(ranges[order], prepend=-1)), len(order))
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
+        edges = np.flatnonzero(np.diff(ranges[order])) + 1
+        for a, b in zip([0, *edges], [*edges, len(order)], strict=True) if len(order) else ():
             yield {"range": int(ranges[order[a]]), **{n: _shipped(n, c[order[a:b]]) for n, c in columns.items()}}
 
     def settled(keys: np.ndarray) -> int:
