@@ -110,6 +110,21 @@ def _spans(buffer: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, width: in
     return rows
 
 
+def _later_windows(texts: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows, of WINDOW bytes from each offset, equal one of a smaller id.
+
+    Compared some at a time, dealt by their first bytes, which equal windows share.
+    """
+    hit = np.empty(len(offsets), bool)
+    parts = 1 + len(offsets) // _STEP
+    part = ((_words(texts)[offsets] * _MIX[0] >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    for n in range(parts):
+        at = np.flatnonzero(part == n)
+        if len(at):
+            hit[at] = _later(_spans(texts, offsets[at], np.full(len(at), WINDOW), 56), ids[at])
+    return hit
+
+
 def repeated_spans(texts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of suffixes with the text around their anchor: which starts repeat a smaller id's.
 
@@ -122,7 +137,7 @@ def repeated_spans(texts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> tup
     counts = sizes[rest] - WINDOW + 1
     owner = np.repeat(rest, counts)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hit = _later(_spans(texts, offsets[owner] + start, np.full(len(owner), WINDOW), 56), ids[owner]) if len(owner) else np.empty(0, bool)
+    hit = _later_windows(texts, offsets[owner] + start, ids[owner])
     owner, start = owner[hit], start[hit]
     edge = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)))) if len(owner) else np.empty(0, np.int64)
     ends = np.append(edge[1:], len(owner)) - 1 if len(edge) else edge

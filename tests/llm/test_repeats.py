@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from aula.llm import repeats
 from aula.llm.repeats import _beyond_two, _copied, remove_repeats
 
 
@@ -60,3 +61,14 @@ def test_only_first_copies_are_compared():
     codes = np.array([7, 7, 8, 7, 8, 7], np.uint64)
     assert _beyond_two(codes).tolist() == [False, False, False, True, False, True]
     assert _copied([b"a", b"a", b"b", b"a"], np.array([3, 2, 5, 2])).tolist() == [True, False, False, False]
+
+
+def test_windows_compared_in_parts(monkeypatch):
+    rng = np.random.default_rng(14)
+    rows = np.tile(rng.integers(97, 100, (40, 80), dtype=np.uint8), (3, 1))
+    rows[40:80, 60], rows[80:, 55] = 65, 66
+    sizes, ids = rng.integers(50, 81, len(rows)), rng.permutation(len(rows))
+    texts = np.concatenate([row[:size] for row, size in zip(rows, sizes, strict=True)])
+    whole = [part.tolist() for part in repeats.repeated_spans(texts, sizes, ids)]
+    monkeypatch.setattr(repeats, "_STEP", 100)
+    assert [part.tolist() for part in repeats.repeated_spans(texts, sizes, ids)] == whole
