@@ -13,6 +13,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aula.llm.batches import limit_batches
 from aula.llm.bpe import encode
 from aula.llm.mixing import take_mix
 from aula.llm.quality import clean
@@ -27,10 +28,11 @@ DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def _keeps_columns(stage: Stage) -> Stage:
-    """Keep further columns of any name out of the way of the stage's own."""
+    """Keep further columns of any name out of the way of the stage's own, and batches small."""
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        limit_batches(spark)
         own, further = [c for c in docs.columns if c in DOCUMENT], [c for c in docs.columns if c not in DOCUMENT]
         if not further:
             return stage(spark, docs, sf_dir)
