@@ -41,9 +41,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _years(df: DataFrame) -> list[int | None]:
-    """The distinct years of a one-column frame of stored years, one per partition folder."""
-    return [row[0] for row in df.distinct().collect()]
+def _years(stored: DataFrame, delivered: DataFrame | None = None) -> list[int | None]:
+    """The distinct years of a one-column frame of stored years, one per partition folder;
+    with ``delivered``, those that this frame of years holds too.
+
+    Each side is reduced to its few years by itself, so no task gathers the rows of a year.
+    """
+    years = [row[0] for row in stored.distinct().collect()]
+    if delivered is None or not years:
+        return years
+    year = F.col(delivered.columns[0])
+    there = year.isin([y for y in years if y is not None])
+    again = delivered.filter(there | year.isNull() if None in years else there)
+    return [row[0] for row in again.distinct().collect()]
 
 
 @dataclass
@@ -127,18 +137,21 @@ class Warehouse:
         out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(spec.name))
         return WriteResult(spec.name, int(obs.get["rows"]))
 
-    def _replace_years(self, df: DataFrame, path: str, column: str, again: list[int | None]) -> int:
+    def _replace_years(
+        self, df: DataFrame, path: str, column: str, again: list[int | None], ids: tuple[str, int] | None = None
+    ) -> int:
         """Write ``df`` so that each year it holds replaces that year's earlier rows. Of the
         stored years ``again``, those that it does not hold end without rows; others are kept.
 
         The rows are rebalanced by year, which makes the number of files follow the size
-        of the data.
+        of the data. With ``ids``, a column name and a first id, they are numbered after that,
+        so the ids are not shuffled.
         """
         obs = Observation()
         held = [F.count_if(F.col(column).eqNullSafe(F.lit(year))).alias(f"year_{i}") for i, year in enumerate(again)]
+        placed = df.hint("rebalance", F.col(column)).sortWithinPartitions(column, *[c for c in CLUSTERED_BY if c in df.columns])
         (
-            df.hint("rebalance", F.col(column))
-            .sortWithinPartitions(column, *[c for c in CLUSTERED_BY if c in df.columns])
+            (assign_sparse_ids(placed, *ids) if ids else placed)
             .observe(obs, F.count(F.lit(1)).alias("rows"), *held)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -163,10 +176,10 @@ class Warehouse:
         fields = [f for f in spec.struct.fields if f.name != spec.id_column]
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
         stored = self.table(spec.name)
-        again = _years(stored.select(F.col(year).cast("bigint")).intersect(delivered))
+        again = _years(stored.select(F.col(year).cast("bigint")), delivered)
         if not again:
-            with_ids = assign_sparse_ids(rows, spec.id_column, self.next_id(spec))
-            return WriteResult(spec.name, self._replace_years(with_ids, self.path(spec.name), year, []))
+            ids = (spec.id_column, self.next_id(spec))
+            return WriteResult(spec.name, self._replace_years(rows, self.path(spec.name), year, [], ids))
         in_year = F.col(year).isin([y for y in again if y is not None])
         old = stored.filter(in_year | F.col(year).isNull() if None in again else in_year)
         aside = f"{self.path(REPLACEMENTS)}/{spec.name}/{uuid.uuid4().hex}"
@@ -219,7 +232,7 @@ class Warehouse:
         again = []
         if path_exists(self.spark, folder):
             stored = self.quarantine().filter(F.col("tabella") == table).select("anno")
-            again = _years(stored.intersect(delivered) if delivered is not None else stored)
+            again = _years(stored, delivered)
         return WriteResult(table, self._replace_years(rows, folder, "anno", again))
 
     def add_quarantine(self, rejected: DataFrame, table: str, year: str | None = None, known: bool = True) -> None:

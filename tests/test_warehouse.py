@@ -2,13 +2,14 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from aula.operators.ids import carry_ids
 from aula.plans import load
 from aula.plans.load import load_warehouse
 from aula.plans.quarantine import LOAD_AUDIT_SQL
 from aula.sources.extracts import Extracts
-from aula.sources.warehouse import Warehouse
+from aula.sources.warehouse import Warehouse, _years
 from tests.builders import cost_items, enrolment, projects, registry, staff
 from tests.oracle import assert_same
 
@@ -236,3 +237,16 @@ def test_a_stop_while_a_year_is_replaced_loses_neither_rows_nor_ids(spark, scrat
         after = {tuple(r)[1:]: r.id_alunni for r in wh.table("fact_alunni").collect()}
         assert sorted(k[-1] for k in after) == [11, 11, 12, 12, 13, 14]
         assert all(after[k] == i for k, i in ids.items() if k in after)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_years_are_compared_without_gathering_a_years_rows(spark, monkeypatch):
+    compared = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: compared.append(df) or collect(df))
+    years = spark.range(1000).selectExpr("IF(id = 0, NULL, 202223 + 101 * (id % 2)) AS y")
+    assert set(_years(years, years.filter("y IS NULL OR y = 202324"))) == {None, 202324}
+    assert compared and not any("Join" in _plan(df) for df in compared)
