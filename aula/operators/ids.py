@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aula.session import stored
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 _SLICES = 64
 
@@ -44,26 +46,30 @@ def assign_dense_ids(df: DataFrame, name: str, start: Column | int = 1) -> DataF
     )
 
 
-def carry_ids(stored: DataFrame, rows: DataFrame, name: str, start: Column | int = 1) -> DataFrame:
+def carry_ids(held: DataFrame, rows: DataFrame, name: str, start: Column | int = 1) -> DataFrame:
     """``rows`` with ids: a row equal in every column (NULL equal to NULL) to one of
-    ``stored`` takes over its id, repeats one to one; all others get new ids from ``start``.
+    ``held`` takes over its id, repeats one to one; all others get new ids from ``start``.
 
     Repeats are counted, not listed, so a row repeated very often is one row in the
-    shuffle. Where fewer copies arrive than are stored, those with the smallest ids within
-    each of 64 slices of the ids stay, so no task orders all copies of a row.
+    shuffle. Only rows whose number of copies changed are written aside: all other held rows
+    stay as they are, without meeting ``rows`` again. Where fewer copies arrive than are held,
+    those with the smallest ids within each of 64 slices of the ids stay, so no task orders
+    all copies of a row.
     """
     row = F.struct(*rows.columns).alias("_row")
-    old = stored.select(F.col(name).alias("_id"), F.pmod(F.col(name), F.lit(_SLICES)).alias("_slice"), row)
+    old = held.select(F.col(name).alias("_id"), row)
     counts = (
         rows.select(row, F.lit(1).alias("_new"), F.lit(0).alias("_old"))
         .unionAll(old.select("_row", F.lit(0), F.lit(1)))
         .groupBy("_row")
         .agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
     )
-    met = old.join(counts.filter("_new > 0 AND _old > 0"), "_row")
-    all_stay = met.filter("_old <= _new").select("_id", "_row")
+    changed = stored(counts.filter("_new <> _old"), "changed-rows")
+    fewer_copies = changed.filter("_old > _new")
+    all_stay = old.join(fewer_copies, "_row", "left_anti").select("_id", "_row")
 
-    fewer = met.filter("_old > _new")
+    fewer = old.join(fewer_copies.filter("_new > 0").select("_row", "_new"), "_row")
+    fewer = fewer.withColumn("_slice", F.pmod("_id", F.lit(_SLICES)))
     earlier = Window.partitionBy("_row").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     quota = (
         fewer.groupBy("_row", "_slice", "_new").agg(F.count(F.lit(1)).alias("_n"))
@@ -78,7 +84,7 @@ def carry_ids(stored: DataFrame, rows: DataFrame, name: str, start: Column | int
     )
 
     # One row per further copy, in blocks that keep the generated arrays short.
-    further = counts.filter("_new > _old").select("_row", (F.col("_new") - F.col("_old")).alias("_n"))
+    further = changed.filter("_new > _old").select("_row", (F.col("_new") - F.col("_old")).alias("_n"))
     blocks = further.select("_row", "_n", F.explode(F.expr("sequence(0, (_n - 1) div 10000)")).alias("_b"))
     copies = blocks.select("_row", F.explode(F.expr("sequence(1, least(10000, _n - _b * 10000))")).alias("_c"))
     added = assign_sparse_ids(copies.select("_row"), "_id", start)

@@ -59,10 +59,17 @@ def _add_missing(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     stored ones; returns the rows added.
 
     They are written first and numbered as read back, so they stay fixed while they are
-    counted and while the table they were compared with grows.
+    counted and while the table they were compared with grows. A table that holds rows is
+    compared by key alone: few keys are new then, and whole rows are not shuffled to find them.
     """
-    new_rows = stored(insert_if_absent(wh.table(spec.name), rows, spec.keys), f"new-{spec.name}")
-    wh.append(assign_dense_ids(new_rows, spec.id_column, wh.next_id(spec)), spec)
+    table, start = wh.table(spec.name), wh.next_id(spec)
+    if start > 1:
+        new_keys = stored(insert_if_absent(table, rows.select(*spec.keys), spec.keys), f"new-keys-{spec.name}")
+        rows = rows.join(new_keys, list(spec.keys), "left_semi")
+    else:
+        rows = insert_if_absent(table, rows, spec.keys)
+    new_rows = stored(rows, f"new-{spec.name}")
+    wh.append(assign_dense_ids(new_rows, spec.id_column, start), spec)
     return new_rows
 
 
@@ -130,7 +137,9 @@ def load_warehouse(wh: Warehouse, raw: Extracts, tables: list[str] | None = None
     def load_schools() -> tuple[int, int]:
         # A registry without an area column gets each real school's area from its region
         # before placeholders (with their own label) are appended.
-        repaired = repair_registry(raw.anagrafe_scuole, raw.iscrizioni, derive_area=True)
+        codes = stored(raw.iscrizioni.select("codicescuola").dropna().distinct(), "enrolled-codes")
+        enrolled = codes.withColumn("alunni", F.lit(None).cast("bigint"))
+        repaired = repair_registry(raw.anagrafe_scuole, enrolled, derive_area=True)
         registry = stored(classify_registry(repaired), "registry")
         added = insert_dimension(wh, DIM_SCUOLE, dim_scuole_rows(registry))
         return added, wh.replace_quarantine(registry.filter(F.col("reason").isNotNull()), DIM_SCUOLE.name).rows
