@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aula.schemas import TableSpec
+from aula.session import stored
 
 
 def first_reason(checks: Sequence[tuple[str, str]]) -> Column:
@@ -66,6 +67,19 @@ def mark_known(df: DataFrame, keys: DataFrame, on: str, key: str, flag: str) ->
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def mark_known_of_many(df: DataFrame, keys: DataFrame, on: str, key: str, flag: str) -> DataFrame:
+    """``mark_known`` for a key set too large to broadcast.
+
+    The values of ``df[on]`` that ``keys`` lacks are found first, from that column alone, and
+    written aside. Few are lacking as a rule, so they are broadcast, and the rows of ``df``
+    are neither shuffled nor gathered by a value that many of them share.
+    """
+    used = df.select(F.col(on).alias("_k")).dropna().distinct()
+    lacking = stored(used.join(keys.select(F.col(key).alias("_k")), "_k", "left_anti"), "unknown-keys")
+    joined = df.join(lacking.withColumn(flag, F.lit(False)), df[on] == lacking["_k"], "left").drop("_k")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.col(on).isNotNull()))
+
+
 def key_membership(a: DataFrame, a_key: str, b: DataFrame, b_key: str) -> DataFrame:
     """One row per distinct non-NULL key of either frame with flags ``in_a`` and ``in_b``.
 

@@ -5,10 +5,9 @@ row: the reason it is rejected (the first that applies, in the order of
 ``aula.schemas.REASONS``) or NULL when it is accepted. Accepted rows become fact rows,
 rejected rows go to the quarantine; the two always add up to the source.
 
-Dimension membership is tested by joining to the dimension's distinct keys. The
-dimensions are small next to the facts; AQE turns these joins into broadcast joins
-when the measured dimension side is under the broadcast threshold, and splits the
-partition of a hot school code otherwise.
+Years and provinces are few, so facts are joined to the distinct keys of these dimensions,
+which are broadcast. Schools may be too many for that: the school codes of a fact that the
+dimension lacks are found first, and the fact is joined to these few.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aula.functions import UNKNOWN_REGION, macro_area, percent_or_zero, school_year_start
-from aula.operators.quality import first_reason, mark_known, missing_any, out_of_range_any, source_limits, too_long_any
+from aula.operators.quality import first_reason, mark_known, mark_known_of_many, missing_any, out_of_range_any, source_limits, too_long_any
 from aula.plans.registry import ACTIVE, INACTIVE, repair_registry
 from aula.schemas import (
     DIM_PROVINCE,
@@ -99,22 +98,23 @@ def classify_registry(repaired: DataFrame) -> DataFrame:
     code, 'duplicate code' for a row that is not the first (smallest ``riga``) of its
     exact code, 'too long' for a first row with a value over its limit, else NULL.
 
-    The first row per code comes from an aggregation (combined map-side) joined back on
-    the code, so a code listed many times never forms one huge window partition.
+    The first row of each code listed more than once comes from an aggregation of these two
+    columns, written aside. Such codes are few as a rule, so the wide rows are not shuffled.
     """
     firsts = (
         repaired.filter(F.col("codicescuola").isNotNull())
         .groupBy("codicescuola")
-        .agg(F.min("riga").alias("_first_riga"))
+        .agg(F.min("riga").alias("_first_riga"), F.count(F.lit(1)).alias("_listed"))
+        .filter("_listed > 1")
     )
-    joined = repaired.join(firsts, "codicescuola", "left")
+    joined = repaired.join(stored(firsts, "repeated-codes"), "codicescuola", "left")
     limits = source_limits(DIM_SCUOLE, repaired.columns)
     reason = first_reason([
         ("missing value", "codicescuola IS NULL"),
-        ("duplicate code", "NOT (riga <=> _first_riga)"),
+        ("duplicate code", "_listed > 1 AND NOT (riga <=> _first_riga)"),
         ("too long", too_long_any(limits)),
     ])
-    return joined.withColumn("reason", reason).drop("_first_riga")
+    return joined.withColumn("reason", reason).drop("_first_riga", "_listed")
 
 
 def dim_scuole_rows(classified_registry: DataFrame) -> DataFrame:
@@ -132,7 +132,8 @@ def _known_or_trusted(df: DataFrame, keys: DataFrame | None, on: str, key: str,
     # value is in it and the membership join is skipped.
     if keys is None:
         return df.withColumn(flag, F.lit(True))
-    return mark_known(df, keys, on, key, flag)
+    mark = mark_known_of_many if key == "codice_scuola" else mark_known
+    return mark(df, keys, on, key, flag)
 
 
 def classify_staff(staff: DataFrame, years: DataFrame | None, provinces: DataFrame | None) -> DataFrame:

@@ -8,6 +8,7 @@ from aula.operators.ids import carry_ids
 from aula.plans import load
 from aula.plans.load import load_warehouse
 from aula.plans.quarantine import LOAD_AUDIT_SQL
+from aula.plans.star import classify_enrolment
 from aula.sources.extracts import Extracts
 from aula.sources.warehouse import Warehouse, _years
 from tests.builders import cost_items, enrolment, projects, registry, staff
@@ -250,3 +251,20 @@ def test_stored_years_are_compared_without_gathering_a_years_rows(spark, monkeyp
     years = spark.range(1000).selectExpr("IF(id = 0, NULL, 202223 + 101 * (id % 2)) AS y")
     assert set(_years(years, years.filter("y IS NULL OR y = 202324"))) == {None, 202324}
     assert compared and not any("Join" in _plan(df) for df in compared)
+
+
+def test_unknown_schools_are_found_without_shuffling_the_fact(spark, scratch_dir):
+    """Also when the dimension is too large to broadcast."""
+    spark.range(20000).selectExpr("concat('S', id) AS codice_scuola").write.parquet(f"{scratch_dir}/schools")
+    row = (202324, "L", 1, "6 ANNI", 1)
+    pupils = enrolment(spark, [(row[0], code, *row[1:]) for code in ["S5"] * 50 + ["S7", "s5", "X", None]])
+    pupils.write.parquet(f"{scratch_dir}/pupils")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        classified = classify_enrolment(spark.read.parquet(f"{scratch_dir}/pupils"), None, spark.read.parquet(f"{scratch_dir}/schools"))
+        assert "SortMergeJoin" not in _plan(classified)
+        found = {(r.codicescuola, r.reason) for r in classified.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {("S5", None), ("S7", None), ("s5", "unknown school"), ("X", "unknown school"), (None, "missing value")}
