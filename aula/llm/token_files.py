@@ -20,12 +20,12 @@ lost executor leaves no half-written file. It ends each file with a line break.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,13 @@ BLOCK = 512
 PERCENTILES = (50, 75, 90, 95, 98, 100)
 #: A file is closed after the document that brings it to so many tokens.
 FILE_TOKENS = 8 << 20
-#: Size of the distinct pieces of text after which a worker starts to forget those that it no
-#: longer meets: their characters, and PIECE_COST for each.
-MEMORY_SIZE, PIECE_COST = 16_000_000, 60
-_SEAM = re.compile(r"(?<=\S)(?=[ \n])")
+#: Bytes of distinct pieces of text and their ids after which a worker forgets them.
+MEMORY_BYTES = 64 << 20
 _HEAD = 40
+#: The first two bytes of characters of three bytes among which are all white ones.
+_WHITE_LEADS = (0xE19A, 0xE280, 0xE281, 0xE380)
+#: Parts of a text that may follow each other in one text without becoming other tokens.
+_BETWEEN_SEAMS = r"(?s)^[ \n].*[^\x00-\x20\x{85}\pZ]$"
 
 
 def _shifts(width: int) -> Iterator[tuple[int, int, int]]:
@@ -151,12 +153,35 @@ class TokenFile:
         return found[start - first * BLOCK : end - first * BLOCK]
 
 
+def split_at_seams(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space or line feed that follows a character which is not white.
+
+    Returns the parts of all texts, and how many parts there are up to the end of each text.
+    Some rare characters count as white here, which only leaves longer parts.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    gaps = gaps[gaps > 2]
+    third, second, last = (data[gaps - k] for k in (3, 2, 1))
+    white = (last <= 0x20) | (second == 0xC2) & ((last == 0x85) | (last == 0xA0))
+    white |= (last >= 0x80) & np.isin(third.astype(np.uint16) << 8 | second, _WHITE_LEADS)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[gaps[~white]] = cut[ends] = True
+    edges = np.flatnonzero(cut)
+    parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data))
+    return parts, np.searchsorted(edges, ends[1:])
+
+
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> Callable[[list[str]], list[np.ndarray]]:
+def _encoder(vocabulary: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Encodes whole texts with a byte-level vocabulary in the JSON format of the tokenizers library.
 
     Such a vocabulary never joins white space to a character before it, so a text falls into
-    pieces that are encoded by themselves, each distinct one once.
+    pieces that are encoded by themselves, each distinct one once. Returns the ids of all texts,
+    and how many there are up to the end of each text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
     from tokenizers import Tokenizer
@@ -166,36 +191,40 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[np.ndarray]]:
     table = tokenizer.get_vocab(with_added_tokens=False)
     lengths = np.zeros(max(table.values()) + 1, np.int64)
     lengths[list(table.values())] = [len(token) for token in table]  # one character for each byte
-    # Pieces seen lately, and before: what is met again stays, the rest is forgotten.
-    late: dict[str, bytes] = {}
-    early: dict[str, bytes] = {}
-    size = 0
-
-    def learn(new: list[str]) -> None:
-        """Pieces that open and close with a seam are encoded as one text, and its ids dealt out."""
-        ids = np.array(tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.cumsum([len(p.encode()) for p in new])
-        edges = np.searchsorted(np.cumsum(lengths[ids]), ends).tolist()
-        packed, start = ids.tobytes(), 0
-        for piece, edge in zip(new, edges, strict=True):
-            late[piece] = packed[start : 4 * edge + 4]
-            start = 4 * edge + 4
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        nonlocal late, early, size
-        if size > MEMORY_SIZE:
-            late, early, size = {}, late, 0
-        parts = [_SEAM.split(text) for text in texts]
-        new = set().union(*parts).difference(late)
-        size += sum(map(len, new)) + PIECE_COST * len(new)
-        late.update((p, early[p]) for p in new if p in early)
-        new = [p for p in new if p not in late]
-        between = [p for p in new if p[:1] in (" ", "\n") and not p[-1].isspace()]
-        if between:
-            learn(between)
-        alone = [p for p in new if p not in late]
-        late.update(zip(alone, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(alone, add_special_tokens=False)), strict=True))
-        return [np.frombuffer(b"".join(map(late.__getitem__, part)), "<u4") for part in parts]
+    nothing = pa.array([], pa.string()), np.zeros(1, np.int64), np.empty(0, np.uint32)
+    # Distinct pieces, where the ids of each start (and the end), and these ids.
+    known, starts, known_ids = nothing
+
+    def ids_of(joined: pa.Array, alone: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each piece, and these ids; ``joined`` are encoded as one text."""
+        whole, *rest = tokenizer.encode_batch_fast(["".join(joined.to_pylist()), *alone.to_pylist()], add_special_tokens=False)
+        ids = np.array(whole.ids, np.uint32)
+        edges = np.searchsorted(np.cumsum(lengths[ids]), np.cumsum(pc.binary_length(joined).to_numpy()), side="right")
+        others = [np.array(e.ids, np.uint32) for e in rest]
+        return np.append(np.diff(edges, prepend=0), [len(x) for x in others]).astype(np.int64), np.concatenate((ids, *others))
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal known, starts, known_ids
+        if known.nbytes + starts.nbytes + known_ids.nbytes > MEMORY_BYTES:
+            known, starts, known_ids = nothing
+        parts, ends = split_at_seams(texts)
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary
+        place = pc.index_in(distinct, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            joins = pc.match_substring_regex(distinct.take(pa.array(new)), _BETWEEN_SEAMS).to_numpy(zero_copy_only=False)
+            joined, alone = (distinct.take(pa.array(x)) for x in (new[joins], new[~joins]))
+            counts, ids = ids_of(joined, alone)
+            place[np.concatenate((new[joins], new[~joins]))] = len(known) + np.arange(len(new))
+            known = pa.concat_arrays([known, joined, alone])
+            starts = np.append(starts, starts[-1] + np.cumsum(counts))
+            known_ids = np.concatenate((known_ids, ids))
+        place = place[coded.indices.to_numpy()]
+        counts = starts[place + 1] - starts[place]
+        before = np.append(0, np.cumsum(counts))
+        ids = known_ids[np.arange(before[-1]) + np.repeat(starts[place] - before[:-1], counts)]
+        return ids, before[ends]
 
     return encode
 
@@ -209,15 +238,16 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_path: str, end_id: int,
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = file.read()
-    end = np.array([end_id], np.uint32)
 
     def files(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 32
         encode, doc_ids, ids, held = _encoder(vocabulary), [], [], 0
         for batch in pieces(source, "text"):
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()]), strict=True):
+            found, ends = encode(batch.column("text"))
+            each = np.split(np.insert(found, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), each, strict=True):
                 doc_ids.append(doc_id)
-                ids.append(np.concatenate((found, end)))
+                ids.append(own)
                 held += len(ids[-1])
                 if held >= file_tokens:
                     yield pa.RecordBatch.from_arrays([pa.array([file_bytes(place, doc_ids, ids)], pa.binary())], ["file"])

@@ -3,12 +3,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from aula.llm import token_files
 from aula.llm.storage import scratch_dir
-from aula.llm.token_files import BLOCK, TokenFile, file_bytes, pack_blocks, read_tokens, unpack_blocks, write_tokens
+from aula.llm.token_files import BLOCK, TokenFile, file_bytes, pack_blocks, read_tokens, split_at_seams, unpack_blocks, write_tokens
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,24 @@ def test_any_part_of_a_file_can_be_read():
         TokenFile(b"something else")
 
 
+def test_texts_are_cut_before_white_space_that_follows_a_word():
+    texts = ["left out", "one two\nthree", None, "", "città  è\u00a0 più\u2003 \n", " end"]
+    parts, ends = split_at_seams(pa.array(texts)[1:])
+    assert parts.to_pylist() == ["one", " two", "\nthree", "città", "  è\u00a0 più\u2003 \n", " end"]
+    assert ends.tolist() == [3, 3, 3, 5, 6]
+
+
+def test_pieces_met_again_or_forgotten_keep_their_ids(vocabulary, monkeypatch):
+    with open(vocabulary, encoding="utf-8") as file:
+        encode = token_files._encoder.__wrapped__(file.read())
+    tokenizer = Tokenizer.from_file(vocabulary)
+    for texts in (["a word, a word", "other  words\n"], ["", None], ["words a word", "new words, other\u2003 ends è"]):
+        for size in (1 << 20, 0):
+            monkeypatch.setattr(token_files, "MEMORY_BYTES", size)
+            ids, ends = encode(pa.array(texts, pa.string()))
+            assert [x.tolist() for x in np.split(ids, ends)[:-1]] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_files_hold_the_ids_of_whole_texts_in_order(spark, vocabulary):
     # Made-up texts with runs of white space, odd characters and the name of a special token.
     rnd = random.Random(6)
