@@ -34,6 +34,7 @@ REPLACEMENT_LOG = "righe string, anni array<int>, conclusa boolean"
 STREAMED_IDS = 1 << 62
 # Rows of a year are sorted by these columns within files, for narrow statistics.
 CLUSTERED_BY = ("codice_scuola", "codice_istituto_attualizzato", "codice_istituto", "provincia")
+SHARES = 16
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,6 +57,19 @@ def _years(stored: DataFrame, delivered: DataFrame | None = None) -> list[int |
     return [row[0] for row in again.distinct().collect()]
 
 
+def _placed(rows: DataFrame, year: str) -> DataFrame:
+    """``rows`` as they are written: rebalanced by year and sorted within each file.
+
+    Files, and the rows that a task sorts, then follow the size of the data, not the number
+    or size of the parts in which it arrived. A year is dealt out in SHARES by school, since
+    Spark never divides what one part of the input holds of a share.
+    """
+    within = [c for c in CLUSTERED_BY if c in rows.columns]
+    share = F.pmod(F.xxhash64(*(within or rows.columns)), F.lit(SHARES))
+    dealt = rows.withColumn("_share", share).hint("rebalance", F.col(year), F.col("_share"))
+    return dealt.drop("_share").sortWithinPartitions(year, *within)
+
+
 @dataclass
 class WriteResult:
     table: str
@@ -133,7 +147,10 @@ class Warehouse:
     def append(self, df: DataFrame, spec: TableSpec) -> WriteResult:
         """Append rows (already carrying ids) to a table; returns the rows written."""
         obs = Observation(f"append_{spec.name}")
-        out = self._conformed(df, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = self._conformed(df, spec)
+        for column in spec.partition_by:
+            rows = _placed(rows, column)
+        out = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(spec.name))
         return WriteResult(spec.name, int(obs.get["rows"]))
 
@@ -143,13 +160,12 @@ class Warehouse:
         """Write ``df`` so that each year it holds replaces that year's earlier rows. Of the
         stored years ``again``, those that it does not hold end without rows; others are kept.
 
-        The rows are rebalanced by year, which makes the number of files follow the size
-        of the data. With ``ids``, a column name and a first id, they are numbered after that,
+        With ``ids``, a column name and a first id, the rows are numbered after they are placed,
         so the ids are not shuffled.
         """
         obs = Observation()
         held = [F.count_if(F.col(column).eqNullSafe(F.lit(year))).alias(f"year_{i}") for i, year in enumerate(again)]
-        placed = df.hint("rebalance", F.col(column)).sortWithinPartitions(column, *[c for c in CLUSTERED_BY if c in df.columns])
+        placed = _placed(df, column)
         (
             (assign_sparse_ids(placed, *ids) if ids else placed)
             .observe(obs, F.count(F.lit(1)).alias("rows"), *held)

@@ -9,6 +9,7 @@ from aula.plans import load
 from aula.plans.load import load_warehouse
 from aula.plans.quarantine import LOAD_AUDIT_SQL
 from aula.plans.star import classify_enrolment
+from aula.schemas import FACT_ALUNNI
 from aula.sources.extracts import Extracts
 from aula.sources.warehouse import Warehouse, _years
 from tests.builders import cost_items, enrolment, projects, registry, staff
@@ -268,3 +269,22 @@ def test_unknown_schools_are_found_without_shuffling_the_fact(spark, scratch_dir
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert found == {("S5", None), ("S7", None), ("s5", "unknown school"), ("X", "unknown school"), (None, "missing value")}
+
+
+def test_files_of_a_year_follow_the_size_of_its_rows(spark, scratch_dir):
+    named = {"id_alunni": F.col("id"), "anno_scolastico": F.lit(202324), "codice_scuola": F.concat(F.lit("S"), F.col("id") % 50)}
+    rows = lambda parts: spark.range(0, 1000, 1, parts).select(
+        *[named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_ALUNNI.struct.fields]
+    )
+    files = lambda wh: wh.table("fact_alunni").select(F.input_file_name()).distinct().count()
+    few = Warehouse(spark, f"{scratch_dir}/few")
+    assert few.append(rows(8), FACT_ALUNNI).rows == 1000 and files(few) == 1
+    # One large part is not sorted by one task.
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        many = Warehouse(spark, f"{scratch_dir}/many")
+        assert many.append(rows(1), FACT_ALUNNI).rows == 1000 and files(many) > 1
+    finally:
+        spark.conf.set(joined, before)
