@@ -67,6 +67,19 @@ def mark_known(df: DataFrame, keys: DataFrame, on: str, key: str, flag: str) ->
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def unknown_keys(df: DataFrame, keys: DataFrame, on: str, key: str) -> DataFrame:
+    """The distinct non-NULL values of ``df[on]`` that ``keys[key]`` lacks, written aside."""
+    used = df.select(on).dropna().distinct()
+    return stored(used.join(keys.select(F.col(key).alias(on)), on, "left_anti"), "unknown-keys")
+
+
+def mark_all_but(df: DataFrame, unknown: DataFrame, on: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether ``df[on]`` is neither NULL nor one of the distinct values ``unknown[on]``."""
+    unknown = unknown.select(F.col(on).alias("_k"), F.lit(False).alias(flag))
+    joined = df.join(unknown, df[on] == unknown["_k"], "left").drop("_k")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.col(on).isNotNull()))
+
+
 def mark_known_of_many(df: DataFrame, keys: DataFrame, on: str, key: str, flag: str) -> DataFrame:
     """``mark_known`` for a key set too large to broadcast.
 
@@ -74,10 +87,7 @@ def mark_known_of_many(df: DataFrame, keys: DataFrame, on: str, key: str, flag:
     written aside. Few are lacking as a rule, so they are broadcast, and the rows of ``df``
     are neither shuffled nor gathered by a value that many of them share.
     """
-    used = df.select(F.col(on).alias("_k")).dropna().distinct()
-    lacking = stored(used.join(keys.select(F.col(key).alias("_k")), "_k", "left_anti"), "unknown-keys")
-    joined = df.join(lacking.withColumn(flag, F.lit(False)), df[on] == lacking["_k"], "left").drop("_k")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.col(on).isNotNull()))
+    return mark_all_but(df, unknown_keys(df, keys, on, key), on, flag)
 
 
 def key_membership(a: DataFrame, a_key: str, b: DataFrame, b_key: str) -> DataFrame:

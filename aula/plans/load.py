@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aula.operators.ids import assign_dense_ids
 from aula.operators.quality import insert_if_absent
 from aula.plans import views
-from aula.plans.registry import repair_registry
+from aula.plans.registry import add_placeholders, irregular_codes
 from aula.plans.star import (
     classify_cost_items,
     classify_enrolment,
@@ -54,28 +54,28 @@ TABLE_ORDER = [spec.name for spec in WAREHOUSE_TABLES]
 AUDIT_TARGETS = ("dim_scuole", "fact_personale", "fact_alunni", "fact_progetti_eu", "fact_importi_fesr", "fact_importi_fse")
 
 
-def _add_missing(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _add_missing(wh: Warehouse, spec: TableSpec, rows: DataFrame, fixed: bool = False) -> tuple[DataFrame, int]:
     """Append the rows whose key the stored dimension lacks, with ids continuing after the
-    stored ones; returns the rows added.
+    stored ones; returns the rows added and their number.
 
     They are written first and numbered as read back, so they stay fixed while they are
     counted and while the table they were compared with grows. A table that holds rows is
     compared by key alone: few keys are new then, and whole rows are not shuffled to find them.
+    An empty table takes all rows; if these are ``fixed``, a selection from rows written before,
+    they are not written again.
     """
     table, start = wh.table(spec.name), wh.next_id(spec)
     if start > 1:
         new_keys = stored(insert_if_absent(table, rows.select(*spec.keys), spec.keys), f"new-keys-{spec.name}")
         rows = rows.join(new_keys, list(spec.keys), "left_semi")
-    else:
-        rows = insert_if_absent(table, rows, spec.keys)
-    new_rows = stored(rows, f"new-{spec.name}")
-    wh.append(assign_dense_ids(new_rows, spec.id_column, start), spec)
-    return new_rows
+    new_rows = rows if fixed and start == 1 else stored(rows, f"new-{spec.name}")
+    return new_rows, wh.append(assign_dense_ids(new_rows, spec.id_column, start), spec).rows
 
 
-def insert_dimension(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
-    """Append the rows whose key the stored dimension lacks; returns their number."""
-    return _add_missing(wh, spec, rows).count()
+def insert_dimension(wh: Warehouse, spec: TableSpec, rows: DataFrame, fixed: bool = False) -> int:
+    """Append the rows whose key the stored dimension lacks; returns their number. ``fixed``:
+    they are a selection from rows written before."""
+    return _add_missing(wh, spec, rows, fixed)[1]
 
 
 def _load_fact(
@@ -137,11 +137,10 @@ def load_warehouse(wh: Warehouse, raw: Extracts, tables: list[str] | None = None
     def load_schools() -> tuple[int, int]:
         # A registry without an area column gets each real school's area from its region
         # before placeholders (with their own label) are appended.
-        codes = stored(raw.iscrizioni.select("codicescuola").dropna().distinct(), "enrolled-codes")
-        enrolled = codes.withColumn("alunni", F.lit(None).cast("bigint"))
-        repaired = repair_registry(raw.anagrafe_scuole, enrolled, derive_area=True)
-        registry = stored(classify_registry(repaired), "registry")
-        added = insert_dimension(wh, DIM_SCUOLE, dim_scuole_rows(registry))
+        codes = stored(irregular_codes(raw.iscrizioni, raw.anagrafe_scuole), "irregular-codes")
+        repaired = add_placeholders(raw.anagrafe_scuole, codes.filter("_listed = 0"), derive_area=True)
+        registry = stored(classify_registry(repaired, codes.filter("_listed > 1")), "registry")
+        added = insert_dimension(wh, DIM_SCUOLE, dim_scuole_rows(registry), fixed=True)
         return added, wh.replace_quarantine(registry.filter(F.col("reason").isNotNull()), DIM_SCUOLE.name).rows
 
     dimension_steps = {
@@ -267,7 +266,7 @@ def merge_school_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
 def add_schools(wh: Warehouse, flagged: DataFrame) -> DataFrame:
     """Add the registry rows ``flagged`` whose code the school dimension lacks; returns the rows added."""
     registry = stored(classify_registry(flagged), "registry-batch")
-    added = _add_missing(wh, DIM_SCUOLE, dim_scuole_rows(registry))
+    added, _ = _add_missing(wh, DIM_SCUOLE, dim_scuole_rows(registry), fixed=True)
     wh.add_quarantine(registry.filter(F.col("reason").isNotNull()), DIM_SCUOLE.name)
     return added
 

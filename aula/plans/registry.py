@@ -40,9 +40,25 @@ def orphan_codes(enrolment: DataFrame, registry: DataFrame) -> DataFrame:
     return per_code.join(registry_codes, "codicescuola", "left_anti")
 
 
+def irregular_codes(enrolment: DataFrame, registry: DataFrame) -> DataFrame:
+    """The codes that are not on exactly one registry row: ``_listed`` is 0 for those that only
+    ``enrolment`` has; repeated ones have their smallest ``riga`` as ``_first_riga``.
+
+    Both extracts are reduced to their codes in one aggregation, combined map-side.
+    """
+    listed = registry.select("codicescuola", "riga", F.lit(1).alias("_n"))
+    enrolled = enrolment.select("codicescuola", F.lit(None).cast("bigint").alias("riga"), F.lit(0).alias("_n"))
+    codes = listed.unionAll(enrolled).filter(F.col("codicescuola").isNotNull()).groupBy("codicescuola")
+    return codes.agg(F.min("riga").alias("_first_riga"), F.sum("_n").alias("_listed")).filter("_listed <> 1")
+
+
 def placeholder_schools(enrolment: DataFrame, registry: DataFrame) -> DataFrame:
     """The placeholder rows the repair adds, with each missing code's pupils and rows."""
-    return orphan_codes(enrolment, registry).select(
+    return _placeholders(orphan_codes(enrolment, registry), "alunni", "righe")
+
+
+def _placeholders(missing: DataFrame, *more: str) -> DataFrame:
+    return missing.select(
         "codicescuola",
         F.lit(PLACEHOLDER_NAME).alias("denominazionescuola"),
         F.lit(NOT_AVAILABLE).alias("provincia"),
@@ -50,8 +66,7 @@ def placeholder_schools(enrolment: DataFrame, registry: DataFrame) -> DataFrame:
         F.lit(NOT_AVAILABLE).alias("areageografica"),
         F.lit(NOT_AVAILABLE).alias("descrizionetipologiagradoistruzionescuola"),
         F.lit(INACTIVE).alias("scuola_attiva_2025"),
-        "alunni",
-        "righe",
+        *more,
     )
 
 
@@ -63,6 +78,11 @@ def repair_registry(registry: DataFrame, enrolment: DataFrame, derive_area: bool
     area column and ``derive_area`` is set, real rows get the area derived from their
     region before placeholders (with their own label) are appended.
     """
+    return add_placeholders(registry, orphan_codes(enrolment, registry), derive_area)
+
+
+def add_placeholders(registry: DataFrame, missing: DataFrame, derive_area: bool = False) -> DataFrame:
+    """``repair_registry`` where the distinct orphan codes, ``missing``, are known already."""
     real = registry
     for c in ANAGRAFE_COLUMNS:
         if c not in real.columns:
@@ -70,8 +90,7 @@ def repair_registry(registry: DataFrame, enrolment: DataFrame, derive_area: bool
     if derive_area and "areageografica" not in registry.columns:
         real = real.withColumn("areageografica", macro_area("regione"))
     real = real.select(*ANAGRAFE_COLUMNS).withColumn("scuola_attiva_2025", F.lit(ACTIVE))
-    holders = placeholder_schools(enrolment, registry).drop("alunni", "righe")
-    repaired = real.unionByName(holders, allowMissingColumns=True)
+    repaired = real.unionByName(_placeholders(missing), allowMissingColumns=True)
     return repaired.select(*REPAIRED_COLUMNS)
 
 

@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aula.functions import UNKNOWN_REGION, macro_area, percent_or_zero, school_year_start
-from aula.operators.quality import first_reason, mark_known, mark_known_of_many, missing_any, out_of_range_any, source_limits, too_long_any
+from aula.operators.quality import (
+    first_reason,
+    mark_all_but,
+    mark_known,
+    mark_known_of_many,
+    missing_any,
+    out_of_range_any,
+    source_limits,
+    too_long_any,
+)
 from aula.plans.registry import ACTIVE, INACTIVE, repair_registry
 from aula.schemas import (
     DIM_PROVINCE,
@@ -93,21 +102,24 @@ def dim_province_rows(staff: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def classify_registry(repaired: DataFrame) -> DataFrame:
+def classify_registry(repaired: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Every row of the repaired registry with ``reason``: 'missing value' for a NULL
     code, 'duplicate code' for a row that is not the first (smallest ``riga``) of its
     exact code, 'too long' for a first row with a value over its limit, else NULL.
 
     The first row of each code listed more than once comes from an aggregation of these two
     columns, written aside. Such codes are few as a rule, so the wide rows are not shuffled.
+    ``repeated`` gives these codes, with ``_first_riga`` and ``_listed``, where they are known already.
     """
-    firsts = (
-        repaired.filter(F.col("codicescuola").isNotNull())
-        .groupBy("codicescuola")
-        .agg(F.min("riga").alias("_first_riga"), F.count(F.lit(1)).alias("_listed"))
-        .filter("_listed > 1")
-    )
-    joined = repaired.join(stored(firsts, "repeated-codes"), "codicescuola", "left")
+    if repeated is None:
+        firsts = (
+            repaired.filter(F.col("codicescuola").isNotNull())
+            .groupBy("codicescuola")
+            .agg(F.min("riga").alias("_first_riga"), F.count(F.lit(1)).alias("_listed"))
+            .filter("_listed > 1")
+        )
+        repeated = stored(firsts, "repeated-codes")
+    joined = repaired.join(repeated, "codicescuola", "left")
     limits = source_limits(DIM_SCUOLE, repaired.columns)
     reason = first_reason([
         ("missing value", "codicescuola IS NULL"),
@@ -168,14 +180,20 @@ def fact_personale_rows(classified: DataFrame) -> DataFrame:
     return df.select(*[c.name for c in FACT_PERSONALE.columns], "totale_docenti", "perc_femmine")
 
 
-def classify_enrolment(enrolment: DataFrame, years: DataFrame | None, schools: DataFrame | None) -> DataFrame:
+def classify_enrolment(
+    enrolment: DataFrame, years: DataFrame | None, schools: DataFrame | None, unknown: DataFrame | None = None
+) -> DataFrame:
     """Enrolment rows with ``reason``: missing value, out of range, unknown year, unknown school.
 
     Pass ``None`` for ``years`` when the year dimension was built from these same rows, and
-    for ``schools`` when the rows meet the school dimension later.
+    for ``schools`` when the rows meet the school dimension later. ``unknown`` replaces
+    ``schools`` where the distinct codes that the dimension lacks are known already.
     """
     marked = _known_or_trusted(enrolment, years, "annoscolastico", "anno_scolastico", "_year_ok")
-    marked = _known_or_trusted(marked, schools, "codicescuola", "codice_scuola", "_school_ok")
+    if unknown is None:
+        marked = _known_or_trusted(marked, schools, "codicescuola", "codice_scuola", "_school_ok")
+    else:
+        marked = mark_all_but(marked, unknown, "codicescuola", "_school_ok")
     required = [c.source for c in FACT_ALUNNI.columns if c.required]
     reason = first_reason([
         ("missing value", missing_any(required)),

@@ -144,12 +144,21 @@ class Warehouse:
     def _conformed(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct.fields])
 
-    def append(self, df: DataFrame, spec: TableSpec) -> WriteResult:
-        """Append rows (already carrying ids) to a table; returns the rows written."""
+    def _without_ids(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct.fields if f.name != spec.id_column])
+
+    def append(self, df: DataFrame, spec: TableSpec, first_id: int | None = None) -> WriteResult:
+        """Append rows to a table; returns the rows written.
+
+        They carry their ids already or, with ``first_id``, are numbered from it after they are
+        placed, so the ids are not shuffled.
+        """
         obs = Observation(f"append_{spec.name}")
-        rows = self._conformed(df, spec)
+        rows = self._conformed(df, spec) if first_id is None else self._without_ids(df, spec)
         for column in spec.partition_by:
             rows = _placed(rows, column)
+        if first_id is not None:
+            rows = assign_sparse_ids(rows, spec.id_column, first_id)
         out = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(spec.name))
         return WriteResult(spec.name, int(obs.get["rows"]))
@@ -189,8 +198,7 @@ class Warehouse:
         """
         self.finish_replacement(spec)
         (year,) = spec.partition_by
-        fields = [f for f in spec.struct.fields if f.name != spec.id_column]
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        rows = self._without_ids(rows, spec)
         stored = self.table(spec.name)
         again = _years(stored.select(F.col(year).cast("bigint")), delivered)
         if not again:

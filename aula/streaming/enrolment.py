@@ -3,8 +3,9 @@
 ``start_enrolment_ingest`` adds every micro-batch to a loaded warehouse, so that its reports
 show the streamed pupils: school years and schools that only the stream brings come first,
 then the accepted rows go to the pupil fact and the others, with their reason, to the
-quarantine. A batch is written aside, with its ids, before it is added; Spark replays a batch
-that was stopped midway, and the replay adds only the rows that are still missing.
+quarantine. Before a batch is added, its first id, its unknown schools and its rejected rows are
+noted aside; Spark replays a batch that was stopped midway, and the replay adds only the rows
+that are still missing.
 
 ``start_enrolment_totals`` keeps running pupil totals per level and year in Spark's
 checkpointed state store. Each micro-batch writes all totals under its batch id (a replayed
@@ -19,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aula.operators.ids import assign_sparse_ids
+from aula.operators.quality import unknown_keys
 from aula.plans.load import add_schools, insert_dimension
 from aula.plans.registry import ACTIVE, repair_registry
 from aula.plans.star import classify_enrolment, dim_tempo_rows, fact_alunni_rows
 from aula.schemas import DIM_TEMPO, FACT_ALUNNI, ISCRIZIONI_COLUMNS, ISCRIZIONI_SCHEMA
-from aula.session import remove_own
+from aula.session import remove_own, stored
 from aula.sources.warehouse import Warehouse, path_exists
 
 
@@ -36,33 +37,49 @@ def enrolment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     return reader.parquet(source_dir)
 
 
+def _add_keys(wh: Warehouse, batch: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the years and placeholder schools that ``batch`` needs; returns the codes that stay unknown.
+
+    The batch is reduced to its distinct keys first, and only the codes that the school
+    dimension lacks, few as a rule, meet the registry.
+    """
+    keys = stored(batch.select("annoscolastico", "codicescuola").distinct(), "batch-keys")
+    insert_dimension(wh, DIM_TEMPO, dim_tempo_rows(keys, keys))
+    lacking = unknown_keys(keys, wh.table("dim_scuole"), "codicescuola", "codice_scuola")
+    listed = registry.join(lacking, "codicescuola", "left_semi")
+    repaired = repair_registry(listed, lacking.withColumn("alunni", F.lit(None).cast("bigint")))
+    added = add_schools(wh, stored(repaired.filter(F.col("scuola_attiva_2025") != ACTIVE), "placeholders"))
+    return lacking.join(added.select(F.col("codice_scuola").alias("codicescuola")), "codicescuola", "left_anti")
+
+
 def add_enrolment_batch(wh: Warehouse, batch: DataFrame, registry: DataFrame, name: str) -> str:
     """Add the batch called ``name`` to the warehouse; adding it again completes it.
 
     Codes that neither ``registry`` nor the warehouse has become placeholder schools. Returns
-    the folder that holds the batch as it was added, which a replay of it needs.
+    the folder of what was noted about the batch, which a replay of it needs. A batch that was
+    stopped must be completed before other rows are streamed into the warehouse: the rows from
+    its first id on count as its own.
     """
     wh.finish_replacement(FACT_ALUNNI)
-    aside = f"{wh.path('streamed')}/{name}"
-    replayed = path_exists(wh.spark, f"{aside}/accepted/_SUCCESS")
+    spark, aside = wh.spark, f"{wh.path('streamed')}/{name}"
+    replayed = path_exists(spark, f"{aside}/begun/_SUCCESS")
+    if not replayed:
+        _add_keys(wh, batch, registry).write.mode("overwrite").parquet(f"{aside}/unknown")
+    unknown = spark.read.schema("codicescuola string").parquet(f"{aside}/unknown")
+    classified = classify_enrolment(batch, None, None, unknown)
+    first_id = wh.next_id(FACT_ALUNNI, streamed=True)
     if not replayed:
-        batch = batch.persist()
-        insert_dimension(wh, DIM_TEMPO, dim_tempo_rows(batch, batch))
-        add_schools(wh, repair_registry(registry, batch).filter(F.col("scuola_attiva_2025") != ACTIVE))
-        classified = classify_enrolment(batch, wh.table("dim_tempo"), wh.table("dim_scuole")).persist()
         # The name and number tell equal rejected rows apart, so a replay repeats none.
         place = F.concat(F.lit(f"{name}/"), F.monotonically_increasing_id())
         rejected = classified.filter(F.col("reason").isNotNull()).select(*ISCRIZIONI_COLUMNS, place.alias("lotto"), "reason")
         rejected.write.mode("overwrite").parquet(f"{aside}/rejected")
-        accepted = assign_sparse_ids(fact_alunni_rows(classified), FACT_ALUNNI.id_column, wh.next_id(FACT_ALUNNI, streamed=True))
-        accepted.write.mode("overwrite").parquet(f"{aside}/accepted")
-        classified.unpersist()
-        batch.unpersist()
-    rows = wh.spark.read.schema(FACT_ALUNNI.struct).parquet(f"{aside}/accepted")
+        spark.createDataFrame([(first_id,)], "id bigint").coalesce(1).write.mode("overwrite").parquet(f"{aside}/begun")
+    rows = fact_alunni_rows(classified)
     if replayed:
-        rows = rows.join(wh.table(FACT_ALUNNI.name).select(FACT_ALUNNI.id_column), FACT_ALUNNI.id_column, "left_anti")
-    wh.append(rows, FACT_ALUNNI)
-    wh.add_quarantine(wh.spark.read.parquet(f"{aside}/rejected"), FACT_ALUNNI.name, "annoscolastico", known=replayed)
+        own = F.col(FACT_ALUNNI.id_column) >= spark.read.schema("id bigint").parquet(f"{aside}/begun").first()[0]
+        rows = rows.exceptAll(wh.table(FACT_ALUNNI.name).filter(own).select(*rows.columns))
+    wh.append(rows, FACT_ALUNNI, first_id)
+    wh.add_quarantine(spark.read.parquet(f"{aside}/rejected"), FACT_ALUNNI.name, "annoscolastico", known=replayed)
     return aside
 
 

@@ -84,3 +84,35 @@ def test_streamed_rows_join_the_loaded_ones(spark, odd_dir, scratch_dir, monkeyp
     both = pupils_by_origin(wh).collect()
     assert {(r.codice_scuola, r.anno_scolastico): r.totale_alunni for r in both} == loaded
     assert any(r.da_flusso for r in both) and all(r.da_flusso == 0 for r in pupils_by_origin(whole).collect())
+
+
+def test_half_added_batch_is_completed_and_kept_once(spark, odd_dir, scratch_dir, monkeypatch):
+    raw = Extracts(spark, odd_dir)
+    whole = Warehouse(spark, f"{scratch_dir}/whole")
+    load_warehouse(whole, raw, TABLES)
+    wh, feed = Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/feed"
+    none = SimpleNamespace(personale=raw.personale, anagrafe_scuole=raw.anagrafe_scuole, iscrizioni=raw.iscrizioni.limit(0))
+    load_warehouse(wh, none, TABLES)
+    raw.iscrizioni.unionAll(raw.iscrizioni.limit(5)).write.parquet(feed)
+    append = Warehouse.append
+
+    def stop(self, rows, table, *more):
+        if table.name != "fact_alunni":
+            return append(self, rows, table, *more)
+        append(self, rows.limit(20), table, *more)
+        raise InterruptedError("stopped")
+
+    def ingest():
+        start_enrolment_ingest(wh, feed, raw.anagrafe_scuole, f"{scratch_dir}/cp").awaitTermination()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "append", stop)
+        with pytest.raises(Exception, match="stopped"):
+            ingest()
+    assert wh.table("fact_alunni").count() == 20
+    ingest()
+    load_warehouse(whole, SimpleNamespace(personale=raw.personale, anagrafe_scuole=raw.anagrafe_scuole, iscrizioni=spark.read.parquet(feed)), TABLES)
+    assert _content(wh) == _content(whole)
+    # The accepted rows are in the fact alone; a second copy would double what a batch writes.
+    aside = spark.read.option("recursiveFileLookup", "true").parquet(f"{wh.root}/streamed").count()
+    assert aside < wh.table("fact_alunni").count()
